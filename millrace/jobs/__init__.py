@@ -4,28 +4,3 @@ A job is a function ``job(spark, source_dir, ...) -> DataFrame``. A job that kee
 a ``warehouse`` folder, stores them in ``<warehouse>/<job name>``, and continues from there when it
 is run again. Without a warehouse it starts afresh in the session's shared folder.
 """
-
-from __future__ import annotations
-
-from importlib import resources
-
-
-def defining_sql(job: str) -> str:
-    """What a job returns, stated as one DuckDB query over the landed tables.
-
-    Not every job has such a statement. The views that several of them use are in ``sql/views``.
-    """
-    folder = resources.files(__name__) / "sql"
-    query = (folder / f"{job}.sql").read_text()
-    views = {file.name.removesuffix(".sql"): file.read_text() for file in (folder / "views").iterdir()}
-    ordered: dict[str, str] = {}
-
-    def include_views_of(text: str) -> None:
-        for name in sorted(views):
-            if name in text and name not in ordered:
-                include_views_of(views[name])
-                ordered[name] = views[name]
-
-    include_views_of(query)
-    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in ordered.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{query})" if ordered else query
