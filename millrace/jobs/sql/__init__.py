@@ -6,21 +6,29 @@ session in UTC. The definitions that several of them share are in ``views``.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
+from importlib.resources.abc import Traversable
 
+_FOLDER = resources.files(__name__)
 
-def statements() -> dict[str, str]:
-    """Each job's statement, complete with the shared views that it uses."""
-    folder = resources.files(__name__)
-    views = _read_all(folder / "views")
-    return {job: _with_views(query, views) for job, query in _read_all(folder).items()}
 
+def statement_names() -> list[str]:
+    return _names(_FOLDER)
 
-def _read_all(folder) -> dict[str, str]:
-    files = sorted(file.name for file in folder.iterdir() if file.name.endswith(".sql"))
-    return {name.removesuffix(".sql"): (folder / name).read_text() for name in files}
 
+def statement(job: str) -> str:
+    """A job's statement, complete with the shared views that it uses."""
+    return _with_views(_FOLDER / f"{job}.sql")
 
-def _with_views(query: str, views: dict[str, str]) -> str:
-    used = [f"{name} AS (\n{_with_views(sql, views)})" for name, sql in views.items() if name in query]
-    return f"WITH {', '.join(used)}\nSELECT * FROM (\n{query})\n" if used else query
+
+def _names(folder: Traversable) -> list[str]:
+    files = (file.name for file in folder.iterdir())
+    return sorted(name.removesuffix(".sql") for name in files if name.endswith(".sql"))
+
+
+def _with_views(file: Traversable) -> str:
+    query, views = file.read_text(), _FOLDER / "views"
+    used = [name for name in _names(views) if re.search(rf"\b{name}\b", query)]
+    defined = ", ".join(f"{name} AS (\n{_with_views(views / f'{name}.sql')})" for name in used)
+    return f"WITH {defined}\nSELECT * FROM (\n{query})\n" if used else query

@@ -8,6 +8,8 @@ import pytest
 from millrace.operators.ordered import ROWS_PER_CHUNK_SETTING
 from millrace.session import build_session
 from millrace.sinks.store import Store
+from tests import odd_tables
+from tests.helpers import land
 
 
 @pytest.fixture(scope="session")
@@ -25,8 +27,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("odd")
+    for table, rows in odd_tables.build():
+        land(folder, table, rows[::2])
+        land(folder, table, rows[1::2])
+    return folder
 
 
 @pytest.fixture

@@ -2,25 +2,46 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+from decimal import Decimal
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from millrace.jobs.registry import all_jobs
-from millrace.jobs.sql import statements
-from tests.helpers import run_sql
+from millrace.jobs.sql import statement, statement_names
+from tests.helpers import assert_same_rows, records, run_sql
 from tests.models import clinical, feeds, tables
 
 JOBS = all_jobs()
-STATEMENTS = statements()
 MODELS = {
     name: model
     for module in (clinical, feeds, tables)
     for name, model in vars(module).items()
     if name in JOBS
 }
-SPECIFIED_JOBS = sorted({*STATEMENTS, *MODELS})
+SPECIFIED_JOBS = sorted({*statement_names(), *MODELS})
 
 
 def expected_rows(job: str, source_dir: Path) -> list[dict]:
-    if job in STATEMENTS:
-        return run_sql(source_dir, STATEMENTS[job])
-    return list(MODELS[job](source_dir))
+    if job in MODELS:
+        return list(MODELS[job](source_dir))
+    return run_sql(source_dir, statement(job))
+
+
+def assert_as_specified(job: str, result: DataFrame, source_dir: Path) -> None:
+    assert_same_rows(_by_value(records(result)), _by_value(expected_rows(job, source_dir)))
+
+
+def _by_value(rows: Iterable[dict]) -> list[dict]:
+    """Columns named ``*_json`` promise a JSON value, but not its spelling."""
+
+    def canonical(text: str) -> str:
+        value = json.loads(text, parse_int=Decimal, parse_float=Decimal)
+        return json.dumps(value, sort_keys=True, default=lambda number: {"#": str(number.normalize())})
+
+    return [
+        {name: canonical(v) if v and name.endswith("_json") else v for name, v in row.items()}
+        for row in rows
+    ]

@@ -1,0 +1,115 @@
+"""Every job that has an exact result returns it: on sample data, odd rows, no rows and in stages."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pytest
+
+from millrace.sources.tables import SCHEMAS
+from tests import odd_tables
+from tests.expected import JOBS, SPECIFIED_JOBS, assert_as_specified
+from tests.helpers import arrow_table, land
+
+# These read a range of time that moves on with every run; they have tests of their own.
+ADVANCING_JOBS = {
+    "batch_cap_trimmed",
+    "event_frame_load",
+    "incremental_sync_runs",
+    "order_fulfillment_slice",
+    "sensor_recorded_load",
+    "slice_per_channel",
+    "source_stream_read",
+}
+ACCUMULATING_JOBS = [
+    job
+    for job in SPECIFIED_JOBS
+    if "warehouse" in inspect.signature(JOBS[job]).parameters and job not in ADVANCING_JOBS
+]
+# The order in which the rows of a table land, where jobs may rely on one.
+LANDING_ORDER = {
+    "hl7_files": lambda row: row["create_time"],
+    "member_snapshots": lambda row: row["snapshot_at"],
+    "shop_orders": lambda row: row["fetched_at"],
+}
+
+
+def side_by_side(request, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """Start the check of every selected job of a test class; small jobs mostly wait for Spark."""
+    selected = [item.callspec.params["job"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(6) as pool:
+        yield {job: pool.submit(check, job) for job in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+class OneRun:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, source_dir):
+        def check(job: str) -> None:
+            assert_as_specified(job, JOBS[job](spark, str(source_dir)), source_dir)
+
+        yield from side_by_side(request, check)
+
+    @pytest.mark.parametrize("job", SPECIFIED_JOBS)
+    def test_result(self, checks, job):
+        checks[job].result()
+
+
+class TestOnSampleData(OneRun):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def source_dir(cls, sample_dir):
+        return sample_dir
+
+
+class TestOnOddRows(OneRun):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def source_dir(cls, odd_dir):
+        return odd_dir
+
+
+class TestOnEmptyTables(OneRun):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def source_dir(cls, spark, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("empty")
+        for table in SCHEMAS:
+            land(folder, table, [])
+        return folder
+
+
+class TestInStages:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, tmp_path_factory):
+        halves = {table: split_in_two(table, rows) for table, rows in odd_tables.build()}
+        root = tmp_path_factory.mktemp("stages")
+
+        def check(job: str) -> None:
+            source_dir = root / job
+            for stage in (0, 1):
+                for table, parts in halves.items():
+                    land(source_dir, table, parts[stage])
+                JOBS[job](spark, str(source_dir), str(root / "warehouse"))
+            once_more = JOBS[job](spark, str(source_dir), str(root / "warehouse"))
+            assert_as_specified(job, once_more, source_dir)
+
+        yield from side_by_side(request, check)
+
+    @pytest.mark.parametrize("job", ACCUMULATING_JOBS)
+    def test_runs_continue_where_the_last_one_stopped(self, checks, job):
+        checks[job].result()
+
+
+def split_in_two(table: str, rows: list[dict]) -> list:
+    if table in LANDING_ORDER:
+        landed_at = LANDING_ORDER[table]
+        middle = sorted(map(landed_at, rows))[len(rows) // 2]
+        halves = [[row for row in rows if (landed_at(row) >= middle) == late] for late in (False, True)]
+    else:
+        halves = [rows[::2], rows[1::2]]
+    return [arrow_table(SCHEMAS[table], half) for half in halves]
