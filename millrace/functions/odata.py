@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.documents import Json
 
+# The names of members that are no data: control fields in version 2, annotations in version 4.
+CONTROL_FIELDS = "^__"
+ANNOTATIONS = "@"
+
 _LITERAL = r"(?:'(?:[^']++|'')*+'|[^',()]++)"
 _KEY_PAIR = rf"\w++={_LITERAL}"
 
@@ -21,27 +25,26 @@ def key_in_address(address: Column, key: str) -> Column:
     return F.when(literal.startswith("'"), unquoted).when(literal != "", literal)
 
 
-def entity_fields(entity: Json, expand_depth: int = 0) -> Column:
+def entity_fields(entity: Json, dropped: str, expand_depth: int = 0) -> Column:
     """The data members of an entity as ``map<string,variant>``.
 
-    Control fields (``__metadata``), annotations (``@odata.etag``, ``Price@odata.type``) and links
-    that were not expanded (``__deferred``) are dropped, also inside ``expand_depth`` levels of
-    expanded entities.
+    Members whose name matches the pattern ``dropped`` and links that were not expanded
+    (``__deferred``) are left out, also inside ``expand_depth`` levels of expanded entities.
     """
     kept = F.map_filter(
         entity.members(),
-        lambda name, value: ~name.rlike("^__|@") & ~Json(value)["__deferred"].exists(),
+        lambda name, value: ~name.rlike(dropped) & ~Json(value)["__deferred"].exists(),
     )
     if expand_depth == 0:
         return kept
     return F.transform_values(
         kept,
         lambda _, value: F.coalesce(
-            F.to_variant_object(entity_fields(Json(value), expand_depth - 1)), value
+            F.to_variant_object(entity_fields(Json(value), dropped, expand_depth - 1)), value
         ),
     )
 
 
-def entity_json(entity: Json, expand_depth: int = 0) -> Column:
+def entity_json(entity: Json, dropped: str, expand_depth: int = 0) -> Column:
     """:func:`entity_fields` as JSON text."""
-    return Json(F.to_variant_object(entity_fields(entity, expand_depth))).json()
+    return Json(F.to_variant_object(entity_fields(entity, dropped, expand_depth))).json()

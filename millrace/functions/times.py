@@ -78,10 +78,18 @@ def epoch_seconds(seconds: Column) -> Column:
     return F.timestamp_seconds(F.when(in_range, seconds))
 
 
-def utc_text(timestamp: Column, pattern: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'") -> Column:
-    """A timestamp written in UTC. With the default pattern, text order is time order."""
+def utc_text(timestamp: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` in UTC. ``date_format`` would go through the session's zone."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.date_format(F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), epoch), pattern)
+    written = F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), epoch).cast("string")
+    return F.translate(F.substring_index(written, ".", 1), " ", "T")
+
+
+def canonical_time(text: Column) -> Column:
+    """Any ISO time in UTC with six fraction digits, so that text order is time order."""
+    timestamp = iso_timestamp(text)
+    fraction = F.format_string(".%06dZ", F.pmod(F.unix_micros(timestamp), F.lit(1_000_000)))
+    return F.concat(utc_text(timestamp), fraction)
 
 
 def slash_date(text: Column) -> Column:
@@ -90,7 +98,7 @@ def slash_date(text: Column) -> Column:
     The milliseconds already count from 1970 UTC, so the offset is ignored.
     """
     millis = F.nullif(F.regexp_extract(text, _SLASH_DATE, 1), F.lit("")).cast("bigint")
-    return F.coalesce(utc_text(epoch_millis(millis), "yyyy-MM-dd'T'HH:mm:ss'Z'"), text)
+    return F.coalesce(F.concat(utc_text(epoch_millis(millis)), F.lit("Z")), text)
 
 
 def hl7_timestamp(text: Column) -> Column:

@@ -130,7 +130,7 @@ def hl7_patient_table(
         "message_id": F.col("message_id"),
         "patient_ids": repetitions(field(3), identifier),
         "patient_names": repetitions(field(5), _parts(family_name=1, given_name=2, name_type_code=7)),
-        "date_of_birth": utc_text(hl7_timestamp(field(7)), "yyyy-MM-dd'T'HH:mm:ss"),
+        "date_of_birth": utc_text(hl7_timestamp(field(7))),
         "sex": _text(field(8)),
     }
     store = Store.of_job(spark, warehouse, "hl7_patient_table")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.documents import Json
-from millrace.functions.odata import entity_fields, entity_json, key_in_address
+from millrace.functions.odata import CONTROL_FIELDS, entity_fields, entity_json, key_in_address
 from millrace.functions.scalars import whole_number
 from millrace.functions.times import instant, slash_date
 from millrace.instants import Instant
@@ -89,8 +89,8 @@ def job_records(pages: DataFrame, expand_depth: int = 3) -> DataFrame:
         "job_title": job["jobTitle"].text(),
         "fte": job["fte"].double(),
         "division": job["divisionNav"]["name"].text(),
-        "field_names": F.sort_array(F.map_keys(entity_fields(job))),
-        "entity_json": entity_json(job, expand_depth),
+        "field_names": F.sort_array(F.map_keys(entity_fields(job, CONTROL_FIELDS))),
+        "entity_json": entity_json(job, CONTROL_FIELDS, expand_depth),
     }
     required = ["user_id", "start_date", "last_modified"]
     return typed_records(unwrap_records(pages, "d", "results"), columns, required)

@@ -1,7 +1,3 @@
 -- The deliveries of an order whose updated_at is a valid ISO time, which becomes their sequence.
-SELECT * FROM (
-    SELECT DISTINCT *, TRY_CAST(updated_at AS TIMESTAMPTZ) AS sequence
-    FROM shop_orders
-    WHERE regexp_full_match(updated_at, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
-)
-WHERE sequence IS NOT NULL
+SELECT DISTINCT shop_orders.*, instant AS sequence
+FROM shop_orders JOIN order_times ON written = updated_at
