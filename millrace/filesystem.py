@@ -24,6 +24,9 @@ class FileSystem:
         """Bytes in a file, or in everything below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def file_count(self, path: str) -> int:
+        return self._fs.getContentSummary(self._path(path)).getFileCount()
+
     def glob(self, pattern: str) -> list[str]:
         return [status.getPath().toString() for status in self._statuses(pattern)]
 

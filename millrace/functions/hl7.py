@@ -1,8 +1,8 @@
 """Fields, repetitions and components of HL7 v2 segments.
 
-Every message declares its own separators, so these expressions read them from the row's
-``separators`` column (see :func:`millrace.operators.hl7.split_messages`). Positions count from 1,
-and whatever is missing or empty is null.
+Every message declares its own separators, so these expressions read them from the row's columns
+``separators`` and ``patterns`` (see :func:`millrace.operators.hl7.split_messages`). Positions count
+from 1, and whatever is missing or empty is null.
 """
 
 from __future__ import annotations
@@ -37,16 +37,25 @@ def declared_separators(header: Column) -> Column:
     )
 
 
+def separator_patterns() -> Column:
+    """The row's separators as patterns.
+
+    Java splits at one letter, or at a backslash and a symbol, without compiling anything per row.
+    """
+    quoted = {
+        level: F.regexp_replace(separator(level), "[^0-9A-Za-z]", r"\\$0")
+        for level in _ESCAPE_LETTERS
+    }
+    return struct_of(**quoted)
+
+
 def separator(level: str) -> Column:
     return F.col(f"separators.{level}")
 
 
 def split_at(text: Column, level: str) -> Column:
     """Split at the row's ``field``, ``repetition``, ``component`` or ``subcomponent`` separator."""
-    # One character, or a backslash and a symbol, splits without compiling a pattern per row.
-    mark = separator(level)
-    alphanumeric = mark.between("0", "9") | mark.between("A", "Z") | mark.between("a", "z")
-    return F.split(text, F.when(alphanumeric, mark).otherwise(F.concat(F.lit("\\"), mark)))
+    return F.split(text, F.col(f"patterns.{level}"))
 
 
 def piece(text: Column, level: str, number: int = 1) -> Column:
@@ -92,12 +101,11 @@ def unescape(text: Column) -> Column:
     All escapes are found in one pass before any is replaced, so that a decoded escape character
     cannot start another escape.
     """
-    escape = separator("escape")
-    pattern = F.format_string(r"\Q%1$s\E([FSRETHN])\Q%1$s\E", escape)
+    pattern = F.concat("patterns.escape", F.lit("([FSRETHN])"), "patterns.escape")
     decoded = F.regexp_replace(F.regexp_replace(text, pattern, f"{_MARK}$1"), f"{_MARK}[HN]", "")
     for level, letter in _ESCAPE_LETTERS.items():
         decoded = F.replace(decoded, F.lit(_MARK + letter), separator(level))
-    return F.when(text.contains(escape), non_empty(decoded)).otherwise(text)
+    return F.when(text.contains(separator("escape")), non_empty(decoded)).otherwise(text)
 
 
 def _before(text: Column, level: str) -> Column:

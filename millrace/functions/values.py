@@ -27,6 +27,15 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def computed(**columns: Column) -> Column:
+    """Columns for a ``select`` that are computed once per row.
+
+    Spark copies the expression of a plain column into every later filter that names it, and
+    evaluates each copy. It does not look behind a generator.
+    """
+    return F.inline(F.array(struct_of(**columns)))
+
+
 def non_empty_list(values: Column) -> Column:
     """Null in place of a list without elements."""
     return F.when(F.size(values) > 0, values)

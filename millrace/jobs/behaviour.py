@@ -72,8 +72,9 @@ def user_sessions_stream(
         spans = activity_spans(events, ["person_id"], "event_time", gap)
         transaction.merge("sessions", spans, Sessions(["person_id"], gap_seconds))
 
-    events = _attributed(stream_table(spark, source_dir, "app_events", store.path))
-    drain(events.select("uuid", "person_id", "event_time", "server_upload_time"), store, write)
+    columns = ["uuid", "person_id", "event_time", "server_upload_time"]
+    exported = stream_table(spark, source_dir, "app_events", store.path, columns)
+    drain(_attributed(exported).select(*columns), store, write)
     return store.read("sessions")
 
 

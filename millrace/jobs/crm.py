@@ -46,8 +46,10 @@ PROPERTY_TYPES = {
 _BATCH_COLUMNS = ("delivery_id", *KEYS, "updated_at")
 
 
-def upserts_and_deletes(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return archivals_as_deletes(records, "archived", "archived_at", sequence="updated_at")
+def record_changes(records: DataFrame) -> DataFrame:
+    """The flow of upserts and the flow of archivals, as one feed for one writer."""
+    upserts, deletes = archivals_as_deletes(records, "archived", "archived_at", "updated_at")
+    return with_deletes(upserts, deletes)
 
 
 def crm_upsert_with_deletes(
@@ -107,7 +109,7 @@ def crm_association_links(
     The table ``association_ids`` holds the same links as one id list per record and related type.
     """
     store = Store.of_job(spark, warehouse, "crm_association_links")
-    changes = with_deletes(*upserts_and_deletes(read_table(spark, source_dir, "crm_records")))
+    changes = record_changes(read_table(spark, source_dir, "crm_records"))
     sequenced = changes.where(F.isnotnull("updated_at"))
     newest = NEWEST_CHANGE.combine(sequenced.select(*KEYS, *NEWEST_CHANGE.order, "associations"))
     associations = Json(parse_document(F.col("associations"))).members()
@@ -189,8 +191,7 @@ def batch_cap_trimmed(
 
 
 def _apply_both_flows(source_dir: str, store: Store, table: str, rule: MergeRule) -> DataFrame:
-    records = stream_table(store.spark, source_dir, "crm_records", store.path)
-    changes = with_deletes(*upserts_and_deletes(records))
+    changes = record_changes(stream_table(store.spark, source_dir, "crm_records", store.path))
     drain(reject_missing(changes, ["updated_at"]), store, merging(table, rule))
     return store.read(table)
 

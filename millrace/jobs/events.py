@@ -16,11 +16,11 @@ from millrace.operators.coercion import coerce_json
 from millrace.operators.incremental import slice_since, with_effective_cursor
 from millrace.operators.paging import Filter, apply_filters, page_bounds, sorted_page
 from millrace.operators.partitioning import WindowPlan, window_coverage
+from millrace.operators.screening import RAW
 from millrace.plans.loads import load_new
 from millrace.sinks.store import Store, Transaction
 from millrace.sources.files import FILE_ARRIVAL, export_lines, landed_files, typed_lines
 from millrace.sources.landing import stream_table
-from millrace.sources.pages import RAW
 from millrace.sources.tables import SCHEMAS, read_table
 from millrace.streaming.flows import appending, drain, unseen_rows
 
@@ -46,7 +46,7 @@ def app_events_append_stream(
 ) -> DataFrame:
     """Append every landed row exactly once, repeats included, and stop when the files are drained."""
     store = Store.of_job(spark, warehouse, "app_events_append_stream")
-    events = stream_table(spark, source_dir, "app_events", store.path, files_per_batch)
+    events = stream_table(spark, source_dir, "app_events", store.path, ["*"], files_per_batch)
     drain(events, store, appending("events"))
     return store.read("events").select(*_CORE, "app", "event_properties")
 
@@ -74,7 +74,7 @@ def load_event_archives(spark: SparkSession, folder: str, warehouse: str | None
 
     def write(files: DataFrame, transaction: Transaction) -> None:
         events = transaction.cached(typed_lines(export_lines(files), SCHEMAS["app_events"]))
-        transaction.append("events", transaction.set_aside(events, ["path", RAW]).drop(RAW))
+        transaction.append("events", transaction.set_aside(events, ["path", RAW]))
 
     load_new(store, landed_files(spark, folder), write, FILE_ARRIVAL)
     return store.read("events").select(*_CORE, "paying", "revenue", "event_properties")

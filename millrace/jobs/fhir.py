@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from millrace.functions.documents import Json, parse_document
 from millrace.functions.values import bind, or_empty_list, struct_of
 from millrace.operators.quality import flag_ignored_filter
+from millrace.operators.screening import RAW
 from millrace.plans.loads import load_new, load_records
 from millrace.sinks.rules import Upsert
 from millrace.sinks.store import Store, Transaction
-from millrace.sources.pages import RAW, explode_records, typed_records
+from millrace.sources.pages import explode_records, typed_records
 from millrace.sources.tables import read_table
 from millrace.standards.fhir import R4_ELEMENTS, Profile, first_code, profile_named
-from millrace.workspace import materialize
+from millrace.workspace import materialize, spread
 
 BUNDLE_ARRIVAL = ("fetched_at", "bundle_id")
 ARRIVAL = (*BUNDLE_ARRIVAL, "position")
@@ -59,6 +60,18 @@ def resource_versions(
     return typed_records(records, versioned, ["id", "last_updated"], keep=ARRIVAL)
 
 
+def any_resources(bundles: DataFrame) -> DataFrame:
+    """The versions of resources of every type, each with the ``table`` that it belongs in."""
+    resource = Json("record")
+    columns = {
+        "resource_type": F.coalesce(resource["resourceType"].text(), "resource_type"),
+        "status": resource["status"].text(),
+    }
+    resource_type = F.col("resource_type")
+    table = F.when(resource_type.isin(*R4_ELEMENTS), resource_type).otherwise(OTHER)
+    return resource_versions(bundles, columns).withColumn("table", table)
+
+
 def fhir_resource_sync(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -66,7 +79,7 @@ def fhir_resource_sync(
     store = Store.of_job(spark, warehouse, "fhir_resource_sync")
     bundles = read_table(spark, source_dir, "fhir_bundles")
     return load_records(
-        store, bundles, _any_resources, "resources", _NEWEST_OF_ANY_TYPE, "table", BUNDLE_ARRIVAL
+        store, bundles, any_resources, "resources", _NEWEST_OF_ANY_TYPE, "table", BUNDLE_ARRIVAL
     ).select("resource_type", "id", "last_updated", "bundle_id", "status", "raw_json")
 
 
@@ -85,7 +98,7 @@ def fhir_all_resource_tables(
     chain, tables = profile_named(profile), [*R4_ELEMENTS, OTHER]
 
     def write(bundles: DataFrame, transaction: Transaction) -> None:
-        by_table = materialize(_any_resources(bundles), split_by="table")
+        by_table = materialize(any_resources(spread(bundles)), split_by="table")
         versions = transaction.set_aside(by_table, [*ARRIVAL, RAW])
         for table in tables:
             typed = (
@@ -93,7 +106,7 @@ def fhir_all_resource_tables(
                 .withColumn("resource", F.parse_json("raw_json"))
                 .withColumns(chain.columns(table, Json("resource")))
             )
-            transaction.merge(table, typed.drop("table", "resource", RAW), _NEWEST_OF_ANY_TYPE)
+            transaction.merge(table, typed.drop("table", "resource"), _NEWEST_OF_ANY_TYPE)
 
     def described(table: str) -> DataFrame:
         rows = store.read(table)
@@ -165,7 +178,7 @@ def fhir_observation_sync(
 def ignored_filter_check(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
     """Flag the bundles that hold only resources older than the request asked for."""
     bundles = (
-        read_table(spark, source_dir, "fhir_bundles")
+        spread(read_table(spark, source_dir, "fhir_bundles"))
         .where(F.isnotnull("since"))
         .withColumn("resources", F.explode(F.array_compact(F.array(bundle_resources()))))
     )
@@ -175,17 +188,6 @@ def ignored_filter_check(spark: SparkSession, source_dir: str, strict: bool = Fa
     )
 
 
-def _any_resources(bundles: DataFrame) -> DataFrame:
-    resource = Json("record")
-    columns = {
-        "resource_type": F.coalesce(resource["resourceType"].text(), "resource_type"),
-        "status": resource["status"].text(),
-    }
-    resource_type = F.col("resource_type")
-    table = F.when(resource_type.isin(*R4_ELEMENTS), resource_type).otherwise(OTHER)
-    return resource_versions(bundles, columns).withColumn("table", table)
-
-
 def _sync_one_type(
     source_dir: str, store: Store, resource_type: str, columns: Mapping[str, Column]
 ) -> DataFrame:

@@ -18,10 +18,10 @@ from millrace.operators import hl7
 from millrace.operators.changes import earliest_per_key
 from millrace.plans.loads import load_new, load_windows
 from millrace.sinks.store import Store, Transaction
-from millrace.sources.files import landed_files, with_text
+from millrace.sources.hl7 import decoded_files, folder_files
 from millrace.sources.tables import read_table
 from millrace.standards.hl7 import GENERIC_LAYOUT, STANDARD_LAYOUTS, Layout, parsed_fields
-from millrace.workspace import materialize
+from millrace.workspace import materialize, spread
 
 ARRIVAL = ("create_time", "file_name")
 GENERIC = "generic"
@@ -37,28 +37,11 @@ _PROVENANCE = (
 )
 
 
-def table_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The files of the table ``hl7_files`` as ``file_name``, ``text`` and their two times."""
-    text = hl7.decode_payload(F.col("payload"), F.col("is_base64")).alias("text")
-    files = read_table(spark, source_dir, "hl7_files")
-    return files.select("file_name", text, "create_time", "send_time")
-
-
-def folder_files(spark: SparkSession, folder: str, pattern: str, recursive: bool) -> DataFrame:
-    """The files of a real folder, in the shape of :func:`table_files`."""
-    return with_text(landed_files(spark, folder, pattern, recursive), "text").select(
-        F.col("path").alias("file_name"),
-        "text",
-        F.col("modified_at").alias("create_time"),
-        F.lit(None).cast("timestamp").alias("send_time"),
-    )
-
-
 def hl7_landing_ingest(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Store every segment of the ``.hl7`` files in the landed table, window by window."""
-    files = table_files(spark, source_dir).where(F.col("file_name").endswith(".hl7"))
+    files = _files(spark, source_dir).where(F.col("file_name").endswith(".hl7"))
     return ingest_windows(files, Store.of_job(spark, warehouse, "hl7_landing_ingest"))
 
 
@@ -81,11 +64,10 @@ def ingest_windows(
     width = timedelta(seconds=window_seconds)
 
     def append(landed: DataFrame, origin: datetime, transaction: Transaction) -> None:
-        transaction.set_aside(hl7.screen_files(landed), ARRIVAL)
         window_no = first_period_from(F.col("create_time"), width, origin)
         stamps = {"window_end": period_start(window_no, width, origin), "table": _table_of()}
-        segments = hl7.all_segments(hl7.split_messages(landed)).withColumns(stamps)
-        transaction.append("segments", segments, split_by="table")
+        segments = hl7.all_segments(_messages(landed, transaction)).withColumns(stamps)
+        transaction.append("segments", segments.drop("patterns"), split_by="table")
 
     load_windows(store, files, "create_time", width, windows_per_commit, append)
     return store.read("segments").select(
@@ -208,8 +190,7 @@ def hl7_all_segment_tables(
     shared, parsed = [*_MESSAGE, "segment_no", "segment_type", *_PROVENANCE], parsed_fields()
 
     def write(files: DataFrame, transaction: Transaction) -> None:
-        transaction.set_aside(hl7.screen_files(files), ARRIVAL)
-        segments = hl7.all_segments(hl7.split_messages(files))
+        segments = hl7.all_segments(_messages(files, transaction))
         by_table = materialize(segments.withColumn("table", _table_of(layouts)), split_by="table")
         for table, layout in tables.items():
             own = hl7.with_fields(by_table.where(F.col("table") == table), table.upper())
@@ -220,7 +201,7 @@ def hl7_all_segment_tables(
         labels = {"table_name": F.lit(table), "field_count": F.lit(tables[table].field_count)}
         return store.read(table).select(*aliased(labels), *_MESSAGE)
 
-    load_new(store, table_files(spark, source_dir), write, ARRIVAL)
+    load_new(store, _files(spark, source_dir), write, ARRIVAL)
     return (
         reduce(DataFrame.union, map(described, tables))
         .groupBy("table_name", "field_count")
@@ -230,10 +211,10 @@ def hl7_all_segment_tables(
 
 def hl7_lab_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each result of the ORU messages with its patient and order; a resent message counts once."""
-    messages = hl7.split_messages(table_files(spark, source_dir))
-    is_result = _text(field(9, hl7.header())) == "ORU"
+    messages = hl7.split_messages(spread(_files(spark, source_dir)))
+    is_result = _text(F.col("message_type")) == "ORU"
     reports = messages.where(F.isnotnull("message_id") & is_result).select(
-        "message_id", *ARRIVAL, "message_no", "separators", "lines"
+        "message_id", *ARRIVAL, "message_no", "separators", "patterns", "lines"
     )
     first_sent = earliest_per_key(reports, ["message_id"], [*ARRIVAL, "message_no"])
     patients = first_sent.withColumn("identifiers", field(3, hl7.first_segment("PID"))).withColumn(
@@ -264,14 +245,23 @@ def _append_table(
     provenance = [name for name in _PROVENANCE if name not in columns]
 
     def write(files: DataFrame, transaction: Transaction) -> None:
-        transaction.set_aside(hl7.screen_files(files), ARRIVAL)
-        rows = segments(hl7.split_messages(files))
+        rows = segments(_messages(files, transaction))
         transaction.append(table, rows.select(*_MESSAGE, *aliased(columns), *provenance))
 
-    load_new(store, table_files(store.spark, source_dir), write, ARRIVAL)
+    load_new(store, _files(store.spark, source_dir), write, ARRIVAL)
     return store.read(table).select(*_MESSAGE, *columns)
 
 
+def _files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return decoded_files(read_table(spark, source_dir, "hl7_files"))
+
+
+def _messages(files: DataFrame, transaction: Transaction) -> DataFrame:
+    """The messages of the files. Files without any are set aside and counted."""
+    transaction.set_aside(hl7.screen_files(files), ARRIVAL)
+    return hl7.split_messages(spread(files))
+
+
 def _of_type(segment_type: str) -> Callable[[DataFrame], DataFrame]:
     return lambda messages: hl7.segments_of(messages, segment_type)
 

@@ -12,12 +12,12 @@ from millrace.functions.documents import Json
 from millrace.functions.text import split_once
 from millrace.functions.values import non_empty_list
 from millrace.operators.partitioning import weighted_bins
-from millrace.operators.relations import join_summary
-from millrace.plans.loads import Parser, load_records
+from millrace.operators.screening import RAW, accepted
+from millrace.plans.loads import Parser, load_new, load_records
 from millrace.sinks.rules import Upsert
-from millrace.sinks.store import Store
+from millrace.sinks.store import Store, Transaction
 from millrace.sources.pages import ARRIVAL, read_feed, typed_records, unwrap_records
-from millrace.workspace import materialize
+from millrace.workspace import materialize, spread
 
 # The DICOM tags of the attributes that become columns.
 TAGS = {
@@ -43,76 +43,78 @@ TAGS = {
     "series_count": "00201206",
     "instance_count": "00201208",
 }
+STUDY, SERIES, INSTANCE = "study_instance_uid", "series_instance_uid", "sop_instance_uid"
 
 
-def dicom_study_sync(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def dicom_study_sync(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Keep a table of imaging studies."""
+    store = Store.of_job(spark, warehouse, "dicom_study_sync")
+    pages = read_feed(spark, source_dir, "dicom_studies")
+    return load_records(store, pages, studies, "studies", _newest(STUDY)).drop(*ARRIVAL, "account")
 
-    def studies(pages: DataFrame) -> DataFrame:
-        modalities = tag_values(Json("record"), TAGS["modalities"]).each(Json.text)
-        columns = {
-            **_read(Json.text, "study_instance_uid", "study_date", "study_time"),
-            **_read(Json.text, "accession_number", "patient_id"),
-            **_read(person_name, "patient_name"),
-            **_read(Json.text, "study_description"),
-            "modalities": non_empty_list(modalities),
-            **_read(Json.integer, "series_count", "instance_count"),
-        }
-        return _typed(unwrap_records(pages), columns, "study_instance_uid")
 
-    store = Store.of_job(spark, warehouse, "dicom_study_sync")
-    return _sync(source_dir, store, "studies", studies, "study_instance_uid")
+def studies(pages: DataFrame) -> DataFrame:
+    modalities = tag_values(Json("record"), TAGS["modalities"]).each(Json.text)
+    columns = {
+        **_read(Json.text, STUDY, "study_date", "study_time", "accession_number", "patient_id"),
+        **_read(person_name, "patient_name"),
+        **_read(Json.text, "study_description"),
+        "modalities": non_empty_list(modalities),
+        **_read(Json.integer, "series_count", "instance_count"),
+    }
+    return _typed(pages, columns, STUDY)
 
 
 def dicom_series_sync(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Keep a table of imaging series, filling in the uid and date of the study that was asked for."""
+    """Keep a table of imaging series, filling in the uid and date of the study asked for."""
 
     def series(pages: DataFrame) -> DataFrame:
         columns = {
-            **_read(Json.text, "series_instance_uid"),
-            **_inherited("study_instance_uid", "study_date"),
+            **_read(Json.text, SERIES),
+            **_inherited(STUDY, "study_date"),
             **_read(Json.integer, "series_number"),
-            **_read(Json.text, "series_description", "modality", "body_part_examined", "series_date"),
+            **_read(Json.text, "series_description", "modality", "body_part_examined"),
+            **_read(Json.text, "series_date"),
         }
-        parents = {"study_instance_uid": F.col("resource")}
-        return _typed(_under_parents(pages, parents, source_dir), columns, "series_instance_uid")
+        return _typed(pages, columns, SERIES)
 
     store = Store.of_job(spark, warehouse, "dicom_series_sync")
-    return _sync(source_dir, store, "series", series, "series_instance_uid")
+    return _sync_children(source_dir, store, "series", series, SERIES, {STUDY: F.col("resource")})
 
 
 def dicom_instance_sync(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Keep a table of image instances with all their tags; only safe uids get a storage path."""
-    uids = ("study_instance_uid", "series_instance_uid", "sop_instance_uid")
 
     def instances(pages: DataFrame) -> DataFrame:
         columns = {
-            **_read(Json.text, "sop_instance_uid"),
-            **_inherited("series_instance_uid", "study_instance_uid"),
+            **_read(Json.text, INSTANCE),
+            **_inherited(SERIES, STUDY),
             **_read(Json.text, "sop_class_uid"),
             **_read(Json.integer, "instance_number"),
             **_inherited("study_date"),
             **_read(Json.text, "content_date", "content_time"),
             "tags_json": Json("record").json(),
         }
-        parents = dict(zip(uids, split_once(F.col("resource"), "/")))
-        typed = _typed(_under_parents(pages, parents, source_dir), columns, "sop_instance_uid")
-        return typed.withColumn("file_path", storage_path(*map(F.col, uids)))
+        file_path = storage_path(F.col(STUDY), F.col(SERIES), F.col(INSTANCE))
+        return _typed(pages, columns, INSTANCE).withColumn("file_path", file_path)
 
     store = Store.of_job(spark, warehouse, "dicom_instance_sync")
-    stored = _sync(source_dir, store, "instances", instances, "sop_instance_uid")
+    parents = dict(zip([STUDY, SERIES], split_once(F.col("resource"), "/")))
+    stored = _sync_children(source_dir, store, "instances", instances, INSTANCE, parents)
     return stored.drop("content_date", "content_time", "tags_json")
 
 
 def weighted_study_bins(spark: SparkSession, source_dir: str, bins: int = 8) -> DataFrame:
     """Spread the studies over parallel tasks so that each gets about the same number of series."""
-    series_count = _attribute("series_count").integer()
-    weights = _greatest_per_study(spark, source_dir, F.greatest(series_count, F.lit(1)), "weight")
-    return weighted_bins(materialize(weights), ["study_instance_uid"], "weight", bins)
+    weight = F.greatest(_attribute("series_count").integer(), F.lit(1))
+    weights = _greatest_per_study(read_feed(spark, source_dir, "dicom_studies"), weight, "weight")
+    return weighted_bins(weights, [STUDY], "weight", bins)
 
 
 def _attribute(name: str) -> Json:
@@ -127,28 +129,48 @@ def _inherited(*names: str) -> dict[str, Column]:
     return {name: F.coalesce(_attribute(name).text(), name) for name in names}
 
 
-def _typed(records: DataFrame, columns: Mapping[str, Column], uid: str) -> DataFrame:
-    return typed_records(records, columns, required=[uid], keep=[*ARRIVAL, "account"])
+def _typed(pages: DataFrame, columns: Mapping[str, Column], uid: str) -> DataFrame:
+    return typed_records(unwrap_records(pages), columns, [uid], keep=[*ARRIVAL, "account"])
 
 
-def _under_parents(pages: DataFrame, parents: Mapping[str, Column], source_dir: str) -> DataFrame:
-    """The pages' records, with the uids that were asked for and the date of that study."""
-    date = _attribute("study_date").text()
-    dates = _greatest_per_study(pages.sparkSession, source_dir, date, "study_date")
-    asked = pages.withColumns(dict(parents))
-    return unwrap_records(join_summary(asked, dates, ["study_instance_uid"], "left"))
+def _newest(uid: str) -> Upsert:
+    return Upsert([uid], ["study_date", *ARRIVAL])
 
 
-def _greatest_per_study(spark: SparkSession, source_dir: str, value: Column, name: str) -> DataFrame:
-    return (
-        unwrap_records(read_feed(spark, source_dir, "dicom_studies"))
-        .groupBy(_attribute("study_instance_uid").text().alias("study_instance_uid"))
-        .agg(F.max(value).alias(name))
-        .where(F.isnotnull("study_instance_uid"))
-    )
+def _greatest_per_study(pages: DataFrame, value: Column, name: str) -> DataFrame:
+    per_study = unwrap_records(pages).groupBy(_attribute(STUDY).text().alias(STUDY))
+    return materialize(per_study.agg(F.max(value).alias(name)).where(F.isnotnull(STUDY)))
 
 
-def _sync(source_dir: str, store: Store, level: str, parse: Parser, uid: str) -> DataFrame:
-    pages = read_feed(store.spark, source_dir, f"dicom_{level}")
-    newest = Upsert([uid], ["study_date", *ARRIVAL])
-    return load_records(store, pages, parse, level, newest).drop(*ARRIVAL, "account")
+def _sync_children(
+    source_dir: str,
+    store: Store,
+    level: str,
+    parse: Parser,
+    uid: str,
+    parents: Mapping[str, Column],
+) -> DataFrame:
+    """Merge a level below the studies. Its pages get the ``parents`` asked for and the study date.
+
+    A study may land after its children. Their pages are then parsed again, and since a study's date
+    only ever grows, the rows that now carry it win the merge.
+    """
+    feeds = read_feed(store.spark, source_dir, "dicom_studies", f"dicom_{level}")
+    is_study = F.col("feed") == "dicom_studies"
+
+    def children(pages: DataFrame, dates: DataFrame, how: str) -> DataFrame:
+        return parse(spread(pages.where(~is_study)).withColumns(parents).join(dates, STUDY, how))
+
+    def write(fresh: DataFrame, transaction: Transaction) -> None:
+        date = _attribute("study_date").text()
+        new_dates = _greatest_per_study(fresh.where(is_study), date, "study_date")
+        old_dates = store.read_if_present("study_dates")
+        records = children(fresh, new_dates if old_dates is None else old_dates, "left")
+        changes = transaction.set_aside(transaction.cached(records), [*ARRIVAL, RAW])
+        if old_dates is not None:
+            changes = changes.unionByName(accepted(children(feeds, new_dates, "inner")))
+        transaction.merge("study_dates", new_dates, Upsert([STUDY], ["study_date"]))
+        transaction.merge(level, changes, _newest(uid))
+
+    load_new(store, feeds, write)
+    return store.read(level).drop(*ARRIVAL, "account")

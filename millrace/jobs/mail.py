@@ -9,11 +9,11 @@ from millrace.functions.documents import Json
 from millrace.functions.times import epoch_millis
 from millrace.functions.values import or_empty_list, struct_of
 from millrace.operators.relations import fetch_by_ids
-from millrace.operators.screening import accepted
+from millrace.operators.screening import RAW, accepted
 from millrace.plans.loads import load_new
 from millrace.sinks.rules import Upsert
 from millrace.sinks.store import Store, Transaction
-from millrace.sources.pages import ARRIVAL, RAW, read_feed, typed_records, unwrap_records
+from millrace.sources.pages import ARRIVAL, read_feed, typed_records, unwrap_records
 
 KEYS = ("mailbox", "message_id")
 
@@ -79,7 +79,7 @@ def _apply_pages(pages: DataFrame, transaction: Transaction) -> None:
     entries = transaction.cached(history_entries(pages.where(is_history)))
     copies = transaction.cached(message_copies(pages.where(~is_history)))
     transaction.set_aside(entries.unionByName(copies, allowMissingColumns=True), [*ARRIVAL, RAW])
-    entries, copies = accepted(entries), accepted(copies).drop(RAW)
+    entries, copies = accepted(entries), accepted(copies)
 
     mentions = entries.select("mailbox", "history_id", *ARRIVAL, F.inline("messages"))
     deletes = mentions.where("deleted").withColumn("rank", -F.col("history_id"))

@@ -2,27 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.documents import Json
-from millrace.functions.odata import CONTROL_FIELDS, entity_fields, entity_json, key_in_address
+from millrace.functions.odata import (
+    ANNOTATIONS,
+    CONTROL_FIELDS,
+    entity_fields,
+    entity_json,
+    key_in_address,
+)
 from millrace.functions.scalars import whole_number
 from millrace.functions.times import instant, slash_date
 from millrace.instants import Instant
 from millrace.operators import incremental
 from millrace.operators.changes import DELETED
+from millrace.operators.coercion import coerce_json
 from millrace.operators.relations import PathLevel, contained_path
-from millrace.operators.screening import REASON, fail_where
+from millrace.operators.screening import RAW, REASON, fail_where
+from millrace.operators.shaping import rename_snake
 from millrace.plans.loads import load_records
 from millrace.sinks.rules import Upsert
 from millrace.sinks.store import Store
+from millrace.sources.declared_types import Declaration, declared_schema
 from millrace.sources.pages import ARRIVAL, UNREADABLE, read_feed, typed_records, unwrap_records
 from millrace.sources.tables import read_table
 
+STOCK_KEYS = ("account", "plant", "item_no")
+STOCK_TYPES = {
+    "Plant": {"type": "Edm.String", "required": True},
+    "ItemNo": {"type": "Edm.Int64", "required": True},
+    "Name": "Edm.String",
+    "Price": {"type": "Edm.Decimal", "precision": 18, "scale": 2},
+    "InStock": "Edm.Boolean",
+    "ModifiedAt": "Edm.DateTimeOffset",
+}
+
 # Each collection is contained in the one before it: its own key, and the key of its container.
 COLLECTIONS = {
     "nation": (["n_nationkey"], []),
@@ -40,7 +60,7 @@ def odata_delta_sync(
     A change without a full key is set aside, or in strict mode stops the run before its commit.
     """
     store = Store.of_job(spark, warehouse, "odata_delta_sync")
-    last_change = Upsert(["account", "plant", "item_no"], ARRIVAL)
+    last_change = Upsert(STOCK_KEYS, ARRIVAL)
     pages = read_feed(spark, source_dir, "odata_delta")
     stock = load_records(store, pages, lambda new: stock_changes(new, strict), "stock", last_change)
     return stock.drop(*ARRIVAL)
@@ -71,6 +91,32 @@ def stock_changes(pages: DataFrame, strict: bool = False) -> DataFrame:
     return fail_where(changes, F.col(REASON) != UNREADABLE, message)
 
 
+def odata_entity_load(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    feed: str = "odata_delta",
+    declared_types: Mapping[str, Declaration] = STOCK_TYPES,
+) -> DataFrame:
+    """Append the entities of any entity set, typed by nothing but the service's metadata."""
+    store = Store.of_job(spark, warehouse, "odata_entity_load")
+    schema, pages = declared_schema(declared_types), read_feed(spark, source_dir, feed)
+    entities = load_records(store, pages, lambda new: typed_entities(new, schema), feed)
+    return entities.drop("fetched_at")
+
+
+def typed_entities(pages: DataFrame, schema: StructType) -> DataFrame:
+    """Entities without tombstones and annotations, in columns named in snake case.
+
+    ``undeclared`` names the properties that the schema lacks, ``errors`` those that do not fit it.
+    """
+    entity = Json("record")
+    undeclared = F.array_except(F.map_keys(entity_fields(entity, ANNOTATIONS)), F.lit(schema.names))
+    keep = [*ARRIVAL, "account", REASON, RAW, F.sort_array(undeclared).alias("undeclared")]
+    entities = unwrap_records(pages, "value").where(~entity["@removed"].exists())
+    return rename_snake(coerce_json(entities, schema, "record", keep))
+
+
 def hr_job_sync(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Keep the newest version of each employee's job records, without OData's control fields."""
     store = Store.of_job(spark, warehouse, "hr_job_sync")
@@ -123,8 +169,13 @@ def slice_by_ancestor(
 ) -> DataFrame:
     """Read order lines, which have no cursor of their own, by the date of their order."""
     orders = read_table(spark, source_dir, "orders").withColumnRenamed("o_orderkey", "l_orderkey")
-    lines = read_table(spark, source_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_partkey")
+    lines = read_table(spark, source_dir, "lineitem")
     changed = incremental.slice_by_ancestor(
-        orders, lines, ["l_orderkey"], "o_orderdate", watermark, timedelta(seconds=lookback_seconds)
+        orders,
+        lines.select("l_orderkey", "l_linenumber", "l_partkey"),
+        keys=["l_orderkey"],
+        cursor="o_orderdate",
+        since=watermark,
+        lookback=timedelta(seconds=lookback_seconds),
     )
     return changed.leaves.withColumn("next_watermark", instant(changed.next_watermark))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.instants import Instant, utc
-from millrace.jobs import crm
+from millrace.jobs.catalog import SOURCE_TABLES
 from millrace.operators.partitioning import WindowPlan
 from millrace.plans.pipeline import ingest, summarize
 from millrace.sinks.store import Store
@@ -49,37 +49,80 @@ WAREHOUSE_SPEC = {
         },
     ],
 }
-
-
-def landing_source(spark: SparkSession, source_dir: str) -> LandingSource:
-    """The landed tables that a spec can name, with the keys, cursor and flow of each."""
-    delivered = ["delivery_id"]
-    metadata = {
-        "app_events": (["uuid"], "server_upload_time", Flow.APPEND),
-        "chat_channels": (["channel_id"], None, Flow.SNAPSHOT),
-        "chat_messages": (["message_id"], "last_modified_at", Flow.CDC, delivered),
-        "crm_records": (crm.KEYS, "updated_at", Flow.CDC_WITH_DELETES, delivered),
-        "member_snapshots": (["member_id"], "snapshot_at", Flow.SNAPSHOT),
-        "plant_elements": (["webid"], None, Flow.SNAPSHOT),
-        "sensor_values": (["tag_webid", "ts"], "received_at", Flow.APPEND, ["reading_id"]),
-        "shop_orders": (["order_id"], "updated_at", Flow.CDC, delivered),
-    }
-    catalog = {
-        name: TableInfo(StructType.fromDDL(SCHEMAS[name]), *described)
-        for name, described in metadata.items()
-    }
-    return LandingSource(spark, source_dir, catalog, {"crm_records": crm.upserts_and_deletes})
+FEEDS_SPEC = {
+    "connection_name": "landing",
+    "objects": [
+        {
+            "table": {
+                "source_table": "ticket_comments",
+                "destination_table": "comment_history",
+                "table_configuration": {"scd_type": "SCD_TYPE_2"},
+            }
+        },
+        {
+            "table": {
+                "source_table": "fhir_resources",
+                "destination_catalog": "clinical",
+                "destination_schema": "raw",
+                "table_configuration": {"cluster_by": "resource_type, id"},
+            }
+        },
+        {"table": {"source_table": "stock"}},
+        {"table": {"source_table": "commits"}},
+    ],
+}
 
 
 def ingest_from_spec(
-    spark: SparkSession, source_dir: str, warehouse: str | None = None, spec: Mapping = WAREHOUSE_SPEC
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    spec: Mapping = WAREHOUSE_SPEC,
 ) -> DataFrame:
-    """Run a spec over the landed tables, and return one row that describes each destination."""
-    connections = {"landing": landing_source(spark, source_dir)}
+    """Run a spec over the landed tables, and return one row that describes each destination.
+
+    The spec's connection is ``landing``; :mod:`millrace.jobs.catalog` lists its tables.
+    """
+    connections = {"landing": LandingSource(spark, source_dir, SOURCE_TABLES)}
     folder = warehouse or new_folder(spark, "ingest_from_spec")
     return summarize(ingest(spark, spec, connections, folder))
 
 
+def ingest_feeds_from_spec(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Run a spec whose tables are parsed out of API pages: a history, two upserts and an append."""
+    return ingest_from_spec(spark, source_dir, warehouse, FEEDS_SPEC)
+
+
+def connector_history_sync(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: str | None = None,
+    run_start: Instant | None = None,
+) -> DataFrame:
+    """Keep what each chat message said from poll to poll, from a connector's upserts and deletes.
+
+    This is the whole way from a connector to a table: two streams of the data source ``chat`` feed
+    one history, which a removal closes. The run reads what was fetched before it starts.
+    """
+    schema = StructType.fromDDL(SCHEMAS["chat_messages"])
+    info = TableInfo(schema, ["message_id"], "fetched_at", Flow.CDC_WITH_DELETES, ["delivery_id"])
+    path = table_path(source_dir, "chat_messages")
+    connector = ParquetConnector.discover(spark, path, info, "messages", deleted_column="removed")
+    table = {
+        "source_table": "messages",
+        "destination_table": "connector_history_sync",
+        "table_configuration": {"scd_type": "SCD_TYPE_2", "run_start": run_start},
+    }
+    spec = {"connection_name": "chat", "objects": [{"table": table}]}
+    folder = warehouse or new_folder(spark, "connector_history_sync")
+    (history,) = ingest(spark, spec, {"chat": register(spark, "chat", connector)}, folder)
+    return history.read().select(
+        "message_id", "valid_from", "valid_to", "ended_by_delete", "delivery_id", "body.content"
+    )
+
+
 def source_batch_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Offer each CRM object type as a table of the data source ``crm``, and read them all whole."""
     info = TableInfo(StructType.fromDDL(SCHEMAS["crm_records"]), ["record_id"], "updated_at")
@@ -89,7 +132,7 @@ def source_batch_read(spark: SparkSession, source_dir: str) -> DataFrame:
     columns = ["delivery_id", "record_id", "updated_at", "archived"]
     tables = (
         source.read(name, {"columns": ",".join(columns)}).select(F.lit(name), *columns)
-        for name in source.tables()
+        for name in source.table_names()
     )
     no_rows = read_table(spark, source_dir, "crm_records").limit(0)
     return reduce(DataFrame.union, tables, no_rows.select(F.lit("").alias("table_name"), *columns))
@@ -111,8 +154,8 @@ def source_stream_read(
     store = Store.of_job(spark, warehouse, "source_stream_read")
     cursor = "server_upload_time"
     info = TableInfo(StructType.fromDDL(SCHEMAS["app_events"]), ["uuid"], cursor, Flow.APPEND)
-    connector = ParquetConnector.discover(spark, table_path(source_dir, "app_events"), info, "events")
-    source = register(spark, "analytics", connector)
+    path = table_path(source_dir, "app_events")
+    source = register(spark, "analytics", ParquetConnector.discover(spark, path, info, "events"))
 
     def events_as_of(started: datetime) -> DataFrame:
         options = {

@@ -15,17 +15,15 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of this package that take a session and a folder and return rows."""
+    """The public functions of this package whose first parameter is the session."""
     found = {}
     for listed in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
-        module = importlib.import_module(listed.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == listed.name and _is_job(name, function):
-                found[name] = function
+        for name, member in vars(importlib.import_module(listed.name)).items():
+            is_own = inspect.isfunction(member) and member.__module__ == listed.name
+            if is_own and not name.startswith("_") and parameters(member)[:1] == ["spark"]:
+                found[name] = member
     return found
 
 
-def _is_job(name: str, function: Callable) -> bool:
-    signature = inspect.signature(function)
-    takes_session = list(signature.parameters)[:1] == ["spark"]
-    return takes_session and signature.return_annotation == "DataFrame" and not name.startswith("_")
+def parameters(job: Job) -> list[str]:
+    return list(inspect.signature(job).parameters)

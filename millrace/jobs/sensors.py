@@ -66,10 +66,11 @@ def sensor_latest_stream(
 ) -> DataFrame:
     """Keep the current value of every tag, whatever its quality; a late reading never replaces it."""
     store = Store.of_job(spark, warehouse, "sensor_latest_stream")
-    readings = stream_table(spark, source_dir, "sensor_values", store.path)
-    timed = readings.where(F.isnotnull("ts")).fillna(READING_DEFAULTS)
+    columns = ["tag_webid", "ts", "value", "state_name", "good", "reading_id"]
+    readings = stream_table(spark, source_dir, "sensor_values", store.path, columns)
+    timed = readings.where(F.isnotnull("ts")).fillna({"good": READING_DEFAULTS["good"]})
     drain(timed, store, merging("current_values", Upsert(["tag_webid"], ["ts", "reading_id"])))
-    return store.read("current_values").select("tag_webid", "ts", "value", "state_name", "good")
+    return store.read("current_values").drop("reading_id")
 
 
 def sensor_calculated_stream(
@@ -98,12 +99,14 @@ def sensor_calculated_stream(
         )
         transaction.merge("periods", revised, Upsert(periods, ["revision"]))
 
-    readings = stream_table(spark, source_dir, "sensor_values", store.path).select(
-        F.col("tag_webid").alias("tag"),
-        floor_time(F.col("ts"), width).alias("period_start"),
-        *("ts", "reading_id", "value", "good"),
+    columns = ["tag_webid", "ts", "reading_id", "value", "good"]
+    readings = (
+        stream_table(spark, source_dir, "sensor_values", store.path, columns)
+        .where(F.isnotnull("ts"))
+        .withColumnRenamed("tag_webid", "tag")
+        .withColumn("period_start", floor_time(F.col("ts"), width))
     )
-    drain(readings.where(F.isnotnull("ts")), store, write)
+    drain(readings, store, write)
     calculated = store.read("periods").select(*periods, "point_count", "value")
     return calculated.withColumnsRenamed({"tag": "tag_webid", "period_start": "minute_start"})
 

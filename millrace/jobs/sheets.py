@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.documents import Json
 from millrace.operators.grids import grid_cells, grid_text, raw_rows, wide_table
-from millrace.plans.loads import load_new
+from millrace.plans.loads import reload_resources
 from millrace.sinks.store import Store, Transaction
-from millrace.sources.pages import latest_readable_pages, pages_of_touched, read_feed
+from millrace.sources.pages import latest_readable_pages, read_feed
 
 
 def sheet_values_snapshot(
@@ -17,14 +17,13 @@ def sheet_values_snapshot(
 ) -> DataFrame:
     """Replace the stored cells of each sheet that was fetched, under clean column names."""
     store = Store.of_job(spark, warehouse, "sheet_values_snapshot")
-    feed = read_feed(spark, source_dir, "sheet_grid")
 
-    def write(fresh: DataFrame, transaction: Transaction) -> None:
-        sheets = _latest_grids(pages_of_touched(feed, fresh))
+    def write(pages: DataFrame, transaction: Transaction) -> None:
+        sheets = _latest_grids(pages)
         cells = grid_cells(sheets, ["sheet_id"])
         transaction.replace_groups("cells", cells, sheets.select("sheet_id"))
 
-    load_new(store, feed, write)
+    reload_resources(store, read_feed(spark, source_dir, "sheet_grid"), write)
     return store.read("cells").drop("column_no")
 
 

@@ -12,7 +12,7 @@ from millrace.operators import partitioning
 from millrace.operators.changes import earliest_per_key
 from millrace.operators.incremental import changed_deliveries, text_watermarks
 from millrace.operators.screening import accepted, reject_missing
-from millrace.operators.shaping import explode_children
+from millrace.operators.shaping import explode_children, flatten_structs, jsonify
 from millrace.plans.loads import load_new
 from millrace.sinks.rules import History, Upsert
 from millrace.sinks.store import Store, Transaction
@@ -25,10 +25,15 @@ NEWEST_VERSION = Upsert(keys=["order_id"], order=["updated_at", "delivery_id"])
 TRACKED = ("financial_status", "fulfillment_status", "total_price")
 
 
+def timed(deliveries: DataFrame) -> DataFrame:
+    """Read ``updated_at`` as an instant. Shops write it with different offsets and fractions."""
+    text = F.col("updated_at")
+    return deliveries.withColumns({"updated_at_text": text, "updated_at": iso_timestamp(text)})
+
+
 def sequenced(deliveries: DataFrame) -> DataFrame:
-    """Read ``updated_at`` as an instant, and reject the versions that have none."""
-    times = {"updated_at_text": F.col("updated_at"), "updated_at": iso_timestamp(F.col("updated_at"))}
-    return reject_missing(deliveries.withColumns(times), ["updated_at"])
+    """:func:`timed`, with the versions that have no valid time rejected."""
+    return reject_missing(timed(deliveries), ["updated_at"])
 
 
 def current_orders(deliveries: DataFrame, *columns: str) -> DataFrame:
@@ -62,8 +67,8 @@ def orders_history_stream(
 ) -> DataFrame:
     """Keep the history of each order's status and price; late versions take their place in it."""
     store = Store.of_job(spark, warehouse, "orders_history_stream")
-    deliveries = stream_table(spark, source_dir, "shop_orders", store.path)
-    versions = sequenced(deliveries.select("order_id", "delivery_id", "updated_at", *TRACKED))
+    columns = ["order_id", "delivery_id", "updated_at", *TRACKED]
+    versions = sequenced(stream_table(spark, source_dir, "shop_orders", store.path, columns))
     history = History(["order_id"], "updated_at", tiebreak=["delivery_id"], tracked=TRACKED)
     drain(versions, store, merging("order_history", history))
     return store.read("order_history").select(
@@ -89,6 +94,15 @@ def order_line_items(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def orders_flat_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current orders for tools without nested types: the customer as columns, lists as JSON."""
+    lists = ["line_items", "refunds", "fulfillments"]
+    deliveries = read_table(spark, source_dir, "shop_orders")
+    orders = current_orders(deliveries, "shop", *TRACKED, "currency", "customer", *lists)
+    flat = jsonify(flatten_structs(orders))
+    return flat.withColumnsRenamed({name: f"{name}_json" for name in lists})
+
+
 def order_refund_append(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:

@@ -10,12 +10,11 @@ from millrace.functions.text import snake_case
 from millrace.functions.values import aliased, bind, non_empty_list, struct_of
 from millrace.operators.changes import latest_per_key
 from millrace.operators.ordered import Ordered
-from millrace.plans.loads import load_new, load_records
+from millrace.plans.loads import load_records, reload_resources
 from millrace.sinks.store import Store, Transaction
 from millrace.sources.pages import (
     ARRIVAL,
     latest_readable_pages,
-    pages_of_touched,
     read_feed,
     typed_records,
     unwrap_records,
@@ -89,7 +88,6 @@ def survey_question_snapshot(
 ) -> DataFrame:
     """Replace the stored pages and questions of each questionnaire whose definition was fetched."""
     store = Store.of_job(spark, warehouse, "survey_question_snapshot")
-    feed = read_feed(spark, source_dir, "survey_details")
     definition, page, question = Json("document"), Json("page"), Json("question")
     question_columns = {
         "question_id": question["id"].text(),
@@ -99,8 +97,8 @@ def survey_question_snapshot(
         "choices": question["answers"]["choices"].each(lambda choice: choice["text"].text()),
     }
 
-    def write(fresh: DataFrame, transaction: Transaction) -> None:
-        latest = latest_readable_pages(pages_of_touched(feed, fresh), "pages")
+    def write(fetched: DataFrame, transaction: Transaction) -> None:
+        latest = latest_readable_pages(fetched, "pages")
         surveys = transaction.cached(latest.select(F.col("resource").alias("survey_id"), "document"))
         pages = surveys.select(
             "survey_id",
@@ -113,7 +111,7 @@ def survey_question_snapshot(
         transaction.replace_groups("pages", pages.drop("page"), surveys.select("survey_id"))
         transaction.replace_groups("questions", questions, surveys.select("survey_id"))
 
-    load_new(store, feed, write)
+    reload_resources(store, read_feed(spark, source_dir, "survey_details"), write)
     return store.read("questions")
 
 

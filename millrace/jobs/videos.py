@@ -10,9 +10,9 @@ from millrace.functions.values import struct_of
 from millrace.operators.changes import earliest_per_key
 from millrace.operators.ordered import Ordered
 from millrace.operators.relations import join_summary
-from millrace.plans.loads import load_new
+from millrace.plans.loads import reload_resources
 from millrace.sinks.store import Store, Transaction
-from millrace.sources.pages import PAGE_ARRIVAL, pages_of_touched, read_feed, readable_pages
+from millrace.sources.pages import PAGE_ARRIVAL, read_feed, readable_pages
 from millrace.workspace import materialize
 
 
@@ -21,13 +21,12 @@ def video_search_snapshot(
 ) -> DataFrame:
     """Replace the stored results of each search that was run again."""
     store = Store.of_job(spark, warehouse, "video_search_snapshot")
-    feed = read_feed(spark, source_dir, "video_search")
 
-    def write(fresh: DataFrame, transaction: Transaction) -> None:
-        searches = fresh.select(F.col("resource").alias("search_query")).distinct()
-        transaction.replace_groups("results", ranked_results(pages_of_touched(feed, fresh)), searches)
+    def write(pages: DataFrame, transaction: Transaction) -> None:
+        searches = pages.select(F.col("resource").alias("search_query")).distinct()
+        transaction.replace_groups("results", ranked_results(pages), searches)
 
-    load_new(store, feed, write)
+    reload_resources(store, read_feed(spark, source_dir, "video_search"), write)
     return store.read("results")
 
 

@@ -12,6 +12,8 @@ from millrace.sinks.rules import Upsert
 from millrace.sinks.store import Store
 from millrace.sources.pages import ARRIVAL, explode_nested, read_feed, typed_records, unwrap_records
 
+WORK_ITEMS_URL = "https://work.example"
+
 
 def ticket_comment_sync(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
@@ -78,7 +80,7 @@ def work_item_revision_load(
     spark: SparkSession,
     source_dir: str,
     warehouse: str | None = None,
-    base_url: str = "https://work.example",
+    base_url: str = WORK_ITEMS_URL,
 ) -> DataFrame:
     """Append work-item revisions, with state and date lifted out of their open-ended fields."""
     store = Store.of_job(spark, warehouse, "work_item_revision_load")
@@ -87,7 +89,7 @@ def work_item_revision_load(
     return revisions.drop("fetched_at")
 
 
-def item_revisions(pages: DataFrame, base_url: str) -> DataFrame:
+def item_revisions(pages: DataFrame, base_url: str = WORK_ITEMS_URL) -> DataFrame:
     revision = Json("record")
     fields, item, rev = revision["fields"], revision["id"].long(), revision["rev"].long()
     address = F.format_string(

@@ -48,6 +48,11 @@ def with_deletes(upserts: DataFrame, deletes: DataFrame) -> DataFrame:
     )
 
 
+def without_deletes(changes: DataFrame) -> DataFrame:
+    """The upserts of a change feed, which need not have any deletes."""
+    return changes.where(~F.col(DELETED)).drop(DELETED) if DELETED in changes.columns else changes
+
+
 def archivals_as_deletes(
     rows: DataFrame, archived: str, archived_at: str, sequence: str
 ) -> tuple[DataFrame, DataFrame]:

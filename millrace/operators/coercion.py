@@ -22,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +29,11 @@ from pyspark.sql import types as T
 
 from millrace.functions import scalars, times
 from millrace.functions.documents import Json, parse_document
-from millrace.functions.values import column, struct_of
+from millrace.functions.values import bind, column, computed, struct_of
 from millrace.operators.screening import fail_where
 
 ERRORS = "errors"
-
-
-class _Coerced(NamedTuple):
-    value: Column
-    misfit: Column
+_TYPED = "_typed"
 
 
 def coerce_text(
@@ -49,12 +44,11 @@ def coerce_text(
     strict: bool = False,
 ) -> DataFrame:
     """Type the entries of the text map ``source``, or else the row's own text columns."""
-    fields = {}
-    for field in schema:
-        text = column(field.name) if source is None else source[field.name]
-        value = text_as(text, field.dataType)
-        fields[field] = _Coerced(value, value.isNull() & text.isNotNull())
-    return _select_typed(rows, fields, keep, strict)
+    texts = {name: column(name) if source is None else source[name] for name in schema.names}
+    values = struct_of(**{f.name: text_as(texts[f.name], f.dataType) for f in schema})
+    given = {name: text.isNotNull() for name, text in texts.items()}
+    errors = _names_of(_misfits(schema, F.col(_TYPED), given))
+    return _select_typed(rows, values, errors, keep, strict)
 
 
 def coerce_json(
@@ -64,12 +58,18 @@ def coerce_json(
     keep: Sequence[Column | str] = (),
     strict: bool = False,
 ) -> DataFrame:
-    """Type the JSON objects in the text column ``source``, which is an error where it holds none."""
-    parsed = rows.withColumn("_document", parse_document(F.col(source)))
+    """Type the JSON objects in ``source``, which is itself an error where it holds anything else.
+
+    The column holds JSON text, or documents that are parsed already.
+    """
+    is_parsed = isinstance(rows.schema[source].dataType, T.VariantType)
+    content = F.col(source) if is_parsed else parse_document(F.col(source))
     document = Json("_document")
-    fields = {field: _json_as(document[field.name], field.dataType) for field in schema}
-    no_object = F.when(F.isnotnull(source) & ~document.is_object(), F.array(F.lit(source)))
-    return _select_typed(parsed, fields, keep, strict, no_object)
+    errors = F.when(F.isnotnull(source) & ~document.is_object(), F.lit([source])).otherwise(
+        _names_of(_member_misfits(document, schema, F.col(_TYPED)))
+    )
+    parsed = rows.withColumn("_document", content)
+    return _select_typed(parsed, _members_as(document, schema), errors, keep, strict)
 
 
 def text_as(text: Column, data_type: T.DataType) -> Column:
@@ -97,79 +97,77 @@ def text_as(text: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"text cannot be coerced to {data_type.simpleString()}")
 
 
-def _json_as(node: Json, data_type: T.DataType) -> _Coerced:
+def _json_as(node: Json, data_type: T.DataType) -> Column:
+    """A JSON value as any type, or null if any part of it does not fit."""
     match data_type:
         case T.StructType():
-            return _json_as_struct(node, data_type)
+            return _object_as(node, data_type)
         case T.ArrayType():
-            return _json_as_array(node, data_type.elementType)
+            lone_scalar = F.when(~node.is_null() & ~node.is_container(), F.array(node.variant()))
+            return _all_as(F.coalesce(node.elements(), lone_scalar), data_type.elementType)
         case T.MapType(keyType=T.StringType()):
-            return _json_as_map(node, data_type.valueType)
+            values = _all_as(F.map_values(node.members()), data_type.valueType)
+            return F.map_from_arrays(F.map_keys(node.members()), values)
         case T.IntegralType():
-            value = node.long().try_cast(data_type)
+            return node.long().try_cast(data_type)
         case T.TimestampType():
             seconds = F.when(node.kind() == "number", node.decimal(18, 6))
-            value = F.coalesce(text_as(node.text(), data_type), times.epoch_seconds(seconds))
+            return F.coalesce(text_as(node.text(), data_type), times.epoch_seconds(seconds))
         case T.VariantType():
-            value = F.try_parse_json(node.json())
-        case _:
-            value = text_as(node.text(), data_type)
-    return _Coerced(value, value.isNull() & ~node.is_null())
-
-
-def _json_as_struct(node: Json, schema: T.StructType) -> _Coerced:
-    fields = {field: _json_as(node[field.name], field.dataType) for field in schema}
-    is_filled = F.coalesce(F.size(node.members()) > 0, F.lit(False))
-    any_misfit = reduce(or_, (_misfit(field, coerced) for field, coerced in fields.items()))
-    value = struct_of(**{field.name: coerced.value for field, coerced in fields.items()})
-    no_object = ~node.is_null() & ~node.is_object()
-    return _Coerced(F.when(is_filled, value), F.when(is_filled, any_misfit).otherwise(no_object))
-
-
-def _json_as_array(node: Json, element_type: T.DataType) -> _Coerced:
-    lone_scalar = F.when(~node.is_null() & ~node.is_container(), F.array(node.variant()))
-    elements = F.transform(
-        F.coalesce(node.elements(), lone_scalar),
-        lambda element: struct_of(**_json_as(Json(element), element_type)._asdict()),
-    )
-    misfit = F.coalesce(F.array_contains(elements["misfit"], True), ~node.is_null())
-    return _Coerced(elements["value"], misfit)
+            return F.try_parse_json(node.json())
+    return text_as(node.text(), data_type)
+
+
+def _members_as(node: Json, schema: T.StructType) -> Column:
+    return struct_of(**{field.name: _json_as(node[field.name], field.dataType) for field in schema})
+
+
+def _object_as(node: Json, schema: T.StructType) -> Column:
+    def if_all_fit(values: Column) -> Column:
+        return F.when(~reduce(or_, _member_misfits(node, schema, values).values()), values)
 
+    return F.when(F.size(node.members()) > 0, bind(_members_as(node, schema), if_all_fit))
 
-def _json_as_map(node: Json, value_type: T.DataType) -> _Coerced:
-    values = F.transform(
-        F.map_values(node.members()),
-        lambda member: struct_of(**_json_as(Json(member), value_type)._asdict()),
+
+def _all_as(elements: Column, data_type: T.DataType) -> Column:
+    """A list of JSON values as one type. All fit if each that is given has become a value."""
+    given = F.size(F.filter(elements, lambda element: _is_given(Json(element), data_type)))
+    return bind(
+        F.transform(elements, lambda element: _json_as(Json(element), data_type)),
+        lambda values: F.when(F.size(F.array_compact(values)) == given, values),
     )
-    misfit = F.coalesce(F.array_contains(values["misfit"], True), ~node.is_null())
-    return _Coerced(F.map_from_arrays(F.map_keys(node.members()), values["value"]), misfit)
 
 
-def _misfit(field: T.StructField, coerced: _Coerced) -> Column:
-    return coerced.misfit if field.nullable else coerced.misfit | coerced.value.isNull()
+def _is_given(node: Json, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StructType):
+        return ~node.is_null() & ~F.size(node.members()).eqNullSafe(0)
+    return ~node.is_null()
+
+
+def _member_misfits(node: Json, schema: T.StructType, values: Column) -> dict[str, Column]:
+    return _misfits(schema, values, {f.name: _is_given(node[f.name], f.dataType) for f in schema})
+
+
+def _misfits(
+    schema: T.StructType, values: Column, given: Mapping[str, Column]
+) -> dict[str, Column]:
+    """Whether each field lacks a value although one was given or is required."""
+    return {
+        field.name: values[field.name].isNull() & (given[field.name] if field.nullable else True)
+        for field in schema
+    }
+
+
+def _names_of(misfits: Mapping[str, Column]) -> Column:
+    return F.array_compact(F.array(*(F.when(misfits[name], name) for name in sorted(misfits))))
 
 
 def _select_typed(
-    rows: DataFrame,
-    fields: Mapping[T.StructField, _Coerced],
-    keep: Sequence[Column | str],
-    strict: bool,
-    whole_row_errors: Column | None = None,
+    rows: DataFrame, values: Column, errors: Column, keep: Sequence[Column | str], strict: bool
 ) -> DataFrame:
-    misfits = {field.name: _misfit(field, coerced) for field, coerced in fields.items()}
-    errors = F.array_except(
-        F.array(*(F.when(misfits[name], name) for name in sorted(misfits))), F.array(F.lit(None))
-    )
-    if whole_row_errors is not None:
-        errors = F.coalesce(whole_row_errors, errors)
-    values = [
-        F.when(~misfits[field.name], coerced.value).alias(field.name)
-        for field, coerced in fields.items()
-    ]
-    typed = rows.select(*keep, *values, errors.alias(ERRORS))
+    with_values = rows.select("*", computed(**{_TYPED: values}))
+    typed = with_values.select(*keep, f"{_TYPED}.*", errors.alias(ERRORS))
     if not strict:
         return typed
     message = F.concat(F.lit("values do not fit their type: "), F.array_join(ERRORS, ", "))
-    # Behind a generator, the check reads the computed errors instead of computing them again.
-    computed = typed.select(F.inline(F.array(F.struct("*"))))
-    return fail_where(computed, F.size(ERRORS) > 0, message)
+    return fail_where(typed, F.size(ERRORS) > 0, message)

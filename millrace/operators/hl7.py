@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 
 from millrace.functions import hl7
 from millrace.functions.text import strip
-from millrace.functions.values import struct_of
+from millrace.functions.values import computed, struct_of
 from millrace.operators.screening import reject_where
 
-_NO_CONTENT = r"(?iU)^(?:FHS|BHS|BTS|FTS|\s*\z)"
+# A line break, with the blank lines and the lines of the batch envelope that follow it.
+_LINE_BREAK = r"[\r\n](?iU:(?:[FB][HT]S[^\r\n]*+|[^\S\r\n]*+)(?:[\r\n]|\z))*+"
 _HAS_MESSAGE = r"(?iU)(?:\A\s*+|[\r\n])MSH[^\r\n]"
 
-
-def decode_payload(payload: Column, is_base64: Column) -> Column:
-    """The text of a file, or null if it is not the base64 or UTF-8 that it claims to be."""
-    decoded = F.try_to_binary(payload, F.lit("base64")).cast("string")
-    return F.when(is_base64, F.try_validate_utf8(decoded)).otherwise(payload)
+# The fields of the header that every segment of a message carries along.
+_HEADER_FIELDS = {"message_timestamp": 7, "message_type": 9, "message_id": 10, "hl7_version": 12}
 
 
 def screen_files(files: DataFrame) -> DataFrame:
@@ -34,26 +32,20 @@ def split_messages(files: DataFrame) -> DataFrame:
     """One row per message in each file's ``text``, whatever its line endings.
 
     Blank lines, batch envelopes and lines before the first MSH are dropped. A message gets its
-    ``message_no`` in the file, its ``lines``, its ``separators``, and from its header
-    ``message_id``, ``message_timestamp`` and ``hl7_version`` as written.
+    ``message_no`` in the file, its ``lines``, its ``separators`` and their ``patterns``, and from
+    its header ``message_timestamp``, ``message_type``, ``message_id`` and ``hl7_version``.
     """
-    lines = F.filter(F.split(strip(F.col("text")), "[\r\n]+"), lambda line: ~line.rlike(_NO_CONTENT))
-    pieces = F.transform(F.split(F.array_join(lines, "\r"), "(?i)\r(?=MSH)"), strip)
+    content = F.regexp_replace(strip(F.col("text")), _LINE_BREAK, "\r")
+    pieces = F.transform(F.split(content, "\r(?=(?i)MSH)"), strip)
     messages = F.filter(pieces, lambda piece: piece.rlike("(?i)^MSH[^\r]"))
     header = F.substring_index("message", "\r", 1)
+    shared = {name: hl7.field(number, "_header") for name, number in _HEADER_FIELDS.items()}
     return (
         files.select("*", F.posexplode(messages).alias("message_no", "message"))
         .withColumn("separators", hl7.declared_separators(header))
-        .withColumn("_header", hl7.header_fields(header))
-        .withColumns(
-            {
-                "message_no": F.col("message_no") + 1,
-                "lines": F.split("message", "\r"),
-                "message_id": hl7.field(10, "_header"),
-                "message_timestamp": hl7.field(7, "_header"),
-                "hl7_version": hl7.field(12, "_header"),
-            }
-        )
+        .withColumn("patterns", hl7.separator_patterns())
+        .select("*", computed(_header=hl7.header_fields(header), lines=F.split("message", "\r")))
+        .withColumns({"message_no": F.col("message_no") + 1, **shared})
         .drop("text", "message", "_header")
     )
 
@@ -75,11 +67,6 @@ def with_fields(segments: DataFrame, segment_type: str) -> DataFrame:
     return segments.withColumn("fields", split(F.col("raw_segment")))
 
 
-def header() -> Column:
-    """The fields of a message's MSH segment."""
-    return hl7.header_fields(F.get("lines", 0))
-
-
 def first_segment(segment_type: str) -> Column:
     """The fields of a message's first segment of a type."""
     return hl7.segment_fields(F.get(_of_type(F.col("lines"), segment_type), 0))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.documents import Json, parse_document
-from millrace.functions.values import column, comparable, struct_of
+from millrace.functions.values import column, comparable, computed, or_empty_list, struct_of
 from millrace.operators.screening import fail_where, require_columns
 
 # In compact JSON: everything up to the next scalar value, keys included, and then that value.
@@ -74,9 +74,8 @@ def flag_ignored_filter(
     """
     dated = F.col("_dated")
     newer_count = F.size(F.filter(dated, lambda cursor: cursor > F.col(since)))
-    counted = responses.withColumn(
-        "_dated", F.explode(F.array(F.coalesce(F.array_compact(cursors), F.array())))
-    ).withColumns(
+    listed = responses.select("*", computed(_dated=or_empty_list(F.array_compact(cursors))))
+    counted = listed.withColumns(
         {"dated_count": F.size(dated).cast("bigint"), "newer_count": newer_count.cast("bigint")}
     )
     is_ignored = (F.col("dated_count") > 0) & (F.col("newer_count") == 0)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REASON = "reject_reason"
+# The text that a rejected row was parsed from; null on accepted rows.
+RAW = "raw_text"
 
 
 def reject_where(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
@@ -21,7 +23,7 @@ def reject_missing(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def accepted(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnull(REASON)).drop(REASON)
+    return rows.where(F.isnull(REASON)).drop(REASON, RAW)
 
 
 def rejected(rows: DataFrame) -> DataFrame:

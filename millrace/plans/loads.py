@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from millrace.functions.times import instant
 from millrace.instants import EPOCH, MICROSECOND, utc
 from millrace.operators.incremental import advance_watermark, slice_since, time_range
+from millrace.operators.relations import fetch_by_ids
+from millrace.operators.screening import RAW
 from millrace.sinks.rules import MergeRule
 from millrace.sinks.store import Store, Transaction
-from millrace.sources.pages import PAGE_ARRIVAL, RAW
+from millrace.sources.pages import PAGE_ARRIVAL
 from millrace.streaming.flows import BatchWriter
-from millrace.workspace import materialize
+from millrace.workspace import materialize, spread
 
 LOADED = "loaded"
 
@@ -58,8 +60,8 @@ def load_records(
     """
 
     def write(fresh: DataFrame, transaction: Transaction) -> None:
-        records = transaction.cached(parse(fresh))
-        usable = transaction.set_aside(records, [*arrival, "position", RAW]).drop(RAW)
+        records = transaction.cached(parse(spread(fresh)))
+        usable = transaction.set_aside(records, [*arrival, "position", RAW])
         if rule:
             transaction.merge(table, usable, rule, split_by)
         else:
@@ -69,6 +71,16 @@ def load_records(
     return store.read(table)
 
 
+def reload_resources(store: Store, feed: DataFrame, write: BatchWriter) -> None:
+    """:func:`load_new` for snapshots: ``write`` gets all pages of each resource with a new one."""
+    is_first_run = LOADED not in store.tables
+
+    def write_touched(fresh: DataFrame, transaction: Transaction) -> None:
+        write(feed if is_first_run else fetch_by_ids(feed, fresh.select("resource")), transaction)
+
+    load_new(store, feed, write_touched)
+
+
 def load_windows(
     store: Store,
     landed: DataFrame,

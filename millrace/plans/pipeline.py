@@ -11,17 +11,18 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from millrace.functions.times import instant
 from millrace.functions.values import row_digest
 from millrace.instants import now, utc
-from millrace.operators.changes import DELETED, with_deletes
+from millrace.operators.changes import DELETED, without_deletes
 from millrace.operators.screening import reject_missing
 from millrace.plans.listings import apply_listing, apply_listings, versioning
 from millrace.plans.spec import PipelineSpec, ScdType, SpecError, TableSpec
 from millrace.sinks.rules import History, Upsert
 from millrace.sinks.store import Store, Transaction
-from millrace.sources.catalog import Flow, Source, TableInfo, table_info
+from millrace.sources.catalog import Flow, Source, TableInfo
 from millrace.streaming.flows import appending, drain_as_of, merging
 
 ROWS = "rows"
@@ -56,9 +57,8 @@ def ingest(
     if pipeline.connection_name not in connections:
         raise SpecError(f"unknown connection {pipeline.connection_name!r}")
     source = connections[pipeline.connection_name]
-    catalog = source.tables()
     destinations = [
-        _resolve(table, table_info(catalog, table.source_table), spark, warehouse)
+        _resolve(table, source.describe(table.source_table), spark, warehouse)
         for table in pipeline.tables
     ]
     with ThreadPoolExecutor(_PARALLEL_FLOWS) as pool:
@@ -97,10 +97,7 @@ def _run_changes(destination: Destination, source: Source) -> None:
     tiebreak = destination.info.tiebreak or [_DIGEST]
 
     def changes_as_of(run_start: datetime) -> DataFrame:
-        options = {**table.options, "run_start": run_start.isoformat()}
-        changes = source.stream(table.source_table, options)
-        if has_deletes:
-            changes = with_deletes(changes, source.stream_deletes(table.source_table, options))
+        changes = _stream(source, table, run_start)
         if _DIGEST in tiebreak:
             changes = changes.withColumn(_DIGEST, row_digest(changes))
         return reject_missing(changes, [*keys, sequence])
@@ -134,15 +131,19 @@ def _run_snapshot(destination: Destination, source: Source) -> None:
 
 
 def _run_append(destination: Destination, source: Source) -> None:
+    """A table of changes that is forced to append leaves its deletes out."""
     table = destination.spec
 
     def rows_as_of(run_start: datetime) -> DataFrame:
-        options = {**table.options, "run_start": run_start.isoformat()}
-        return source.stream(table.source_table, options)
+        return without_deletes(_stream(source, table, run_start))
 
     drain_as_of(rows_as_of, _run_start(table), destination.store, appending(ROWS, table.cluster_by))
 
 
+def _stream(source: Source, table: TableSpec, run_start: datetime) -> DataFrame:
+    return source.stream(table.source_table, {**table.options, "run_start": run_start.isoformat()})
+
+
 def _run_start(table: TableSpec) -> datetime:
     return utc(table.options.get("run_start") or now())
 
@@ -158,11 +159,12 @@ _RUNNERS = {
 def _summary(destination: Destination) -> DataFrame:
     rows, keys, sequence = destination.read(), destination.keys, destination.sequence
     key_count = F.count_distinct(*keys) if keys else F.lit(None)
-    max_sequence = F.max(sequence) if sequence in rows.columns else F.lit(None)
+    is_timed = sequence in rows.columns and rows.schema[sequence].dataType == TimestampType()
+    max_sequence = F.max(sequence) if is_timed else F.lit(None)
     return rows.select(
         F.lit(destination.spec.destination).alias("destination"),
         F.lit(destination.flow.value).alias("flow"),
         F.count("*").alias("row_count"),
         key_count.cast("bigint").alias("key_count"),
-        max_sequence.try_cast("timestamp").alias("max_sequence"),
+        max_sequence.cast("timestamp").alias("max_sequence"),
     )

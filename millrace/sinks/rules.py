@@ -8,9 +8,13 @@ from dataclasses import asdict, dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from millrace.operators.changes import DELETED, history_versions, latest_per_key, thread_history
+from millrace.operators.changes import (
+    history_versions,
+    latest_per_key,
+    thread_history,
+    without_deletes,
+)
 from millrace.operators.sessions import merge_spans
 
 
@@ -53,7 +57,7 @@ class Upsert(MergeRule):
         return latest_per_key(rows, self.keys, self.order)
 
     def visible(self, kept: DataFrame) -> DataFrame:
-        return kept.where(~F.col(DELETED)).drop(DELETED) if DELETED in kept.columns else kept
+        return without_deletes(kept)
 
 
 @dataclass(frozen=True)

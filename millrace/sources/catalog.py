@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
-from typing import Protocol
+from typing import Protocol, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 Options = Mapping[str, str]
+Entry = TypeVar("Entry")
 
 
 class Flow(str, Enum):
@@ -44,20 +45,24 @@ class UnknownTableError(ValueError):
 class Source(Protocol):
     """Anything that :func:`millrace.plans.pipeline.ingest` can read from."""
 
-    def tables(self) -> Mapping[str, TableInfo]:
-        """The tables on offer, by name."""
+    def table_names(self) -> Collection[str]:
+        """The tables on offer."""
+
+    def describe(self, table: str) -> TableInfo:
+        """A table's schema and metadata. Raises :class:`UnknownTableError`."""
 
     def read(self, table: str, options: Options) -> DataFrame:
         """A whole table."""
 
     def stream(self, table: str, options: Options) -> DataFrame:
-        """A table's new and changed rows."""
+        """A table's new and changed rows.
 
-    def stream_deletes(self, table: str, options: Options) -> DataFrame:
-        """At least the key and cursor of a table's deleted rows."""
+        A table with deletes flags every row in the column ``_deleted``. A delete needs no more
+        than its key and cursor.
+        """
 
 
-def table_info(tables: Mapping[str, TableInfo], name: str | None) -> TableInfo:
+def look_up(tables: Mapping[str, Entry], name: str | None) -> Entry:
     if name not in tables:
         raise UnknownTableError(f"unknown table {name!r}; the source has {sorted(tables)}")
     return tables[name]

@@ -12,10 +12,11 @@ Options beside ``table``; all of them also reach the connector:
 ==================  =============================================================================
 columns             comma-separated columns to read; the default is all
 deletes             ``true`` reads the table's deleted rows
-run_start           streams: the time at which the run starts; the default is now
-lag_seconds         streams: nothing closer than this to the run start is read
-first_window_end    streams: the end of the first window, which has no lower bound
-window_seconds      streams: the length of the later windows; the default is a day
+since               read only cursors after this time; a batch read without it is of the whole table
+run_start           the time at which the run starts; the default is now
+lag_seconds         nothing closer than this to the run start is read
+first_window_end    the end of the first window, and so the point from which windows are counted
+window_seconds      the length of the later windows; the default is a day
 ==================  =============================================================================
 """
 
@@ -23,29 +24,32 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceStreamReader,
     InputPartition,
 )
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from millrace.instants import DAY, now, utc
+from millrace.operators.changes import with_deletes
 from millrace.operators.coercion import ERRORS, coerce_json
-from millrace.sources.catalog import Flow, Options, TableInfo, table_info
+from millrace.sources.catalog import Flow, Options, TableInfo, look_up
 
 LISTING = "_tables"
 _LISTING_SCHEMA = """
     table_name string, namespace array<string>, table_schema string, primary_keys array<string>,
     cursor_field string, ingestion_type string"""
+_RECORDS_PER_BATCH = 10_000
 
 # The cursors ``after < cursor <= until`` of one read; the first window has no lower bound.
 CursorWindow = tuple[datetime | None, datetime]
@@ -92,19 +96,25 @@ class ConnectedSource:
     name: str
     connector: Connector
 
-    def tables(self) -> Mapping[str, TableInfo]:
-        return self.connector.tables()
+    def table_names(self) -> Collection[str]:
+        return self.connector.tables().keys()
+
+    def describe(self, table: str) -> TableInfo:
+        return look_up(self.connector.tables(), table)
 
     def read(self, table: str, options: Options) -> DataFrame:
         return self._load(self.spark.read, table, options)
 
     def stream(self, table: str, options: Options) -> DataFrame:
-        return self._load(self.spark.readStream, table, options)
-
-    def stream_deletes(self, table: str, options: Options) -> DataFrame:
-        return self.stream(table, {**options, "deletes": "true"})
-
-    def _load(self, reader, table: str, options: Options) -> DataFrame:
+        upserts = self._load(self.spark.readStream, table, options)
+        if self.describe(table).flow != Flow.CDC_WITH_DELETES:
+            return upserts
+        deletes = self._load(self.spark.readStream, table, {**options, "deletes": "true"})
+        return with_deletes(upserts, deletes)
+
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, table: str, options: Options
+    ) -> DataFrame:
         request = _request(self.connector, {**options, "table": table})
         rows = reader.format(self.name).options(**request.options).load()
         if not self.connector.yields_json:
@@ -114,7 +124,7 @@ class ConnectedSource:
 
 
 def register(spark: SparkSession, name: str, connector: Connector) -> ConnectedSource:
-    """Make a connector usable as ``spark.read.format(name)`` and ``spark.readStream.format(name)``."""
+    """Make a connector usable by name as the format of batch reads and of stream reads."""
 
     class NamedSource(DataSource):
         @classmethod
@@ -139,38 +149,55 @@ def register(spark: SparkSession, name: str, connector: Connector) -> ConnectedS
     return ConnectedSource(spark, name, connector)
 
 
+@dataclass(frozen=True)
+class _Schedule:
+    """The windows of one run. Its ceiling is fixed when it starts, so a stream comes to rest."""
+
+    since: datetime | None
+    ceiling: datetime
+    first_window_end: datetime
+    width: timedelta
+
+    @classmethod
+    def of(cls, options: Options) -> _Schedule:
+        lag = timedelta(seconds=float(options.get("lag_seconds", 0)))
+        ceiling = utc(options.get("run_start") or now()) - lag
+        return cls(
+            since=utc(options["since"]) if "since" in options else None,
+            ceiling=ceiling,
+            first_window_end=utc(options.get("first_window_end") or ceiling),
+            width=timedelta(seconds=float(options.get("window_seconds", DAY.total_seconds()))),
+        )
+
+    def windows(self, after: datetime | None, until: datetime) -> Iterator[CursorWindow]:
+        while after is None or after < until:
+            steps = 0 if after is None else (after - self.first_window_end) // self.width + 1
+            end = min(self.first_window_end + steps * self.width, until)
+            yield after, end
+            after = end
+
+
 class CursorStreamReader(DataSourceStreamReader):
-    """Offsets are cursors. The ceiling is fixed when the run starts, so the stream comes to rest."""
+    """A stream whose offsets are cursors, and whose tasks are the slices of the windows between."""
 
     def __init__(self, connector: Connector, request: Request):
         self.connector, self.request = connector, request
-        options = request.options
-        lag = timedelta(seconds=float(options.get("lag_seconds", 0)))
-        self.ceiling = utc(options.get("run_start") or now()) - lag
-        self.first_window_end = utc(options.get("first_window_end") or self.ceiling)
-        self.width = timedelta(seconds=float(options.get("window_seconds", DAY.total_seconds())))
+        self.schedule = _Schedule.of(request.options)
 
     def initialOffset(self) -> dict:
         return {"cursor": None}
 
     def latestOffset(self) -> dict:
-        return {"cursor": self.ceiling.isoformat()}
+        return {"cursor": self.schedule.ceiling.isoformat()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        windows = list(self._windows(start["cursor"] and utc(start["cursor"]), utc(end["cursor"])))
-        return _partitions(self.connector, replace(self.request, windows=windows)) if windows else []
+        after = max(map(utc, filter(None, [start["cursor"], self.schedule.since])), default=None)
+        windows = list(self.schedule.windows(after, utc(end["cursor"])))
+        return _partitions(self.connector, replace(self.request, windows=windows))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         return _read(self.connector, partition)
 
-    def _windows(self, after: datetime | None, until: datetime) -> Iterator[CursorWindow]:
-        anchor = self.first_window_end
-        while after is None or after < until:
-            steps = 0 if after is None else (after - anchor) // self.width + 1
-            end = min(anchor + steps * self.width, until)
-            yield after, end
-            after = end
-
 
 @dataclass
 class _BatchReader(DataSourceReader):
@@ -178,7 +205,9 @@ class _BatchReader(DataSourceReader):
     request: Request
 
     def partitions(self) -> list[InputPartition]:
-        return _partitions(self.connector, self.request)
+        schedule = _Schedule.of(self.request.options)
+        windows = schedule.since and list(schedule.windows(schedule.since, schedule.ceiling))
+        return _partitions(self.connector, replace(self.request, windows=windows))
 
     def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
         return _read(self.connector, partition)
@@ -195,21 +224,23 @@ class _ListingReader(DataSourceReader):
 
 
 def _request(connector: Connector, options: Options) -> Request:
-    schema = table_info(connector.tables(), options.get("table")).schema
+    schema = look_up(connector.tables(), options.get("table")).schema
     if "columns" in options:
         schema = StructType([schema[name.strip()] for name in options["columns"].split(",")])
     return Request(options["table"], schema, dict(options), options.get("deletes") == "true")
 
 
 def _partitions(connector: Connector, request: Request) -> list[InputPartition]:
-    return [InputPartition((request, piece)) for piece in connector.slices(request)]
+    pieces = () if request.windows == [] else connector.slices(request)
+    return [InputPartition((request, piece)) for piece in pieces]
 
 
 def _read(connector: Connector, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
     if partition is None:
         return
     rows = iter(connector.read(*partition.value))
-    if not connector.yields_json:
+    if connector.yields_json:
+        while records := [json.dumps(record) for record in islice(rows, _RECORDS_PER_BATCH)]:
+            yield pa.record_batch({"record": records})
+    else:
         yield from rows
-    while records := [json.dumps(record) for record in islice(rows, 10_000)]:
-        yield pa.record_batch({"record": records})

@@ -12,15 +12,15 @@ from itertools import chain, islice
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.delimited import csv_cells, csv_header, csv_records
 from millrace.functions.values import struct_of
 from millrace.instants import Instant
 from millrace.operators.incremental import slice_since
-from millrace.operators.screening import REASON, reject_where
-from millrace.sources.pages import RAW, explode_records
+from millrace.operators.screening import RAW, REASON, reject_where
+from millrace.sources.pages import explode_records
 
 FILE_ARRIVAL = ("modified_at", "path")
 
@@ -52,10 +52,9 @@ def landed_files(
     return slice_since(named, "modified_at", since, until)
 
 
-def with_text(files: DataFrame, name: str) -> DataFrame:
-    """Replace ``content`` by its text, which is null unless the content is valid UTF-8."""
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    return files.withColumn(name, text).drop("content")
+def utf8_text(content: Column) -> Column:
+    """Bytes as text, or null unless they are valid UTF-8."""
+    return F.try_validate_utf8(content.cast("string"))
 
 
 def csv_report_records(reports: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -69,7 +68,7 @@ def csv_report_records(reports: DataFrame, names: Sequence[str]) -> DataFrame:
     headed = split.withColumn("_header", F.reverse(csv_header(F.get(records, 0))))
     rows = explode_records(headed, F.slice(records, 2, F.greatest(F.size(records), F.lit(0))))
 
-    def cell(name: str):
+    def cell(name: str) -> Column:
         from_right = F.nullifzero(F.array_position("_header", name)).cast("int")
         return F.get("_cells", F.size("_header") - from_right)
 

@@ -4,26 +4,35 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from millrace.filesystem import FileSystem
-from millrace.sources.catalog import Options, TableInfo
-from millrace.sources.tables import SCHEMAS, table_path
+from millrace.operators.changes import DELETED
+from millrace.operators.screening import RAW, REASON
+from millrace.sources.catalog import Flow, Options, TableInfo, look_up
+from millrace.sources.tables import SCHEMAS, read_table, table_path
 
-# A backlog is drained in at least this many batches, so that a failure never costs the whole run.
-_MIN_BATCHES = 3
+# A backlog is drained in about this many batches, so that a failure never costs the whole run.
+_BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
+# Fewer rows than this are not worth a task of their own.
+_ROWS_PER_TASK = 25_000
 
 
-def stream_files(spark: SparkSession, path: str, schema, files_per_batch: int) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int
+) -> DataFrame:
     """The Parquet files of a folder, each once, at most ``files_per_batch`` at a time."""
-    parent, _, name = path.rpartition("/")
+    if FileSystem(spark, path).is_file(path):
+        # Spark streams a single file only if it is named by a pattern.
+        parent, _, name = path.rpartition("/")
+        path = f"{parent}/{{{name}}}"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    # Spark streams a single file only if it is named by a pattern.
-    return reader.parquet(f"{parent}/{{{name}}}" if FileSystem(spark, path).is_file(path) else path)
+    return reader.parquet(path)
 
 
 def stream_table(
@@ -31,63 +40,80 @@ def stream_table(
     source_dir: str,
     name: str,
     work_dir: str,
+    columns: Sequence[str] = ("*",),
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A landed table as a stream with its declared schema.
+    """A landed table, or some of its ``columns``, as a stream with its declared schema.
 
     A folder is streamed in place. A bulk export in one file would be one all-or-nothing batch,
     because a file is the smallest unit of a file stream; it is cut into pieces in ``work_dir``
     once, and the pieces are streamed.
     """
-    path, schema = table_path(source_dir, name), SCHEMAS[name]
+    path, rows = table_path(source_dir, name), read_table(spark, source_dir, name).select(*columns)
     if FileSystem(spark, path).is_file(path):
-        path = _cut_into_pieces(spark.read.schema(schema).parquet(path), f"{work_dir}/landing")
+        path = _cut_into_pieces(rows, f"{work_dir}/_pieces")
     if files_per_batch is None:
-        backlog = len(spark.read.schema(schema).parquet(path).inputFiles())
-        files_per_batch = min(max(math.ceil(backlog / _MIN_BATCHES), 1), _MAX_FILES_PER_BATCH)
-    return stream_files(spark, path, schema, files_per_batch)
+        backlog = FileSystem(spark, path).file_count(path)
+        files_per_batch = min(max(backlog // _BATCHES, 1), _MAX_FILES_PER_BATCH)
+    return stream_files(spark, path, rows.schema, files_per_batch)
 
 
 def _cut_into_pieces(export: DataFrame, folder: str) -> str:
-    files = FileSystem(export.sparkSession, folder)
+    spark = export.sparkSession
+    files = FileSystem(spark, folder)
     if not files.exists(folder):
+        rows_per_batch = export.count() / _BATCHES
+        tasks = min(max(rows_per_batch // _ROWS_PER_TASK, 1), spark.sparkContext.defaultParallelism)
         draft = f"{folder}-draft-{uuid.uuid4().hex}"
-        rows_per_piece = math.ceil(export.count() / _MIN_BATCHES)
-        export.write.option("maxRecordsPerFile", rows_per_piece).parquet(draft)
+        export.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(draft)
         files.publish(draft, folder)
     return folder
 
 
+@dataclass(frozen=True)
+class LandedTable:
+    """A source table: the raw table ``landed``, or what ``shape`` makes of each of its rows.
+
+    ``shape`` may parse documents, flag rows as deleted and give rows a reject reason. See
+    :class:`~millrace.sources.catalog.TableInfo` for the other attributes.
+    """
+
+    landed: str
+    flow: Flow
+    keys: Sequence[str] = ()
+    cursor: str | None = None
+    tiebreak: Sequence[str] = ()
+    shape: Callable[[DataFrame], DataFrame] | None = None
+
+    def shaped(self, rows: DataFrame) -> DataFrame:
+        return self.shape(rows) if self.shape else rows
+
+
 @dataclass(frozen=True)
 class LandingSource:
     """The tables of a landing folder as a :class:`~millrace.sources.catalog.Source`.
 
-    ``splitters`` tells, for the tables that hold both, how to split upserts from deletes. The
-    table option ``max_files_per_batch`` limits the size of a micro-batch.
+    The table option ``max_files_per_batch`` limits the size of a micro-batch.
     """
 
     spark: SparkSession
     source_dir: str
-    catalog: Mapping[str, TableInfo]
-    splitters: Mapping[str, Callable[[DataFrame], tuple[DataFrame, DataFrame]]] = field(
-        default_factory=dict
-    )
+    catalog: Mapping[str, LandedTable]
 
-    def tables(self) -> Mapping[str, TableInfo]:
-        return self.catalog
+    def table_names(self) -> Collection[str]:
+        return self.catalog.keys()
+
+    def describe(self, table: str) -> TableInfo:
+        entry = look_up(self.catalog, table)
+        schema = self.read(table, {}).drop(DELETED, REASON, RAW).schema
+        return TableInfo(schema, entry.keys, entry.cursor, entry.flow, entry.tiebreak)
 
     def read(self, table: str, options: Options) -> DataFrame:
-        reader = self.spark.read.schema(self.catalog[table].schema)
-        return reader.parquet(table_path(self.source_dir, table))
+        entry = look_up(self.catalog, table)
+        return entry.shaped(read_table(self.spark, self.source_dir, entry.landed))
 
     def stream(self, table: str, options: Options) -> DataFrame:
-        rows = self._stream_all(table, options)
-        return self.splitters[table](rows)[0] if table in self.splitters else rows
-
-    def stream_deletes(self, table: str, options: Options) -> DataFrame:
-        return self.splitters[table](self._stream_all(table, options))[1]
-
-    def _stream_all(self, table: str, options: Options) -> DataFrame:
+        entry = look_up(self.catalog, table)
         files_per_batch = int(options.get("max_files_per_batch", _MAX_FILES_PER_BATCH))
-        path = table_path(self.source_dir, table)
-        return stream_files(self.spark, path, self.catalog[table].schema, files_per_batch)
+        path = table_path(self.source_dir, entry.landed)
+        return entry.shaped(stream_files(self.spark, path, SCHEMAS[entry.landed], files_per_batch))

@@ -15,15 +15,11 @@ from pyspark.sql import functions as F
 from millrace.functions.documents import Json, parse_document
 from millrace.functions.values import aliased
 from millrace.operators.changes import latest_per_key
-from millrace.operators.relations import fetch_by_ids
-from millrace.operators.screening import REASON, reject_missing
+from millrace.operators.screening import RAW, REASON, reject_missing
 from millrace.sources.tables import read_table
 
 PAGE_ARRIVAL = ("fetched_at", "page_id")
 ARRIVAL = (*PAGE_ARRIVAL, "position")
-
-# The text of a rejected page or record; null on accepted rows.
-RAW = "raw_text"
 UNREADABLE = "unreadable page"
 
 
@@ -86,8 +82,3 @@ def readable_pages(pages: DataFrame, *path: str) -> DataFrame:
 def latest_readable_pages(pages: DataFrame, *path: str) -> DataFrame:
     """Each resource's last readable page, for feeds in which a page holds the whole resource."""
     return latest_per_key(readable_pages(pages, *path), ["resource"], PAGE_ARRIVAL)
-
-
-def pages_of_touched(feed: DataFrame, fresh: DataFrame) -> DataFrame:
-    """All pages, old and new, of the resources that have a page among the ``fresh`` ones."""
-    return feed if fresh is feed else fetch_by_ids(feed, fresh.select("resource"))

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.times import instant
 from millrace.instants import Instant, utc
 from millrace.operators.incremental import time_range
-from millrace.operators.screening import REASON
+from millrace.operators.screening import RAW, REASON
 from millrace.sinks.rules import MergeRule
 from millrace.sinks.store import Store, Transaction
 
@@ -66,8 +66,12 @@ def drain_as_of(
 
 
 def appending(table: str, cluster_by: Sequence[str] = ()) -> BatchWriter:
-    """Append every row."""
-    return lambda batch, transaction: transaction.append(table, batch, cluster_by=cluster_by)
+    """Append the rows. If the stream was screened, its rejected rows are set aside."""
+
+    def write(batch: DataFrame, transaction: Transaction) -> None:
+        transaction.append(table, _usable(batch, transaction), cluster_by=cluster_by)
+
+    return write
 
 
 def merging(
@@ -76,8 +80,7 @@ def merging(
     """Merge the rows by a rule. If the stream was screened, its rejected rows are set aside."""
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
-        changes = transaction.set_aside(batch) if REASON in batch.columns else batch
-        transaction.merge(table, changes, rule, split_by, cluster_by)
+        transaction.merge(table, _usable(batch, transaction), rule, split_by, cluster_by)
 
     return write
 
@@ -114,3 +117,10 @@ def without_recent_repeats(
     """
     delay = f"{int(lookback.total_seconds())} seconds"
     return stream.withWatermark(time, delay).dropDuplicatesWithinWatermark(list(keys))
+
+
+def _usable(batch: DataFrame, transaction: Transaction) -> DataFrame:
+    if REASON not in batch.columns:
+        return batch
+    # Both writes read the batch, which is worth a cache only if it had to be parsed.
+    return transaction.set_aside(transaction.cached(batch) if RAW in batch.columns else batch)

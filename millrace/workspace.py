@@ -1,4 +1,4 @@
-"""Scratch space on storage that all executors share and that outlives any of them."""
+"""Where intermediate rows go: scratch space that outlives any executor, and tasks for all cores."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark gives a scan task at least the first number of stored bytes. Compressed documents of the
+# second size already take longer to parse than a task takes to start.
+_SCAN_TASK_BYTES = 4 * 2**20
+_PARSE_TASK_BYTES = 128 * 2**10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -35,3 +40,11 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     path = new_folder(spark, "rows")
     rows.write.parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def spread(documents: DataFrame) -> DataFrame:
+    """Share a small scan among the cores before it is parsed. A large one is not shuffled."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    size = documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(size // _PARSE_TASK_BYTES, cores)
+    return documents.repartition(tasks) if tasks > max(size // _SCAN_TASK_BYTES, 1) else documents

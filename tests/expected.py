@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from millrace.jobs.registry import all_jobs
 from millrace.jobs.sql import statement, statement_names
 from tests.helpers import assert_same_rows, records, run_sql
-from tests.models import clinical, feeds, tables
+from tests.models import clinical, feeds, pipelines, tables
 
 JOBS = all_jobs()
 MODELS = {
     name: model
-    for module in (clinical, feeds, tables)
+    for module in (clinical, feeds, pipelines, tables)
     for name, model in vars(module).items()
     if name in JOBS
 }

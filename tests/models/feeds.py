@@ -306,6 +306,34 @@ def odata_delta_sync(folder):
     return [r for r in winners(changes(), "account", "plant", "item_no") if not r.pop("removed")]
 
 
+def odata_entity_load(folder):
+    for page, arrival, entity in _records(folder, "odata_delta", "value"):
+        given = v.members(entity)
+        if "@removed" in given:
+            continue
+        flag, modified = text(entity, "InStock"), dig(entity, "ModifiedAt")
+        seconds = v.double(modified) if isinstance(modified, v.Number) else None
+        typed = {
+            "Plant": text(entity, "Plant"),
+            "ItemNo": v.long(entity, "ItemNo"),
+            "Name": text(entity, "Name"),
+            "Price": v.money(entity, "Price"),
+            "InStock": None if flag is None else flag.lower() not in ("", *v.FALSE_WORDS),
+            "ModifiedAt": v.instant(modified) or v.after_epoch(seconds=seconds),
+        }
+        expected = {"Plant", "ItemNo", *(key for key in typed if given.get(key) is not None)}
+        errors = sorted(key for key in expected if typed[key] is None)
+        undeclared = sorted(key for key in given if key not in typed and "@" not in key)
+        yield {
+            "page_id": page["page_id"],
+            "position": arrival[2],
+            "account": page["account"],
+            **{_snake(key): value for key, value in typed.items()},
+            "undeclared": undeclared if isinstance(entity, dict) else None,
+            "errors": errors if isinstance(entity, dict) else ["record"],
+        }
+
+
 def sheet_values_snapshot(folder):
     def cell_text(cell):
         return str(cell) if isinstance(cell, bool) else text(cell) or ""
@@ -397,22 +425,23 @@ def survey_question_snapshot(folder):
                 }
 
 
-def ticket_comment_sync(folder):
-    def versions():
-        for _, arrival, event in _records(folder, "ticket_events", "ticket_events"):
-            for position, child in enumerate(listed(event, "child_events")):
-                if dig(child, "event_type") == "Comment":
-                    comment = event | child
-                    yield (v.instant(comment, "updated_at"), *arrival, position), {
-                        "id": v.long(comment, "id"),
-                        "ticket_id": v.long(comment, "ticket_id"),
-                        "created_at": v.instant(comment, "created_at"),
-                        "updated_at": v.instant(comment, "updated_at"),
-                        "body": text(child, "body"),
-                        "is_public": v.flag(child, "public"),
-                    }
+def comment_versions(folder):
+    for _, arrival, event in _records(folder, "ticket_events", "ticket_events"):
+        for position, child in enumerate(listed(event, "child_events")):
+            if dig(child, "event_type") == "Comment":
+                comment = event | child
+                yield (v.instant(comment, "updated_at"), *arrival, position), {
+                    "id": v.long(comment, "id"),
+                    "ticket_id": v.long(comment, "ticket_id"),
+                    "created_at": v.instant(comment, "created_at"),
+                    "updated_at": v.instant(comment, "updated_at"),
+                    "body": text(child, "body"),
+                    "is_public": v.flag(child, "public"),
+                }
 
-    return winners(versions(), "id")
+
+def ticket_comment_sync(folder):
+    return winners(comment_versions(folder), "id")
 
 
 def timesheet_load(folder):

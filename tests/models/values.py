@@ -12,6 +12,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from millrace.instants import EPOCH, utc
 
 ISO_TIME = re.compile(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?")
+FALSE_WORDS = ("false", "f", "no", "n", "0")
 PLAIN_NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)")
 
 
@@ -107,7 +108,7 @@ def flag(value, *path) -> bool | None:
     word = (text(value, *path) or "").strip().lower()
     if word in ("true", "t", "yes", "y", "1"):
         return True
-    return False if word in ("false", "f", "no", "n", "0") else None
+    return False if word in FALSE_WORDS else None
 
 
 def instant(value, *path) -> datetime | None:

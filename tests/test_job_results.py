@@ -16,6 +16,7 @@ from tests.helpers import arrow_table, land
 # These read a range of time that moves on with every run; they have tests of their own.
 ADVANCING_JOBS = {
     "batch_cap_trimmed",
+    "connector_history_sync",
     "event_frame_load",
     "incremental_sync_runs",
     "order_fulfillment_slice",
