@@ -12,7 +12,7 @@ from tests import odd_tables
 from tests.helpers import land
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

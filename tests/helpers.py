@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -48,10 +50,26 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in chosen), key=_sort_key)
 
 
+def values(rows: DataFrame, column: str) -> list:
+    """One column of the rows, sorted."""
+    return [value for (value,) in tuples(rows, column)]
+
+
 def evaluate(function, inputs: Iterable, data_type: str = "string") -> list:
     """The value of a column function for each of the inputs."""
     given = frame(f"given {data_type}", [(value,) for value in inputs])
-    return [row["result"] for row in records(given.select(function(F.col("given")).alias("result")))]
+    return [row["value"] for row in records(given.select(function(F.col("given")).alias("value")))]
+
+
+def assert_maps(function, cases: Mapping, data_type: str = "string") -> None:
+    """A column function takes each key of ``cases`` to its value."""
+    assert dict(zip(cases, evaluate(function, cases, data_type))) == cases
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def land(source_dir: Path, table: str, rows: pa.Table | Iterable[Mapping]) -> None:
