@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from millrace.functions.documents import Json
 from millrace.functions.text import snake_case_name
-from millrace.functions.values import or_empty_list
+from millrace.functions.values import or_empty_list, struct_of
 
 Columns = dict[str, Column]
 
@@ -245,12 +246,20 @@ def extension(element: Json, url: str) -> Json:
 
 
 def _r4_columns(elements: Mapping[str, str], resource: Json) -> Columns:
-    """A column per element, named in snake case. A missing list is empty, anything else null."""
-    columns = {}
-    for element, kind in {"identifier": _many(IDENTIFIER), **elements}.items():
-        value = resource[element].cast(kind)
-        columns[snake_case_name(element)] = or_empty_list(value) if kind[:5] == "array" else value
-    return columns
+    """A column per element, named in snake case."""
+    kinds = {"identifier": _many(IDENTIFIER), **elements}
+    return {snake_case_name(name): _typed(resource[name], kind) for name, kind in kinds.items()}
+
+
+def _typed(element: Json, kind: str) -> Column:
+    """A missing list is empty. What does not fit is null, except that any JSON fits into text."""
+    if TIME in kind:
+        # A cast would read a bare date, or a time without a zone, in the session's zone.
+        written = F.to_json(struct_of(value=element.variant()))
+        value = F.from_json(written, f"value {kind}", {"timeZone": "UTC"})["value"]
+    else:
+        value = element.cast(kind)
+    return or_empty_list(value) if kind.startswith("array") else value
 
 
 def _coded(element: Json, url: str) -> Column:

@@ -77,7 +77,10 @@ def land(source_dir: Path, table: str, rows: pa.Table | Iterable[Mapping]) -> No
     folder = source_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[table], rows)
-    pq.write_table(content, folder / f"{len(list(folder.iterdir())):04d}.parquet")
+    name = f"{len(list(folder.iterdir())):04d}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(content, folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def landed(source_dir: Path, table: str) -> list[dict]:
