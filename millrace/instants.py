@@ -27,6 +27,11 @@ def now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def latest(*instants: Instant | None) -> datetime | None:
+    """The greatest of the instants that are given; this is how a cursor never moves back."""
+    return max((utc(instant) for instant in instants if instant is not None), default=None)
+
+
 def to_micros(instant: Instant) -> int:
     return (utc(instant) - EPOCH) // MICROSECOND
 

@@ -38,7 +38,9 @@ WEB_METRICS = {
 _DATE_DIMENSIONS = ("date", "firstSessionDate")
 
 
-def event_lines_sync(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def event_lines_sync(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Upsert a JSON-lines event export by insert id. A bad line does no harm to its page."""
     store = Store.of_job(spark, warehouse, "event_lines_sync")
     newest = Upsert(["insert_id"], ["event_time", *ARRIVAL])
@@ -81,7 +83,8 @@ def install_report_sync(
 
 
 def reported_installs(pages: DataFrame) -> DataFrame:
-    records = csv_report_records(pages, ["install_id", "event_time", "event_revenue", *INSTALL_LABELS])
+    headers = ["install_id", "event_time", "event_revenue", *INSTALL_LABELS]
+    records = csv_report_records(pages, headers)
     cells = F.col("cells")
     columns = {
         "install_id": cells["install_id"],
@@ -118,8 +121,8 @@ def report_rows(
     """Match the values of each row, by position, to the headers of its own page."""
     report, row = Json("document"), Json("record")
     headers = struct_of(
-        **{column: _header(report["dimensionHeaders"], name) for column, name in dimensions.items()},
-        **{column: _header(report["metricHeaders"], name) for column, (name, _) in metrics.items()},
+        **{key: _header(report["dimensionHeaders"], name) for key, name in dimensions.items()},
+        **{key: _header(report["metricHeaders"], name) for key, (name, _) in metrics.items()},
     )
     parsed = pages.withColumn("document", parse_document(F.col("body")))
     rows = explode_records(parsed.withColumn("headers", headers), report["rows"].elements())
@@ -133,7 +136,8 @@ def report_rows(
         text = value("dimensionValues", column)
         columns[column] = dashed_date(text) if name in _DATE_DIMENSIONS else text
     for column, (_, data_type) in metrics.items():
-        text, is_integer = F.col("texts")[column], F.col("headers")[column]["type"] == "TYPE_INTEGER"
+        text = F.col("texts")[column]
+        is_integer = F.col("headers")[column]["type"] == "TYPE_INTEGER"
         columns[column] = F.when(is_integer, whole_number(text).try_cast(data_type)).otherwise(
             to_double(text).try_cast(data_type)
         )
@@ -165,7 +169,8 @@ def series_points(pages: DataFrame) -> DataFrame:
         Json("record").elements(),
         lambda count, no: struct_of(day=F.get("days", no), user_count=Json(count).integer()),
     )
-    points = explode_nested(series, F.filter(dated, lambda p: p["day"].isNotNull()), "day_no", "point")
+    with_day = F.filter(dated, lambda point: point["day"].isNotNull())
+    points = explode_nested(series, with_day, "day_no", "point")
     columns = {
         "chart": F.col("resource"),
         "day": F.col("point.day"),

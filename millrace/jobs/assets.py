@@ -44,7 +44,8 @@ def asset_subtree_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         {f"{kind}_count": (F.col("kind") == kind).cast("bigint") for kind in ("element", "point")}
     )
     counts = ["element_count", "point_count", "reading_count"]
-    totals = roll_up(nodes, "webid", "parent_webid", dict.fromkeys(counts, F.sum) | {"last_ts": F.max})
+    measures = {**dict.fromkeys(counts, F.sum), "last_ts": F.max}
+    totals = roll_up(nodes, "webid", "parent_webid", measures)
     of_elements = totals.join(elements.where(F.col("kind") == "element"), "webid", "left_semi")
     return of_elements.fillna(0, counts)
 
@@ -63,8 +64,9 @@ def event_frame_load(
     store = Store.of_job(spark, warehouse, "event_frame_load")
     since = utc(store.progress.get("range_end") or utc(run_start) - timedelta(days=lookback_days))
     until = max(since, utc(run_start))
+    landed = read_table(spark, source_dir, "event_frames")
     frames = (
-        overlapping(read_table(spark, source_dir, "event_frames"), "start_time", "end_time", since, until)
+        overlapping(landed, "start_time", "end_time", since, until)
         .drop("referenced_element_webids")
         .dropDuplicates(["webid"])
         .fillna({"name": "", "template_name": ""})

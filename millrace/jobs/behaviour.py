@@ -157,7 +157,7 @@ def _attributed(events: DataFrame) -> DataFrame:
 
 
 def _session_spans(spark: SparkSession, source_dir: str, gap_seconds: float) -> DataFrame:
-    """Starts and ends only. Repeated events cannot move those, so they need not be dropped first."""
+    """Starts and ends only. Repeated events cannot move those, so they need not be dropped."""
     events = _attributed(read_table(spark, source_dir, "app_events"))
     gap = timedelta(seconds=gap_seconds)
     return sessionize(events, ["person_id"], "event_time", gap).drop("event_count")

@@ -65,7 +65,7 @@ def crm_upsert_with_deletes(
 def crm_history_with_deletes(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Keep every version of each record: a delete closes a version and a restore opens a new one."""
+    """Keep every version of each record: a delete closes one and a restore opens a new one."""
     store = Store.of_job(spark, warehouse, "crm_history_with_deletes")
     every_version = History(KEYS, "updated_at", tiebreak=["delivery_id"])
     validity = ["valid_from", "valid_to", "is_current", "ended_by_delete"]
@@ -156,7 +156,10 @@ def incremental_sync_runs(
 
 
 def batch_cap_with_ties(
-    spark: SparkSession, source_dir: str, watermark: Instant = "2025-03-11T08:59:59Z", cap: int = 200
+    spark: SparkSession,
+    source_dir: str,
+    watermark: Instant = "2025-03-11T08:59:59Z",
+    cap: int = 200,
 ) -> DataFrame:
     """Each object type's next batch: ``cap`` rows, and all others that share the last cursor."""
     candidates = _candidates(read_table(spark, source_dir, "crm_records"), watermark)

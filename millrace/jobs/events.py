@@ -44,7 +44,7 @@ def app_events_append_stream(
     warehouse: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append every landed row exactly once, repeats included, and stop when the files are drained."""
+    """Append every landed row exactly once, repeats included, and stop when no file is left."""
     store = Store.of_job(spark, warehouse, "app_events_append_stream")
     events = stream_table(spark, source_dir, "app_events", store.path, ["*"], files_per_batch)
     drain(events, store, appending("events"))
@@ -65,7 +65,9 @@ def app_events_dedup_stream(
     return store.read("events").select(*_CORE)
 
 
-def load_event_archives(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def load_event_archives(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """Append the events of the export files in a folder that have not been loaded yet.
 
     See :func:`millrace.sources.files.export_lines` for the formats.
@@ -83,7 +85,7 @@ def load_event_archives(spark: SparkSession, folder: str, warehouse: str | None
 def event_properties_typed(
     spark: SparkSession, source_dir: str, schema: str = PROPERTIES_SCHEMA, strict: bool = False
 ) -> DataFrame:
-    """Project each event's free-form JSON onto a nested schema, and name the keys that do not fit."""
+    """Project each event's free-form JSON onto a nested schema, naming the keys that do not fit."""
     events = read_table(spark, source_dir, "app_events").select("uuid", "event_properties")
     target = StructType.fromDDL(schema)
     return coerce_json(events.distinct(), target, "event_properties", ["uuid"], strict)

@@ -39,7 +39,8 @@ def bundle_resources(resource_type: str | None = None) -> Column:
     def resources(document: Column) -> Column:
         bundle = Json(document)
         entries = or_empty_list(bundle["entry"].each(lambda entry: entry["resource"].variant()))
-        return F.when(bundle["resourceType"].cast("string") == "Bundle", F.filter(entries, is_wanted))
+        is_bundle = bundle["resourceType"].cast("string") == "Bundle"
+        return F.when(is_bundle, F.filter(entries, is_wanted))
 
     return bind(parse_document(F.col("body")), resources)
 
@@ -127,7 +128,7 @@ def fhir_patient_sync(
     warehouse: str | None = None,
     profile: Profile | str = "example_region",
 ) -> DataFrame:
-    """Keep a table of current patients, with the identifier and extensions of a regional profile."""
+    """Keep a table of current patients, with a regional profile's identifier and extensions."""
 
     def human_name(name: Json) -> Column:
         given = or_empty_list(name["given"].each(Json.text))
@@ -150,7 +151,7 @@ def fhir_patient_sync(
 def fhir_observation_sync(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Keep a table of current observations, with a column per kind of value, and their components."""
+    """Keep a table of current observations, with their components and a column per value type."""
 
     def measured(component: Json) -> Column:
         quantity = component["valueQuantity"]["value"].double()

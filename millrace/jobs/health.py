@@ -29,7 +29,7 @@ def key_contract_check(
     source_dir: str,
     declared: Mapping[str, tuple[Sequence[str], str]] = DECLARED_KEYS,
 ) -> DataFrame:
-    """Count the null, repeated and tied keys and cursors of source tables before they are merged."""
+    """Count the null, repeated and tied keys and cursors of source tables before a merge."""
     checks = [
         quality.key_violations(read_table(spark, source_dir, table), keys, cursor).select(
             F.lit(table).alias("table_name"), "*"
@@ -49,7 +49,7 @@ def schema_drift(
     source_dir: str,
     schema: str = f"{PROPERTIES_SCHEMA}, flags map<string, string>",
 ) -> DataFrame:
-    """The paths in the events' properties that the declared schema does not cover, and since when."""
+    """The paths in the events' properties that the declared schema misses, and since when."""
     events = read_table(spark, source_dir, "app_events").select("uuid", CURSOR, "event_properties")
     declared = StructType.fromDDL(schema)
     drift = quality.schema_drift(events.distinct(), "event_properties", declared, CURSOR)

@@ -107,11 +107,12 @@ def hl7_patient_table(
             type_code=component(text, 5),
         )
 
+    person_name = _parts(family_name=1, given_name=2, name_type_code=7)
     columns = {
         "occurrence": F.col("occurrence"),
         "message_id": F.col("message_id"),
         "patient_ids": repetitions(field(3), identifier),
-        "patient_names": repetitions(field(5), _parts(family_name=1, given_name=2, name_type_code=7)),
+        "patient_names": repetitions(field(5), person_name),
         "date_of_birth": utc_text(hl7_timestamp(field(7))),
         "sex": _text(field(8)),
     }
@@ -119,7 +120,9 @@ def hl7_patient_table(
     return _append_table(source_dir, store, "patients", _of_type("PID"), columns)
 
 
-def hl7_visit_table(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def hl7_visit_table(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Append every patient visit (PV1), with its location, doctors, admission and discharge."""
     columns = {
         "occurrence": F.col("occurrence"),

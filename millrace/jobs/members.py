@@ -32,10 +32,13 @@ def members_snapshot_history(
     """Keep membership history: the versions valid at a listing's time reproduce that listing."""
     store = Store.of_job(spark, warehouse, "members_snapshot_history")
     _apply(source_dir, store, versioning("member_history", KEYS))
-    return store.read("member_history").select(*KEYS, "valid_from", "valid_to", "is_current", *VALUES)
+    validity = ["valid_from", "valid_to", "is_current"]
+    return store.read("member_history").select(*KEYS, *validity, *VALUES)
 
 
-def full_list_upsert(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def full_list_upsert(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Upsert every listing and never delete, for a source whose listings may be incomplete."""
     store = Store.of_job(spark, warehouse, "full_list_upsert")
 

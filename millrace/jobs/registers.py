@@ -30,7 +30,9 @@ logger = logging.getLogger(__name__)
 COMPANY_NUMBER_DIGITS = 8
 
 
-def well_record_sync(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def well_record_sync(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Keep the newest version of each subsurface record, in the tables ``records/<entity>``."""
     store = Store.of_job(spark, warehouse, "well_record_sync")
     newest = Upsert(["id"], ["modify_time", *ARRIVAL])
@@ -59,8 +61,10 @@ def well_records(pages: DataFrame) -> DataFrame:
         },
     }
     kind = record["kind"].text()
-    entity = F.coalesce(*(F.when(kind.contains(f"master-data--{name}"), name) for name in by_entity))
-    modified = F.coalesce(non_empty(record["modifyTime"].cast("string")), record["createTime"].text())
+    entity = F.coalesce(
+        *(F.when(kind.contains(f"master-data--{name}"), name) for name in by_entity)
+    )
+    modified = F.coalesce(non_empty(record["modifyTime"].rendered()), record["createTime"].text())
     columns = {
         "id": record["id"].text(),
         "kind": kind,

@@ -16,7 +16,7 @@ from millrace.operators import timeseries
 from millrace.operators.batching import drain_reads
 from millrace.operators.changes import DELETED
 from millrace.operators.incremental import slice_since
-from millrace.operators.relations import fan_out
+from millrace.operators.relations import fan_out, fetch_by_ids
 from millrace.operators.shaping import stamp
 from millrace.sinks.clustering import clustered
 from millrace.sinks.rules import Upsert
@@ -54,7 +54,8 @@ def sensor_recorded_load(
     since = utc(store.progress.get("range_end") or resolve_time(start, run_start) - MICROSECOND)
     until = max(since, resolve_time(end, run_start))
     in_range = slice_since(read_table(spark, source_dir, "sensor_values"), "ts", since, until)
-    readings = in_range.select("tag_webid", "ts", "value", *READING_DEFAULTS).fillna(READING_DEFAULTS)
+    filled = in_range.fillna(READING_DEFAULTS)
+    readings = filled.select("tag_webid", "ts", "value", *READING_DEFAULTS)
     with store.transaction() as transaction:
         transaction.append("recorded", stamp(readings, "sensor_recorded_load"))
         transaction.progress["range_end"] = until.isoformat()
@@ -64,7 +65,7 @@ def sensor_recorded_load(
 def sensor_latest_stream(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Keep the current value of every tag, whatever its quality; a late reading never replaces it."""
+    """Keep the current value of every tag, whatever its quality; no late reading replaces it."""
     store = Store.of_job(spark, warehouse, "sensor_latest_stream")
     columns = ["tag_webid", "ts", "value", "state_name", "good", "reading_id"]
     readings = stream_table(spark, source_dir, "sensor_values", store.path, columns)
@@ -92,7 +93,7 @@ def sensor_calculated_stream(
         transaction.append("readings", batch)
         if "readings" in store.tables:
             nearby = in_range_of(store.read("readings"), batch, "period_start")
-            batch = batch.unionByName(nearby.join(batch.select(periods).distinct(), periods, "semi"))
+            batch = batch.unionByName(fetch_by_ids(nearby, batch.select(periods)))
         values = timeseries.corrected_values(batch, "reading_id")
         revised = timeseries.calculate(values, width, summary_type).withColumns(
             {"revision": F.lit(store.version), DELETED: F.col("point_count") == 0}
@@ -111,7 +112,9 @@ def sensor_calculated_stream(
     return calculated.withColumnsRenamed({"tag": "tag_webid", "period_start": "minute_start"})
 
 
-def sensor_interpolated(spark: SparkSession, source_dir: str, step_seconds: float = 60) -> DataFrame:
+def sensor_interpolated(
+    spark: SparkSession, source_dir: str, step_seconds: float = 60
+) -> DataFrame:
     """Resample every tag onto a regular grid by linear interpolation."""
     grid = timeseries.interpolate(_points(spark, source_dir), timedelta(seconds=step_seconds))
     return grid.withColumnRenamed("tag", "tag_webid")

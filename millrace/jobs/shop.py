@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.scalars import to_decimal
 from millrace.functions.times import instant, iso_timestamp
-from millrace.instants import Instant, utc
+from millrace.instants import Instant, latest
 from millrace.operators import partitioning
 from millrace.operators.changes import earliest_per_key
 from millrace.operators.incremental import changed_deliveries, text_watermarks
@@ -161,14 +161,14 @@ def order_fulfillment_slice(
     changed = fulfillments.where(F.isnotnull("fulfillment_id") & is_changed)
     with store.transaction() as transaction:
         transaction.merge("fulfillments", changed, Upsert(["order_id", "position"], ["read_at"]))
-        transaction.progress["watermark"] = max(utc(watermark), utc(run_start)).isoformat()
+        transaction.progress["watermark"] = latest(watermark, run_start).isoformat()
     return store.read("fulfillments").drop("read_at")
 
 
 def suppress_delivered(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Pass on the deliveries that change an order, even under the same cursor, and drop the rest."""
+    """Pass on only the deliveries that change an order, even if its cursor stood still."""
     store = Store.of_job(spark, warehouse, "suppress_delivered")
 
     def write(deliveries: DataFrame, transaction: Transaction) -> None:
@@ -191,7 +191,7 @@ def cursor_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def balanced_slices(spark: SparkSession, source_dir: str, slices: int = 4) -> DataFrame:
-    """Cut the orders, by when they were last fetched, into equal slices for parallel child reads."""
+    """Cut the orders, by when they were last fetched, into equal slices for parallel reads."""
     deliveries = read_table(spark, source_dir, "shop_orders")
     orders = deliveries.groupBy("order_id").agg(F.max("fetched_at").alias("last_fetched_at"))
     return partitioning.balanced_slices(orders, ["last_fetched_at", "order_id"], slices)

@@ -4,4 +4,5 @@ SELECT DISTINCT ON (webid) webid, coalesce(name, '') AS name,
         map(map_keys(attributes), [coalesce(value, '') FOR value IN map_values(attributes)]), map()
     ) AS attributes
 FROM event_frames
-WHERE start_time < '2025-03-16T00:00:00Z' AND (end_time IS NULL OR end_time > '2025-02-14T00:00:00Z')
+WHERE start_time < '2025-03-16T00:00:00Z'
+    AND (end_time IS NULL OR end_time > '2025-02-14T00:00:00Z')

@@ -1,8 +1,10 @@
 WITH keyed(table_name, key, cursor) AS (
     SELECT 'shop_orders', order_id::VARCHAR, updated_at FROM shop_orders
-    UNION ALL SELECT 'crm_records', record_id || ' ' || object_type, updated_at::VARCHAR FROM crm_records
+    UNION ALL SELECT 'crm_records', record_id || ' ' || object_type, updated_at::VARCHAR
+        FROM crm_records
     UNION ALL SELECT 'app_events', uuid, server_upload_time::VARCHAR FROM app_events
-    UNION ALL SELECT 'sensor_values', ts || ' ' || tag_webid, received_at::VARCHAR FROM sensor_values
+    UNION ALL SELECT 'sensor_values', ts || ' ' || tag_webid, received_at::VARCHAR
+        FROM sensor_values
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY table_name, key) AS of_key,
         count(cursor) OVER (PARTITION BY table_name, key, cursor) AS of_cursor

@@ -1,7 +1,8 @@
 SELECT tag_webid, ts, interval_no, value
 FROM (
     SELECT *,
-        ((epoch_us(ts) - epoch_us(TIMESTAMPTZ '2025-03-14T00:00:00Z')) // 576000000)::INT AS interval_no
+        ((epoch_us(ts) - epoch_us(TIMESTAMPTZ '2025-03-14T00:00:00Z')) // 576000000)::INT
+            AS interval_no
     FROM sensor_points
     WHERE ts >= '2025-03-14T00:00:00Z' AND ts < '2025-03-16T00:00:00Z'
 )

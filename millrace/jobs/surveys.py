@@ -46,13 +46,14 @@ def exported_responses(pages: DataFrame) -> DataFrame:
 
     response = Json("record")
     questions = F.map_filter(response["values"].members(), lambda key, _: ~key.isin(*METADATA_KEYS))
+    answers = F.sort_array(F.transform(F.map_entries(questions), answer))
     columns = {
         "survey_id": F.col("resource"),
         "response_id": _response_id(response),
         "recorded_date": _metadata(response, "recordedDate").timestamp(),
         "progress": _metadata(response, "progress").long(),
         "finished": _metadata(response, "finished").boolean(),
-        "answers": bind(F.sort_array(F.transform(F.map_entries(questions), answer)), non_empty_list),
+        "answers": bind(answers, non_empty_list),
     }
     return typed_records(unwrap_records(pages, "responses"), columns)
 
@@ -99,15 +100,16 @@ def survey_question_snapshot(
 
     def write(fetched: DataFrame, transaction: Transaction) -> None:
         latest = latest_readable_pages(fetched, "pages")
-        surveys = transaction.cached(latest.select(F.col("resource").alias("survey_id"), "document"))
+        surveys = transaction.cached(latest.withColumnRenamed("resource", "survey_id"))
         pages = surveys.select(
             "survey_id",
             definition["title"].text().alias("survey_title"),
             F.posexplode(definition["pages"].elements()).alias("page_no", "page"),
         ).withColumn("survey_page_id", page["id"].text())
+        place = ["survey_id", "page_no", "question_no", "survey_page_id"]
         questions = pages.select(
             "*", F.posexplode(page["questions"].elements()).alias("question_no", "question")
-        ).select("survey_id", "page_no", "question_no", "survey_page_id", *aliased(question_columns))
+        ).select(*place, *aliased(question_columns))
         transaction.replace_groups("pages", pages.drop("page"), surveys.select("survey_id"))
         transaction.replace_groups("questions", questions, surveys.select("survey_id"))
 

@@ -31,7 +31,7 @@ def video_search_snapshot(
 
 
 def ranked_results(pages: DataFrame) -> DataFrame:
-    """The results of each search's last run, numbered across pages; a refetched page counts once."""
+    """Each search's results in its last run, numbered across pages; a page counts only once."""
     run, document = ["search_query", "run_started_at"], Json("document")
     typed = readable_pages(pages, "items").select(
         F.col("resource").alias("search_query"),
@@ -41,7 +41,7 @@ def ranked_results(pages: DataFrame) -> DataFrame:
         document["items"].each(_result).alias("results"),
     )
     distinct = materialize(earliest_per_key(typed, [*run, "page_token"], PAGE_ARRIVAL))
-    last_runs = distinct.groupBy("search_query").agg(F.max("run_started_at").alias("run_started_at"))
+    last_runs = distinct.groupBy("search_query").agg(F.max("run_started_at")).toDF(*run)
     in_order = Ordered.of(join_summary(distinct, last_runs, run), ["search_query"], PAGE_ARRIVAL)
     return (
         in_order.with_running_total("through_page", F.size("results"))

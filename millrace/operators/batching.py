@@ -209,7 +209,7 @@ def _chunk_entries(chunks: DataFrame, keys: Sequence[str], packing: _Packing, st
 
     starts = F.array(start).cast("array<struct<batch_no: int, room: bigint>>")
     return (
-        chunks.select(F.struct(*keys).alias("key"), CHUNK, outcomes("groups.size").alias("outcomes"))
+        chunks.withColumns({"key": F.struct(*keys), "outcomes": outcomes("groups.size")})
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct(CHUNK, "outcomes"))).alias("chunks"))
         .withColumn("entry", F.aggregate("chunks", starts, step))

@@ -20,7 +20,9 @@ _OPENS = "_opens_version"
 _VALIDITY = ("valid_from", "valid_to", "is_current", "ended_by_delete", _OPENS)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """Each key's row with the greatest ``order`` (SCD type 1). Nulls sort lowest.
 
     This is an aggregate, not a window, so a hot key shrinks to one row per task before the shuffle.

@@ -13,7 +13,7 @@ from millrace.functions.values import bind, struct_of
 
 
 def grid_text(grid: Json) -> Column:
-    """A JSON grid as ``array<array<string>>``: numbers as written, ``True`` or ``False``, no nulls."""
+    """A JSON grid as lists of text: numbers as written, ``True`` or ``False``, and no nulls."""
 
     def cell_text(cell: Json) -> Column:
         is_boolean = F.schema_of_variant(cell.variant()) == "BOOLEAN"
@@ -23,7 +23,7 @@ def grid_text(grid: Json) -> Column:
 
 
 def raw_rows(sheets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row of each sheet's ``grid``, header included, as ``row_index`` from 1 and ``values``."""
+    """Each row of each sheet's ``grid``, header included: ``row_index`` from 1 and ``values``."""
     rows = sheets.select(*keys, F.posexplode("grid").alias("row_index", "values"))
     return rows.withColumn("row_index", F.col("row_index") + 1)
 

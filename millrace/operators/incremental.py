@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from millrace.functions.cursors import cursor_key
 from millrace.functions.times import earlier_by, instant
 from millrace.functions.values import row_content
-from millrace.instants import Instant, from_micros, to_micros, utc
+from millrace.instants import Instant, from_micros, latest, to_micros, utc
 from millrace.operators.ordered import Ordered, first_rows
 from millrace.operators.relations import fan_out
 from millrace.operators.screening import fail_where
@@ -50,20 +50,18 @@ def slice_since(
     return rows.where(condition)
 
 
-def time_range(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:
+def time_range(rows: DataFrame, time: str) -> tuple[datetime, datetime] | tuple[None, None]:
     """The least and the greatest time of the rows, if they have any."""
     first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    return None if first is None else (from_micros(first), from_micros(last))
+    return (None, None) if first is None else (from_micros(first), from_micros(last))
 
 
 def advance_watermark(
     rows: DataFrame, cursor: str, since: Instant | None = None, run_start: Instant | None = None
 ) -> datetime | None:
     """The greatest cursor read, but not after ``run_start`` and not before ``since``."""
-    candidates = [] if since is None else [utc(since)]
-    if read := time_range(rows, cursor):
-        candidates.append(read[1] if run_start is None else min(read[1], utc(run_start)))
-    return max(candidates, default=None)
+    _, newest = time_range(rows, cursor)
+    return latest(since, min(newest, utc(run_start)) if newest and run_start else newest)
 
 
 def watermarks_per_key(rows: DataFrame, keys: Sequence[str], cursor: str) -> DataFrame:

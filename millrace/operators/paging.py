@@ -27,7 +27,7 @@ _COMPARISONS = {
 
 
 def apply_filters(rows: DataFrame, filters: Sequence[Filter]) -> DataFrame:
-    """The rows for which all filters hold: ``eq``, ``ne``, ``gt``, ``gte``, ``lt``, ``lte``, ``in``.
+    """The rows that pass all filters: ``eq``, ``ne``, ``gt``, ``gte``, ``lt``, ``lte``, ``in``.
 
     A literal takes its column's type, and matches nothing if it does not fit. A null value fails
     every operator but ``ne``. The literals fold to constants, so the filters reach the scan.
@@ -87,7 +87,7 @@ def with_page_numbers(rows: DataFrame, cursor: str, tiebreak: str, page_size: in
 
 
 def page_bounds(rows: DataFrame, cursor: str, tiebreak: str, page_size: int) -> DataFrame:
-    """Each page's size and its ``first`` and ``last`` pair. A short page has ``drained`` the range."""
+    """Each page's size and ``first`` and ``last`` pair. A short page has ``drained`` the range."""
     pair = F.struct(cursor, tiebreak)
     return (
         with_page_numbers(rows.select(cursor, tiebreak), cursor, tiebreak, page_size)

@@ -16,7 +16,7 @@ from millrace.operators.ordered import Ordered
 
 @dataclass(frozen=True)
 class WindowPlan:
-    """Consecutive windows ``(start, start + width]``, numbered from 1; the last is cut at ``end``."""
+    """Consecutive windows ``(start, start + width]``, numbered from 1 and cut off at ``end``."""
 
     start: datetime
     end: datetime
@@ -46,7 +46,7 @@ class WindowPlan:
         )
 
     def window_of(self, cursor: Column) -> Column:
-        """The number of the one window that holds a cursor, by arithmetic; null outside the plan."""
+        """The number of the window that holds a cursor, by arithmetic; null outside the plan."""
         inside = (cursor > instant(self.start)) & (cursor <= instant(self.end))
         return F.when(inside, first_period_from(cursor, self.width, self.start).cast("int"))
 

@@ -129,7 +129,9 @@ def shape_diff(rows: DataFrame, keys: Sequence[str], source: str, is_new: Column
         rows.select(*keys, is_new.alias("_is_new"), members)
         .withColumn("_kind", Json("_value").kind())
         .groupBy(*keys, "field")
-        .agg(kinds(~F.col("_is_new")).alias("old_types"), kinds(F.col("_is_new")).alias("new_types"))
+        .agg(
+            kinds(~F.col("_is_new")).alias("old_types"), kinds(F.col("_is_new")).alias("new_types")
+        )
         .where(old_types != new_types)
         .select(*keys, "field", change.alias("change"), old_types, new_types)
     )

@@ -96,7 +96,9 @@ def overlapping(
     return spans.where((F.col(start) < instant(range_end)) & not_over)
 
 
-def primary_and_referenced(rows: DataFrame, primary: str, referenced: str, target: str) -> DataFrame:
+def primary_and_referenced(
+    rows: DataFrame, primary: str, referenced: str, target: str
+) -> DataFrame:
     """One row per distinct, non-empty link of a row, as ``target`` and ``relationship_type``."""
     targets = F.array_union(F.array(primary), or_empty_list(F.col(referenced)))
     relationship = F.when(F.col(target) == F.col(primary), "primary").otherwise("referenced")

@@ -37,7 +37,8 @@ def flatten_structs(rows: DataFrame) -> DataFrame:
         else:
             yield value.alias(name)
 
-    return rows.select(*(c for f in rows.schema for c in leaves(column(f.name), f.name, f.dataType)))
+    per_column = (leaves(column(field.name), field.name, field.dataType) for field in rows.schema)
+    return rows.select(*(leaf for lifted in per_column for leaf in lifted))
 
 
 def jsonify(rows: DataFrame, names: Collection[str] | None = None) -> DataFrame:

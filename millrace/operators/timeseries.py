@@ -255,7 +255,7 @@ def _shifted(number: Column, level: Column) -> Column:
 
 
 def _tiling(first: Column, stop: Column) -> Column:
-    """The aligned blocks that cover the pieces from ``first`` up to ``stop``: at most two a level."""
+    """The aligned blocks, at most two a level, that cover the pieces ``first`` up to ``stop``."""
 
     def at_level(level: Column) -> Column:
         low, high = _shifted(first - 1, level) + 1, _shifted(stop, level)

@@ -44,7 +44,9 @@ def apply_listings(
             write(listings.drop(listed_at).limit(0), EPOCH, transaction)
 
 
-def apply_listing(store: Store, listing: DataFrame, taken_at: datetime, write: ListingWriter) -> None:
+def apply_listing(
+    store: Store, listing: DataFrame, taken_at: datetime, write: ListingWriter
+) -> None:
     """Apply one listing, unless the store has seen it or a newer one."""
     applied = store.progress.get("listed_at")
     if applied is None or utc(taken_at) > utc(applied):
@@ -57,7 +59,8 @@ def mirroring(table: str, keys: Sequence[str], cluster_by: Sequence[str] = ()) -
     """Keep a table equal to the last listing (SCD type 1), merging only what differs."""
 
     def write(listing: DataFrame, taken_at: datetime, transaction: Transaction) -> None:
-        changes = snapshot_upserts(transaction.store.read_if_present(table), listing, keys, taken_at)
+        current = transaction.store.read_if_present(table)
+        changes = snapshot_upserts(current, listing, keys, taken_at)
         transaction.merge(table, changes, Upsert(keys, ["changed_at"]), cluster_by=cluster_by)
 
     return write

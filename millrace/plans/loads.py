@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import instant
-from millrace.instants import EPOCH, MICROSECOND, utc
-from millrace.operators.incremental import advance_watermark, slice_since, time_range
+from millrace.instants import EPOCH, MICROSECOND, from_micros, latest, utc
+from millrace.operators.incremental import slice_since, time_range
 from millrace.operators.relations import fetch_by_ids
 from millrace.operators.screening import RAW
 from millrace.sinks.rules import MergeRule
 from millrace.sinks.store import Store, Transaction
 from millrace.sources.pages import PAGE_ARRIVAL
 from millrace.streaming.flows import BatchWriter
-from millrace.workspace import materialize, spread
+from millrace.workspace import spread
 
 LOADED = "loaded"
 
@@ -41,8 +42,9 @@ def load_new(
     with store.transaction() as transaction:
         write(fresh, transaction)
         transaction.append(LOADED, fresh.select(delivery_id))
-        cursor = advance_watermark(fresh, landed_at, store.progress.get("cursor"))
-        transaction.progress["cursor"] = cursor and cursor.isoformat()
+        stock = _take_stock(landed, landed_at, delivery_id)
+        cursor = latest(stock.newest, store.progress.get("cursor"))
+        transaction.progress.update(cursor=cursor and cursor.isoformat(), checksum=stock.checksum)
 
 
 def load_records(
@@ -97,7 +99,7 @@ def load_windows(
     """
     while True:
         pending = slice_since(landed, landed_at, store.progress.get("cursor"))
-        oldest, newest = time_range(pending, landed_at) or (None, None)
+        oldest, newest = time_range(pending, landed_at)
         if oldest is None:
             break
         origin = utc(store.progress.get("origin") or oldest - timedelta(seconds=1))
@@ -116,13 +118,25 @@ def load_windows(
 def _not_loaded(store: Store, landed: DataFrame, landed_at: str, delivery_id: str) -> DataFrame:
     """What lies past the stored cursor, and what became visible only after the cursor passed it.
 
-    Such stragglers are found by comparing ids alone, so old bodies are normally not read again.
+    Such stragglers change the checksum of the ids behind the cursor. Only then are those ids joined
+    with the loaded ones, so a run normally shuffles no history and reads no old body.
     """
     if store.progress["cursor"] is None:
         return landed
     is_newer = F.col(landed_at) > instant(store.progress["cursor"])
-    older_ids = landed.where(~is_newer).select(delivery_id)
-    stragglers = materialize(older_ids.join(store.read(LOADED), delivery_id, "left_anti"))
-    if stragglers.isEmpty():
-        return landed.where(is_newer)
-    return landed.where(is_newer).unionByName(landed.join(stragglers, delivery_id, "left_semi"))
+    newer, older = landed.where(is_newer), landed.where(~is_newer)
+    if _take_stock(older, landed_at, delivery_id).checksum == store.progress["checksum"]:
+        return newer
+    stragglers = older.select(delivery_id).subtract(store.read(LOADED).distinct())
+    return newer.unionByName(fetch_by_ids(older, stragglers))
+
+
+class _Stock(NamedTuple):
+    newest: datetime | None
+    checksum: int
+
+
+def _take_stock(landed: DataFrame, landed_at: str, delivery_id: str) -> _Stock:
+    id_hash = F.xxhash64(delivery_id).cast("decimal(28,0)")
+    newest, checksum = landed.agg(F.unix_micros(F.max(landed_at)), F.sum(id_hash)).first()
+    return _Stock(None if newest is None else from_micros(newest), int(checksum or 0))

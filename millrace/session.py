@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the hot partition of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark's default, INT96, has no statistics, so no file could be skipped by a time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Let the last of two equal JSON keys win; by default such a document is unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a call site per expression triples the time to build wide projections.

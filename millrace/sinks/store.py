@@ -36,9 +36,10 @@ logger = logging.getLogger(__name__)
 
 REJECTS = "rejects"
 
-# A merge always rewrites parts up to this size; see `_parts_to_rewrite` for larger ones.
+# Parts up to this size are rewritten by every merge, and by an append once there are many of them.
 SMALL_PART_SETTING = "spark.millrace.smallPartBytes"
 _DEFAULT_SMALL_PART_BYTES = 128 * 2**20
+_MAX_SMALL_PARTS = 16
 
 _PART = "_part"
 _PARALLEL_WRITES = 8
@@ -147,6 +148,8 @@ class Transaction:
         self._cleanup = cleanup
         self._writes: dict[str, Future[_Table]] = {}
         self._rejects: Observation | None = None
+        configured = store.spark.conf.get(SMALL_PART_SETTING, None)
+        self._small_bytes = int(configured or _DEFAULT_SMALL_PART_BYTES)
 
     def cached(self, rows: DataFrame) -> DataFrame:
         """Cache rows that several writes need, until the transaction ends."""
@@ -160,7 +163,10 @@ class Transaction:
         split_by: str | None = None,
         cluster_by: Sequence[str] = (),
     ) -> None:
-        self._write(name, rows, self._continued(name, None, split_by, cluster_by))
+        """Add rows. Large parts stay as they are, and small ones never pile up."""
+        table = self._continued(name, None, split_by, cluster_by)
+        small = [part for part, size in table.parts.items() if size <= self._small_bytes]
+        self._write_over(name, rows, table, small if len(small) >= _MAX_SMALL_PARTS else [])
 
     def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not stored yet; null equals null."""
@@ -171,6 +177,7 @@ class Transaction:
         self.append(name, rows)
 
     def replace(self, name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
+        """Put ``rows`` in place of the whole table, whatever its schema was."""
         self._write(name, rows, _Table(StructType().jsonValue(), {}, cluster_by=cluster_by))
 
     def replace_groups(self, name: str, rows: DataFrame, groups: DataFrame) -> None:
@@ -190,13 +197,7 @@ class Transaction:
     ) -> None:
         """Combine changes with the stored rows, at a cost that follows the size of the changes."""
         table = self._continued(name, rule.to_dict(), split_by, cluster_by)
-        small = int(self.store.spark.conf.get(SMALL_PART_SETTING, str(_DEFAULT_SMALL_PART_BYTES)))
-        rewritten = _parts_to_rewrite(table.parts, small)
-        if rewritten:
-            stored = self.store._scan(name, rewritten)
-            changes = stored.unionByName(changes, allowMissingColumns=True)
-        kept = {part: size for part, size in table.parts.items() if part not in rewritten}
-        self._write(name, changes, replace(table, parts=kept))
+        self._write_over(name, changes, table, _parts_to_rewrite(table.parts, self._small_bytes))
 
     def set_aside(self, screened: DataFrame, evidence: Sequence[str] | None = None) -> DataFrame:
         """Append the rejected rows, or their ``evidence`` columns, to the table ``rejects``.
@@ -223,6 +224,13 @@ class Transaction:
             raise ValueError(f"table {name} was written with other keys, rules or splits")
         return replace(table, cluster_by=cluster_by)
 
+    def _write_over(self, name: str, rows: DataFrame, table: _Table, parts: Sequence[str]) -> None:
+        """Start writing ``rows`` and the rows of ``parts`` as one part that takes their place."""
+        if parts:
+            rows = self.store._scan(name, parts).unionByName(rows, allowMissingColumns=True)
+        kept = {part: size for part, size in table.parts.items() if part not in parts}
+        self._write(name, rows, replace(table, parts=kept))
+
     def _write(self, name: str, rows: DataFrame, table: _Table) -> None:
         """Start writing ``rows`` as one more part of ``table``."""
         if name in self._writes:

@@ -40,7 +40,7 @@ from pyspark.sql.datasource import (
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from millrace.instants import DAY, now, utc
+from millrace.instants import DAY, latest, now, utc
 from millrace.operators.changes import with_deletes
 from millrace.operators.coercion import ERRORS, coerce_json
 from millrace.sources.catalog import Flow, Options, TableInfo, look_up
@@ -191,7 +191,7 @@ class CursorStreamReader(DataSourceStreamReader):
         return {"cursor": self.schedule.ceiling.isoformat()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        after = max(map(utc, filter(None, [start["cursor"], self.schedule.since])), default=None)
+        after = latest(start["cursor"], self.schedule.since)
         windows = list(self.schedule.windows(after, utc(end["cursor"])))
         return _partitions(self.connector, replace(self.request, windows=windows))
 

@@ -1,4 +1,4 @@
-"""HL7 v2 files as ``file_name``, ``text``, ``create_time`` and ``send_time``, wherever they land."""
+"""Landed HL7 v2 files as ``file_name``, ``text``, ``create_time`` and ``send_time``."""
 
 from __future__ import annotations
 

@@ -14,7 +14,8 @@ from millrace.filesystem import FileSystem
 from millrace.operators.changes import DELETED
 from millrace.operators.screening import RAW, REASON
 from millrace.sources.catalog import Flow, Options, TableInfo, look_up
-from millrace.sources.tables import SCHEMAS, read_table, table_path
+from millrace.sources.tables import DOCUMENT_TABLES, read_table, table_path
+from millrace.workspace import spread
 
 # A backlog is drained in about this many batches, so that a failure never costs the whole run.
 _BATCHES = 3
@@ -79,7 +80,7 @@ class LandedTable:
     """
 
     landed: str
-    flow: Flow
+    flow: Flow = Flow.CDC
     keys: Sequence[str] = ()
     cursor: str | None = None
     tiebreak: Sequence[str] = ()
@@ -115,5 +116,7 @@ class LandingSource:
     def stream(self, table: str, options: Options) -> DataFrame:
         entry = look_up(self.catalog, table)
         files_per_batch = int(options.get("max_files_per_batch", _MAX_FILES_PER_BATCH))
+        landed = read_table(self.spark, self.source_dir, entry.landed)
         path = table_path(self.source_dir, entry.landed)
-        return entry.shaped(stream_files(self.spark, path, SCHEMAS[entry.landed], files_per_batch))
+        rows = stream_files(self.spark, path, landed.schema, files_per_batch)
+        return entry.shaped(spread(rows, landed) if entry.landed in DOCUMENT_TABLES else rows)

@@ -55,7 +55,7 @@ class ParquetConnector(Connector):
         table_column: str | None = None,
         deleted_column: str | None = None,
     ) -> ParquetConnector:
-        """Offer an export as one ``table``, or as a table per distinct value of ``table_column``."""
+        """Offer an export as one ``table``, or as a table per value of ``table_column``."""
         rows = spark.read.schema(info.schema).parquet(path)
         names = [table]
         if table_column:
@@ -100,7 +100,9 @@ class ParquetConnector(Connector):
         if request.windows:
             after, until = request.windows[0][0], request.windows[-1][1]
             in_utc = pc.field(cursor).cast(pa.timestamp("us", "UTC"))
-            condition &= (in_utc <= until) if after is None else (in_utc > after) & (in_utc <= until)
+            condition &= in_utc <= until
+            if after is not None:
+                condition &= in_utc > after
         return condition
 
 

@@ -71,6 +71,9 @@ SCHEMAS = {
         fetched_at timestamp""",
 }
 
+# The tables in which a row is a whole response or file that has yet to be parsed.
+DOCUMENT_TABLES = ("api_pages", "fhir_bundles", "hl7_files")
+
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir}/{name}.parquet"

@@ -34,7 +34,9 @@ IDENTIFIER = _group(use=TEXT, system=TEXT, value=TEXT)
 QUANTITY = _group(value="double", unit=TEXT, system=TEXT, code=TEXT)
 HUMAN_NAME = _group(use=TEXT, text=TEXT, family=TEXT, given=_many(TEXT))
 CONTACT_POINT = _group(system=TEXT, value=TEXT, use=TEXT)
-ADDRESS = _group(use=TEXT, line=_many(TEXT), city=TEXT, district=TEXT, postalCode=TEXT, country=TEXT)
+ADDRESS = _group(
+    use=TEXT, line=_many(TEXT), city=TEXT, district=TEXT, postalCode=TEXT, country=TEXT
+)
 ANNOTATION = _group(authorString=TEXT, time=TIME, text=TEXT)
 DOSAGE = _group(
     text=TEXT,
@@ -220,7 +222,7 @@ R4_ELEMENTS = {
 
 @dataclass(frozen=True)
 class Profile:
-    """Columns by resource type. A profile adds to its ``base``, which also covers all other types."""
+    """Columns by resource type. A profile adds to its ``base``, which covers all other types."""
 
     resources: Mapping[str, Callable[[Json], Columns]]
     base: Profile | None = None

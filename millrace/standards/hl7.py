@@ -23,19 +23,32 @@ from millrace.functions.values import struct_of
 # The leading components of the HL7 composite types, in order. A component that is a composite
 # itself has its type after a colon.
 COMPOSITES = {
+    "AUI": "number date source",
     "CP": "price:MO price_type",
     "CQ": "quantity units:CWE",
     "CWE": "code text coding_system alternate_code alternate_text alternate_coding_system "
     "coding_system_version alternate_coding_system_version original_text",
     "CX": "id check_digit check_digit_scheme assigning_authority:HD type_code "
     "assigning_facility:HD effective_date expiration_date",
+    "DLD": "location:CWE effective_date",
+    "DLN": "number issuer:CWE expiration_date",
     "EI": "entity_id namespace_id universal_id universal_id_type",
     "EIP": "placer:EI filler:EI",
+    "FC": "financial_class:CWE effective_date",
     "HD": "namespace_id universal_id universal_id_type",
+    "JCC": "code:CWE job_class:CWE description",
     "MO": "amount currency",
+    "MOC": "amount:MO charge:CWE",
     "MSG": "code trigger_event structure",
-    "PL": "point_of_care:HD room:HD bed:HD facility:HD status type building:HD floor:HD description",
+    "NDL": "person:XCN start end point_of_care room bed facility:HD",
+    "OG": "original_sub_id group sequence identifier",
+    "PL": "point_of_care:HD room:HD bed:HD facility:HD status type building:HD floor:HD "
+    "description",
+    "PRL": "observation:CWE sub_id value_descriptor",
+    "PT": "id mode",
+    "SPS": "source:CWE additives:CWE collection_method body_site:CWE",
     "TQ": "quantity interval duration start end priority",
+    "VID": "id internationalization_code international_version",
     "XAD": "street other_designation city state postal_code country type other_area county",
     "XCN": "id family_name given_name middle_name suffix prefix degree source_table "
     "assigning_authority:HD name_type_code",
@@ -45,7 +58,7 @@ COMPOSITES = {
     "XTN": "number use_code equipment_type email country_code area_code local_number extension",
 }
 
-_PRIMITIVES = {"ST": lambda text: text, "NM": plain_number, "SI": whole_number, "DTM": hl7_timestamp}
+_PRIMITIVES = {"ST": non_empty, "NM": plain_number, "SI": whole_number, "DTM": hl7_timestamp}
 
 
 @dataclass(frozen=True)
@@ -120,8 +133,8 @@ STANDARD_LAYOUTS = {
         7: "message_datetime DTM",
         9: "message_type MSG",
         10: "message_control_id ST",
-        11: "processing_id ST",
-        12: "version_id ST",
+        11: "processing PT",
+        12: "version VID",
     }),
     "EVN": Layout(7, {
         1: "event_type_code ST",
@@ -142,6 +155,7 @@ STANDARD_LAYOUTS = {
         15: "primary_language CWE",
         16: "marital_status CWE",
         18: "account_number CX",
+        20: "driving_licence DLN",
         22: "ethnic_groups CWE[]",
         29: "died_at DTM",
     }),
@@ -160,7 +174,9 @@ STANDARD_LAYOUTS = {
         10: "hospital_service CWE",
         14: "admit_source CWE",
         19: "visit_number CX",
+        20: "financial_classes FC[]",
         36: "discharge_disposition CWE",
+        37: "discharged_to DLD",
         44: "admitted_at DTM",
         45: "discharged_at DTM",
     }),
@@ -176,6 +192,7 @@ STANDARD_LAYOUTS = {
         3: "relationship CWE",
         4: "addresses XAD[]",
         5: "phones XTN[]",
+        11: "job JCC",
     }),
     "MRG": Layout(7, {
         1: "prior_patient_ids CX[]",
@@ -231,16 +248,20 @@ STANDARD_LAYOUTS = {
         4: "service CWE",
         7: "observed_at DTM",
         9: "collection_volume CQ",
+        15: "specimen_source SPS",
         16: "ordering_providers XCN[]",
         22: "reported_at DTM",
+        23: "charge MOC",
         24: "diagnostic_section ST",
         25: "result_status ST",
+        26: "parent_result PRL",
+        32: "interpreter NDL",
     }),
     "OBX": Layout(33, {
         1: "set_id SI",
         2: "value_type ST",
         3: "observation CWE",
-        4: "sub_id ST",
+        4: "sub_id OG",
         5: "observation_values ST[]",
         6: "units CWE",
         7: "normal_range ST",
@@ -272,6 +293,7 @@ STANDARD_LAYOUTS = {
         8: "group_number ST",
         12: "plan_starts_at DTM",
         13: "plan_ends_at DTM",
+        14: "authorization AUI",
         16: "insured_names XPN[]",
         36: "policy_number ST",
     }),

@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.times import instant
-from millrace.instants import Instant, utc
-from millrace.operators.incremental import time_range
+from millrace.functions.times import instant, period_of
+from millrace.instants import DAY, Instant, from_micros, latest, utc
 from millrace.operators.screening import RAW, REASON
 from millrace.sinks.rules import MergeRule
 from millrace.sinks.store import Store, Transaction
 
 BatchWriter = Callable[[DataFrame, Transaction], None]
 
+_MAX_DAYS_IN_FILTER = 100
+
 
 def start_flow(stream: DataFrame, store: Store, write: BatchWriter, **trigger) -> StreamingQuery:
     """Start applying a stream, one transaction per batch, under any ``trigger`` of Spark's."""
@@ -41,7 +42,7 @@ def start_flow(stream: DataFrame, store: Store, write: BatchWriter, **trigger) -
 
 
 def drain(stream: DataFrame, store: Store, write: BatchWriter) -> None:
-    """Apply what a stream has available now, then stop. The tables exist even if that is nothing."""
+    """Apply what a stream has available now, then stop. The tables exist even without rows."""
     start_flow(stream, store, write, availableNow=True).awaitTermination()
     if not store.tables:
         with store.transaction() as transaction:
@@ -49,7 +50,10 @@ def drain(stream: DataFrame, store: Store, write: BatchWriter) -> None:
 
 
 def drain_as_of(
-    stream_as_of: Callable[[datetime], DataFrame], run_start: Instant, store: Store, write: BatchWriter
+    stream_as_of: Callable[[datetime], DataFrame],
+    run_start: Instant,
+    store: Store,
+    write: BatchWriter,
 ) -> None:
     """:func:`drain` for a source whose offsets follow from the time at which the run starts.
 
@@ -59,7 +63,7 @@ def drain_as_of(
     started = store.progress.get("run_start")
     if started != store.progress.get("finished_run"):
         drain(stream_as_of(utc(started)), store, write)
-    started = max(utc(run_start), utc(started or run_start)).isoformat()
+    started = latest(run_start, started).isoformat()
     store.record(run_start=started)
     drain(stream_as_of(utc(started)), store, write)
     store.record(finished_run=started)
@@ -86,13 +90,22 @@ def merging(
 
 
 def in_range_of(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
-    """The stored rows without a time or within the batch's range of times.
+    """At least those stored rows that share their time, or its absence, with a row of the batch.
 
-    The range is a literal, so the files of other periods are skipped by their statistics.
+    The filter is a literal range for each day of the batch, so the files of other periods are
+    skipped by their statistics, and one very late row does not bring in all the days between.
     """
-    in_range = F.isnull(time)
-    if bounds := time_range(batch, time):
-        in_range |= F.col(time).between(*map(instant, bounds))
+    micros = F.unix_micros(time)
+    days = batch.groupBy(period_of(F.col(time), DAY)).agg(F.min(micros), F.max(micros))
+    ranges = days.take(_MAX_DAYS_IN_FILTER + 1)
+    if len(ranges) > _MAX_DAYS_IN_FILTER:
+        return stored
+    in_range = F.lit(False)
+    for day, first, last in ranges:
+        if day is None:
+            in_range |= F.isnull(time)
+        else:
+            in_range |= F.col(time).between(instant(from_micros(first)), instant(from_micros(last)))
     return stored.where(in_range)
 
 

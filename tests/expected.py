@@ -39,7 +39,7 @@ def _by_value(rows: Iterable[dict]) -> list[dict]:
 
     def canonical(text: str) -> str:
         value = json.loads(text, parse_int=Decimal, parse_float=Decimal)
-        return json.dumps(value, sort_keys=True, default=lambda number: {"#": str(number.normalize())})
+        return json.dumps(value, sort_keys=True, default=lambda n: {"#": str(n.normalize())})
 
     return [
         {name: canonical(v) if v and name.endswith("_json") else v for name, v in row.items()}

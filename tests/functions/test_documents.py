@@ -25,7 +25,7 @@ def test_scalars_read_as_text_keep_their_spelling():
 
 
 def test_a_path_through_the_wrong_shape_gives_null():
-    broken = ['{"a":null}', '{"a":"text"}', '{"a":[]}', '{"A":[{"b.c":1}]}', '{"a":[{"b":{"c":1}}]}']
+    broken = ['{"a":null}', '{"a":"x"}', '{"a":[]}', '{"A":[{"b.c":1}]}', '{"a":[{"b":{"c":1}}]}']
     cases = {'{"a":[{"b.c":"7.9"}]}': 7} | dict.fromkeys(broken)
     assert_maps(reading(lambda document: document["a"][0]["b.c"].long()), cases)
 

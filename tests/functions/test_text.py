@@ -22,11 +22,11 @@ def test_safe_names_fall_back_to_the_position():
 
 
 def test_strip_knows_all_white_space():
-    assert_maps(text.strip, {"　\t a b \n": "a b"})
+    assert_maps(text.strip, {"\u3000\t a b\u00a0\n": "a b"})
 
 
 def test_csv_records_keep_quoted_line_breaks():
-    cases = {'﻿a,b\r\n\r\n"x\r\ny",2\n3,': ["a,b", '"x\r\ny",2', "3,"], "": [], None: None}
+    cases = {'\ufeffa,b\r\n\r\n"x\r\ny",2\n3,': ["a,b", '"x\r\ny",2', "3,"], "": [], None: None}
     assert_maps(csv_records, cases)
 
 

@@ -98,7 +98,10 @@ def run_sql(source_dir: Path, statement: str) -> list[dict]:
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | Iterable[dict]) -> None:
     """Both hold the same rows equally often; floats may differ in their last digits."""
-    sides = [records(s) if isinstance(s, DataFrame) else _plain(list(s)) for s in (actual, expected)]
+    sides = [
+        records(side) if isinstance(side, DataFrame) else _plain(list(side))
+        for side in (actual, expected)
+    ]
     actual, expected = (sorted(rows, key=_row_key) for rows in sides)
     for found, wanted in zip(actual, expected):
         assert found == wanted or _close(found, wanted), f"\n found {found}\nwanted {wanted}"

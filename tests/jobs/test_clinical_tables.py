@@ -84,7 +84,7 @@ class TestSegmentTables:
 
     def test_every_segment_of_the_sample_is_in_its_table(self, spark, sample_dir):
         names = (s[0] for message in clinical.hl7_messages(sample_dir) for s in message.segments())
-        expected = Counter(name.lower() if name in STANDARD_LAYOUTS else "generic" for name in names)
+        expected = Counter(n.lower() if n in STANDARD_LAYOUTS else "generic" for n in names)
         tables = hl7_all_segment_tables(spark, str(sample_dir))
         assert dict(tuples(tables, "table_name", "row_count")) == expected
         assert len(expected) == 24
@@ -112,7 +112,8 @@ def test_a_real_folder_is_read_window_by_window(spark, tmp_path):
     ]
     store = Store.of_job(spark, warehouse, "hl7_folder_ingest")
     assert values(store.read("segments/pid"), "raw_segment") == ["PID|1"]
-    assert (store.progress["rejected"], values(store.read(REJECTS), REASON)) == (1, ["no readable text"])
+    assert values(store.read(REJECTS), REASON) == ["no readable text"]
+    assert store.progress["rejected"] == 1
 
 
 class TestResourceTables:
@@ -149,7 +150,8 @@ class TestResourceTables:
         assert {"national_number", "birth_date"} < set(store.read("Patient").columns)
 
     def test_a_profile_adds_its_own_columns(self, spark, tmp_path):
-        identifiers = [{"value": "local"}, {"system": "https://fhir.nhs.uk/Id/nhs-number", "value": "0"}]
+        national = {"system": "https://fhir.nhs.uk/Id/nhs-number", "value": "0"}
+        identifiers = [{"value": "local"}, national]
         self.land_bundle(tmp_path, {"resourceType": "Patient", "identifier": identifiers})
         patients = fhir_patient_sync(spark, str(tmp_path), profile="uk_core")
         assert tuples(patients, "national_number", "ethnic_category") == [("0", None)]

@@ -1,4 +1,4 @@
-"""Every job that has an exact result returns it: on sample data, odd rows, no rows and in stages."""
+"""Every job with an exact result returns it: on sample data, odd rows, no rows and in stages."""
 
 from __future__ import annotations
 
@@ -39,7 +39,8 @@ LANDING_ORDER = {
 
 def side_by_side(request, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
     """Start the check of every selected job of a test class; small jobs mostly wait for Spark."""
-    selected = [item.callspec.params["job"] for item in request.session.items if item.cls is request.cls]
+    own_tests = [item for item in request.session.items if item.cls is request.cls]
+    selected = [item.callspec.params["job"] for item in own_tests]
     with ThreadPoolExecutor(6) as pool:
         yield {job: pool.submit(check, job) for job in selected}
         pool.shutdown(cancel_futures=True)
@@ -110,7 +111,8 @@ def split_in_two(table: str, rows: list[dict]) -> list:
     if table in LANDING_ORDER:
         landed_at = LANDING_ORDER[table]
         middle = sorted(map(landed_at, rows))[len(rows) // 2]
-        halves = [[row for row in rows if (landed_at(row) >= middle) == late] for late in (False, True)]
+        early = [row for row in rows if landed_at(row) < middle]
+        halves = [early, [row for row in rows if landed_at(row) >= middle]]
     else:
         halves = [rows[::2], rows[1::2]]
     return [arrow_table(SCHEMAS[table], half) for half in halves]

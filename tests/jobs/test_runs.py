@@ -59,7 +59,10 @@ def test_a_stuck_object_type_is_reported_while_the_others_go_on(site, caplog):
     cursors = [("deals", 1), ("deals", 2), ("deals", 3), *[("tickets", 1)] * 3]
     site.land(
         "crm_records",
-        *({"delivery_id": n, "object_type": t, "updated_at": at(s)} for n, (t, s) in enumerate(cursors)),
+        *(
+            {"delivery_id": number, "object_type": object_type, "updated_at": at(second)}
+            for number, (object_type, second) in enumerate(cursors)
+        ),
     )
     runs = (site.run("batch_cap_trimmed", first_watermark=at(0), cap=2) for _ in range(4))
     assert [values(batch, "delivery_id") for batch in runs] == [[0], [1], [2], []]
@@ -70,7 +73,8 @@ def test_a_stuck_object_type_is_reported_while_the_others_go_on(site, caplog):
 
 def test_fulfillments_are_read_from_the_start_of_the_last_run(site):
     def version(second, *fulfilled):
-        listed = [{"id": s, "updated_at": at(s).isoformat(), "status": f"v{second}"} for s in fulfilled]
+        status = f"v{second}"
+        listed = [{"id": s, "updated_at": at(s).isoformat(), "status": status} for s in fulfilled]
         return {"order_id": 1, "updated_at": at(second).isoformat(), "fulfillments": listed}
 
     site.land("shop_orders", version(10, 5))
@@ -102,7 +106,7 @@ def test_a_removal_in_a_later_run_closes_the_version_from_a_connector(site):
 
 
 def test_a_stream_of_windows_goes_on_where_its_ceiling_was(site):
-    site.land("app_events", *({"uuid": "e", "server_upload_time": at(s)} for s in (-99, 60, 70, 95)))
+    site.land("app_events", *({"server_upload_time": at(s)} for s in (-99, 60, 70, 95)))
     settings = {"lag_seconds": 10, "first_window_end": at(0), "window_seconds": 60}
     for run_start in (100, 100, 999):
         events = site.run("source_stream_read", run_start=at(run_start), **settings)
@@ -160,12 +164,15 @@ def test_a_sheet_is_replaced_and_can_be_read_wide_or_raw(spark, site):
     site.land_page("sheet_grid", "cut off")
     assert values(site.run("sheet_values_snapshot"), "column_name") == ["_col1", "a_b"]
 
-    wide, raw = (JOBS["read_sheet"](spark, str(site.folder), "r", header) for header in (True, False))
+    wide = JOBS["read_sheet"](spark, str(site.folder), "r")
+    raw = JOBS["read_sheet"](spark, str(site.folder), "r", use_header=False)
     assert records(wide) == [{"row_index": 2, "_col1": "True", "a_b": ""}]
     assert tuples(raw) == [(1, ["a b", "", "a-b"]), (2, ["1", "True"])]
 
 
-@pytest.mark.parametrize("job", ["crm_typed_properties", "event_properties_typed", "ignored_filter_check"])
+@pytest.mark.parametrize(
+    "job", ["crm_typed_properties", "event_properties_typed", "ignored_filter_check"]
+)
 def test_strict_modes_fail_on_the_flaws_of_the_sample(spark, sample_dir, job):
     with pytest.raises(SparkRuntimeException):
         JOBS[job](spark, str(sample_dir), strict=True).count()

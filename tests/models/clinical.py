@@ -50,14 +50,16 @@ class Message:
 
     def structs(self, segment: list[str], number: int, **parts: dict) -> list[dict] | None:
         repetitions = self.repeated(segment, number)
-        return [{k: self.cut(each, **at) for k, at in parts.items()} for each in repetitions] or None
+        read = [{name: self.cut(each, **at) for name, at in parts.items()} for each in repetitions]
+        return read or None
 
 
 def hl7_messages(folder):
     for file in landed(folder, "hl7_files"):
         content = file["payload"] or ""
         try:
-            content = base64.b64decode(content, validate=True).decode() if file["is_base64"] else content
+            if file["is_base64"]:
+                content = base64.b64decode(content, validate=True).decode()
         except ValueError:
             continue
         groups = [[]]
@@ -72,7 +74,8 @@ def hl7_messages(folder):
 
 
 def _time(value):
-    found = re.fullmatch(r"(\d{4}(?:\d\d){0,5})(?:\.\d+)?([+-]\d{4})?", (value or "").strip().strip("()"))
+    bare = (value or "").strip().strip("()")
+    found = re.fullmatch(r"(\d{4}(?:\d\d){0,5})(?:\.\d+)?([+-]\d{4})?", bare)
     if not found:
         return None
     padded = found[1] + "0101000000"[len(found[1]) - 4 :] + (found[2] or "+0000")
@@ -179,7 +182,9 @@ def hl7_custom_segments(folder):
 def hl7_lab_results(folder):
     reports = (m for m in hl7_messages(folder) if m.id and m.text(m.header, 9) == "ORU")
     for sendings in v.grouped(reports, lambda message: message.id).values():
-        message = min(sendings, key=lambda m: (m.file["create_time"], m.file["file_name"], m.number))
+        message = min(
+            sendings, key=lambda m: (m.file["create_time"], m.file["file_name"], m.number)
+        )
         patient = next((segment for segment in message.segments() if segment[0] == "PID"), None)
         identifier, order, count = dig(message.repeated(patient, 3), 0), None, 0
         for segment in message.segments():
@@ -250,7 +255,11 @@ def fhir_patient_sync(folder):
                 "gender": text(patient, "gender"),
                 "birth_date": text(patient, "birthDate"),
                 "names": [
-                    {"use": text(n, "use"), "family": text(n, "family"), "given": v.texts(n, "given") or []}
+                    {
+                        "use": text(n, "use"),
+                        "family": text(n, "family"),
+                        "given": v.texts(n, "given") or [],
+                    }
                     for n in listed(patient, "name")
                 ],
                 "city": text(patient, "address", 0, "city"),
@@ -279,7 +288,10 @@ def fhir_observation_sync(folder):
                 "value_integer": v.long(observation, "valueInteger"),
                 "value_code": _code(observation, "valueCodeableConcept"),
                 "components": [
-                    {"code": _code(each, "code"), "quantity": v.double(each, "valueQuantity", "value")}
+                    {
+                        "code": _code(each, "code"),
+                        "quantity": v.double(each, "valueQuantity", "value"),
+                    }
                     for each in listed(observation, "component")
                 ],
             }

@@ -277,7 +277,8 @@ def mailbox_history_sync(folder):
         for page, arrival, copy in _records(folder, "mail_messages", "messages"):
             if (page["resource"], text(copy, "id")) in added:
                 number = v.long(copy, "historyId")
-                yield (False, number is not None, number or 0, *arrival), row(page, copy, number, False)
+                rank = (False, number is not None, number or 0, *arrival)
+                yield rank, row(page, copy, number, False)
 
     return winners(candidates(), "mailbox", "message_id")
 
@@ -411,7 +412,9 @@ def survey_question_snapshot(folder):
     for survey, body in _last_bodies(folder, "survey_details", "pages").items():
         for page_no, page in enumerate(body["pages"]):
             for question_no, question in enumerate(listed(page, "questions")):
-                required, choices = v.members(question, "required"), dig(question, "answers", "choices")
+                required = v.members(question, "required")
+                choices = dig(question, "answers", "choices")
+                labels = [text(each, "text") for each in listed(choices)]
                 yield {
                     "survey_id": survey,
                     "page_no": page_no,
@@ -421,7 +424,7 @@ def survey_question_snapshot(folder):
                     "family": text(question, "family"),
                     "heading": text(question, "headings", 0, "heading"),
                     "required": {"type": text(required, "type")} if required else None,
-                    "choices": [text(c, "text") for c in choices] if isinstance(choices, list) else None,
+                    "choices": labels if isinstance(choices, list) else None,
                 }
 
 
@@ -484,7 +487,8 @@ def web_report_sync(folder):
                 for kind in ("dimension", "metric"):
                     for place, header in enumerate(listed(body, f"{kind}Headers")):
                         value = text(row, f"{kind}Values", place, "value")
-                        is_unfit = dig(header, "type") == "TYPE_INTEGER" and v.integer(value) is None
+                        is_integer = dig(header, "type") == "TYPE_INTEGER"
+                        is_unfit = is_integer and v.integer(value) is None
                         found[kind, text(header, "name")] = None if is_unfit else value
                 day = found.get(("dimension", "date"))
                 if day and len(day) == 8 and day.isdigit():
@@ -507,10 +511,14 @@ def well_record_sync(folder):
             kind, data = text(record, "kind") or "", v.first_given(dig(record, "data"), {})
             kinds = [k for k in ("Wellbore", "Reservoir", "Sample") if f"master-data--{k}" in kind]
             entity = dig(kinds, 0)
-            names = {"Wellbore": text(data, "FacilityName"), "Reservoir": text(data, "ReservoirName")}
+            names = {
+                "Wellbore": text(data, "FacilityName"),
+                "Reservoir": text(data, "ReservoirName"),
+            }
+            sample = dig(data, "SampleAcquisition", "SampleAcquisitionDetail")
             depths = {
                 "Reservoir": v.double(data, "DepthTopMD"),
-                "Sample": v.double(data, "SampleAcquisition", "SampleAcquisitionDetail", "TopDepth"),
+                "Sample": v.double(sample, "TopDepth"),
             }
             has_own_time = dig(record, "modifyTime") not in (None, "")
             modified = v.instant(record, "modifyTime" if has_own_time else "createTime")

@@ -84,7 +84,9 @@ def cursor_value(spelling: str) -> tuple[str, object]:
     if time := v.instant(spelling):
         fraction = Fraction("0" + (v.ISO_TIME.fullmatch(spelling)[1] or ""))
         return "time", to_micros(time) // 10**6 + fraction
-    return ("number", Fraction(spelling)) if v.PLAIN_NUMBER.fullmatch(spelling) else ("text", spelling)
+    if v.PLAIN_NUMBER.fullmatch(spelling):
+        return "number", Fraction(spelling)
+    return "text", spelling
 
 
 def cursor_watermarks(folder):
@@ -107,7 +109,9 @@ def cursor_watermarks(folder):
 def crm_typed_properties(folder):
     def any_date(spelling):
         parsed = v.formatted(spelling, "%Y-%m-%d", "%m/%d/%Y", "%d-%m-%Y", "%Y/%m/%d")
-        return date.fromisoformat(spelling[:10]) if v.instant(spelling) else parsed and parsed.date()
+        if v.instant(spelling):
+            return date.fromisoformat(spelling[:10])
+        return parsed and parsed.date()
 
     readers = {
         "amount": v.money,
@@ -118,7 +122,8 @@ def crm_typed_properties(folder):
         or v.formatted(s, "%Y-%m-%d %H:%M:%S", "%Y/%m/%d %H:%M:%S"),
     }
     for row in v.once(landed(folder, "crm_records"), "delivery_id"):
-        given = {k: value for k, value in (row["properties"] or {}).items() if value and k in readers}
+        properties = row["properties"] or {}
+        given = {name: value for name, value in properties.items() if value and name in readers}
         typed = {name: readers[name](value) for name, value in given.items()}
         yield dict.fromkeys(readers) | typed | {
             "delivery_id": row["delivery_id"],
@@ -195,7 +200,8 @@ def schema_drift(folder):
     sightings = defaultdict(list)
     for event in v.once(landed(folder, "app_events"), "uuid"):
         paths = _paths(v.members(v.parse(event["event_properties"])))
-        for path in {".".join(keys) for keys in paths if not re.fullmatch(covered, "\0".join(keys))}:
+        uncovered = (keys for keys in paths if not re.fullmatch(covered, "\0".join(keys)))
+        for path in set(map(".".join, uncovered)):
             sightings[path].append(event["server_upload_time"])
     for path, times in sightings.items():
         yield {

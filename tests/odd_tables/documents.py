@@ -35,7 +35,8 @@ NUMBER_TEXTS = (
 # As written in JSON, to keep spellings that Python's own numbers would lose.
 ODD_VALUES = (
     *("null", "true", "0", "-3.70", "1E2", "0.0000001", "12345678901234567890123", '""', '" 12 "'),
-    *('"2.5"', '"\\u00e9\\"\\\\ 1.50,\\n😀"', '"[x]"', '"{\\"id\\":1}"', '"2025-03-21T01:00:00-08:00"'),
+    *('"2.5"', '"\\u00e9\\"\\\\ 1.50,\\n😀"', '"[x]"', '"{\\"id\\":1}"'),
+    '"2025-03-21T01:00:00-08:00"',
     *("{}", "[]", '{"z":[1.50,null],"a":"é"}', '[1,"x",null,{"id":2},[]]'),
 )
 BROKEN_BODIES = (None, "", " ", "null", "7", '"text"', "{}", "[]", "<html>502</html>", "{'a': 1}")
@@ -70,7 +71,12 @@ SOUND_BODIES = {
     ],
     "company_officers": {
         "items": [
-            {"name": "A", "officer_role": "x", "appointed_on": "2018-06-27", "links": {"self": "/1"}},
+            {
+                "name": "A",
+                "officer_role": "x",
+                "appointed_on": "2018-06-27",
+                "links": {"self": "/1"},
+            },
             {"name": "B", "appointed_on": "2018-02-30", "links": {"self": "/1"}},
         ]
     },
@@ -123,7 +129,12 @@ SOUND_BODIES = {
     },
     "mail_messages": {
         "messages": [
-            {"id": "m424242", "historyId": "9", "labelIds": ["INBOX"], "internalDate": "1743317792000"},
+            {
+                "id": "m424242",
+                "historyId": "9",
+                "labelIds": ["INBOX"],
+                "internalDate": "1743317792000",
+            },
             {"id": "d424242", "historyId": "11", "threadId": "t", "snippet": "s"},
         ]
     },
@@ -134,7 +145,9 @@ SOUND_BODIES = {
             {"@removed": {}, "@odata.id": "x/Stock(ItemNo=424242,Plant='O''N (b=2),ItemNo=1')"},
         ]
     },
-    "sheet_grid": {"values": [["A b", "", "é", "_A-b_", 2025], [True, 1.5], [], [1, 2, 3, 4, 5, 6]]},
+    "sheet_grid": {
+        "values": [["A b", "", "é", "_A-b_", 2025], [True, 1.5], [], [1, 2, 3, 4, 5, 6]]
+    },
     "survey_details": {
         "pages": [
             {
@@ -174,7 +187,12 @@ SOUND_BODIES = {
                 "updated_at": TIME,
                 "child_events": [
                     {"event_type": "Comment", "body": "first", "public": True},
-                    {"event_type": "Comment", "id": -424242, "created_at": TIME, "updated_at": TIME},
+                    {
+                        "event_type": "Comment",
+                        "id": -424242,
+                        "created_at": TIME,
+                        "updated_at": TIME,
+                    },
                 ],
             }
         ]
@@ -183,7 +201,11 @@ SOUND_BODIES = {
         "data": [{"userId": 3, "date": "2025-03-01", "records": [{"taskId": 4, "time": "90.9"}]}]
     },
     "user_series": {
-        "data": {"xValues": ["d424242", "e424242"], "series": [[1.9, "2", 3], [4]], "seriesMeta": ["a"]}
+        "data": {
+            "xValues": ["d424242", "e424242"],
+            "series": [[1.9, "2", 3], [4]],
+            "seriesMeta": ["a"],
+        }
     },
     "video_search": {
         "pageToken": "424242",
@@ -216,7 +238,9 @@ SOUND_BODIES = {
         ]
     },
     "work_revisions": {
-        "values": [{"id": 424242, "rev": 3, "fields": {"System.State": "New", "System": {"State": 1}}}]
+        "values": [
+            {"id": 424242, "rev": 3, "fields": {"System.State": "New", "System": {"State": 1}}}
+        ]
     },
 }
 SOUND_RESOURCES = (
@@ -248,12 +272,13 @@ SOUND_RESOURCES = (
 CSV_BODIES = (
     None,
     "",
-    "﻿Install ID,Event Time\r\n",
-    '﻿"Install ID",EVENT TIME,Campaign,Event Revenue\r\n'
+    "\ufeffInstall ID,Event Time\r\n",
+    '\ufeff"Install ID",EVENT TIME,Campaign,Event Revenue\r\n'
     'i1,2025-03-01 10:00:00,"a,""b""\r\nc",1.005\r\n\r\n'
     'i2,2025-03-01 10:00:00,back\\,null\ni3,2025-03-01 10:00:00,""\ni4,2025-02-30 10:00:00,x,1\n'
     ",2025-03-01 10:00:00,x,1\ni5,2025-03-01T10:00:00Z\ni6",
-    'Event Name,event_time,install_id\n NA ,2025-03-01 10:00:00,i1,extra\n5" disk,2025-03-09 02:30:00,i7',
+    "Event Name,event_time,install_id\n NA ,2025-03-01 10:00:00,i1,extra\n"
+    '5" disk,2025-03-09 02:30:00,i7',
 )
 
 # Feeds in which a page replaces its whole resource get many resources, so that most pages count.
@@ -274,7 +299,8 @@ def variations(sound: object) -> Iterator[str]:
     for place, (label, part) in enumerate(zip(labels, parts)):
         left_out, replaced = [], ([label + text] for text in variations(part))
         for middle in (left_out, *replaced):
-            yield brackets[0] + ",".join(written[:place] + middle + written[place + 1 :]) + brackets[1]
+            content = ",".join(written[:place] + middle + written[place + 1 :])
+            yield brackets[0] + content + brackets[1]
 
 
 def api_pages(random: Random) -> Iterator[dict]:

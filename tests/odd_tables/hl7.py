@@ -17,9 +17,13 @@ TIMES = (
 )
 VALUES = (
     *("", "", "NM", "NM", "0", "7", "-1.50", "1e3", "x^y", "^^", "~", "a&b^c&d^e^f&g^h^^L"),
-    *("~a^b~~^c", "\\F\\\\S\\\\R\\\\T\\", "\\E\\F\\E\\^\\H\\b\\N\\", "\\X0D\\ \\.br\\", "\\H\\", " é "),
+    *("~a^b~~^c", "\\F\\\\S\\\\R\\\\T\\", "\\E\\F\\E\\^\\H\\b\\N\\"),
+    *("\\X0D\\ \\.br\\", "\\H\\", " é "),
+)
+SEGMENT_NAMES = (
+    *("PID", "PV1", "OBR", "OBX", "OBX", "OBX", " obx "),
+    *("ZPD", "z1", "NTE", "PIDX", "XYZ"),
 )
-SEGMENT_NAMES = ("PID", "PV1", "OBR", "OBX", "OBX", "OBX", " obx ", "ZPD", "z1", "NTE", "PIDX", "XYZ")
 NO_MESSAGE = (None, "", " \r\n", "PID|1", "MSH", "FHS|^~\\&\rFTS|0", "not base64!")
 
 

@@ -9,7 +9,7 @@ from random import Random
 from millrace.instants import utc
 from tests.odd_tables.documents import BROKEN_BODIES, NUMBER_TEXTS, TIME_TEXTS, variations
 
-LABELS = (None, "", " ", "a", "A", "a ", "é", "😀", "￿")
+LABELS = (None, "", " ", "a", "A", "a ", "é", "😀", "\uffff")
 FLAGS = (None, True, True, False)
 DOUBLES = (None, 0.0, 1.0, 1.0, -2.5, 1e9, float("nan"), float("inf"))
 
@@ -26,7 +26,10 @@ MARCH = around(*(f"2025-03-{day:02d}" for day in (1, 2, 8, 12, 15, 16, 24, 30, 3
 def draw(random: Random, count: int, **pools) -> list[dict]:
     """Rows of random picks from each pool; a function gives its value for the row's number."""
     return [
-        {name: pool(number) if callable(pool) else random.choice(pool) for name, pool in pools.items()}
+        {
+            name: pool(number) if callable(pool) else random.choice(pool)
+            for name, pool in pools.items()
+        }
         for number in range(count)
     ]
 
@@ -55,7 +58,9 @@ def sensor_values(random: Random) -> list[dict]:
         value=[*DOUBLES, *(random.uniform(-9, 9) for _ in range(12))],
         state_name=LABELS,
         units=LABELS,
-        received_at=[utc("2025-03-15")] * 8 + [utc("2025-03-14T12:00")] * 8 + ticks[::8] + edges[:2],
+        received_at=(
+            [utc("2025-03-15")] * 8 + [utc("2025-03-14T12:00")] * 8 + ticks[::8] + edges[:2]
+        ),
         **dict.fromkeys(["good", "questionable", "substituted", "annotated"], FLAGS),
     )
     lone = {"received_at": edges[0], "value": 1.0}
@@ -80,7 +85,7 @@ def plant_elements(random: Random) -> list[dict]:
         parent_webid=lambda number: parents[webids[number]],
         kind=lambda number: "point" if webids[number][0] == "p" or number % 7 == 6 else "element",
         name=[*LABELS, "a/b"],
-        descriptor=[*LABELS, " Flow rate", "flow\trate x", "\t\nLevel "],
+        descriptor=[*LABELS, " Flow rate", "flow\trate x", "\t\nLevel\u00a0"],
         engineering_units=[*LABELS, "\tbar\n"],
         links=[None, {}, {"Self": "x", "self": "", "Frames": None}],
     )
@@ -117,7 +122,8 @@ def app_events(random: Random) -> list[dict]:
         "cart": {"id": 7, "items": [{"sku": "a", "qty": 1}]},
         "flags": {"beta": True},
     }
-    bodies = [*BROKEN_BODIES, '{"cart.id":1,"Screen":{"a":[[{"b":null}]]}}', *variations(properties)]
+    lookalikes = '{"cart.id":1,"Screen":{"a":[[{"b":null}]]}}'
+    bodies = [*BROKEN_BODIES, lookalikes, *variations(properties)]
     pauses = around("2025-03-10", "2025-03-24", seconds=(0, 60, 1800, 1800.000001, 3600, 5400))
     events = draw(
         random,

@@ -13,7 +13,8 @@ def test_the_greatest_order_wins_with_all_its_nulls():
 
 
 def test_an_archival_is_sequenced_by_its_own_time_if_it_has_one():
-    rows = frame("gone boolean, gone_at int, at int", [(False, 9, 1), (True, 5, 2), (True, None, 3)])
+    feed = [(False, 9, 1), (True, 5, 2), (True, None, 3)]
+    rows = frame("gone boolean, gone_at int, at int", feed)
     upserts, deletes = changes.archivals_as_deletes(rows, "gone", "gone_at", "at")
     assert (values(upserts, "at"), values(deletes, "at")) == ([1], [3, 5])
 

@@ -57,7 +57,8 @@ def test_drift_looks_through_lists_and_one_level_into_maps():
 
 def test_shapes_differ_by_type_and_nulls_have_none():
     loads = [(False, '{"a":1,"b":1,"c":1.50,"d":null}'), (True, '{"a":"1","b":null,"c":2,"d":[]}')]
-    diff = quality.shape_diff(frame("is_new boolean, body string", loads), [], "body", F.col("is_new"))
+    rows = frame("is_new boolean, body string", loads)
+    diff = quality.shape_diff(rows, [], "body", F.col("is_new"))
     assert tuples(diff, "field", "change") == [("a", "retyped"), ("b", "removed"), ("d", "added")]
 
 

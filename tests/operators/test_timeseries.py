@@ -25,7 +25,7 @@ def on_line(second: float) -> float | None:
 
 
 def test_a_correction_that_is_no_point_takes_the_reading_back():
-    readings = [(0, 1, 5.0, None), (0, 2, 6.0, False), (1, 3, float("nan"), True), (2, 4, 7.0, None)]
+    readings = [(0, 1, 5.0, None), (0, 2, 6.0, False), (1, 3, np.nan, True), (2, 4, 7.0, None)]
     rows = frame(
         "tag string, ts timestamp, revision int, value double, good boolean",
         [("t", at(second), *rest) for second, *rest in readings],
@@ -59,7 +59,8 @@ def test_unknown_summary_types_are_refused(points):
 
 def test_lookups_before_at_between_and_after_the_points(chunking, points):
     asked = [0, *SECONDS[:3], SECONDS[2], *range(100, 1000, 37), 4000, 4001]
-    probes = frame("id int, tag string, ts timestamp", [(n, "t", at(s)) for n, s in enumerate(asked)])
+    numbered = [(number, "t", at(second)) for number, second in enumerate(asked)]
+    probes = frame("id int, tag string, ts timestamp", numbered)
 
     def expected(number, second):
         before = [value for time, value in zip(SECONDS, VALUES) if time <= second] or [None]
@@ -86,6 +87,7 @@ def test_overlapping_spans_each_count_their_points(chunking, points):
 
 
 def test_a_plot_keeps_both_ends_and_the_earliest_peaks():
-    rows = frame(POINTS, [("t", at(s), v) for s, v in enumerate([3.0, 9.0, 9.0, 1.0, 1.0, 4.0, 0.0])])
+    heights = [3.0, 9.0, 9.0, 1.0, 1.0, 4.0, 0.0]
+    rows = frame(POINTS, [("t", at(second), value) for second, value in enumerate(heights)])
     chosen = timeseries.plot_points(rows, at(0), at(6), intervals=1)
     assert tuples(chosen, "ts") == [(at(second),) for second in (0, 1, 3, 5)]

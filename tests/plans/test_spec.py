@@ -25,7 +25,9 @@ def test_settings_of_the_pipeline_are_not_passed_on_to_the_source():
     table = {"source_table": "orders", "table_configuration": configuration}
     options = {"page_size": "50", "filter": '{"open": true}'}
     assert PipelineSpec.from_dict(spec_of(table)).tables == [
-        TableSpec("orders", "orders", ScdType.SCD_TYPE_2, ["shop", "id"], "version", ["shop"], options)
+        TableSpec(
+            "orders", "orders", ScdType.SCD_TYPE_2, ["shop", "id"], "version", ["shop"], options
+        )
     ]
 
 

@@ -7,7 +7,7 @@ import pytest
 from millrace.jobs.sensors import clustered_table_write
 from millrace.sinks.clustering import column_list
 from millrace.sinks.store import Store
-from tests.helpers import landed, records
+from tests.helpers import at, frame, landed, records
 
 
 @pytest.mark.parametrize("given", [["a", "b"], ("a", "b"), ' ["a", "b"]', "a, b,"])
@@ -31,3 +31,10 @@ def test_files_are_sorted_and_disjoint_and_a_rewrite_replaces_them(spark, odd_di
     assert all(keys == sorted(keys) for keys in files)
     assert all(earlier[-1] <= later[0] for earlier, later in pairwise(files))
     assert sum(keys[0][0] == "p1" for keys in files) > 1
+
+
+def test_stored_times_have_the_statistics_by_which_readers_skip_files(store):
+    with store.transaction() as transaction:
+        transaction.replace("rows", frame("time timestamp", [(at(5),)]), cluster_by=["time"])
+    (path,) = Path(*store.parts("rows")).glob("*.parquet")
+    assert pq.read_metadata(path).row_group(0).column(0).statistics.max == at(5)

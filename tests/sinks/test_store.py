@@ -108,6 +108,14 @@ def test_small_changes_leave_a_large_part_alone_until_it_is_compacted(spark, sto
     assert Path(large).is_dir()
 
 
+def test_small_appends_do_not_pile_up(store):
+    for key in range(18):
+        with store.transaction() as transaction:
+            transaction.append("rows", versions((key, 1)))
+    assert len(store.parts("rows")) == 2
+    assert values(store.read("rows"), "key") == list(range(18))
+
+
 def test_a_key_moves_between_the_tables_of_a_split(store):
     schema = "key int, version int, kind string"
     merge(store, frame(schema, [(1, 1, "a"), (2, 1, "a"), (3, 1, None)]), split_by="kind")

@@ -7,8 +7,14 @@ from pyspark.errors import StreamingQueryException
 
 from millrace.sinks.store import Store
 from millrace.sources.landing import stream_table
-from millrace.streaming.flows import appending, drain, start_flow, without_recent_repeats
-from tests.helpers import at, land, values
+from millrace.streaming.flows import (
+    appending,
+    drain,
+    in_range_of,
+    start_flow,
+    without_recent_repeats,
+)
+from tests.helpers import at, frame, land, tuples, values
 
 COLUMNS = ["uuid", "server_upload_time"]
 
@@ -103,3 +109,14 @@ def test_repeats_within_the_lookback_are_dropped_across_restarts(store, land_eve
         once = without_recent_repeats(events(), ["uuid"], COLUMNS[1], timedelta(minutes=5))
         drain(once, store, appending("events"))
     assert values(store.read("events"), "uuid") == ["a", "b", "c"]
+
+
+def test_only_the_days_of_a_batch_are_looked_up():
+    def days(*numbers):
+        return frame("time timestamp", [(n and at(n * 86_400),) for n in numbers])
+
+    stored = days(None, *range(1, 300))
+    assert tuples(in_range_of(stored, days(2, 90), "time")) == tuples(days(2, 90))
+    assert tuples(in_range_of(stored, days(None), "time")) == [(None,)]
+    assert in_range_of(stored, days(), "time").isEmpty()
+    assert in_range_of(stored, stored, "time").count() == 300
