@@ -78,9 +78,14 @@ def fhir_resource_sync(
 ) -> DataFrame:
     """Keep the newest version of every resource as JSON, in the tables ``resources/<type>``."""
     store = Store.of_job(spark, warehouse, "fhir_resource_sync")
-    bundles = read_table(spark, source_dir, "fhir_bundles")
     return load_records(
-        store, bundles, any_resources, "resources", _NEWEST_OF_ANY_TYPE, "table", BUNDLE_ARRIVAL
+        store,
+        read_table(spark, source_dir, "fhir_bundles"),
+        lambda bundles: any_resources(spread(bundles)),
+        "resources",
+        _NEWEST_OF_ANY_TYPE,
+        split_by="table",
+        arrival=BUNDLE_ARRIVAL,
     ).select("resource_type", "id", "last_updated", "bundle_id", "status", "raw_json")
 
 
@@ -195,7 +200,7 @@ def _sync_one_type(
     return load_records(
         store,
         read_table(store.spark, source_dir, "fhir_bundles"),
-        lambda bundles: resource_versions(bundles, columns, resource_type),
+        lambda bundles: resource_versions(spread(bundles), columns, resource_type),
         resource_type,
         Upsert(["id"], _VERSION_ORDER),
         arrival=BUNDLE_ARRIVAL,

@@ -17,7 +17,7 @@ from millrace.plans.loads import Parser, load_new, load_records
 from millrace.sinks.rules import Upsert
 from millrace.sinks.store import Store, Transaction
 from millrace.sources.pages import ARRIVAL, read_feed, typed_records, unwrap_records
-from millrace.workspace import materialize, spread
+from millrace.workspace import materialize
 
 # The DICOM tags of the attributes that become columns.
 TAGS = {
@@ -159,7 +159,7 @@ def _sync_children(
     is_study = F.col("feed") == "dicom_studies"
 
     def children(pages: DataFrame, dates: DataFrame, how: str) -> DataFrame:
-        return parse(spread(pages.where(~is_study)).withColumns(parents).join(dates, STUDY, how))
+        return parse(pages.where(~is_study).withColumns(parents).join(dates, STUDY, how))
 
     def write(fresh: DataFrame, transaction: Transaction) -> None:
         date = _attribute("study_date").text()

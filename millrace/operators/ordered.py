@@ -11,16 +11,24 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from millrace.functions.values import column
+
 ROWS_PER_CHUNK_SETTING = "spark.millrace.rowsPerChunk"
-_DEFAULT_ROWS_PER_CHUNK = 25_000
+_DEFAULT_ROWS_PER_CHUNK = 10_000
 
-# Bounds what is collected and broadcast, whatever the input size; beyond it the chunks grow.
-_MAX_CUTS = 65_536
+# The sample is drawn from several urns side by side. Their total of 65,536 cuts bounds what is
+# collected and broadcast, whatever the size of the input; beyond it the chunks grow.
+_URNS = 256
+_CUTS_PER_URN = 256
 # A key that was sampled less often than this is probably small and stays in one piece.
 _MIN_CUTS_PER_KEY = 4
+# The base in which chunks are numbered while a row is looking for its own.
+_BASE = 16
 
 CHUNK = "_chunk"
 IS_HOT = "_is_hot"
@@ -39,20 +47,11 @@ class Ordered:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
         """Find the hot keys with one narrow Spark job. Without keys all rows form one sequence."""
-        key_hash = F.xxhash64(F.lit(0), *keys)
-        sampled = _sample_cuts(rows, key_hash, order).toArrow()
-        if sampled.num_rows == 0:
-            return cls(rows.withColumn(CHUNK, F.lit(0)), keys, order, has_hot_keys=False)
-        cuts = F.broadcast(rows.sparkSession.createDataFrame(sampled))
-        chunked = rows.join(cuts, key_hash == F.col("_key_hash"), "left").withColumns(
-            {IS_HOT: F.col("_key_hash").isNotNull(), CHUNK: F.lit(0)}
-        )
-        # A binary search for the number of cuts that a row has passed, one bit per projection.
-        position = F.struct(*order)
-        for bit in reversed(range(max(map(len, sampled["_cuts"])).bit_length())):
-            passed = F.get("_cuts", F.col(CHUNK) + (2**bit - 1)) <= position
-            chunked = chunked.withColumn(CHUNK, F.col(CHUNK) + F.when(passed, 2**bit).otherwise(0))
-        return cls(chunked.drop("_key_hash", "_cuts"), keys, order, has_hot_keys=True)
+        chunked = rows.withColumns({"_key_hash": F.xxhash64(F.lit(0), *keys), CHUNK: F.lit(0)})
+        cuts = _sample_cuts(chunked, order).toArrow()
+        if cuts.num_rows:
+            chunked = _place_among(cuts, chunked, order)
+        return cls(chunked.drop("_key_hash"), keys, order, has_hot_keys=cuts.num_rows > 0)
 
     @property
     def rows(self) -> DataFrame:
@@ -138,22 +137,58 @@ def first_rows(
     return keep_first(rows, *keys)
 
 
-def _sample_cuts(rows: DataFrame, key_hash: Column, order: Sequence[str]) -> DataFrame:
-    """Sorted cut positions per hot key. Keys that share a hash share cuts, which does no harm."""
-    conf = rows.sparkSession.conf
-    rows_per_chunk = int(conf.get(ROWS_PER_CHUNK_SETTING, str(_DEFAULT_ROWS_PER_CHUNK)))
-    draw = F.xxhash64(key_hash, *order)
+def _sample_cuts(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The numbered cuts of each hot key. Keys that share a hash share cuts, which does no harm."""
+    configured = rows.sparkSession.conf.get(ROWS_PER_CHUNK_SETTING, None)
+    draw = F.xxhash64("_key_hash", *order)
+    drawn = rows.where(draw % int(configured or _DEFAULT_ROWS_PER_CHUNK) == 0).select(
+        "_key_hash",
+        F.struct(*order).alias("_cut"),
+        draw.alias("draw"),
+        F.pmod(F.hash(draw), F.lit(_URNS)).alias("urn"),
+    )
+    of_key = Window.partitionBy("_key_hash")
+    numbers = {
+        "_cut_no": F.row_number().over(of_key.orderBy("_cut")),
+        "cuts_of_key": F.count("*").over(of_key),
+    }
     return (
-        rows.where(draw % rows_per_chunk == 0)
-        .select(key_hash.alias("_key_hash"), F.struct(*order).alias("cut"), draw.alias("draw"))
-        .orderBy("draw")
-        .limit(_MAX_CUTS)
-        .groupBy("_key_hash")
-        .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
-        .where(F.size("_cuts") >= _MIN_CUTS_PER_KEY)
+        first_rows(drawn, ["urn"], ["draw"], _CUTS_PER_URN, "place")
+        .withColumns(numbers)
+        .where(F.col("cuts_of_key") >= _MIN_CUTS_PER_KEY)
+        .select("_key_hash", "_cut_no", "_cut")
     )
 
 
+def _place_among(sampled: pa.Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Make each row's chunk the number of the last cut of its key that it has passed.
+
+    The number is found digit by digit, each by a lookup of the few cuts that decide it. Joined to
+    its key's whole list of cuts instead, a row would drag that list through every operator.
+    """
+    cuts, cut_no = rows.sparkSession.createDataFrame(sampled), F.col("_cut_no")
+    position, columns = F.struct(*order), list(map(column, rows.columns))
+    passed = [F.when(F.get("_cuts", n - 1) <= position, n) for n in range(_BASE - 1, 0, -1)]
+    digit = F.coalesce(*passed, F.lit(0))
+    steps = [1]
+    while steps[0] * _BASE <= pc.max(sampled["_cut_no"]).as_py():
+        steps.insert(0, steps[0] * _BASE)
+    for step in steps:
+        lower_digits = cut_no % (step * _BASE)
+        deciding = (
+            cuts.where((cut_no % step == 0) & (lower_digits > 0))
+            .groupBy("_key_hash", (cut_no - lower_digits).alias(CHUNK))
+            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        )
+        found = {
+            CHUNK: F.col(CHUNK) + digit * step,
+            IS_HOT: (F.col(CHUNK) > 0) | F.isnotnull("_cuts"),
+        }
+        looked_up = rows.join(F.broadcast(deciding), ["_key_hash", CHUNK], "left")
+        rows = looked_up.withColumns(found).select(*columns, IS_HOT)
+    return rows
+
+
 def _sums(ordered: WindowSpec, running: str, total: str | None) -> dict[str, Column]:
     ends = {running: Window.currentRow, **({total: Window.unboundedFollowing} if total else {})}
     return {

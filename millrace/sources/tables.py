@@ -71,8 +71,8 @@ SCHEMAS = {
         fetched_at timestamp""",
 }
 
-# The tables in which a row is a whole response or file that has yet to be parsed.
-DOCUMENT_TABLES = ("api_pages", "fhir_bundles", "hl7_files")
+# The tables that a job parses whole. Of api_pages it parses one feed, whose size is not known.
+DOCUMENT_TABLES = ("fhir_bundles", "hl7_files")
 
 
 def table_path(source_dir: str, name: str) -> str:

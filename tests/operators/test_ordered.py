@@ -55,3 +55,10 @@ def test_first_rows_of_each_key(setting, rows, threshold):
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("place")))
     expected = rows.withColumn("rank", rank).where("rank <= 3")
     assert tuples(first_rows(rows, ["key"], [F.desc("place")], 3, "rank")) == tuples(expected)
+
+
+def test_the_cuts_stay_bounded_however_many_rows_are_drawn(spark, setting):
+    setting(ROWS_PER_CHUNK_SETTING, 1)
+    ordered = Ordered.of(spark.range(100_000), [], ["id"])
+    assert ordered.chunked.agg(F.max(CHUNK)).first()[0] == 65_536
+    assert ordered.with_row_number("place").rows.where("place = id + 1").count() == 100_000

@@ -12,7 +12,7 @@ def test_the_examples_of_the_readme_run(spark, sample_dir, tmp_path, monkeypatch
     code = "\n".join(re.findall(r"(?s)```python\n(.*?)```", (ROOT / "README.md").read_text()))
     code = code.replace("/data/landing", str(sample_dir)).replace("/data/warehouse", str(tmp_path))
     exec(code, {})
-    assert "unreadable page" in capsys.readouterr().out
+    assert "reject_reason" in capsys.readouterr().out
 
 
 def test_every_job_is_documented():
