@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import instant
 from millrace.instants import Instant
 from millrace.operators.incremental import slice_per_key, slice_since, watermarks_per_key
 from millrace.operators.ordered import first_rows
@@ -20,7 +19,6 @@ from millrace.sources.tables import read_table
 from millrace.streaming.flows import drain, merging
 
 NEWEST_CHANGE = Upsert(["message_id"], order=["last_modified_at", "removed", "delivery_id"])
-_ADVANCING = Upsert(["channel_id"], order=["watermark"])
 
 
 def sequenced(deliveries: DataFrame) -> DataFrame:
@@ -31,7 +29,7 @@ def sequenced(deliveries: DataFrame) -> DataFrame:
     return reject_missing(changes, ["last_modified_at"])
 
 
-def live_posts(deliveries: DataFrame, *columns) -> DataFrame:
+def live_posts(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
     """The messages and replies that are not removed, with their ``kind`` and the named columns."""
     changes = accepted(sequenced(deliveries))
     narrow = changes.select("message_id", "kind", *NEWEST_CHANGE.order, *columns)
@@ -68,26 +66,32 @@ def slice_per_channel(
 ) -> DataFrame:
     """Read each channel from its own stored watermark, and advance each watermark on its own.
 
-    A new store starts with the watermarks of a sync that ran at ``synced_until``.
+    What a run has read is returned, and appended to ``deliveries`` in the same commit as the new
+    watermarks. A new store starts with the watermarks of a sync that ran at ``synced_until``.
     """
     store = Store.of_job(spark, warehouse, "slice_per_channel")
     deliveries, cursor = read_table(spark, source_dir, "chat_messages"), "last_modified_at"
+    columns = ["delivery_id", "channel_id", "message_id", cursor, "old_watermark"]
 
-    def advance(read: DataFrame) -> DataFrame:
-        with store.transaction() as transaction:
-            reached = watermarks_per_key(read, ["channel_id"], cursor)
-            transaction.merge("watermarks", reached, _ADVANCING)
-        return store.read("watermarks")
+    def advance(read: DataFrame, transaction: Transaction) -> None:
+        reached = watermarks_per_key(read, ["channel_id"], cursor)
+        transaction.merge("watermarks", reached, Upsert(["channel_id"], order=["watermark"]))
 
     if "watermarks" not in store.tables:
-        landed = deliveries.where(F.col("fetched_at") <= instant(synced_until))
-        advance(slice_since(landed, cursor, until=synced_until))
-    columns = ["delivery_id", "channel_id", "message_id", cursor]
-    lookback = timedelta(seconds=lookback_seconds)
+        with store.transaction() as transaction:
+            landed = slice_since(deliveries, "fetched_at", until=synced_until)
+            advance(slice_since(landed, cursor, until=synced_until), transaction)
+    lookback, run = timedelta(seconds=lookback_seconds), store.version
     read = slice_per_key(deliveries, store.read("watermarks"), cursor, run_start, lookback)
-    once = read.select(*columns, F.col("watermark").alias("old_watermark")).distinct()
-    return once.join(advance(read), "channel_id").select(
-        *columns, "old_watermark", F.col("watermark").alias("new_watermark")
+    with store.transaction() as transaction:
+        once = read.withColumnRenamed("watermark", "old_watermark").select(columns).distinct()
+        transaction.append("deliveries", once.withColumn("run", F.lit(run)))
+        advance(read, transaction)
+    return (
+        store.read("deliveries")
+        .where(F.col("run") == run)
+        .join(store.read("watermarks"), "channel_id")
+        .select(*columns, F.col("watermark").alias("new_watermark"))
     )
 
 
@@ -157,7 +161,7 @@ def threads_with_replies(spark: SparkSession, source_dir: str, count: int = 10)
     return first_rows(threads, [], order, count, "place").select("place", *threads.columns)
 
 
-def _activity(count, modified_at: str, created_at: str) -> list:
+def _activity(count: Column, modified_at: str, created_at: str) -> list[Column]:
     return [
         count.alias("message_count"),
         F.max(modified_at).alias("latest_message"),

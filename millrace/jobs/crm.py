@@ -176,21 +176,23 @@ def batch_cap_trimmed(
 ) -> DataFrame:
     """Each object type's next batch, without its last cursor group, which the next run reads whole.
 
-    A type whose first group alone exceeds the cap is stuck. It is logged as an error, listed in
-    the table ``stuck`` and keeps its watermark; the other types go on.
+    The batch is appended to ``batches`` in the same commit as the new watermarks. A type whose
+    first group alone exceeds the cap is stuck. It is logged as an error, listed in the table
+    ``stuck`` and keeps its watermark; the other types go on.
     """
     store = Store.of_job(spark, warehouse, "batch_cap_trimmed")
     candidates = _candidates(read_table(spark, source_dir, "crm_records"), first_watermark)
     if "watermarks" in store.tables:
         candidates = slice_per_key(candidates, store.read("watermarks"), "updated_at")
     batch = cap_trimmed(candidates, ["object_type"], "updated_at", cap)
+    rows, run = batch.rows.select(*_BATCH_COLUMNS, "next_watermark"), store.version
     with store.transaction() as transaction:
         transaction.merge("watermarks", batch.watermarks, Upsert(["object_type"], ["watermark"]))
         transaction.replace("stuck", batch.stuck)
-        transaction.replace("batch", batch.rows.select(*_BATCH_COLUMNS, "next_watermark"))
+        transaction.append("batches", rows.withColumn("run", F.lit(run)))
         if stuck := batch.stuck.count():
             logger.error("%d object types have more than %d rows at one cursor", stuck, cap)
-    return store.read("batch")
+    return store.read("batches").where(F.col("run") == run).drop("run")
 
 
 def _apply_both_flows(source_dir: str, store: Store, table: str, rule: MergeRule) -> DataFrame:

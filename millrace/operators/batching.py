@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import earlier_by, first_period_from, period_start
-from millrace.functions.values import struct_of
 from millrace.operators.ordered import CHUNK, IS_HOT, Ordered, first_rows
 from millrace.operators.relations import join_summary
 from millrace.workspace import materialize
@@ -161,6 +160,16 @@ class _Packing:
             closed += inside
         return {"batch_no": closed, "room": full_at - ends[-1]}
 
+    def chain(self, closed: np.ndarray, left: np.ndarray) -> dict[str, list[int]]:
+        """The batch and room that reach each chunk, given the :meth:`outcomes` of all of them."""
+        batches, rooms, batch_no, room = [], [], 1, self.cap
+        for closed_by_room, left_by_room in zip(closed, left):
+            batches.append(batch_no)
+            rooms.append(room)
+            if room <= self.cap:
+                batch_no, room = batch_no + closed_by_room[room - 1], left_by_room[room - 1]
+        return {"batch_no": batches, "room": rooms}
+
 
 _STATES = "struct<batch_no: array<int>, room: array<bigint>>"
 
@@ -179,39 +188,32 @@ def _number_batches(groups: DataFrame, keys: Sequence[str], packing: _Packing) -
     ordered = Ordered.of(groups, keys, ["cursor"])
     in_order = F.sort_array(F.collect_list(F.struct("cursor", "size"))).alias("groups")
     chunks = ordered.chunked.groupBy(*keys, CHUNK).agg(in_order)
-    entry = struct_of(batch_no=F.lit(1), room=F.lit(packing.cap).cast("bigint"))
+    batch_no, room = F.lit(1), F.lit(packing.cap)
     if ordered.has_hot_keys:
         hot_chunks = ordered.chunked.where(IS_HOT).groupBy(*keys, CHUNK).agg(in_order)
-        entries = _chunk_entries(hot_chunks, keys, packing, entry)
+        entries = _chunk_entries(hot_chunks, keys, packing)
         chunks = chunks.withColumn("key", F.struct(*keys)).join(entries, ["key", CHUNK], "left")
-        entry = F.coalesce("entry", entry)
-    walked = chunks.withColumn("states", walk("groups.size", entry["batch_no"], entry["room"]))
+        batch_no, room = F.coalesce("batch_no", batch_no), F.coalesce("room", room)
+    walked = chunks.withColumn("states", walk("groups.size", batch_no, room))
     per_group = F.arrays_zip("groups.cursor", "groups.size", "states.batch_no", "states.room")
     return walked.select(*keys, F.inline(per_group))
 
 
-def _chunk_entries(chunks: DataFrame, keys: Sequence[str], packing: _Packing, start) -> DataFrame:
+def _chunk_entries(chunks: DataFrame, keys: Sequence[str], packing: _Packing) -> DataFrame:
     """The batch number and room at the start of each chunk, by chaining the chunks' outcomes."""
 
     @F.pandas_udf(_STATES)
     def outcomes(sizes: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(packing.outcomes, sizes))
 
-    def step(entries, chunk):
-        entry = F.element_at(entries, -1)
-        choice = (entry["room"] - 1).try_cast("int")
-        leaving = struct_of(
-            batch_no=entry["batch_no"] + chunk["outcomes"]["batch_no"][choice],
-            room=chunk["outcomes"]["room"][choice],
-        )
-        is_unlimited = entry["room"] > packing.cap
-        return F.array_append(entries, F.when(is_unlimited, entry).otherwise(leaving))
+    @F.pandas_udf(_STATES)
+    def chain(closed: pd.Series, left: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(packing.chain, closed, left))
 
-    starts = F.array(start).cast("array<struct<batch_no: int, room: bigint>>")
     return (
         chunks.withColumns({"key": F.struct(*keys), "outcomes": outcomes("groups.size")})
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct(CHUNK, "outcomes"))).alias("chunks"))
-        .withColumn("entry", F.aggregate("chunks", starts, step))
-        .select("key", F.inline(F.arrays_zip(f"chunks.{CHUNK}", "entry")))
+        .agg(F.sort_array(F.collect_list(F.struct(CHUNK, "outcomes.*"))).alias("chunks"))
+        .withColumn("entry", chain("chunks.batch_no", "chunks.room"))
+        .select("key", F.inline(F.arrays_zip(f"chunks.{CHUNK}", "entry.batch_no", "entry.room")))
     )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.values import column
+from millrace.workspace import estimated_bytes
 
 ROWS_PER_CHUNK_SETTING = "spark.millrace.rowsPerChunk"
 _DEFAULT_ROWS_PER_CHUNK = 10_000
@@ -27,6 +28,8 @@ _URNS = 256
 _CUTS_PER_URN = 256
 # A key that was sampled less often than this is probably small and stays in one piece.
 _MIN_CUTS_PER_KEY = 4
+# Input that is smaller than one chunk of rows of this size is not even sampled.
+_ROW_BYTES = 32
 # The base in which chunks are numbered while a row is looking for its own.
 _BASE = 16
 
@@ -48,10 +51,12 @@ class Ordered:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
         """Find the hot keys with one narrow Spark job. Without keys all rows form one sequence."""
         chunked = rows.withColumns({"_key_hash": F.xxhash64(F.lit(0), *keys), CHUNK: F.lit(0)})
-        cuts = _sample_cuts(chunked, order).toArrow()
-        if cuts.num_rows:
-            chunked = _place_among(cuts, chunked, order)
-        return cls(chunked.drop("_key_hash"), keys, order, has_hot_keys=cuts.num_rows > 0)
+        configured = rows.sparkSession.conf.get(ROWS_PER_CHUNK_SETTING, None)
+        rows_per_chunk = int(configured or _DEFAULT_ROWS_PER_CHUNK)
+        if estimated_bytes(rows) > rows_per_chunk * _ROW_BYTES:
+            cuts = _sample_cuts(chunked, order, rows_per_chunk).toArrow()
+            chunked = _place_among(cuts, chunked, order) if cuts.num_rows else chunked
+        return cls(chunked.drop("_key_hash"), keys, order, has_hot_keys=IS_HOT in chunked.columns)
 
     @property
     def rows(self) -> DataFrame:
@@ -137,11 +142,10 @@ def first_rows(
     return keep_first(rows, *keys)
 
 
-def _sample_cuts(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sample_cuts(rows: DataFrame, order: Sequence[str], rows_per_chunk: int) -> DataFrame:
     """The numbered cuts of each hot key. Keys that share a hash share cuts, which does no harm."""
-    configured = rows.sparkSession.conf.get(ROWS_PER_CHUNK_SETTING, None)
     draw = F.xxhash64("_key_hash", *order)
-    drawn = rows.where(draw % int(configured or _DEFAULT_ROWS_PER_CHUNK) == 0).select(
+    drawn = rows.where(draw % rows_per_chunk == 0).select(
         "_key_hash",
         F.struct(*order).alias("_cut"),
         draw.alias("draw"),

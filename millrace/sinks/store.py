@@ -81,6 +81,8 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """A table's rows. One of the tables made by ``split_by`` is named ``<table>/<value>``."""
         name, _, split_value = name.partition("/")
+        if name not in self._tables:
+            raise KeyError(f"{self.path} has no table {name}, only {self.tables}")
         table = self._tables[name]
         rows = self._scan(name, table.parts)
         if table.rule:

@@ -42,12 +42,17 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects, from the sizes of files; no job is run."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(documents: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Share a small scan among the cores before it is parsed. A large one is not shuffled.
 
     A stream has no size, so it needs the table that it comes from as ``sized_like``.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    size = (sized_like or documents)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = estimated_bytes(documents if sized_like is None else sized_like)
     tasks = min(size // _PARSE_TASK_BYTES, cores)
     return documents.repartition(tasks) if tasks > max(size // _SCAN_TASK_BYTES, 1) else documents

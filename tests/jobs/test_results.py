@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import inspect
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from millrace.jobs.registry import parameters
+from millrace.operators.ordered import ROWS_PER_CHUNK_SETTING
+from millrace.sinks.store import SMALL_PART_SETTING
 from millrace.sources.tables import SCHEMAS
 from tests import odd_tables
 from tests.expected import JOBS, SPECIFIED_JOBS, assert_as_specified
@@ -27,7 +29,23 @@ ADVANCING_JOBS = {
 ACCUMULATING_JOBS = [
     job
     for job in SPECIFIED_JOBS
-    if "warehouse" in inspect.signature(JOBS[job]).parameters and job not in ADVANCING_JOBS
+    if "warehouse" in parameters(JOBS[job]) and job not in ADVANCING_JOBS
+]
+ORDERING_JOBS = [
+    "balanced_slices",
+    "capped_window_drain",
+    "crm_history_with_deletes",
+    "event_frame_sensor_summary",
+    "keyset_pages",
+    "orders_history_stream",
+    "sensor_interpolated",
+    "sensor_summary_time_weighted",
+    "sensor_value_at_time",
+    "snapshot_change_feed",
+    "suppress_delivered",
+    "survey_answer_rollups",
+    "video_search_snapshot",
+    "window_compaction",
 ]
 # The order in which the rows of a table land, where jobs may rely on one.
 LANDING_ORDER = {
@@ -74,6 +92,28 @@ class TestOnOddRows(OneRun):
         return odd_dir
 
 
+class TestWithHotKeysSplit(TestOnOddRows):
+    """The jobs that order rows within keys, taking the paths that large tables take."""
+
+    @pytest.fixture(scope="class", autouse=True)
+    @classmethod
+    def as_if_large(cls, spark):
+        settings = {
+            ROWS_PER_CHUNK_SETTING: "3",
+            SMALL_PART_SETTING: "0",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+        for key in settings:
+            spark.conf.unset(key)
+
+    @pytest.mark.parametrize("job", ORDERING_JOBS)
+    def test_result(self, checks, job):
+        checks[job].result()
+
+
 class TestOnEmptyTables(OneRun):
     @pytest.fixture(scope="class")
     @classmethod

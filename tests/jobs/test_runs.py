@@ -67,6 +67,7 @@ def test_a_stuck_object_type_is_reported_while_the_others_go_on(site, caplog):
     runs = (site.run("batch_cap_trimmed", first_watermark=at(0), cap=2) for _ in range(4))
     assert [values(batch, "delivery_id") for batch in runs] == [[0], [1], [2], []]
     assert tuples(site.store.read("watermarks")) == [("deals", at(3))]
+    assert values(site.store.read("batches"), "delivery_id") == [0, 1, 2]
     assert tuples(site.store.read("stuck")) == [("tickets",)]
     assert "more than 2 rows at one cursor" in caplog.text
 
@@ -95,6 +96,7 @@ def test_channels_keep_watermarks_of_their_own(site):
     site.land("chat_messages", post(3, 20, channel_id="quiet"), post(4, 20, channel_id="busy"))
     read = site.run("slice_per_channel", run_start=at(99), lookback_seconds=0)
     assert values(read, "delivery_id") == [3]
+    assert values(site.store.read("deliveries"), "delivery_id") == [1, 2, 3]
     assert tuples(site.store.read("watermarks")) == [("busy", at(50)), ("quiet", at(20))]
 
 
