@@ -6,6 +6,7 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def column_list(columns: Sequence[str] | str | None) -> list[str]:
@@ -16,12 +17,14 @@ def column_list(columns: Sequence[str] | str | None) -> list[str]:
 
 
 def clustered(rows: DataFrame, columns: Sequence[str] | str, files: int | None = None) -> DataFrame:
-    """Range-partition and sort by ``columns``, nulls first, so that one value may span files.
+    """Range-partition and sort by ``columns``, nulls first.
 
-    Without a number of ``files`` Spark sizes them adaptively.
+    Rows that tie in all of them are told apart by the task they come from, so that even one value
+    may span files. Without a number of ``files`` Spark sizes them adaptively.
     """
     names = column_list(columns)
     if not names:
         return rows
-    ranged = rows.repartitionByRange(files, *names) if files else rows.repartitionByRange(*names)
-    return ranged.sortWithinPartitions(*names)
+    salted, order = rows.withColumn("_task", F.spark_partition_id()), [*names, "_task"]
+    cut = salted.repartitionByRange(files, *order) if files else salted.repartitionByRange(*order)
+    return cut.drop("_task").sortWithinPartitions(*names)

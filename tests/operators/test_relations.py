@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import hierarchy, relations
 from millrace.operators.relations import PathLevel
-from tests.helpers import frame, records, tuples, values
+from tests.helpers import frame, plan_of, records, tuples, values
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +37,24 @@ def test_rows_are_fetched_once_however_often_they_are_named():
     assert tuples(relations.fetch_by_ids(rows, ids)) == [(1, "a")]
 
 
+def test_spark_can_split_the_hot_key_of_each_kind_of_join(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.shuffle.partitions", 64)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    children = spark.range(0, 90_000, numPartitions=4).selectExpr(
+        "if(id % 3 = 0, 0, id) AS parent", "xxhash64(id) AS content"
+    )
+    levels = [PathLevel("a", spark.range(90_000), ["id"]), PathLevel("b", children, [], ["parent"])]
+    summary = children.groupBy("parent").count()
+    for joined in (
+        relations.contained_path(levels),
+        relations.join_summary(children, summary, ["parent"]),
+    ):
+        assert joined.toArrow().num_rows == 90_000
+        assert "skew=true" in plan_of(joined)
+
+
 def test_a_watchlist_is_cleaned_and_must_not_be_empty():
     typed = frame("key string", [(" 42\t",), ("0042",), ("SC1",), (" ",), (None,)])
     assert values(relations.watchlist(typed, "key", 4), "key") == ["0042", "SC1"]

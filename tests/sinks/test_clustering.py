@@ -3,11 +3,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.jobs.sensors import clustered_table_write
-from millrace.sinks.clustering import column_list
+from millrace.sinks.clustering import clustered, column_list
 from millrace.sinks.store import Store
-from tests.helpers import at, frame, landed, records
+from tests.helpers import at, frame, landed, records, values
 
 
 @pytest.mark.parametrize("given", [["a", "b"], ("a", "b"), ' ["a", "b"]', "a, b,"])
@@ -38,3 +39,10 @@ def test_stored_times_have_the_statistics_by_which_readers_skip_files(store):
         transaction.replace("rows", frame("time timestamp", [(at(5),)]), cluster_by=["time"])
     (path,) = Path(*store.parts("rows")).glob("*.parquet")
     assert pq.read_metadata(path).row_group(0).column(0).statistics.max == at(5)
+
+
+def test_copies_of_one_row_are_spread_over_files(spark):
+    rows = spark.range(0, 9000, numPartitions=12).selectExpr("if(id % 3 = 0, 4000, id) AS key")
+    sizes = clustered(rows, "key", files=9).groupBy(F.spark_partition_id()).count()
+    assert sum(values(sizes, "count")) == 9000
+    assert max(values(sizes, "count")) < 1700
