@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.documents import Json, parse_document
 from millrace.functions.values import bind, or_empty_list, struct_of
 from millrace.operators.quality import flag_ignored_filter
+from millrace.operators.reports import describe_tables
 from millrace.operators.screening import RAW
 from millrace.plans.loads import load_new, load_records
 from millrace.sinks.rules import Upsert
@@ -114,17 +114,8 @@ def fhir_all_resource_tables(
             )
             transaction.merge(table, typed.drop("table", "resource"), _NEWEST_OF_ANY_TYPE)
 
-    def described(table: str) -> DataFrame:
-        rows = store.read(table)
-        labels = [F.lit(table).alias("table_name"), F.lit(len(rows.columns)).alias("column_count")]
-        return rows.select(*labels, "last_updated")
-
     load_new(store, read_table(spark, source_dir, "fhir_bundles"), write, BUNDLE_ARRIVAL)
-    return (
-        reduce(DataFrame.union, map(described, tables))
-        .groupBy("table_name", "column_count")
-        .agg(F.count("*").alias("row_count"), F.max("last_updated").alias("last_updated"))
-    )
+    return describe_tables({table: store.read(table) for table in tables})
 
 
 def fhir_patient_sync(

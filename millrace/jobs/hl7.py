@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from millrace.functions.times import first_period_from, hl7_timestamp, period_st
 from millrace.functions.values import aliased, struct_of
 from millrace.operators import hl7
 from millrace.operators.changes import earliest_per_key
+from millrace.operators.reports import describe_tables
 from millrace.plans.loads import load_new, load_windows
 from millrace.sinks.store import Store, Transaction
 from millrace.sources.hl7 import decoded_files, folder_files
@@ -200,16 +200,8 @@ def hl7_all_segment_tables(
             typed = own.withColumn("parsed", parsed).select(*shared, *layout.columns("parsed"))
             transaction.append(table, typed)
 
-    def described(table: str) -> DataFrame:
-        labels = {"table_name": F.lit(table), "field_count": F.lit(tables[table].field_count)}
-        return store.read(table).select(*aliased(labels), *_MESSAGE)
-
     load_new(store, _files(spark, source_dir), write, ARRIVAL)
-    return (
-        reduce(DataFrame.union, map(described, tables))
-        .groupBy("table_name", "field_count")
-        .agg(F.count("*").alias("row_count"), F.count_distinct(*_MESSAGE).alias("message_count"))
-    )
+    return describe_tables({table: store.read(table) for table in tables})
 
 
 def hl7_lab_results(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,8 +44,9 @@ def sensor_recorded_load(
     start: str = "*-2d",
     end: str = "*",
     run_start: Instant = "2025-03-16T00:00:00Z",
+    tags: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Append the readings of a range, both ends included, as they were recorded.
+    """Append the readings of all or some tags in a range, both ends included, as recorded.
 
     A bound is ``*`` for the run start, ``*-10m``, ``*-2h`` or ``*-7d`` before it, or an ISO time.
     Later runs continue after the stored end of the range instead of at ``start``.
@@ -54,6 +55,8 @@ def sensor_recorded_load(
     since = utc(store.progress.get("range_end") or resolve_time(start, run_start) - MICROSECOND)
     until = max(since, resolve_time(end, run_start))
     in_range = slice_since(read_table(spark, source_dir, "sensor_values"), "ts", since, until)
+    if tags is not None:
+        in_range = in_range.where(F.col("tag_webid").isin(*tags))
     filled = in_range.fillna(READING_DEFAULTS)
     readings = filled.select("tag_webid", "ts", "value", *READING_DEFAULTS)
     with store.transaction() as transaction:

@@ -10,10 +10,10 @@ decimal    decimal or exponent notation, rounded half up; likewise float and dou
 boolean    false for ``false``, ``f``, ``no``, ``n``, ``0`` and empty text; true for other text
 date       ``yyyy-MM-dd``, ``MM/dd/yyyy``, ``dd-MM-yyyy``, ``yyyy/MM/dd`` or an ISO time's date
 timestamp  an ISO time or ``yyyy-MM-dd HH:mm:ss`` (also with ``/``); a JSON number is epoch seconds
-binary     base64, else hexadecimal, else the text's bytes
+binary     base64, else hexadecimal, else the text's bytes; or a JSON list of byte values
 struct     a JSON object, without its undeclared keys; an empty object is null
 array      a JSON list; a scalar becomes a list of one
-map        a JSON object
+map        a JSON object whose keys and values all fit
 =========  ======================================================================================
 """
 
@@ -105,9 +105,11 @@ def _json_as(node: Json, data_type: T.DataType) -> Column:
         case T.ArrayType():
             lone_scalar = F.when(~node.is_null() & ~node.is_container(), F.array(node.variant()))
             return _all_as(F.coalesce(node.elements(), lone_scalar), data_type.elementType)
-        case T.MapType(keyType=T.StringType()):
-            values = _all_as(F.map_values(node.members()), data_type.valueType)
-            return F.map_from_arrays(F.map_keys(node.members()), values)
+        case T.MapType():
+            return bind(node.members(), lambda members: _map_as(members, data_type))
+        case T.BinaryType():
+            listed = bind(_all_as(node.elements(), T.IntegerType()), _bytes_of)
+            return F.coalesce(text_as(node.text(), data_type), listed)
         case T.IntegralType():
             return node.long().try_cast(data_type)
         case T.TimestampType():
@@ -129,6 +131,19 @@ def _object_as(node: Json, schema: T.StructType) -> Column:
     return F.when(F.size(node.members()) > 0, bind(_members_as(node, schema), if_all_fit))
 
 
+def _map_as(members: Column, data_type: T.MapType) -> Column:
+    keys = F.transform(F.map_keys(members), lambda key: text_as(key, data_type.keyType))
+    stay_distinct = F.size(F.array_distinct(F.array_compact(keys))) == F.size(members)
+    values = _all_as(F.map_values(members), data_type.valueType)
+    return F.map_from_arrays(F.when(stay_distinct, keys), values)
+
+
+def _bytes_of(numbers: Column) -> Column:
+    all_bytes = F.forall(numbers, lambda number: number.between(0, 255))
+    digits = F.transform(numbers, lambda number: F.format_string("%02x", number))
+    return F.when(all_bytes, F.unhex(F.array_join(digits, "")))
+
+
 def _all_as(elements: Column, data_type: T.DataType) -> Column:
     """A list of JSON values as one type. All fit if each that is given has become a value."""
     given = F.size(F.filter(elements, lambda element: _is_given(Json(element), data_type)))

@@ -50,12 +50,28 @@ class ReportModel:
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of ``table_name`` and ``row_count`` per table, empty tables included."""
-    counts = (
-        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
+    """``table_name`` and ``row_count`` of every table, even an empty one, in one aggregation."""
+    spark = next(iter(tables.values())).sparkSession
+    listed = spark.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(tables))).alias("table_name"), F.lit(0).alias("row_count")
     )
-    return reduce(DataFrame.union, counts)
+    labelled = (rows.select(F.lit(name), F.lit(1)) for name, rows in tables.items())
+    per_table = reduce(DataFrame.union, labelled, listed).groupBy("table_name")
+    return per_table.agg(F.sum("row_count").alias("row_count"))
+
+
+def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`row_counts` with each table's ``column_count`` and ``table_schema``."""
+
+    def of_table(facts: list) -> Column:
+        return F.map_from_arrays(F.lit(list(tables)), F.lit(facts))[F.col("table_name")]
+
+    schemas = [rows.schema for rows in tables.values()]
+    described = {
+        "column_count": of_table([len(schema) for schema in schemas]),
+        "table_schema": of_table([schema.simpleString() for schema in schemas]),
+    }
+    return row_counts(tables).withColumns(described)
 
 
 def _needed(

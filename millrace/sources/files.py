@@ -57,6 +57,15 @@ def utf8_text(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 
 
+def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files of any size that share one header, as text columns; empty cells are null.
+
+    Names are put in lower case with ``_`` for spaces. A file with another header fails the read.
+    """
+    report = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    return report.toDF(*(name.lower().replace(" ", "_") for name in report.columns))
+
+
 def csv_report_records(reports: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per record of the CSV in each ``body``, with the named ``cells`` as a struct.
 

@@ -163,5 +163,5 @@ class TestResourceTables:
         types = (row["resource_type"] for row in clinical.fhir_resource_sync(sample_dir))
         expected = Counter(name if name in R4_ELEMENTS else "Other" for name in types)
         tables = fhir_all_resource_tables(spark, str(sample_dir))
-        assert dict(tuples(tables, "table_name", "row_count")) == expected
+        assert dict(tuples(tables, "table_name", "row_count")) == {"Other": 0, **expected}
         assert len(expected) == 14

@@ -41,8 +41,9 @@ def site(spark, tmp_path):
 
 def test_recorded_readings_continue_after_the_stored_end_of_the_range(site):
     site.land("sensor_values", *({"tag_webid": "t", "ts": at(s)} for s in (0, 60, 120, 180, 240)))
-    for run_start in (120, 90, 180):
-        readings = site.run("sensor_recorded_load", start="*-1m", run_start=at(run_start))
+    site.land("sensor_values", {"tag_webid": "other", "ts": at(100)})
+    for second in (120, 90, 180):
+        readings = site.run("sensor_recorded_load", start="*-1m", run_start=at(second), tags=["t"])
     assert values(readings, "ts") == [at(60), at(120), at(180)]
     assert "_ingested_at" in site.store.read("recorded").columns
 

@@ -10,8 +10,14 @@ import pytest
 from millrace.jobs.events import load_event_archives
 from millrace.operators.screening import REASON, accepted, rejected
 from millrace.sinks.store import REJECTS, Store
-from millrace.sources.files import export_lines, json_lines, landed_files, typed_lines
-from tests.helpers import at, tuples, values
+from millrace.sources.files import (
+    export_lines,
+    json_lines,
+    landed_files,
+    read_csv_report,
+    typed_lines,
+)
+from tests.helpers import at, records, tuples, values
 
 LINES = '{"uuid":"a"}\n\n  \r\n{"uuid":"é"}'.encode()
 
@@ -78,3 +84,15 @@ def test_files_are_chosen_by_time_name_and_depth(spark, tmp_path):
 
     assert chosen(recursive=True) == [b"new.txt", b"sub/deep.txt"]
     assert chosen(recursive=False) == [b"new.txt"]
+
+
+def test_csv_files_are_read_by_their_shared_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('\ufeffInstall ID,Note\n1,"say ""so"",\nC:\\"\n2,\n3,""\n')
+    assert records(read_csv_report(spark, str(tmp_path))) == [
+        {"install_id": "1", "note": 'say "so",\nC:\\'},
+        {"install_id": "2", "note": None},
+        {"install_id": "3", "note": None},
+    ]
+    (tmp_path / "b.csv").write_text("Note,Install ID\nswapped,4\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv_report(spark, str(tmp_path)).collect()
