@@ -24,6 +24,7 @@ from millrace.sinks.store import Store, Transaction
 from millrace.sources.landing import stream_table
 from millrace.sources.tables import read_table
 from millrace.streaming.flows import drain, unseen_rows
+from millrace.workspace import materialize
 
 SESSION_GAP_SECONDS = 1800
 SESSION_LENGTH_BOUNDS = (60, 300, 600, 1800, 3600, 86_400)
@@ -67,7 +68,7 @@ def user_sessions_stream(
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
         counted = store.read_if_present("counted_events")
-        events = transaction.cached(unseen_rows(batch, counted, "uuid", "server_upload_time"))
+        events = materialize(unseen_rows(batch, counted, "uuid", "server_upload_time"))
         transaction.append("counted_events", events.select("uuid", "server_upload_time"))
         spans = activity_spans(events, ["person_id"], "event_time", gap)
         transaction.merge("sessions", spans, Sessions(["person_id"], gap_seconds))

@@ -114,11 +114,9 @@ def crm_association_links(
     newest = NEWEST_CHANGE.combine(sequenced.select(*KEYS, *NEWEST_CHANGE.order, "associations"))
     associations = Json(parse_document(F.col("associations"))).members()
     ids_by_type = F.transform_values(associations, lambda _, listed: _related_ids(Json(listed)))
+    live = materialize(NEWEST_CHANGE.visible(newest).select(*KEYS, ids_by_type.alias("ids")))
 
     with store.transaction() as transaction:
-        live = transaction.cached(
-            NEWEST_CHANGE.visible(newest).select(*KEYS, ids_by_type.alias("ids"))
-        )
         per_type = live.select(*KEYS, F.explode("ids").alias("related_type", "ids"))
         transaction.replace("links", junction_rows(per_type, "record_id", F.col("ids")).drop("ids"))
         id_lists = [or_empty_list(F.col("ids")[name]).alias(name) for name in related_types]

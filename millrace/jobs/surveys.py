@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.documents import Json
 from millrace.functions.text import snake_case
-from millrace.functions.values import aliased, bind, non_empty_list, struct_of
+from millrace.functions.values import bind, non_empty_list, struct_of
 from millrace.operators.changes import latest_per_key
 from millrace.operators.ordered import Ordered
 from millrace.plans.loads import load_records, reload_resources
@@ -89,34 +89,43 @@ def survey_question_snapshot(
 ) -> DataFrame:
     """Replace the stored pages and questions of each questionnaire whose definition was fetched."""
     store = Store.of_job(spark, warehouse, "survey_question_snapshot")
-    definition, page, question = Json("document"), Json("page"), Json("question")
-    question_columns = {
-        "question_id": question["id"].text(),
-        "family": question["family"].text(),
-        "heading": question["headings"][0]["heading"].text(),
-        "required": question["required"].texts(type="type"),
-        "choices": question["answers"]["choices"].each(lambda choice: choice["text"].text()),
-    }
+    definition = Json("document")
 
     def write(fetched: DataFrame, transaction: Transaction) -> None:
-        latest = latest_readable_pages(fetched, "pages")
-        surveys = transaction.cached(latest.withColumnRenamed("resource", "survey_id"))
-        pages = surveys.select(
-            "survey_id",
-            definition["title"].text().alias("survey_title"),
-            F.posexplode(definition["pages"].elements()).alias("page_no", "page"),
-        ).withColumn("survey_page_id", page["id"].text())
+        surveys = materialize(
+            latest_readable_pages(fetched, "pages").select(
+                F.col("resource").alias("survey_id"),
+                definition["title"].text().alias("survey_title"),
+                definition["pages"].each(_page).alias("pages"),
+            )
+        )
+        pages = surveys.select("*", F.posexplode("pages").alias("page_no", "page")).select(
+            "survey_id", "survey_title", "page_no", "page.*"
+        )
+        questions = pages.select("*", F.posexplode("questions").alias("question_no", "question"))
         place = ["survey_id", "page_no", "question_no", "survey_page_id"]
-        questions = pages.select(
-            "*", F.posexplode(page["questions"].elements()).alias("question_no", "question")
-        ).select(*place, *aliased(question_columns))
-        transaction.replace_groups("pages", pages.drop("page"), surveys.select("survey_id"))
-        transaction.replace_groups("questions", questions, surveys.select("survey_id"))
+        replaced = surveys.select("survey_id")
+        transaction.replace_groups("pages", pages.drop("questions"), replaced)
+        transaction.replace_groups("questions", questions.select(*place, "question.*"), replaced)
 
     reload_resources(store, read_feed(spark, source_dir, "survey_details"), write)
     return store.read("questions")
 
 
+def _page(page: Json) -> Column:
+    return struct_of(survey_page_id=page["id"].text(), questions=page["questions"].each(_question))
+
+
+def _question(question: Json) -> Column:
+    return struct_of(
+        question_id=question["id"].text(),
+        family=question["family"].text(),
+        heading=question["headings"][0]["heading"].text(),
+        required=question["required"].texts(type="type"),
+        choices=question["answers"]["choices"].each(lambda choice: choice["text"].text()),
+    )
+
+
 def _entered(value: Json) -> Json:
     """An object stands for its ``textEntry``."""
     return value["textEntry"].overriding(value)

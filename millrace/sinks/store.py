@@ -154,7 +154,11 @@ class Transaction:
         self._small_bytes = int(configured or _DEFAULT_SMALL_PART_BYTES)
 
     def cached(self, rows: DataFrame) -> DataFrame:
-        """Cache rows that several writes need, until the transaction ends."""
+        """Cache parsed rows that several writes need, until the transaction ends.
+
+        Materialize the result of a shuffle instead. Spark does not coalesce its partitions under
+        a cache, and each of them would become a file.
+        """
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 

@@ -8,9 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark gives a scan task at least the first number of stored bytes. Compressed documents of the
-# second size already take longer to parse than a task takes to start.
+# second size already take longer to parse than another task takes to start and write its files.
 _SCAN_TASK_BYTES = 4 * 2**20
-_PARSE_TASK_BYTES = 128 * 2**10
+_PARSE_TASK_BYTES = 512 * 2**10
 
 
 def shared_folder(spark: SparkSession) -> str:
