@@ -9,8 +9,11 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from millrace.jobs.pipelines import ingest_from_spec
 from millrace.jobs.registry import all_jobs, parameters
+from millrace.plans.pipeline import ROWS
 from millrace.session import build_session
 from millrace.sinks.store import Store
 
@@ -43,11 +46,7 @@ def _run_job(options: argparse.Namespace) -> None:
         settings["warehouse"] = options.warehouse
     if unknown := sorted(settings.keys() - parameters(job)[2:]):
         raise SystemExit(f"{options.job} takes no {', '.join(unknown)}")
-    result = job(build_session(), options.source, **settings)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    _deliver(job(build_session(), options.source, **settings), options.output)
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -56,6 +55,11 @@ def _ingest(options: argparse.Namespace) -> None:
     ingest_from_spec(build_session(), options.source, options.warehouse, spec).show(truncate=False)
 
 
+def _read_table(options: argparse.Namespace) -> None:
+    """Show a stored table, or write it as plain Parquet."""
+    _deliver(Store(build_session(), options.store).read(options.table), options.output)
+
+
 def _show_store(options: argparse.Namespace) -> None:
     """Show a store's progress, the folders of its tables, and the folders it no longer needs."""
     store = Store(build_session(), options.store)
@@ -76,6 +80,13 @@ def _compact_store(options: argparse.Namespace) -> None:
             store.compact(name)
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show()
+
+
 def _setting(text: str) -> tuple[str, object]:
     """``name=value``, where the value is JSON or else plain text."""
     name, _, value = text.partition("=")
@@ -94,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
         "explain": _explain_job,
         "run": _run_job,
         "ingest": _ingest,
+        "read": _read_table,
         "status": _show_store,
         "compact": _compact_store,
     }.items():
@@ -107,10 +119,12 @@ def _parser() -> argparse.ArgumentParser:
         commands[name].add_argument(
             "--warehouse", required=name == "ingest", help="where tables and progress are kept"
         )
-    for name in ("status", "compact"):
+    for name in ("read", "status", "compact"):
         commands[name].add_argument("store", help="<warehouse>/<job or destination>")
+    for name in ("run", "read"):
+        commands[name].add_argument("--output", help="a new folder for the rows")
+    commands["read"].add_argument("table", nargs="?", default=ROWS)
     commands["ingest"].add_argument("spec", type=Path, help="a JSON file")
-    commands["run"].add_argument("--output", help="a new folder for the result")
     commands["run"].add_argument(
         "--set", dest="settings", type=_setting, action="append", default=[], metavar="NAME=VALUE"
     )

@@ -25,7 +25,12 @@ _UP_TO_NEXT_FRACTION = (
 
 
 def parse_document(text: Column) -> Column:
-    """Text as a variant for :class:`Json`, or null unless it is wholly one valid JSON value.
+    """Text as a variant for :class:`Json`, or null unless it is wholly one valid JSON value."""
+    return read_document(text, Json.variant)
+
+
+def read_document(text: Column, read: Callable[[Json], Column]) -> Column:
+    """What ``read`` takes from a JSON text, without a copy of the rest; null if it is unreadable.
 
     Spark's parser stops at the end of the first value. The text is therefore parsed as the first
     element of a list, whose second element is reached only if nothing else follows the value.
@@ -37,7 +42,7 @@ def parse_document(text: Column) -> Column:
     ).otherwise(wrapped)
     return bind(
         F.try_parse_json(marked),
-        lambda pair: F.when(Json(pair)[1].cast("string") == _MARK, Json(pair)[0].variant()),
+        lambda pair: F.when(Json(pair)[1].cast("string") == _MARK, read(Json(pair)[0])),
     )
 
 

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.documents import Json, parse_document
+from millrace.functions.documents import Json, read_document
 from millrace.functions.scalars import to_boolean
 from millrace.functions.text import non_empty
 from millrace.functions.times import instant
@@ -112,7 +112,7 @@ def crm_association_links(
     changes = record_changes(read_table(spark, source_dir, "crm_records"))
     sequenced = changes.where(F.isnotnull("updated_at"))
     newest = NEWEST_CHANGE.combine(sequenced.select(*KEYS, *NEWEST_CHANGE.order, "associations"))
-    associations = Json(parse_document(F.col("associations"))).members()
+    associations = read_document(F.col("associations"), Json.members)
     ids_by_type = F.transform_values(associations, lambda _, listed: _related_ids(Json(listed)))
     live = materialize(NEWEST_CHANGE.visible(newest).select(*KEYS, ids_by_type.alias("ids")))
 

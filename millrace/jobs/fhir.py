@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.documents import Json, parse_document
-from millrace.functions.values import bind, or_empty_list, struct_of
+from millrace.functions.documents import Json, read_document
+from millrace.functions.values import or_empty_list, struct_of
 from millrace.operators.quality import flag_ignored_filter
 from millrace.operators.reports import describe_tables
 from millrace.operators.screening import RAW
@@ -36,13 +36,12 @@ def bundle_resources(resource_type: str | None = None) -> Column:
             return Json(resource).is_object()
         return Json(resource)["resourceType"].cast("string") == resource_type
 
-    def resources(document: Column) -> Column:
-        bundle = Json(document)
-        entries = or_empty_list(bundle["entry"].each(lambda entry: entry["resource"].variant()))
+    def resources(bundle: Json) -> Column:
+        entries = bundle["entry"].cast("array<struct<resource: variant>>")
         is_bundle = bundle["resourceType"].cast("string") == "Bundle"
-        return F.when(is_bundle, F.filter(entries, is_wanted))
+        return F.when(is_bundle, F.filter(or_empty_list(entries["resource"]), is_wanted))
 
-    return bind(parse_document(F.col("body")), resources)
+    return read_document(F.col("body"), resources)
 
 
 def resource_versions(

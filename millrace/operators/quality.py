@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions.documents import Json, parse_document
+from millrace.functions.documents import Json, read_document
 from millrace.functions.values import column, comparable, computed, or_empty_list, struct_of
 from millrace.operators.screening import fail_where, require_columns
 
@@ -96,11 +96,14 @@ def schema_drift(rows: DataFrame, source: str, schema: T.StructType, seen_at: st
     def key_paths(skeletons: pd.Series) -> pd.Series:
         return skeletons.map(lambda text: list(set(_uncovered_paths(json.loads(text), schema))))
 
-    skeleton = F.regexp_replace(F.to_json("_object"), _UP_TO_NEXT_SCALAR, "$1null")
+    def compact(document: Json) -> Column:
+        return F.when(document.is_object(), document.cast("string"))
+
+    objects = F.coalesce(read_document(F.col(source), compact), F.lit("{}"))
+    skeleton = F.regexp_replace(objects, _UP_TO_NEXT_SCALAR, "$1null")
     paths = F.array_distinct(F.transform("_paths", lambda keys: F.array_join(keys, ".")))
     return (
-        _with_objects(rows, source)
-        .groupBy(skeleton.alias("_skeleton"))
+        rows.groupBy(skeleton.alias("_skeleton"))
         .agg(*_sightings(F.count("*"), seen_at, seen_at))
         .withColumn("_paths", key_paths("_skeleton"))
         .withColumn("path", F.explode(paths))
@@ -118,7 +121,7 @@ def shape_diff(rows: DataFrame, keys: Sequence[str], source: str, is_new: Column
     def kinds(side: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(side, F.col("_kind"))))
 
-    members = F.explode(Json(parse_document(F.col(source))).members()).alias("field", "_value")
+    members = F.explode(read_document(F.col(source), Json.members)).alias("field", "_value")
     old_types, new_types = F.col("old_types"), F.col("new_types")
     change = (
         F.when(F.size(old_types) == 0, "added")
@@ -137,12 +140,6 @@ def shape_diff(rows: DataFrame, keys: Sequence[str], source: str, is_new: Column
     )
 
 
-def _with_objects(rows: DataFrame, source: str) -> DataFrame:
-    parsed = F.array(parse_document(F.col(source)))
-    objects = F.filter(parsed, lambda document: Json(document).is_object())
-    return rows.withColumn("_object", F.explode(objects))
-
-
 def _sightings(count: Column, first: str, last: str) -> list[Column]:
     return [
         count.alias("row_count"),

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.documents import Json, parse_document
+from millrace.functions.documents import Json, parse_document, read_document
 from millrace.functions.values import aliased
 from millrace.operators.changes import latest_per_key
 from millrace.operators.screening import RAW, REASON, reject_missing
@@ -32,7 +32,8 @@ def unwrap_records(pages: DataFrame, *path: str) -> DataFrame:
 
     A page is unreadable if its body is null, is not wholly valid JSON or has no list there.
     """
-    return explode_records(pages, Json(parse_document(F.col("body"))).at(*path).elements())
+    records = read_document(F.col("body"), lambda document: document.at(*path).elements())
+    return explode_records(pages, records)
 
 
 def explode_records(pages: DataFrame, records: Column, problem: str = UNREADABLE) -> DataFrame:

@@ -34,7 +34,7 @@ def test_a_setting_that_the_job_lacks_is_refused(run, sample_dir):
         run("run", "recent_messages", "--source", sample_dir, "--warehouse", "unused")
 
 
-def test_a_spec_is_run_and_its_store_compacted(run, tmp_path):
+def test_a_spec_is_run_and_its_store_compacted_and_read(run, tmp_path):
     spec, store = tmp_path / "spec.json", tmp_path / "app_events"
     objects = [{"table": {"source_table": "app_events"}}]
     spec.write_text(json.dumps({"connection_name": "landing", "objects": objects}))
@@ -44,5 +44,7 @@ def test_a_spec_is_run_and_its_store_compacted(run, tmp_path):
     assert "|app_events |append|2 " in summary
 
     run("compact", store)
+    run("read", store, "--output", tmp_path / "copy")
+    assert sorted(pq.read_table(tmp_path / "copy")["uuid"].to_pylist()) == ["a", "b"]
     status = json.loads(run("status", store))
     assert (len(status["tables"]["rows"]), len(status["obsolete"])) == (1, 2)
