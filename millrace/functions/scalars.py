@@ -1,4 +1,8 @@
-"""Numbers, booleans and bytes from text. What does not fit gives null, never an error."""
+"""Numbers, booleans and bytes from text. What does not fit gives null, never an error.
+
+An exponent of more than four digits never fits, nor for exact types one that leads beyond 38 whole
+digits. That holds even where the value would come out as zero.
+"""
 
 from __future__ import annotations
 

@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import hl7
-from millrace.functions.text import strip
+from millrace.functions.text import WHITE_SPACE, strip
 from millrace.functions.values import computed, struct_of
 from millrace.operators.screening import reject_where
 
-# A line break, with the blank lines and the lines of the batch envelope that follow it.
-_LINE_BREAK = r"[\r\n](?iU:(?:[FB][HT]S[^\r\n]*+|[^\S\r\n]*+)(?:[\r\n]|\z))*+"
-_HAS_MESSAGE = r"(?iU)(?:\A\s*+|[\r\n])MSH[^\r\n]"
+_BLANK = rf"[{WHITE_SPACE}&&[^\r\n]]*+"
+_ENVELOPE = r"(?i:FHS|BHS|BTS|FTS)[^\r\n]*+"
+# A line break, with the lines after it that are no content.
+_LINE_BREAK = rf"[\r\n](?:(?:{_ENVELOPE}|{_BLANK})(?:[\r\n]|\z))*+"
+_HAS_MESSAGE = rf"(?:\A{_BLANK}|[\r\n])(?i:MSH)[^\r\n]"
 
 # The fields of the header that every segment of a message carries along.
 _HEADER_FIELDS = {"message_timestamp": 7, "message_type": 9, "message_id": 10, "hl7_version": 12}

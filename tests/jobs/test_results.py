@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
+from millrace.filesystem import FileSystem
 from millrace.jobs.registry import parameters
 from millrace.operators.ordered import ROWS_PER_CHUNK_SETTING
 from millrace.sinks.store import SMALL_PART_SETTING
@@ -47,6 +49,16 @@ ORDERING_JOBS = [
     "video_search_snapshot",
     "window_compaction",
 ]
+# These commit several times in one run.
+STEPWISE_JOBS = [
+    *(job for job in SPECIFIED_JOBS if job.endswith(("_stream", "_with_deletes", "_from_spec"))),
+    "chat_message_sync",
+    "full_list_upsert",
+    "incremental_sync_runs",
+    "members_snapshot_history",
+    "members_snapshot_sync",
+    "source_stream_read",
+]
 # The order in which the rows of a table land, where jobs may rely on one.
 LANDING_ORDER = {
     "hl7_files": lambda row: row["create_time"],
@@ -147,6 +159,37 @@ class TestInStages:
         checks[job].result()
 
 
+class TestAfterCrashes:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, odd_dir, tmp_path_factory):
+        warehouse, crashed = tmp_path_factory.mktemp("crashes"), set()
+        publish_text = FileSystem.publish_text
+
+        def crash_around_second_commit(files: FileSystem, path: str, text: str) -> None:
+            for moment in ("before", "after"):
+                if path.endswith("/0000000002.json") and (path, moment) not in crashed:
+                    crashed.add((path, moment))
+                    raise ConnectionError(f"crashed {moment} a commit")
+                if moment == "before":
+                    publish_text(files, path, text)
+
+        def check(job: str) -> None:
+            run = partial(JOBS[job], spark, str(odd_dir), str(warehouse / job))
+            for moment in ("before", "after"):
+                with pytest.raises(Exception, match=f"crashed {moment} a commit"):
+                    run()
+            assert_as_specified(job, run(), odd_dir)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(FileSystem, "publish_text", crash_around_second_commit)
+            yield from side_by_side(request, check)
+
+    @pytest.mark.parametrize("job", STEPWISE_JOBS)
+    def test_a_restart_loses_and_doubles_nothing(self, checks, job):
+        checks[job].result()
+
+
 def split_in_two(table: str, rows: list[dict]) -> list:
     if table in LANDING_ORDER:
         landed_at = LANDING_ORDER[table]

@@ -11,7 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from millrace.instants import EPOCH, utc
 
-ISO_TIME = re.compile(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?")
+ISO_TIME = re.compile(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 PLAIN_NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)")
 
@@ -78,13 +78,18 @@ def rendered(value) -> str | None:
 
 def number(value, *path) -> Decimal | None:
     spelling = (text(value, *path) or "").strip()
-    fits = re.fullmatch(PLAIN_NUMBER.pattern + r"([eE][+-]?\d+)?", spelling)
+    fits = re.fullmatch(PLAIN_NUMBER.pattern + r"([eE][+-]?\d{1,4})?", spelling)
     return Decimal(spelling) if fits else None
 
 
-def long(value, *path) -> int | None:
+def exact(value, *path) -> Decimal | None:
     found = number(value, *path)
-    return int(found) if found is not None and -(2**63) <= int(found) < 2**63 else None
+    return None if found is None or found.adjusted() >= 38 else found
+
+
+def long(value, *path) -> int | None:
+    found = exact(value, *path)
+    return int(found) if found is not None and -(2**63) - 1 < found < 2**63 else None
 
 
 def integer(value) -> int | None:
@@ -98,8 +103,8 @@ def double(value, *path) -> float | None:
 
 
 def money(value, *path) -> Decimal | None:
-    found = number(value, *path)
-    if found is None or abs(found) >= Decimal("9999999999999999.995"):
+    found = exact(value, *path)
+    if found is None or found.copy_abs() >= Decimal("9999999999999999.995"):
         return None
     return found.quantize(Decimal("0.01"), ROUND_HALF_UP)
 
