@@ -126,7 +126,7 @@ def first_rows(
     """The first ``count`` rows of each key, with their place from 1 in the column ``rank``.
 
     No task sees a whole key. Up to a threshold Spark keeps each input partition's first rows before
-    it shuffles; larger counts get that step explicitly, on salted keys.
+    it shuffles; larger counts get that step explicitly, on keys salted with that partition.
     """
     conf = rows.sparkSession.conf
 
@@ -138,7 +138,7 @@ def first_rows(
         rows = rows.orderBy(*order).limit(count)
     elif count > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         salts = int(conf.get("spark.sql.shuffle.partitions"))
-        rows = keep_first(rows, *keys, F.pmod(F.xxhash64(F.to_json(F.struct("*"))), F.lit(salts)))
+        rows = keep_first(rows, *keys, F.spark_partition_id() % salts)
     return keep_first(rows, *keys)
 
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,14 +35,15 @@ class FileSlice(NamedTuple):
 
 @dataclass(frozen=True)
 class ParquetConnector(Connector):
-    """Serves the rows of ``files`` as Arrow batches. The option ``slices_per_file`` splits files.
+    """Serves the Parquet file or folder at ``uri`` as Arrow batches, in slices of even size.
 
     With a ``deleted_column``, rows that have it set are served as deletes and the others as rows.
+    ``min_slices`` can also be given as an option of a read.
     """
 
-    files: Sequence[str]
+    uri: str
     catalog: Mapping[str, TableInfo]
-    slices_per_file: int
+    min_slices: int
     table_column: str | None = None
     deleted_column: str | None = None
 
@@ -56,41 +58,49 @@ class ParquetConnector(Connector):
         deleted_column: str | None = None,
     ) -> ParquetConnector:
         """Offer an export as one ``table``, or as a table per value of ``table_column``."""
-        rows = spark.read.schema(info.schema).parquet(path)
         names = [table]
         if table_column:
+            rows = spark.read.schema(info.schema).parquet(path)
             listed = rows.select(table_column).where(F.isnotnull(table_column)).distinct()
             names = sorted(row[0] for row in listed.take(_MAX_TABLES + 1))
             if len(names) > _MAX_TABLES:
                 raise ValueError(f"{table_column} has too many values to be naming tables")
-        files = sorted(rows.inputFiles())
-        tasks = max(
-            filesystem.FileSystem(spark, path).size(path) / _SLICE_BYTES,
-            spark.sparkContext.defaultParallelism / max(len(names), 1),
-            2,
-        )
-        slices_per_file = math.ceil(tasks / max(len(files), 1))
-        return cls(files, dict.fromkeys(names, info), slices_per_file, table_column, deleted_column)
+        uri = filesystem.FileSystem(spark, path).uri(path)
+        min_slices = max(spark.sparkContext.defaultParallelism // max(len(names), 1), 2)
+        return cls(uri, dict.fromkeys(names, info), min_slices, table_column, deleted_column)
 
     def tables(self) -> Mapping[str, TableInfo]:
         return self.catalog
 
     def slices(self, request: Request) -> list[FileSlice]:
         """Runs of rows rather than windows, so that a file is read once for all windows."""
-        runs = int(request.options.get("slices_per_file", self.slices_per_file))
-        return [FileSlice(path, number, runs) for path in self.files for number in range(runs)]
+        sizes = self._file_sizes()
+        wanted = int(request.options.get("min_slices", self.min_slices))
+        slice_bytes = min(math.ceil(sum(sizes.values()) / wanted), _SLICE_BYTES)
+        runs = {path: math.ceil(size / slice_bytes) for path, size in sorted(sizes.items())}
+        return [FileSlice(path, number, n) for path, n in runs.items() for number in range(n)]
 
     def read(self, request: Request, piece: FileSlice) -> Iterator[pa.RecordBatch]:
         cursor = self.catalog[request.table].cursor
         needed = {*request.schema.names, self.table_column, self.deleted_column, cursor} - {None}
         wanted, schema = self._condition(request, cursor), to_arrow_schema(request.schema)
-        storage, path = FileSystem.from_uri(piece.path)
-        with pq.ParquetFile(path, filesystem=storage, coerce_int96_timestamp_unit="us") as file:
+        storage, _ = FileSystem.from_uri(self.uri)
+        with storage.open_input_file(piece.path) as stream:
+            file = pq.ParquetFile(stream, coerce_int96_timestamp_unit="us")
             for group, first, stop in _row_ranges(file.metadata, piece):
                 if _may_match(file.metadata.row_group(group), cursor, request):
                     rows = file.read_row_group(group, sorted(needed), use_threads=False)[first:stop]
                     yield from rows.filter(wanted).select(schema.names).cast(schema).to_batches()
 
+    def _file_sizes(self) -> dict[str, int]:
+        """The data files; like Spark, this skips every name that starts with ``_`` or ``.``."""
+        storage, root = FileSystem.from_uri(self.uri)
+        found = [storage.get_file_info(root)]
+        if not found[0].is_file:
+            found = storage.get_file_info(FileSelector(root, recursive=True))
+        visible = (each for each in found if not re.search("/[_.]", each.path.removeprefix(root)))
+        return {each.path: each.size for each in visible if each.is_file}
+
     def _condition(self, request: Request, cursor: str | None) -> pc.Expression:
         condition = pc.scalar(not request.deletes)
         if self.deleted_column:

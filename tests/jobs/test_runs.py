@@ -1,4 +1,7 @@
-"""What jobs keep beside their result, and how they go on from one run to the next."""
+"""What jobs keep beside their result, and how they go on from one run to the next.
+
+The names, messages and damaged pages in this module are made up for the tests.
+"""
 
 import json
 
