@@ -50,6 +50,8 @@ _OBSERVED_VALUE = {
     "valueString": TEXT,
     "valueBoolean": FLAG,
     "valueInteger": COUNT,
+    "valueRange": _group(low=QUANTITY, high=QUANTITY),
+    "valueDateTime": TIME,
     "dataAbsentReason": CONCEPT,
 }
 
@@ -66,6 +68,10 @@ R4_ELEMENTS = {
         "onsetDateTime": TIME,
         "recordedDate": TIME,
         "reaction": _many(_group(substance=CONCEPT, manifestation=_many(CONCEPT), severity=TEXT)),
+        "encounter": LINK,
+        "recorder": LINK,
+        "lastOccurrence": TIME,
+        "note": _many(ANNOTATION),
     },
     "CarePlan": {
         "intent": TEXT,
@@ -76,6 +82,10 @@ R4_ELEMENTS = {
         "addresses": _many(LINK),
         "goal": _many(LINK),
         "activity": _many(_group(reference=LINK, detail=_group(code=CONCEPT, status=TEXT))),
+        "description": TEXT,
+        "encounter": LINK,
+        "created": TIME,
+        "author": LINK,
     },
     "Condition": {
         "clinicalStatus": CONCEPT,
@@ -89,6 +99,10 @@ R4_ELEMENTS = {
         "abatementDateTime": TIME,
         "recordedDate": TIME,
         "note": _many(ANNOTATION),
+        "bodySite": _many(CONCEPT),
+        "onsetPeriod": PERIOD,
+        "recorder": LINK,
+        "asserter": LINK,
     },
     "Coverage": {
         "type": CONCEPT,
@@ -99,6 +113,9 @@ R4_ELEMENTS = {
         "period": PERIOD,
         "payor": _many(LINK),
         "class": _many(_group(type=CONCEPT, value=TEXT, name=TEXT)),
+        "policyHolder": LINK,
+        "order": COUNT,
+        "network": TEXT,
     },
     "Device": {
         "manufacturer": TEXT,
@@ -109,6 +126,9 @@ R4_ELEMENTS = {
         "deviceName": _many(_group(name=TEXT, type=TEXT)),
         "type": CONCEPT,
         "patient": LINK,
+        "modelNumber": TEXT,
+        "udiCarrier": _many(_group(deviceIdentifier=TEXT, carrierHRF=TEXT)),
+        "owner": LINK,
     },
     "DiagnosticReport": {
         "category": _many(CONCEPT),
@@ -121,6 +141,8 @@ R4_ELEMENTS = {
         "performer": _many(LINK),
         "result": _many(LINK),
         "conclusion": TEXT,
+        "specimen": _many(LINK),
+        "conclusionCode": _many(CONCEPT),
     },
     "DocumentReference": {
         "docStatus": TEXT,
@@ -131,6 +153,8 @@ R4_ELEMENTS = {
         "author": _many(LINK),
         "description": TEXT,
         "content": _many(_group(attachment=_group(contentType=TEXT, url=TEXT, title=TEXT))),
+        "custodian": LINK,
+        "context": _group(encounter=_many(LINK), period=PERIOD),
     },
     "Encounter": {
         "class": CODING,
@@ -144,6 +168,8 @@ R4_ELEMENTS = {
         "hospitalization": _group(admitSource=CONCEPT, dischargeDisposition=CONCEPT),
         "location": _many(_group(location=LINK, status=TEXT, period=PERIOD)),
         "serviceProvider": LINK,
+        "priority": CONCEPT,
+        "partOf": LINK,
     },
     "Goal": {
         "lifecycleStatus": TEXT,
@@ -153,6 +179,9 @@ R4_ELEMENTS = {
         "subject": LINK,
         "startDate": TEXT,
         "target": _many(_group(measure=CONCEPT, detailQuantity=QUANTITY, dueDate=TEXT)),
+        "category": _many(CONCEPT),
+        "statusDate": TEXT,
+        "addresses": _many(LINK),
     },
     "Immunization": {
         "vaccineCode": CONCEPT,
@@ -165,6 +194,10 @@ R4_ELEMENTS = {
         "route": CONCEPT,
         "doseQuantity": QUANTITY,
         "performer": _many(_group(function=CONCEPT, actor=LINK)),
+        "statusReason": CONCEPT,
+        "recorded": TIME,
+        "manufacturer": LINK,
+        "expirationDate": TEXT,
     },
     "MedicationRequest": {
         "intent": TEXT,
@@ -177,6 +210,9 @@ R4_ELEMENTS = {
         "reasonCode": _many(CONCEPT),
         "dosageInstruction": _many(DOSAGE),
         "dispenseRequest": _group(validityPeriod=PERIOD, quantity=QUANTITY),
+        "category": _many(CONCEPT),
+        "priority": TEXT,
+        "note": _many(ANNOTATION),
     },
     "Observation": {
         "category": _many(CONCEPT),
@@ -191,6 +227,10 @@ R4_ELEMENTS = {
         "interpretation": _many(CONCEPT),
         "referenceRange": _many(_group(low=QUANTITY, high=QUANTITY, text=TEXT)),
         "component": _many(_group(code=CONCEPT, **_OBSERVED_VALUE)),
+        "bodySite": CONCEPT,
+        "method": CONCEPT,
+        "specimen": LINK,
+        "note": _many(ANNOTATION),
     },
     "Patient": {
         "active": FLAG,
@@ -204,6 +244,8 @@ R4_ELEMENTS = {
         "maritalStatus": CONCEPT,
         "generalPractitioner": _many(LINK),
         "managingOrganization": LINK,
+        "communication": _many(_group(language=CONCEPT, preferred=FLAG)),
+        "link": _many(_group(other=LINK, type=TEXT)),
     },
     "Procedure": {
         "category": CONCEPT,
@@ -216,6 +258,9 @@ R4_ELEMENTS = {
         "reasonCode": _many(CONCEPT),
         "bodySite": _many(CONCEPT),
         "outcome": CONCEPT,
+        "location": LINK,
+        "complication": _many(CONCEPT),
+        "note": _many(ANNOTATION),
     },
 }
 
@@ -249,7 +294,7 @@ def extension(element: Json, url: str) -> Json:
 
 def _r4_columns(elements: Mapping[str, str], resource: Json) -> Columns:
     """A column per element, named in snake case."""
-    kinds = {"identifier": _many(IDENTIFIER), **elements}
+    kinds = {"language": TEXT, "identifier": _many(IDENTIFIER), **elements}
     return {snake_case_name(name): _typed(resource[name], kind) for name, kind in kinds.items()}
 
 

@@ -2,8 +2,8 @@
 
 A layout names the fields that a site works with and gives their HL7 data types. Every other field
 of the segment still gets a column, ``field_<n>``, typed by the shape that all HL7 values share: a
-list of repetitions, each with its ``text`` and its ``components`` split into subcomponents. Nothing
-is lost, and a site names more fields by passing its own layouts. Escapes are decoded throughout.
+list of repetitions, each with its ``text`` and its ``components`` split into subcomponents. A site
+names more fields by passing its own layouts. Escapes are decoded throughout.
 """
 
 from __future__ import annotations
@@ -78,7 +78,9 @@ class Layout:
         name, declared = self.named[position].split()
         data_type, repeats = declared.removesuffix("[]"), declared.endswith("[]")
         if data_type in _PRIMITIVES:
-            read, texts = _PRIMITIVES[data_type], F.expr(f"{repetitions}.text")
+            # A time may come with its precision, or as the start of a range: it is the first piece.
+            piece = "r.text" if data_type == "ST" else "r.components[0][0]"
+            read, texts = _PRIMITIVES[data_type], F.expr(f"transform({repetitions}, r -> {piece})")
             return (F.transform(texts, read) if repeats else read(F.get(texts, 0))).alias(name)
         # SQL text keeps a wide layout to one call into the JVM per field instead of hundreds.
         structs = f"transform({repetitions}, r -> {_composite_sql(data_type, 'r.components')})"

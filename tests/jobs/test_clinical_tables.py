@@ -9,11 +9,12 @@ import pytest
 from millrace.instants import utc
 from millrace.jobs.fhir import fhir_all_resource_tables, fhir_patient_sync
 from millrace.jobs.hl7 import hl7_all_segment_tables, hl7_folder_ingest
+from millrace.operators.hl7 import all_segments, split_messages, with_fields
 from millrace.operators.screening import REASON
 from millrace.sinks.store import REJECTS, Store
 from millrace.standards.fhir import BASE_R4, R4_ELEMENTS, profile_named
-from millrace.standards.hl7 import STANDARD_LAYOUTS, Layout
-from tests.helpers import at, land, records, tuples, values
+from millrace.standards.hl7 import COMPOSITES, STANDARD_LAYOUTS, Layout, parsed_fields
+from tests.helpers import at, frame, land, records, tuples, values
 from tests.models import clinical
 
 
@@ -82,6 +83,18 @@ class TestSegmentTables:
         ]
         assert row_of("generic")["field_1"][0]["text"] == "kept"
 
+    def test_every_data_type_reads_a_full_value_into_all_of_its_parts(self):
+        types = ["ST", "NM", "SI", "DTM", *COMPOSITES]
+        layout = Layout(len(types), {n: f"{name} {name}[]" for n, name in enumerate(types, 1)})
+        value = "^".join(["&".join(["2025"] * 12)] * 12)
+        text = "MSH|^~\\&\rZZZ" + f"|{value}~{value}" * len(types)
+        segments = all_segments(split_messages(frame("text string", [(text,)])))
+        parsed = with_fields(segments, "ZZZ").withColumn("parsed", parsed_fields())
+        (row,) = records(parsed.where("segment_no = 2").select(layout.columns("parsed")))
+        assert list(row) == types
+        assert row == filled(row)
+        assert all(first == second is not None for first, second in row.values())
+
     def test_every_segment_of_the_sample_is_in_its_table(self, spark, sample_dir):
         names = (s[0] for message in clinical.hl7_messages(sample_dir) for s in message.segments())
         expected = Counter(n.lower() if n in STANDARD_LAYOUTS else "generic" for n in names)
