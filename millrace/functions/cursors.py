@@ -41,6 +41,7 @@ def is_at_or_before(text: Column, limit: Column) -> Column:
 
 
 def is_same_position(text: Column, other: Column) -> Column:
+    """Whether two cursors are spellings of one value."""
     return cursor_key(text).eqNullSafe(cursor_key(other))
 
 

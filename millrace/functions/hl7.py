@@ -50,6 +50,7 @@ def separator_patterns() -> Column:
 
 
 def separator(level: str) -> Column:
+    """The row's ``field``, ``component``, ``repetition``, ``escape`` or ``subcomponent`` mark."""
     return F.col(f"separators.{level}")
 
 
@@ -66,6 +67,7 @@ def piece(text: Column, level: str, number: int = 1) -> Column:
 
 
 def segment_name(line: Column) -> Column:
+    """What precedes the first field separator, trimmed and in upper case."""
     return F.upper(strip(_before(line, "field")))
 
 

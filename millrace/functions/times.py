@@ -128,6 +128,7 @@ def first_period_from(timestamp: Column, width: timedelta, origin: Instant = EPO
 
 
 def period_start(number: Column, width: timedelta, origin: Instant = EPOCH) -> Column:
+    """The instant at which a period of :func:`period_of` starts."""
     return F.timestamp_micros(number.cast("bigint") * (width // MICROSECOND) + to_micros(origin))
 
 
@@ -138,6 +139,7 @@ def floor_time(timestamp: Column, width: timedelta) -> Column:
 
 
 def utc_day(timestamp: Column) -> Column:
+    """The date in UTC, whatever the session's zone."""
     return F.date_from_unix_date(period_of(timestamp, DAY).cast("int"))
 
 

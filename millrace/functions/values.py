@@ -42,6 +42,7 @@ def non_empty_list(values: Column) -> Column:
 
 
 def or_empty_list(values: Column) -> Column:
+    """An empty list in place of null."""
     return F.coalesce(values, F.array())
 
 

@@ -83,6 +83,7 @@ def install_report_sync(
 
 
 def reported_installs(pages: DataFrame) -> DataFrame:
+    """Cells are matched by header name, and a column that a report lacks is null."""
     headers = ["install_id", "event_time", "event_revenue", *INSTALL_LABELS]
     records = csv_report_records(pages, headers)
     cells = F.col("cells")

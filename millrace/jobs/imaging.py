@@ -56,6 +56,7 @@ def dicom_study_sync(
 
 
 def studies(pages: DataFrame) -> DataFrame:
+    """The attributes of each study on the pages; one without a uid is rejected."""
     modalities = tag_values(Json("record"), TAGS["modalities"]).each(Json.text)
     columns = {
         **_read(Json.text, STUDY, "study_date", "study_time", "accession_number", "patient_id"),

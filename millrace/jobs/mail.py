@@ -61,6 +61,7 @@ def history_entries(pages: DataFrame) -> DataFrame:
 
 
 def message_copies(pages: DataFrame) -> DataFrame:
+    """Each fetched copy of a message, with the history id at which it was taken."""
     message = Json("record")
     columns = {
         "mailbox": F.col("resource"),

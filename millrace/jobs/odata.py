@@ -126,6 +126,7 @@ def hr_job_sync(spark: SparkSession, source_dir: str, warehouse: str | None = No
 
 
 def job_records(pages: DataFrame, expand_depth: int = 3) -> DataFrame:
+    """``/Date(ms)/`` becomes ISO text, and the whole entity is kept without its control fields."""
     job = Json("record")
     columns = {
         "user_id": job["userId"].text(),

@@ -89,6 +89,7 @@ def catalog_attribute_sync(
 
 
 def catalog_attributes(pages: DataFrame) -> DataFrame:
+    """The link to the asset keeps only its declared fields, however many the catalog sends."""
     attribute = Json("record")
     columns = {
         "id": attribute["id"].text(),

@@ -35,6 +35,8 @@ def survey_response_load(
 
 
 def exported_responses(pages: DataFrame) -> DataFrame:
+    """Facts about a response may sit among its values; all other values are its answers."""
+
     def answer(entry: Column) -> Column:
         value = Json(entry["value"])
         return struct_of(

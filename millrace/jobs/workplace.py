@@ -59,6 +59,7 @@ def commit_history_load(
 
 
 def flat_commits(pages: DataFrame) -> DataFrame:
+    """The page's resource, ``owner/name``, is the repository of its commits."""
     record = Json("record")
     commit = record["commit"]
     owner, name = split_once(F.col("resource"), "/")
@@ -90,6 +91,7 @@ def work_item_revision_load(
 
 
 def item_revisions(pages: DataFrame, base_url: str = WORK_ITEMS_URL) -> DataFrame:
+    """The address of a revision is not delivered, and is rebuilt from its parts."""
     revision = Json("record")
     fields, item, rev = revision["fields"], revision["id"].long(), revision["rev"].long()
     address = F.format_string(
@@ -117,6 +119,7 @@ def timesheet_load(spark: SparkSession, source_dir: str, warehouse: str | None =
 
 
 def tracked_time(pages: DataFrame) -> DataFrame:
+    """Each entry is one day of one user, which is copied down to the tasks booked on it."""
     record = Json("record")
     days = unwrap_records(pages, "data").withColumns(
         {"user_id": record["userId"].long(), "work_date": record["date"].date()}

@@ -19,6 +19,8 @@ from millrace.workspace import materialize
 
 
 class TrimmedBatch(NamedTuple):
+    """The rows to deliver, the new ``watermark`` of each key that advanced, and the stuck keys."""
+
     rows: DataFrame
     watermarks: DataFrame
     stuck: DataFrame

@@ -65,6 +65,7 @@ def segments_of(messages: DataFrame, segment_type: str) -> DataFrame:
 
 
 def with_fields(segments: DataFrame, segment_type: str) -> DataFrame:
+    """Split the ``raw_segment`` of segments of one type into ``fields``."""
     split = hl7.header_fields if segment_type == "MSH" else hl7.segment_fields
     return segments.withColumn("fields", split(F.col("raw_segment")))
 

@@ -29,6 +29,8 @@ NO_LOOKBACK = timedelta(0)
 
 
 class AncestorSlice(NamedTuple):
+    """The result of :func:`slice_by_ancestor`."""
+
     leaves: DataFrame
     next_watermark: datetime
     ancestors_without_cursor: int

@@ -23,10 +23,12 @@ def reject_missing(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def accepted(rows: DataFrame) -> DataFrame:
+    """The rows without a reject reason, less the columns that screening added."""
     return rows.where(F.isnull(REASON)).drop(REASON, RAW)
 
 
 def rejected(rows: DataFrame) -> DataFrame:
+    """The rows with a reject reason."""
     return rows.where(F.isnotnull(REASON))
 
 

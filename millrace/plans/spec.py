@@ -35,6 +35,8 @@ class SpecError(ValueError):
 
 
 class ScdType(Enum):
+    """What a destination keeps: the newest version of each key, every version, or every row."""
+
     SCD_TYPE_1 = "SCD_TYPE_1"
     SCD_TYPE_2 = "SCD_TYPE_2"
     APPEND_ONLY = "APPEND_ONLY"
@@ -55,6 +57,8 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class PipelineSpec:
+    """The tables to ingest from one named connection."""
+
     connection_name: str
     tables: Sequence[TableSpec]
 

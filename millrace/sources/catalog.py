@@ -63,6 +63,7 @@ class Source(Protocol):
 
 
 def look_up(tables: Mapping[str, Entry], name: str | None) -> Entry:
+    """A source's entry for a table, or an error that tells which tables there are."""
     if name not in tables:
         raise UnknownTableError(f"unknown table {name!r}; the source has {sorted(tables)}")
     return tables[name]

@@ -178,7 +178,11 @@ class _Schedule:
 
 
 class CursorStreamReader(DataSourceStreamReader):
-    """A stream whose offsets are cursors, and whose tasks are the slices of the windows between."""
+    """A stream whose offsets are cursors, and whose tasks are the slices of the windows between.
+
+    All windows up to the ceiling form one micro-batch and are read side by side, so the offset
+    passes empty windows like any others.
+    """
 
     def __init__(self, connector: Connector, request: Request):
         self.connector, self.request = connector, request

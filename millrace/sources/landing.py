@@ -52,7 +52,7 @@ def stream_table(
     """
     path, rows = table_path(source_dir, name), read_table(spark, source_dir, name).select(*columns)
     if FileSystem(spark, path).is_file(path):
-        path = _cut_into_pieces(rows, f"{work_dir}/_pieces")
+        path = _cut_into_pieces(rows, f"{work_dir}/pieces")
     if files_per_batch is None:
         backlog = FileSystem(spark, path).file_count(path)
         files_per_batch = min(max(backlog // _BATCHES, 1), _MAX_FILES_PER_BATCH)

@@ -24,6 +24,7 @@ UNREADABLE = "unreadable page"
 
 
 def read_feed(spark: SparkSession, source_dir: str, *feeds: str) -> DataFrame:
+    """The landed pages of one or more feeds."""
     return read_table(spark, source_dir, "api_pages").where(F.col("feed").isin(*feeds))
 
 

@@ -80,4 +80,5 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A landed table by its declared schema, so that no file is opened to infer one."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))

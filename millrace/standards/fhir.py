@@ -281,14 +281,17 @@ class Profile:
 
 
 def first_code(concept: Json) -> Column:
+    """The code of a CodeableConcept's first coding."""
     return concept["coding"][0]["code"].text()
 
 
 def identifier(resource: Json, system: str) -> Column:
+    """The value of a resource's first identifier in a system."""
     return resource["identifier"].first_with("system", system)["value"].text()
 
 
 def extension(element: Json, url: str) -> Json:
+    """An element's first extension with a url."""
     return element["extension"].first_with("url", url)
 
 
