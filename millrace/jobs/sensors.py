@@ -151,7 +151,7 @@ def sensor_summary_event_weighted(
 def sensor_summary_time_weighted(
     spark: SparkSession,
     source_dir: str,
-    summary_types: Sequence[str] | None = None,
+    summary_types: Sequence[str] | None = ("Average", "Total", "Minimum", "Maximum"),
     period_seconds: float = 3600,
 ) -> DataFrame:
     """Summarise each tag per hour with every value weighing as long as it held."""

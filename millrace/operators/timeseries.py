@@ -106,7 +106,7 @@ def event_weighted_summary(
 def time_weighted_summary(
     points: DataFrame, width: timedelta, summary_types: Sequence[str] | None = None
 ) -> DataFrame:
-    """Average, Total (value times days), Minimum and Maximum of the values held in each period.
+    """Average, Total (value times days), Minimum, Maximum, Range and Count of the values held.
 
     A value holds until the tag's next point, across the edges of periods. Nothing holds after the
     last point, and ``covered_seconds`` tells how much of a period has a value.
@@ -125,6 +125,8 @@ def time_weighted_summary(
         "Total": area / (DAY // MICROSECOND),
         "Minimum": F.min("value"),
         "Maximum": F.max("value"),
+        "Range": F.max("value") - F.min("value"),
+        "Count": F.count("value").cast("double"),
     }
     statistics = _chosen(available, summary_types)
     shared = ["tag", "period_start", "covered_seconds"]

@@ -52,6 +52,17 @@ def test_time_weighted_totals_add_up_to_the_area_under_the_steps(chunking, point
     assert sum(covered) == SECONDS[-1] - SECONDS[0]
 
 
+def test_a_value_counts_in_every_period_in_which_it_holds():
+    rows = frame(POINTS, [("t", at(30), 1.0), ("t", at(90), 5.0), ("t", at(120), 99.0)])
+    summary = timeseries.time_weighted_summary(rows, MINUTE, ["Count", "Range"])
+    assert tuples(summary, "period_start", "summary_type", "value") == [
+        (at(0), "Count", 1),
+        (at(0), "Range", 0),
+        (at(60), "Count", 2),
+        (at(60), "Range", 4),
+    ]
+
+
 def test_unknown_summary_types_are_refused(points):
     with pytest.raises(ValueError, match="Median"):
         timeseries.event_weighted_summary(points, MINUTE, ["Median"])
