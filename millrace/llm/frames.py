@@ -54,7 +54,7 @@ def join_groups(
 
 
 def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct rows, chosen by a hash of ``key`` and so the same every time."""
+    """At most ``max_rows`` distinct rows, chosen by a hash of ``key`` and so always the same."""
     rank = F.pmod(F.xxhash64(key), F.lit(2**52)) / 2**52
     likely = rows.where(rank < 2 * max_rows / max(rows.count(), 1))
     return likely.distinct().orderBy(rank, *rows.columns).limit(max_rows)

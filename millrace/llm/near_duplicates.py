@@ -125,8 +125,8 @@ def group_near_duplicates(
     names = materialize(_component_ids(sets, components))
     named = join_groups(linkable, names, ["digest"], ["doc_id"])
     alone = rows.where(F.col("digest").isNull()).withColumn("component_id", F.col("doc_id"))
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-    return named.unionByName(alone).select("doc_id", "text_hash", "n_shingles", "component_id", kept)
+    grouped = named.unionByName(alone).select("doc_id", "text_hash", "n_shingles", "component_id")
+    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(
@@ -207,7 +207,8 @@ def _components(stars: DataFrame, shingles: DataFrame, hashing: MinMaxHashing) -
     own_blocks = F.when(F.col("node") == F.col("star"), F.sequence(F.lit(0), F.col("blocks") - 1))
     own_blocks = own_blocks.otherwise(F.array(_block_among("blocks")))
     within_blocks = merged_in(members.withColumn("tile", F.explode(own_blocks)))
-    components = relabelled(shingles.select("node", F.col("node").alias("component")), within_blocks)
+    singletons = shingles.select("node", F.col("node").alias("component"))
+    components = relabelled(singletons, within_blocks)
     if sizes.where("blocks > 1").isEmpty():
         return components
     large = materialize(relabelled(members.where("blocks > 1"), within_blocks))

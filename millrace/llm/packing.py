@@ -1,8 +1,9 @@
 """Packing documents into training sequences by the harmonic rule (Lee and Lee, 1985).
 
 A piece longer than ``capacity / (k + 1)`` and at most ``capacity / k`` is of class ``k``, and a
-sequence of that class takes exactly ``k`` pieces. No piece needs to know of any other, so every task
-packs its own documents in one pass, holding one open sequence per class, and nothing is shuffled.
+sequence of that class takes exactly ``k`` pieces. No piece needs to know of any other, so every
+task packs its own documents in one pass, holding one open sequence per class, and nothing is
+shuffled.
 """
 
 from __future__ import annotations
@@ -99,8 +100,8 @@ def pack_sequences(
     """One row per sequence of at most ``capacity`` tokens, with the columns of ``SEQUENCES``.
 
     A document is its ids under ``vocabulary``, the content of a ``tokenizers`` file, and then
-    ``end_id``. Each id lies in exactly one piece. ``token_ids`` holds a sequence's ids, unpadded, as
-    little-endian 32-bit numbers. Sequence ids are unique but have gaps between tasks.
+    ``end_id``. Each id lies in exactly one piece. ``token_ids`` holds a sequence's ids, unpadded,
+    as little-endian 32-bit numbers. Sequence ids are unique but have gaps between tasks.
 
     The plain rule can leave half a sequence empty. So a piece that would leave more than
     ``max_slack`` tokens of its slot unused is cut to fill a slot of the next class, and its rest is
@@ -122,8 +123,8 @@ def pack_sequences(
         for batch in batches:
             for rows in batch_slices(batch["text"], _BATCH_BYTES):
                 ids, bounds = encoder().encode(batch["text"][rows])
-                sequences = []
-                for doc_id, (start, end) in zip(batch["doc_id"][rows].to_pylist(), pairwise(bounds)):
+                doc_ids, sequences = batch["doc_id"][rows].to_pylist(), []
+                for doc_id, (start, end) in zip(doc_ids, pairwise(bounds)):
                     whole = np.concatenate([ids[start:end], ending])
                     sequences.extend(packer.add(Piece(doc_id, len(whole), 0, whole)))
                 yield sequences
@@ -136,8 +137,8 @@ def pack_sequences(
             next_id += len(rows)
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    texts = documents.select(F.col("doc_id").cast("long"), readable_text("text"))
-    return texts.toDF("doc_id", "text").sortWithinPartitions("doc_id", "text").mapInArrow(pack, SEQUENCES)
+    texts = documents.select(F.col("doc_id").cast("long"), readable_text("text").alias("text"))
+    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, SEQUENCES)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:

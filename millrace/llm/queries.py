@@ -2,20 +2,32 @@
 
 ``source_dir`` holds the tables as ``<name>.parquet``: ``documents (doc_id, text, lang, source,
 n_chars)``, ``pages (page_id, url, html)``, ``labels (doc_id, quality)`` and ``benchmark (item_id,
-text)``. The reports carry digests in place of texts and token ids, so that two runs can be compared.
+text)``. The reports carry digests in place of texts and token ids, so that two runs can be
+compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.additive_model import AdditiveModel
+from millrace.llm.decontamination import find_leaks, split_answers
+from millrace.llm.extraction import extract_main_text, train_extractor
+from millrace.llm.licenses import find_licenses
+from millrace.llm.line_frequency import remove_frequent_lines
+from millrace.llm.measures import with_base_rules
 from millrace.llm.near_duplicates import MinMaxHashing, group_near_duplicates
 from millrace.llm.packing import pack_sequences, sequence_pieces
+from millrace.llm.page_labels import label_pages
+from millrace.llm.quality import score_quality, train_quality_model
 from millrace.llm.repeated_passages import remove_repeated_passages
+from millrace.llm.secret_scan import RANDOM, SHAPES, find_secrets
 from millrace.llm.sharding import assign_shards
 from millrace.llm.tokenizing import read_vocabulary
 
+MIN_QUALITY = 0.3
+SECRET_VOCABULARY = "byte_bpe_50k.tiktoken"
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 
@@ -25,6 +37,36 @@ def corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of each page, by a model that is trained on labels derived from the crawl."""
+    pages = corpus_table(spark, source_dir, "pages")
+    model = train_extractor(label_pages(pages))
+    return extract_main_text(pages, model).select("page_id", "url", "text", "n_chars")
+
+
+def line_frequency_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the base rules and outlasts its boilerplate."""
+    documents = corpus_table(spark, source_dir, "documents").select("doc_id", "text", "source")
+    judged = remove_frequent_lines(with_base_rules(documents))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    kept = (~F.col("base_failed") & ~F.col("depleted")).alias("kept")
+    return judged.select("doc_id", *counts, "base_failed", kept, "n_removed_lines", "kept_share")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's quality score, and whether its label was held out of the training."""
+    documents = corpus_table(spark, source_dir, "documents")
+    scored = score_quality(documents, quality_model(documents, source_dir))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def quality_model(documents: DataFrame, source_dir: str) -> AdditiveModel:
+    """The classifier for ``documents``, trained on all labels but a fifth that is held out."""
+    labels = corpus_table(documents.sparkSession, source_dir, "labels")
+    return train_quality_model(documents, labels.where(~_is_held_out()))
+
+
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of each document, linking those that share 80% of their word pairs."""
     documents = corpus_table(spark, source_dir, "documents")
@@ -46,9 +88,8 @@ def hilbert_shards(spark: SparkSession, source_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
     )
     placed = assign_shards(described, ["lang", "source", "size"], 8, ["doc_id", "text_crc32"])
-    return placed.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}).select(
-        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "curve_index"
-    )
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index")
 
 
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,9 +106,49 @@ def packing_report(documents: DataFrame) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's findings as ``kind:start:end``, their counts, and a digest of the shapes."""
+    documents = corpus_table(spark, source_dir, "documents")
+    scanned = find_secrets(documents, read_vocabulary(SECRET_VOCABULARY))
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("secrets", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    by_shape = F.filter("secrets", lambda span: span["kind"] != RANDOM)
+    return scanned.select(
+        "doc_id",
+        *map(count, SHAPES),
+        F.sha2(_listed(by_shape), 256).alias("base_sha256"),
+        _listed("secrets").alias("spans"),
+        count(RANDOM),
+    )
+
+
 def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each document loses to passages of 50 words that an earlier document holds."""
     cleaned = remove_repeated_passages(corpus_table(spark, source_dir, "documents"))
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
     digest = F.sha2(single_spaced, 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pairs of a document and a benchmark item that it holds; clean documents have no row."""
+    items = split_answers(corpus_table(spark, source_dir, "benchmark"))
+    return find_leaks(corpus_table(spark, source_dir, "documents"), items).drop("text_hash")
+
+
+def license_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per licence found in a document, or one row of nulls for a document without any."""
+    scanned = find_licenses(corpus_table(spark, source_dir, "documents"))
+    return scanned.select("doc_id", F.inline_outer("licenses"))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def _listed(spans: Column | str) -> Column:
+    written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(written, ",")

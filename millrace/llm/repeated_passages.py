@@ -32,6 +32,7 @@ from millrace.llm.words import Words
 from millrace.workspace import materialize
 
 _ROW = ["doc_id", "text_hash"]
+_STRETCHES = "array<struct<anchor:long,start:int,n_words:int>>"
 _CLEANED = "text string, n_words long, n_removed long, removed array<struct<start:long,end:long>>"
 _SLICES_PER_SHARD = 4
 
@@ -112,8 +113,8 @@ def remove_repeated_passages(
 
 def _routes(texts: DataFrame, windows: _Windows, shard_stretches: int) -> DataFrame:
     """Per document, the stretches whose anchor another document has too, each with its shard."""
-    found = apply_to_texts(windows.anchors, "array<struct<anchor:long,start:int,n_words:int>>", "text")
-    anchors = materialize(texts.select(*_ROW, found.alias("found")).select(*_ROW, F.inline("found")))
+    found = apply_to_texts(windows.anchors, _STRETCHES, "text").alias("found")
+    anchors = materialize(texts.select(*_ROW, found).select(*_ROW, F.inline("found")))
     counted = anchors.groupBy("anchor").agg(
         (F.min("doc_id") < F.max("doc_id")).alias("recurs"), group_rows()
     )
@@ -140,8 +141,9 @@ def _stretch_texts(texts: DataFrame, routes: DataFrame) -> DataFrame:
         pieces = pa.array([words.data[start:end] for start, end in spans], pa.binary())
         return arrays.list_array(bounds, pieces.view(pa.string()))
 
-    cuts = apply_to_texts(cut, "array<string>", "text", F.col("route.start"), F.col("route.n_words"))
-    routed = texts.dropDuplicates(_ROW).join(routes, _ROW).select(*_ROW, "route", cuts.alias("text"))
+    places = F.col("route.start"), F.col("route.n_words")
+    cuts = apply_to_texts(cut, "array<string>", "text", *places).alias("text")
+    routed = texts.dropDuplicates(_ROW).join(routes, _ROW).select(*_ROW, "route", cuts)
     stretches = routed.select(*_ROW, F.inline(F.arrays_zip("route", "text")))
     return stretches.select(*_ROW, "route.start", "route.shard", "route.is_spread", "text")
 

@@ -135,7 +135,8 @@ def _with_totals_before(
     """
     part = unused_name(rows, "_part")
     ranged = materialize(rows.repartitionByRange(*order).withColumn(part, F.spark_partition_id()))
-    totals = {row[0]: row[1:] for row in ranged.groupBy(part).agg(F.count("*"), F.sum(load)).collect()}
+    per_range = ranged.groupBy(part).agg(F.count("*"), F.sum(load))
+    totals = {row[0]: row[1:] for row in per_range.collect()}
     in_order = [totals.get(number, (0, 0)) for number in range(max(totals, default=0) + 1)]
     rows_before, load_before = (list(accumulate(column, initial=0)) for column in zip(*in_order))
 

@@ -1,4 +1,4 @@
-"""The words of a batch of texts, found and hashed in the UTF-8 buffer with no Python object each."""
+"""The words of a batch of texts, found and hashed right in its UTF-8 buffer."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from millrace.llm.arrays import bounds_of, mix, ranges, sliding_hashes
+from millrace.llm.arrays import bounds_of, mix, ranges
 
 _NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _LETTER_OR_DIGIT = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))
@@ -31,7 +31,7 @@ def utf8_buffer(texts: pa.Array) -> tuple[bytes, np.ndarray]:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has words ``bounds[t]:bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``, and ``bounds[t]`` is the first of text ``t``."""
 
     data: bytes
     text_offsets: np.ndarray
