@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ GROUP_ROWS = "_group_rows"
 
 _SLICES_PER_PARTITION = 4
 _MIN_SLICE_ROWS = 64
+_FILTER_WORD_BITS = 19
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -53,6 +55,23 @@ def join_groups(
     return salted.join(copies.drop(GROUP_ROWS), [*keys, salt], how).drop(salt)
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose keys ``wanted`` holds, so that a join need not shuffle the others.
+
+    The keys are folded into a blocked Bloom filter of at most 2 ** 19 words, which is broadcast. It
+    lets 3% of the other rows pass at four million keys, and more of them beyond that.
+    """
+    key_hash, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    word = F.shiftrightunsigned(key_hash, 64 - _FILTER_WORD_BITS)
+    # A shift heeds only the six lowest bits of its distance.
+    bits = [F.call_function("shiftleft", one, F.hash(key_hash, F.lit(n))) for n in range(3)]
+    mask = reduce(lambda first, second: first.bitwiseOR(second), bits)
+    place, held = unused_name(rows, "_word"), unused_name(rows, "_bits")
+    words = wanted.groupBy(word.alias(place)).agg(F.bit_or(mask).alias(held))
+    is_held = (word == F.col(place)) & (F.col(held).bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), is_held, "left_semi")
+
+
 def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct rows, chosen by a hash of ``key`` and so always the same."""
     rank = F.pmod(F.xxhash64(key), F.lit(2**52)) / 2**52

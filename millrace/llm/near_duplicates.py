@@ -28,14 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import arrays
-from millrace.llm.batches import apply_to_texts
+from millrace.llm.batches import apply_to_texts, readable_text
 from millrace.llm.components import connected_components, relabelled
-from millrace.llm.frames import GROUP_ROWS, group_rows, join_groups, unused_name
+from millrace.llm.frames import GROUP_ROWS, group_rows, join_groups, maybe_among, unused_name
 from millrace.llm.words import Words
 from millrace.workspace import materialize
 
-# A set takes one place in a block for every so many shingles, which bounds a block's memory.
-_SHINGLES_PER_PLACE = 4096
+# A text takes one place in a block for every so many bytes, which bounds a block's memory.
+_BYTES_PER_PLACE = 2**14
 _MATRIX_CELLS = 2**22
 
 
@@ -111,16 +111,15 @@ def group_near_duplicates(
     rows = materialize(_sketches(documents, hashing))
     linkable = rows.where(F.col("digest").isNotNull())
     sets = linkable.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("first"),
-        F.first("n_shingles").alias("n_shingles"),
+        F.min(F.struct("size", "doc_id", "text_hash")).alias("shortest"),
+        F.min("doc_id").alias("doc_id"),
         F.first("buckets").alias("buckets"),
         group_rows(),
     )
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
     stars = materialize(_stars(sets, hashing))
-    shingles = materialize(_member_shingles(documents, sets, stars, hashing))
-    components = _components(stars, shingles, hashing)
+    components = _components(stars, materialize(_member_texts(documents, sets, stars)), hashing)
 
     names = materialize(_component_ids(sets, components))
     named = join_groups(linkable, names, ["digest"], ["doc_id"])
@@ -158,44 +157,37 @@ def _sketches(documents: DataFrame, hashing: MinMaxHashing) -> DataFrame:
         )
 
     sketched = apply_to_texts(sketch, "n_shingles long, digest binary, buckets array<long>", "text")
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), sketched.alias("set"))
+    described = F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("size")
+    rows = documents.select("doc_id", *described, sketched.alias("set")).select("*", "set.*")
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    return rows.select("doc_id", "text_hash", "set.*").withColumn(
-        "digest", F.when(can_link, F.col("digest"))
-    )
+    return rows.drop("set").withColumn("digest", F.when(can_link, F.col("digest")))
 
 
 def _stars(sets: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     """``(star, node, places)``: each node once per least node of its shared buckets."""
-    places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(hashing.block_size))
+    places = F.least(F.ceil(F.col("shortest.size") / _BYTES_PER_PLACE), F.lit(hashing.block_size))
     members = sets.select("node", places.alias("places"), F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("star"), group_rows())
     shared = materialize(buckets.where(F.col(GROUP_ROWS) > 1))
     return join_groups(members, shared, ["bucket"], ["node"]).drop("bucket").distinct()
 
 
-def _member_shingles(
-    documents: DataFrame, sets: DataFrame, stars: DataFrame, hashing: MinMaxHashing
-) -> DataFrame:
-    """``(node, shingles)`` for the members of stars; the other sets are never stored."""
-
-    def shingle_lists(texts: pa.Array) -> pa.Array:
-        shingles, bounds = hashing.shingle_sets(texts)
-        return arrays.list_array(bounds, shingles)
-
-    wanted = sets.join(stars, "node", "left_semi").select("node", "first.*")
+def _member_texts(documents: DataFrame, sets: DataFrame, stars: DataFrame) -> DataFrame:
+    """``(node, text)`` for the members of stars. A text is half the size of its set."""
+    keys = ["doc_id", "text_hash"]
+    wanted = materialize(sets.join(stars, "node", "left_semi").select("node", "shortest.*"))
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    texts = texts.join(materialize(wanted), ["doc_id", "text_hash"]).dropDuplicates(["node"])
-    shingles = apply_to_texts(shingle_lists, "array<long>", "text")
-    return texts.select("node", shingles.alias("shingles"))
+    likely = maybe_among(texts, wanted, ["doc_id"])
+    members = likely.dropDuplicates(keys).join(wanted, keys)
+    return members.select("node", readable_text("text").alias("text"))
 
 
-def _components(stars: DataFrame, shingles: DataFrame, hashing: MinMaxHashing) -> DataFrame:
+def _components(stars: DataFrame, texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     """``(node, component)`` for the members of stars."""
 
     def merged_in(tiles: DataFrame) -> DataFrame:
-        grouped = tiles.join(shingles, "node").groupBy("star", "tile")
-        links = grouped.applyInArrow(lambda tile: _links(tile, hashing.threshold), "a long, b long")
+        grouped = tiles.join(texts, "node").groupBy("star", "tile")
+        links = grouped.applyInArrow(lambda tile: _links(tile, hashing), "a long, b long")
         return connected_components(links)
 
     blocks = F.ceil(F.sum("places") / hashing.block_size).alias("blocks")
@@ -207,7 +199,7 @@ def _components(stars: DataFrame, shingles: DataFrame, hashing: MinMaxHashing) -
     own_blocks = F.when(F.col("node") == F.col("star"), F.sequence(F.lit(0), F.col("blocks") - 1))
     own_blocks = own_blocks.otherwise(F.array(_block_among("blocks")))
     within_blocks = merged_in(members.withColumn("tile", F.explode(own_blocks)))
-    singletons = shingles.select("node", F.col("node").alias("component"))
+    singletons = texts.select("node", F.col("node").alias("component"))
     components = relabelled(singletons, within_blocks)
     if sizes.where("blocks > 1").isEmpty():
         return components
@@ -245,11 +237,12 @@ def _block_among(blocks: str) -> Column:
     return F.pmod(F.xxhash64("star", "node"), F.col(blocks))
 
 
-def _links(tile: pa.Table, threshold: float) -> pa.Table:
+def _links(tile: pa.Table, hashing: MinMaxHashing) -> pa.Table:
     """Links from the least component of each connected part of a tile to its other components."""
-    shingles, bounds = arrays.flatten(tile["shingles"])
+    shingles, bounds = hashing.shingle_sets(tile["text"].combine_chunks())
     components, sizes = tile["component"].to_numpy(), np.diff(bounds)
-    common, ratio = _intersection_sizes(shingles, bounds), Fraction(threshold).limit_denominator()
+    common = _intersection_sizes(shingles, bounds)
+    ratio = Fraction(hashing.threshold).limit_denominator()
     linked = common * ratio.denominator >= (sizes[:, None] + sizes - common) * ratio.numerator
     linked |= components[:, None] == components
     roots, before = components, None
@@ -278,7 +271,7 @@ def _intersection_sizes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _component_ids(sets: DataFrame, components: DataFrame) -> DataFrame:
     """Per digest, the least ``doc_id`` of its component."""
-    nodes = sets.select("node", "digest", "first.doc_id", F.col(GROUP_ROWS).alias("copies"))
+    nodes = sets.select("node", "digest", "doc_id", F.col(GROUP_ROWS).alias("copies"))
     nodes = nodes.join(components, "node", "left")
     nodes = materialize(nodes.withColumn("component", F.coalesce("component", "node")))
     least = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"), group_rows())
