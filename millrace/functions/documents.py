@@ -6,7 +6,7 @@ meets a missing key or a wrong shape gives null, and so does a value that does n
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,14 +14,24 @@ from pyspark.sql import functions as F
 from millrace.functions import scalars, times
 from millrace.functions.values import bind, struct_of
 
-# VARIANT respells 1.50 as 1.5 and 1e3 as 1000.0. Documents with such numbers have their fractions
-# parsed as text behind this mark, a code point that Unicode reserves for use inside a program.
+# VARIANT respells 1.50, 1e3, -0 and very long numbers. In documents with such numbers, all but the
+# plain integers are parsed as text behind this mark, a code point that Unicode reserves for use
+# inside a program. A text value that starts with the mark itself gets a second one.
 _MARK = "\ufdd0"
-_RESPELLED_NUMBER = r"[.eE](?:(?<=\.)\d++(?<=0)|(?<=\d[eE])[+-]?+\d++)[\s,\]}]"
-_UP_TO_NEXT_FRACTION = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+_REST_OF_TEXT = r'(?:[^"\\]++|\\.)*+"'
+JSON_TEXT = f'"{_REST_OF_TEXT}'
+_RESPELLED_NUMBER = (
+    r"[:,\[]\s*+(?=[-\d])(?:-0(?![.\d])|-?\d++(?:\.\d++(?<=0)|(?:\.\d++)?+[eE])|[-.\d]{38})"
+)
+_UP_TO_NEXT_NUMBER_TO_MARK = (
+    rf'\G((?:[^"\d-]++|{JSON_TEXT}|(?!-0)-?\d{{1,37}}+(?![.eE\d]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
 )
+_TEXT_LIKE_A_MARK = rf'"(?<!\\")(?=(?:{_MARK}|\\u(?i:fdd0)){_REST_OF_TEXT}(?!\s*+:))'
+_MARKED_VALUE = rf'(?<!\\)(?:"{_MARK}([-\d][^"\\]*+)"|("){_MARK}({_MARK}{_REST_OF_TEXT}))(?!:)'
+
+# Spark's parser refuses a text value of more characters, and a document of over 128 MiB.
+MAX_TEXT_CHARS = 20_000_000
 
 
 def parse_document(text: Column) -> Column:
@@ -34,16 +44,25 @@ def read_document(text: Column, read: Callable[[Json], Column]) -> Column:
 
     Spark's parser stops at the end of the first value. The text is therefore parsed as the first
     element of a list, whose second element is reached only if nothing else follows the value.
+
+    A document that is refused, not cut off and longer than ``MAX_TEXT_CHARS`` may be sound but too
+    large for the parser. It fails the job, so that its records are not lost as unreadable.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))
+    may_hold_mark = text.contains(_MARK) | text.contains(r"\uf") | text.contains(r"\uF")
+    escaped = F.when(may_hold_mark, F.regexp_replace(text, _TEXT_LIKE_A_MARK, f'"{_MARK}'))
+    wrapped = F.concat(F.lit("["), escaped.otherwise(text), F.lit(f',"{_MARK}"]'))
     marked = F.when(
         wrapped.rlike(_RESPELLED_NUMBER),
-        F.regexp_replace(wrapped, _UP_TO_NEXT_FRACTION, f'$1"{_MARK}$2"'),
+        F.regexp_replace(wrapped, _UP_TO_NEXT_NUMBER_TO_MARK, f'$1"{_MARK}$2"'),
     ).otherwise(wrapped)
-    return bind(
-        F.try_parse_json(marked),
-        lambda pair: F.when(Json(pair)[1].cast("string") == _MARK, read(Json(pair)[0])),
-    )
+    may_be_too_large = (F.length(text) > MAX_TEXT_CHARS) & text.rlike(r"[\]}]\s*+\z")
+    refusal = F.raise_error(f"cannot parse a JSON document of over {MAX_TEXT_CHARS} characters")
+
+    def checked(pair: Column) -> Column:
+        is_whole = Json(pair)[1].cast("string") == _MARK
+        return F.when(is_whole, read(Json(pair)[0])).when(may_be_too_large, refusal)
+
+    return bind(F.try_parse_json(marked), checked)
 
 
 class Json:
@@ -84,11 +103,11 @@ class Json:
 
     def is_text(self) -> Column:
         is_string = F.schema_of_variant(self.variant()) == "STRING"
-        return is_string & ~self.cast("string").startswith(_MARK)
+        return is_string & ~self._is_marked_number()
 
     def kind(self) -> Column:
         """``object``, ``array``, ``boolean``, ``string`` or ``number``; null for a null."""
-        marked = self.cast("string").startswith(_MARK)
+        marked = self._is_marked_number()
         return bind(
             F.schema_of_variant(self.variant()),
             lambda name: F.when(name.startswith("OBJECT"), "object")
@@ -125,7 +144,12 @@ class Json:
         return scalars.to_decimal(self._spelling(), precision, scale)
 
     def boolean(self) -> Column:
-        return scalars.to_boolean(self._spelling())
+        """``true`` or ``false``, also as text."""
+        return self._truth({"true": True, "false": False})
+
+    def flag(self) -> Column:
+        """Like :meth:`boolean`, and ``1`` or ``0``, also as text."""
+        return self._truth({"true": True, "false": False, "1": True, "0": False})
 
     def timestamp(self) -> Column:
         return times.iso_timestamp(self.cast("string"))
@@ -135,7 +159,7 @@ class Json:
 
     def json(self) -> Column:
         """JSON without spaces, keys sorted and non-ASCII characters unescaped; null for a null."""
-        compact = F.regexp_replace(F.to_json(self.variant()), f'"{_MARK}([^"]*+)"', "$1")
+        compact = F.regexp_replace(F.to_json(self.variant()), _MARKED_VALUE, "$1$2$3")
         return F.when(~self.is_null(), compact)
 
     def rendered(self) -> Column:
@@ -165,4 +189,16 @@ class Json:
         return Json(F.get(matches, 0))
 
     def _spelling(self) -> Column:
-        return F.ltrim(self.cast("string"), F.lit(_MARK))
+        return unmarked(self.cast("string"))
+
+    def _is_marked_number(self) -> Column:
+        return F.left(self.cast("string"), F.lit(2)).rlike(f"^{_MARK}[^{_MARK}]")
+
+    def _truth(self, spellings: Mapping[str, bool]) -> Column:
+        meanings = F.map_from_arrays(F.lit(list(spellings)), F.lit(list(spellings.values())))
+        return F.try_element_at(meanings, self.cast("string"))
+
+
+def unmarked(text: Column) -> Column:
+    """A scalar that was cast to text, as it was written."""
+    return F.substring(text, text.startswith(_MARK).cast("int") + 1, 2**31 - 1)

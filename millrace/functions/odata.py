@@ -7,11 +7,12 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.documents import Json
+from millrace.functions.documents import JSON_TEXT, Json
+from millrace.functions.values import bind, struct_of
 
-# The names of members that are no data: control fields in version 2, annotations in version 4.
-CONTROL_FIELDS = "^__"
-ANNOTATIONS = "@"
+# How the names of members that are no data start: control fields in version 2, annotations in 4.
+CONTROL_FIELDS = "__"
+ANNOTATIONS = '[^"@]*@'
 
 _LITERAL = r"(?:'(?:[^']++|'')*+'|[^',()]++)"
 _KEY_PAIR = rf"\w++={_LITERAL}"
@@ -25,26 +26,50 @@ def key_in_address(address: Column, key: str) -> Column:
     return F.when(literal.startswith("'"), unquoted).when(literal != "", literal)
 
 
-def entity_fields(entity: Json, dropped: str, expand_depth: int = 0) -> Column:
+def entity_fields(entity: Json, dropped: str) -> Column:
     """The data members of an entity as ``map<string,variant>``.
 
-    Members whose name matches the pattern ``dropped`` and links that were not expanded
-    (``__deferred``) are left out, also inside ``expand_depth`` levels of expanded entities.
+    Members whose name starts with a match of ``dropped`` and links that were not expanded
+    (``__deferred``) are left out.
     """
-    kept = F.map_filter(
+    return F.map_filter(
         entity.members(),
-        lambda name, value: ~name.rlike(dropped) & ~Json(value)["__deferred"].exists(),
-    )
-    if expand_depth == 0:
-        return kept
-    return F.transform_values(
-        kept,
-        lambda _, value: F.coalesce(
-            F.to_variant_object(entity_fields(Json(value), dropped, expand_depth - 1)), value
-        ),
+        lambda name, value: ~name.rlike(f"^{dropped}") & ~Json(value)["__deferred"].exists(),
     )
 
 
-def entity_json(entity: Json, dropped: str, expand_depth: int = 0) -> Column:
-    """:func:`entity_fields` as JSON text."""
-    return Json(F.to_variant_object(entity_fields(entity, dropped, expand_depth))).json()
+def entity_json(entity: Json, dropped: str) -> Column:
+    """:func:`entity_fields` as JSON text, with such members left out at any depth and in lists.
+
+    An expression cannot recurse, so the text is split into tokens and read from left to right.
+    """
+    control_key = f'(?="{dropped}){JSON_TEXT}:'
+    unwanted = rf'{control_key}(?:[\[{{]|{JSON_TEXT}|[^,}}]++)|{JSON_TEXT}:\{{(?="__deferred":)'
+    any_token = rf',?(?:{unwanted})|{JSON_TEXT}|[\[\]{{}},]|[^"\[\]{{}},]++'
+
+    def advance(state: Column, token: Column) -> Column:
+        """``cuts`` are the tokens at which an unwanted member starts, and those after its end."""
+        is_inside = (state["depth"] > 0) | token.rlike(f"^,?{JSON_TEXT}:")
+        opens, closes = F.right(token, F.lit(1)).isin("[", "{"), token.isin("]", "}")
+        nesting = opens.cast("int") - closes.cast("int")
+        depth, place = F.when(is_inside, state["depth"] + nesting).otherwise(0), state["place"]
+        edges = F.array(F.when(state["depth"] == 0, place), F.when(depth == 0, place + 1))
+        cuts = F.when(is_inside, F.concat(state["cuts"], F.array_compact(edges)))
+        return struct_of(place=place + 1, depth=depth, cuts=cuts.otherwise(state["cuts"]))
+
+    def wanted(tokens: Column) -> Column:
+        def between(cuts: Column) -> Column:
+            runs = F.sequence(F.lit(0), F.size(cuts) - 2, F.lit(2))
+            return F.transform(runs, lambda n: F.slice(tokens, cuts[n], cuts[n + 1] - cuts[n]))
+
+        start = struct_of(place=F.lit(1), depth=F.lit(0), cuts=F.lit([1]))
+        cuts = F.aggregate(tokens, start, advance, lambda end: F.array_append(end.cuts, end.place))
+        return F.flatten(bind(cuts, between))
+
+    def joined(tokens: Column) -> Column:
+        """A comma is left over where the first member of an object went."""
+        needed = F.filter(tokens, lambda token, n: (token != ",") | (F.get(tokens, n - 1) != "{"))
+        return F.array_join(needed, "")
+
+    text = Json(F.to_variant_object(entity_fields(entity, dropped))).json()
+    return bind(bind(F.regexp_extract_all(text, F.lit(any_token), 0), wanted), joined)

@@ -1,6 +1,6 @@
 """Numbers, booleans and bytes from text. What does not fit gives null, never an error.
 
-An exponent of more than four digits never fits, nor for exact types one that leads beyond 38 whole
+An exponent of more than four digits never fits, nor for decimals one that leads beyond 38 whole
 digits. That holds even where the value would come out as zero.
 """
 
@@ -16,6 +16,7 @@ PLAIN_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 
 # Spark's own casts also take 'NaN', '1d' or hexadecimal floats, which no source means as numbers.
 _NUMBER = rf"^\s*{PLAIN_NUMBER}(?:[eE][+-]?\d{{1,4}})?\s*\z"
+_PARTS = r"^\s*([+-]?)(\d*)\.?(\d*)[eE]?([+-]?\d*)"
 _INTEGER = r"^\s*[+-]?\d++\s*\z"
 
 # The spellings of true and false, compared in lower case.
@@ -35,8 +36,14 @@ def to_double(text: Column) -> Column:
 
 
 def to_long(text: Column) -> Column:
-    """Any number, truncated towards zero. Exact over the whole range of a long."""
-    return to_decimal(text, 38, 19).try_cast("bigint")
+    """Any number, truncated towards zero. Exact over the whole range of a long.
+
+    The digits are cut as text, because a cast to a decimal would round them first.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _PARTS, n) for n in range(1, 5))
+    whole_digits = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    truncated = F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), whole_digits, "0"))
+    return F.coalesce(whole_number(text), F.when(text.rlike(_NUMBER), truncated).try_cast("bigint"))
 
 
 def whole_number(text: Column) -> Column:

@@ -125,7 +125,7 @@ def hr_job_sync(spark: SparkSession, source_dir: str, warehouse: str | None = No
     return load_records(store, pages, job_records, "jobs", newest).drop(*ARRIVAL, "entity_json")
 
 
-def job_records(pages: DataFrame, expand_depth: int = 3) -> DataFrame:
+def job_records(pages: DataFrame) -> DataFrame:
     """``/Date(ms)/`` becomes ISO text, and the whole entity is kept without its control fields."""
     job = Json("record")
     columns = {
@@ -137,7 +137,7 @@ def job_records(pages: DataFrame, expand_depth: int = 3) -> DataFrame:
         "fte": job["fte"].double(),
         "division": job["divisionNav"]["name"].text(),
         "field_names": F.sort_array(F.map_keys(entity_fields(job, CONTROL_FIELDS))),
-        "entity_json": entity_json(job, CONTROL_FIELDS, expand_depth),
+        "entity_json": entity_json(job, CONTROL_FIELDS),
     }
     required = ["user_id", "start_date", "last_modified"]
     return typed_records(unwrap_records(pages, "d", "results"), columns, required)

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions.documents import Json, read_document
-from millrace.functions.values import column, comparable, computed, or_empty_list, struct_of
+from millrace.functions.documents import JSON_TEXT, Json, read_document
+from millrace.functions.values import bind, column, comparable, computed, or_empty_list, struct_of
 from millrace.operators.screening import fail_where, require_columns
 
-# In compact JSON: everything up to the next scalar value, keys included, and then that value.
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_NEXT_SCALAR = rf"\G((?:[\[\]{{}},]|{_JSON_STRING}:)*+)(?:{_JSON_STRING}|[^\[\]{{}},]++)"
+# In compact JSON: everything up to the next key or brace, and then that key or brace.
+_NEXT_KEY_OR_BRACE = rf'\G(?:[^"{{}}]++|{JSON_TEXT}(?!:))*+({JSON_TEXT}|[{{}}])'
 
 
 def key_violations(rows: DataFrame, keys: Sequence[str], cursor: str) -> DataFrame:
@@ -88,27 +85,22 @@ def flag_ignored_filter(
 def schema_drift(rows: DataFrame, source: str, schema: T.StructType, seen_at: str) -> DataFrame:
     """The key paths in the JSON objects of ``source`` that a schema does not cover.
 
-    Lists add nothing to a path, and a declared map covers any key directly under it. Documents are
-    first blanked to their skeleton and counted, so only the distinct skeletons are walked.
+    Lists add nothing to a path, and a declared map covers any key directly under it. Only the paths
+    are shuffled, counted per task.
     """
 
-    @F.pandas_udf("array<array<string>>")
-    def key_paths(skeletons: pd.Series) -> pd.Series:
-        return skeletons.map(lambda text: list(set(_uncovered_paths(json.loads(text), schema))))
-
     def compact(document: Json) -> Column:
         return F.when(document.is_object(), document.cast("string"))
 
-    objects = F.coalesce(read_document(F.col(source), compact), F.lit("{}"))
-    skeleton = F.regexp_replace(objects, _UP_TO_NEXT_SCALAR, "$1null")
-    paths = F.array_distinct(F.transform("_paths", lambda keys: F.array_join(keys, ".")))
+    tokens = F.regexp_extract_all(read_document(F.col(source), compact), F.lit(_NEXT_KEY_OR_BRACE))
     return (
-        rows.groupBy(skeleton.alias("_skeleton"))
-        .agg(*_sightings(F.count("*"), seen_at, seen_at))
-        .withColumn("_paths", key_paths("_skeleton"))
-        .withColumn("path", F.explode(paths))
+        rows.select(seen_at, F.explode(_uncovered_paths(tokens, schema)).alias("path"))
         .groupBy("path")
-        .agg(*_sightings(F.sum("row_count"), "first_seen", "last_seen"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min(seen_at).alias("first_seen"),
+            F.max(seen_at).alias("last_seen"),
+        )
     )
 
 
@@ -140,29 +132,49 @@ def shape_diff(rows: DataFrame, keys: Sequence[str], source: str, is_new: Column
     )
 
 
-def _sightings(count: Column, first: str, last: str) -> list[Column]:
-    return [
-        count.alias("row_count"),
-        F.min(first).alias("first_seen"),
-        F.max(last).alias("last_seen"),
-    ]
+def _uncovered_paths(tokens: Column, schema: T.StructType) -> Column:
+    """Walk the keys and braces of a document with a stack, so that depth is no obstacle.
 
+    A place is the path up to a key, and the number of the declared type there or null.
+    """
+    numbers: dict[T.DataType, int] = {schema: 0}
+    steps = [
+        (numbers.setdefault(outer, len(numbers)), name, numbers.setdefault(inner, len(numbers)))
+        for outer, name, inner in _declared_members(schema)
+    ]
 
-def _uncovered_paths(
-    value: object, declared: T.DataType | None, path: tuple[str, ...] = ()
-) -> Iterator[tuple[str, ...]]:
-    while isinstance(declared, T.ArrayType):
-        declared = declared.elementType
-    if isinstance(value, list):
-        for element in value:
-            yield from _uncovered_paths(element, declared, path)
-    elif isinstance(value, dict):
-        for key, member in value.items():
-            member_type = None
-            if isinstance(declared, T.MapType):
-                member_type = declared.valueType
-            elif isinstance(declared, T.StructType) and key in declared.names:
-                member_type = declared[key].dataType
-            else:
-                yield (*path, key)
-            yield from _uncovered_paths(member, member_type, (*path, key))
+    def on_key(state: Column, key: Column) -> Column:
+        parent, declared = state["open"][0], F.lit(None).cast("int")
+        for outer, name, inner in steps:
+            fits = F.lit(True) if name is None else key == name
+            declared = F.when((parent["declared"] == outer) & fits, inner).otherwise(declared)
+        path = F.concat_ws(".", parent["path"], key)
+        found = F.when(declared.isNull(), F.array_union(state["found"], F.array(path)))
+        last = struct_of(path=path, declared=declared)
+        return struct_of(open=state["open"], last=last, found=found.otherwise(state["found"]))
+
+    def advance(state: Column, token: Column) -> Column:
+        stack, last, found = state["open"], state["last"], state["found"]
+        opened = struct_of(open=F.array_prepend(stack, last), last=last, found=found)
+        closed = struct_of(open=F.slice(stack, 2, F.size(stack)), last=stack[0], found=found)
+        key = F.when(token.contains("\\"), F.try_parse_json(token).cast("string"))
+        keyed = bind(key.otherwise(F.btrim(token, F.lit('"'))), lambda name: on_key(state, name))
+        return F.when(token == "{", opened).when(token == "}", closed).otherwise(keyed)
+
+    root = struct_of(path=F.lit(None).cast("string"), declared=F.lit(0))
+    start = struct_of(open=F.array(root), last=root, found=F.array().cast("array<string>"))
+    return F.aggregate(tokens, start, advance)["found"]
+
+
+def _declared_members(outer: T.DataType) -> Iterator[tuple[T.DataType, str | None, T.DataType]]:
+    """Each declared key, or ``None`` for any key of a map, between the types outside and inside."""
+    members = []
+    if isinstance(outer, T.StructType):
+        members = [(field.name, field.dataType) for field in outer]
+    elif isinstance(outer, T.MapType):
+        members = [(None, outer.valueType)]
+    for name, inner in members:
+        while isinstance(inner, T.ArrayType):
+            inner = inner.elementType
+        yield outer, name, inner
+        yield from _declared_members(inner)

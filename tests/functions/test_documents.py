@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.functions import dicom, odata
-from millrace.functions.documents import Json, parse_document
+from millrace.functions.documents import MAX_TEXT_CHARS, Json, parse_document
 from tests.helpers import assert_maps, evaluate
 
 
@@ -65,8 +65,8 @@ def test_odata_keys_are_found_past_quoted_lookalikes():
 
 def test_control_fields_and_annotations_are_dropped_inside_expanded_entities():
     entity = '{"__metadata":{},"a@b":1,"boss":{"__deferred":{}},"unit":{"__metadata":{},"@x":2}}'
-    version_2 = reading(lambda each: odata.entity_json(each, odata.CONTROL_FIELDS, expand_depth=1))
-    version_4 = reading(lambda each: odata.entity_json(each, odata.ANNOTATIONS, expand_depth=1))
+    version_2 = reading(lambda each: odata.entity_json(each, odata.CONTROL_FIELDS))
+    version_4 = reading(lambda each: odata.entity_json(each, odata.ANNOTATIONS))
     assert evaluate(version_2, [entity]) == ['{"a@b":1,"unit":{"@x":2}}']
     assert evaluate(version_4, [entity]) == ['{"__metadata":{},"unit":{"__metadata":{}}}']
 
@@ -83,3 +83,54 @@ def test_dicom_tags_are_looked_up_in_upper_case_first():
 def test_only_safe_uids_become_a_path():
     unsafe = dict.fromkeys(["..", "1..2", "1/2", "1\n", "١", "", None])
     assert_maps(lambda uid: dicom.storage_path(F.lit("1"), uid), {"2.3": "1/2.3.dcm"} | unsafe)
+
+
+def test_control_fields_are_dropped_at_any_depth_and_inside_lists():
+    metadata = '"__metadata":{"uri":"}]\\"","properties":{"a":[{}]}}'
+    link = '"boss":{"__deferred":{"uri":"u"}}'
+    cases = {
+        f'{{"to":{{"__count":"2","results":[{{{metadata},{link},"n":1.50}},[{{{link}}}]]}}}}': (
+            '{"to":{"results":[{"n":1.50},[{}]]}}'
+        ),
+        f'{{{metadata},"A":0,"a":' * 40 + "null" + "}" * 40: '{"A":0,"a":' * 40 + "null" + "}" * 40,
+        '{"a":{"b":"\\"__x\\":{,","c":["__d"]}}': '{"a":{"b":"\\"__x\\":{,","c":["__d"]}}',
+        "{}": "{}",
+        "7": None,
+    }
+    assert_maps(reading(lambda each: odata.entity_json(each, odata.CONTROL_FIELDS)), cases)
+
+
+def test_rare_numbers_and_texts_keep_their_spelling():
+    numbers = ["-0", "-0.0", "1" * 43, "0." + "123" * 15, "9" * 1200, "0.0000001"]
+    texts = ["\ufdd0", "\ufdd0x", "\ufdd012", "\ufdd0\ufdd0", 'a"\ufdd01']
+    cases = {number: number for number in numbers}
+    for escaped in (True, False):
+        cases |= {json.dumps(text, ensure_ascii=escaped): text for text in texts}
+    members = {text: [text, 1] for text in sorted(texts)}
+    nested = json.dumps(members, ensure_ascii=False, separators=",:").replace("1]", "-0]")
+    assert_maps(reading(Json.rendered), cases | {nested: nested})
+    assert_maps(reading(Json.kind), {'"\ufdd012"': "string", "-0": "number"})
+
+
+def test_only_the_usual_spellings_are_booleans():
+    words = {"true": True, '"false"': False, **dict.fromkeys(['"yes"', '"n"', "2", "[true]"])}
+    assert_maps(reading(Json.boolean), words | {"1": None})
+    assert_maps(reading(Json.flag), words | {"1": True, '"0"': False})
+
+
+def test_a_fraction_is_never_rounded_up():
+    nines = "9" * 30
+    cases = {f"0.{nines}": 0, f"-7.{nines}": -7, f"9.{nines}e1": 99, "12e-5": 0, "1e19": None}
+    assert_maps(reading(Json.long), cases)
+
+
+def test_a_sound_document_that_is_too_long_for_the_parser_fails_the_job(spark):
+    def length(characters, ending):
+        text = F.concat(F.lit('["'), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit(ending))
+        read = F.length(Json(parse_document(text))[0].cast("string"))
+        return spark.range(characters, characters + 1, 1, 1).select(read).first()[0]
+
+    assert length(MAX_TEXT_CHARS, '"]') == MAX_TEXT_CHARS
+    assert length(MAX_TEXT_CHARS + 100_000, "") is None
+    with pytest.raises(Exception, match="cannot parse a JSON document of over"):
+        length(MAX_TEXT_CHARS + 100_000, '"]')

@@ -251,7 +251,7 @@ def fhir_patient_sync(folder):
             birth_sex = _first(patient, "extension", "url", "urn:example:birth-sex")
             interpreter = _first(patient, "extension", "url", "urn:example:interpreter-required")
             yield rank, keys | {
-                "active": v.flag(patient, "active"),
+                "active": v.boolean(patient, "active"),
                 "gender": text(patient, "gender"),
                 "birth_date": text(patient, "birthDate"),
                 "names": [
@@ -266,7 +266,7 @@ def fhir_patient_sync(folder):
                 "deceased_at": v.instant(patient, "deceasedDateTime"),
                 "national_number": text(national, "value"),
                 "birth_sex": _code(birth_sex, "valueCodeableConcept"),
-                "interpreter_required": v.flag(interpreter, "valueBoolean"),
+                "interpreter_required": v.boolean(interpreter, "valueBoolean"),
             }
 
     return winners(versions(), "id")
@@ -284,7 +284,7 @@ def fhir_observation_sync(folder):
                 "quantity": v.double(observation, "valueQuantity", "value"),
                 "unit": text(observation, "valueQuantity", "unit"),
                 "value_string": text(observation, "valueString"),
-                "value_boolean": v.flag(observation, "valueBoolean"),
+                "value_boolean": v.boolean(observation, "valueBoolean"),
                 "value_integer": v.long(observation, "valueInteger"),
                 "value_code": _code(observation, "valueCodeableConcept"),
                 "components": [

@@ -299,7 +299,7 @@ def odata_delta_sync(folder):
                 "item_no": v.first_given(v.integer(dig(change, "ItemNo")), keys.get("item")),
                 "name": text(change, "Name"),
                 "price": v.money(change, "Price"),
-                "in_stock": v.flag(change, "InStock"),
+                "in_stock": v.boolean(change, "InStock"),
                 "modified_at": v.instant(change, "ModifiedAt"),
                 "removed": removed,
             }
@@ -388,7 +388,7 @@ def survey_response_load(folder):
             "response_id": _response_id(response),
             "recorded_date": v.instant(_fact(response, "recordedDate")),
             "progress": v.long(_fact(response, "progress")),
-            "finished": v.flag(_fact(response, "finished")),
+            "finished": v.boolean_or_digit(_fact(response, "finished")),
             "answers": sorted(answers, key=lambda answer: answer["question"]) or None,
         }
 
@@ -439,7 +439,7 @@ def comment_versions(folder):
                     "created_at": v.instant(comment, "created_at"),
                     "updated_at": v.instant(comment, "updated_at"),
                     "body": text(child, "body"),
-                    "is_public": v.flag(child, "public"),
+                    "is_public": v.boolean(child, "public"),
                 }
 
 

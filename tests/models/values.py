@@ -88,7 +88,7 @@ def exact(value, *path) -> Decimal | None:
 
 
 def long(value, *path) -> int | None:
-    found = exact(value, *path)
+    found = number(value, *path)
     return int(found) if found is not None and -(2**63) - 1 < found < 2**63 else None
 
 
@@ -116,6 +116,14 @@ def flag(value, *path) -> bool | None:
     return False if word in FALSE_WORDS else None
 
 
+def boolean(value, *path) -> bool | None:
+    return {"true": True, "false": False}.get(text(value, *path))
+
+
+def boolean_or_digit(value) -> bool | None:
+    return {"1": True, "0": False}.get(text(value), boolean(value))
+
+
 def instant(value, *path) -> datetime | None:
     spelling = text(value, *path) or ""
     try:

@@ -69,3 +69,9 @@ def test_only_responses_with_nothing_but_old_records_are_flagged():
     assert tuples(flagged.where("filter_ignored"), "id") == [(1,)]
     with pytest.raises(SparkRuntimeException, match="ignored the since filter"):
         quality.flag_ignored_filter(responses, F.col("cursors"), "since", strict=True).count()
+
+
+def test_drift_is_found_in_a_document_that_is_nearly_a_thousand_levels_deep():
+    rows = frame("body string, seen int", [('{"a":' * 995 + "1" + "}" * 995, 1)])
+    drift = quality.schema_drift(rows, "body", StructType.fromDDL("a string"), "seen")
+    assert tuples(drift, "path", "row_count") == [(".".join("a" * n), 1) for n in range(2, 996)]
