@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,6 +14,8 @@ from millrace.functions.documents import Json
 from millrace.functions.text import snake_case_name
 from millrace.functions.values import or_empty_list, struct_of
 
+logger = logging.getLogger(__name__)
+
 Columns = dict[str, Column]
 
 
@@ -25,37 +28,83 @@ def _group(**members: str) -> str:
 
 
 # The FHIR data types as Spark types. Dates stay text, because they may be a year or a month.
-TEXT, TIME, FLAG, COUNT = "string", "timestamp", "boolean", "bigint"
-CODING = _group(system=TEXT, code=TEXT, display=TEXT)
+TEXT, TIME, FLAG, COUNT, NUMBER = "string", "timestamp", "boolean", "bigint", "double"
+CODING = _group(system=TEXT, version=TEXT, code=TEXT, display=TEXT, userSelected=FLAG)
 CONCEPT = _group(coding=_many(CODING), text=TEXT)
-LINK = _group(reference=TEXT, display=TEXT)
 PERIOD = _group(start=TIME, end=TIME)
-IDENTIFIER = _group(use=TEXT, system=TEXT, value=TEXT)
-QUANTITY = _group(value="double", unit=TEXT, system=TEXT, code=TEXT)
-HUMAN_NAME = _group(use=TEXT, text=TEXT, family=TEXT, given=_many(TEXT))
-CONTACT_POINT = _group(system=TEXT, value=TEXT, use=TEXT)
+IDENTIFIER = _group(
+    use=TEXT, type=CONCEPT, system=TEXT, value=TEXT, period=PERIOD,
+    assigner=_group(reference=TEXT, display=TEXT),
+)
+LINK = _group(reference=TEXT, type=TEXT, identifier=_group(system=TEXT, value=TEXT), display=TEXT)
+QUANTITY = _group(value=NUMBER, comparator=TEXT, unit=TEXT, system=TEXT, code=TEXT)
+RANGE = _group(low=QUANTITY, high=QUANTITY)
+RATIO = _group(numerator=QUANTITY, denominator=QUANTITY)
+HUMAN_NAME = _group(
+    use=TEXT, text=TEXT, family=TEXT, given=_many(TEXT), prefix=_many(TEXT), suffix=_many(TEXT),
+    period=PERIOD,
+)
+CONTACT_POINT = _group(system=TEXT, value=TEXT, use=TEXT, rank=COUNT, period=PERIOD)
 ADDRESS = _group(
-    use=TEXT, line=_many(TEXT), city=TEXT, district=TEXT, postalCode=TEXT, country=TEXT
+    use=TEXT, type=TEXT, text=TEXT, line=_many(TEXT), city=TEXT, district=TEXT, state=TEXT,
+    postalCode=TEXT, country=TEXT, period=PERIOD,
+)
+ANNOTATION = _group(authorReference=LINK, authorString=TEXT, time=TIME, text=TEXT)
+ATTACHMENT = _group(
+    contentType=TEXT, language=TEXT, data=TEXT, url=TEXT, size=COUNT, hash=TEXT, title=TEXT,
+    creation=TIME,
 )
-ANNOTATION = _group(authorString=TEXT, time=TIME, text=TEXT)
+# By the standard's name. Any other type is kept as text, a complex one as its JSON.
+_DATA_TYPES = {
+    "boolean": FLAG,
+    "decimal": NUMBER,
+    **dict.fromkeys(["dateTime", "instant"], TIME),
+    **dict.fromkeys(["integer", "positiveInt", "unsignedInt"], COUNT),
+    **dict.fromkeys(["Age", "Count", "Distance", "Duration", "Quantity"], QUANTITY),
+    "Address": ADDRESS,
+    "Annotation": ANNOTATION,
+    "Attachment": ATTACHMENT,
+    "CodeableConcept": CONCEPT,
+    "Coding": CODING,
+    "ContactPoint": CONTACT_POINT,
+    "HumanName": HUMAN_NAME,
+    "Identifier": IDENTIFIER,
+    "Period": PERIOD,
+    "Range": RANGE,
+    "Ratio": RATIO,
+    "Reference": LINK,
+}
+
+
+def _choice(name: str, *types: str) -> dict[str, str]:
+    """The elements that the standard writes as ``name[x]``: one per type, named after it."""
+    return {name + kind[0].upper() + kind[1:]: _DATA_TYPES.get(kind, TEXT) for kind in types}
+
+
 DOSAGE = _group(
+    sequence=COUNT,
     text=TEXT,
-    timing=_group(code=CONCEPT),
+    patientInstruction=TEXT,
+    timing=_group(repeat=_group(frequency=COUNT, period=NUMBER, periodUnit=TEXT), code=CONCEPT),
+    **_choice("asNeeded", "boolean", "CodeableConcept"),
+    site=CONCEPT,
     route=CONCEPT,
-    doseAndRate=_many(_group(doseQuantity=QUANTITY)),
+    method=CONCEPT,
+    doseAndRate=_many(
+        _group(**_choice("dose", "Range", "Quantity"), **_choice("rate", "Ratio", "Quantity"))
+    ),
 )
+_WHEN = ("dateTime", "Age", "Period", "Range", "string")
+_REASONS = {"reasonCode": _many(CONCEPT), "reasonReference": _many(LINK)}
 _OBSERVED_VALUE = {
-    "valueQuantity": QUANTITY,
-    "valueCodeableConcept": CONCEPT,
-    "valueString": TEXT,
-    "valueBoolean": FLAG,
-    "valueInteger": COUNT,
-    "valueRange": _group(low=QUANTITY, high=QUANTITY),
-    "valueDateTime": TIME,
+    **_choice("value", "Quantity", "CodeableConcept", "string", "boolean", "integer", "Range"),
+    **_choice("value", "Ratio", "SampledData", "time", "dateTime", "Period"),
     "dataAbsentReason": CONCEPT,
 }
+# These have columns in every table.
+_COMMON_ELEMENTS = ("resourceType", "id", "status", "extension")
 
-# The elements in common use of each resource type. Whatever is not listed stays in ``raw_json``.
+# The elements in common use of each resource type. The others are kept in ``other_elements``.
 R4_ELEMENTS = {
     "AllergyIntolerance": {
         "clinicalStatus": CONCEPT,
@@ -65,15 +114,17 @@ R4_ELEMENTS = {
         "criticality": TEXT,
         "code": CONCEPT,
         "patient": LINK,
-        "onsetDateTime": TIME,
+        **_choice("onset", *_WHEN),
         "recordedDate": TIME,
         "reaction": _many(_group(substance=CONCEPT, manifestation=_many(CONCEPT), severity=TEXT)),
         "encounter": LINK,
         "recorder": LINK,
+        "asserter": LINK,
         "lastOccurrence": TIME,
         "note": _many(ANNOTATION),
     },
     "CarePlan": {
+        "basedOn": _many(LINK),
         "intent": TEXT,
         "category": _many(CONCEPT),
         "title": TEXT,
@@ -95,12 +146,11 @@ R4_ELEMENTS = {
         "code": CONCEPT,
         "subject": LINK,
         "encounter": LINK,
-        "onsetDateTime": TIME,
-        "abatementDateTime": TIME,
+        **_choice("onset", *_WHEN),
+        **_choice("abatement", *_WHEN),
         "recordedDate": TIME,
         "note": _many(ANNOTATION),
         "bodySite": _many(CONCEPT),
-        "onsetPeriod": PERIOD,
         "recorder": LINK,
         "asserter": LINK,
     },
@@ -131,18 +181,19 @@ R4_ELEMENTS = {
         "owner": LINK,
     },
     "DiagnosticReport": {
+        "basedOn": _many(LINK),
         "category": _many(CONCEPT),
         "code": CONCEPT,
         "subject": LINK,
         "encounter": LINK,
-        "effectiveDateTime": TIME,
-        "effectivePeriod": PERIOD,
+        **_choice("effective", "dateTime", "Period"),
         "issued": TIME,
         "performer": _many(LINK),
         "result": _many(LINK),
         "conclusion": TEXT,
         "specimen": _many(LINK),
         "conclusionCode": _many(CONCEPT),
+        "presentedForm": _many(ATTACHMENT),
     },
     "DocumentReference": {
         "docStatus": TEXT,
@@ -157,13 +208,14 @@ R4_ELEMENTS = {
         "context": _group(encounter=_many(LINK), period=PERIOD),
     },
     "Encounter": {
+        "basedOn": _many(LINK),
         "class": CODING,
         "type": _many(CONCEPT),
         "serviceType": CONCEPT,
         "subject": LINK,
         "participant": _many(_group(type=_many(CONCEPT), period=PERIOD, individual=LINK)),
         "period": PERIOD,
-        "reasonCode": _many(CONCEPT),
+        **_REASONS,
         "diagnosis": _many(_group(condition=LINK, use=CONCEPT, rank=COUNT)),
         "hospitalization": _group(admitSource=CONCEPT, dischargeDisposition=CONCEPT),
         "location": _many(_group(location=LINK, status=TEXT, period=PERIOD)),
@@ -177,7 +229,7 @@ R4_ELEMENTS = {
         "priority": CONCEPT,
         "description": CONCEPT,
         "subject": LINK,
-        "startDate": TEXT,
+        **_choice("start", "date", "CodeableConcept"),
         "target": _many(_group(measure=CONCEPT, detailQuantity=QUANTITY, dueDate=TEXT)),
         "category": _many(CONCEPT),
         "statusDate": TEXT,
@@ -187,7 +239,7 @@ R4_ELEMENTS = {
         "vaccineCode": CONCEPT,
         "patient": LINK,
         "encounter": LINK,
-        "occurrenceDateTime": TIME,
+        **_choice("occurrence", "dateTime", "string"),
         "primarySource": FLAG,
         "lotNumber": TEXT,
         "site": CONCEPT,
@@ -198,29 +250,42 @@ R4_ELEMENTS = {
         "recorded": TIME,
         "manufacturer": LINK,
         "expirationDate": TEXT,
+        **_REASONS,
+        "protocolApplied": _many(
+            _group(
+                series=TEXT,
+                targetDisease=_many(CONCEPT),
+                **_choice("doseNumber", "positiveInt", "string"),
+                **_choice("seriesDoses", "positiveInt", "string"),
+            )
+        ),
     },
     "MedicationRequest": {
+        "basedOn": _many(LINK),
         "intent": TEXT,
-        "medicationCodeableConcept": CONCEPT,
-        "medicationReference": LINK,
+        **_choice("medication", "CodeableConcept", "Reference"),
         "subject": LINK,
         "encounter": LINK,
         "authoredOn": TIME,
         "requester": LINK,
-        "reasonCode": _many(CONCEPT),
+        **_REASONS,
         "dosageInstruction": _many(DOSAGE),
-        "dispenseRequest": _group(validityPeriod=PERIOD, quantity=QUANTITY),
+        "dispenseRequest": _group(
+            validityPeriod=PERIOD, numberOfRepeatsAllowed=COUNT, quantity=QUANTITY,
+            expectedSupplyDuration=QUANTITY,
+        ),
+        "substitution": _group(**_choice("allowed", "boolean", "CodeableConcept"), reason=CONCEPT),
         "category": _many(CONCEPT),
         "priority": TEXT,
         "note": _many(ANNOTATION),
     },
     "Observation": {
+        "basedOn": _many(LINK),
         "category": _many(CONCEPT),
         "code": CONCEPT,
         "subject": LINK,
         "encounter": LINK,
-        "effectiveDateTime": TIME,
-        "effectivePeriod": PERIOD,
+        **_choice("effective", "dateTime", "Period"),
         "issued": TIME,
         "performer": _many(LINK),
         **_OBSERVED_VALUE,
@@ -230,6 +295,9 @@ R4_ELEMENTS = {
         "bodySite": CONCEPT,
         "method": CONCEPT,
         "specimen": LINK,
+        "device": LINK,
+        "hasMember": _many(LINK),
+        "derivedFrom": _many(LINK),
         "note": _many(ANNOTATION),
     },
     "Patient": {
@@ -238,24 +306,24 @@ R4_ELEMENTS = {
         "telecom": _many(CONTACT_POINT),
         "gender": TEXT,
         "birthDate": TEXT,
-        "deceasedBoolean": FLAG,
-        "deceasedDateTime": TIME,
+        **_choice("deceased", "boolean", "dateTime"),
         "address": _many(ADDRESS),
         "maritalStatus": CONCEPT,
+        **_choice("multipleBirth", "boolean", "integer"),
         "generalPractitioner": _many(LINK),
         "managingOrganization": LINK,
         "communication": _many(_group(language=CONCEPT, preferred=FLAG)),
         "link": _many(_group(other=LINK, type=TEXT)),
     },
     "Procedure": {
+        "basedOn": _many(LINK),
         "category": CONCEPT,
         "code": CONCEPT,
         "subject": LINK,
         "encounter": LINK,
-        "performedDateTime": TIME,
-        "performedPeriod": PERIOD,
+        **_choice("performed", *_WHEN),
         "performer": _many(_group(function=CONCEPT, actor=LINK)),
-        "reasonCode": _many(CONCEPT),
+        **_REASONS,
         "bodySite": _many(CONCEPT),
         "outcome": CONCEPT,
         "location": LINK,
@@ -295,10 +363,43 @@ def extension(element: Json, url: str) -> Json:
     return element["extension"].first_with("url", url)
 
 
+def profile_from_definitions(definitions: Iterable[Mapping]) -> Profile:
+    """A profile that types every element, from the StructureDefinitions of resource types.
+
+    These are the JSON resources that the standard and implementation guides publish, with
+    snapshots.
+    """
+
+    def members(listed: Sequence[Mapping], parent: str) -> dict[str, str]:
+        found = {}
+        for element in listed:
+            owner, _, name = element["path"].rpartition(".")
+            if owner != parent or element.get("max") == "0" or ":" in element.get("id", ""):
+                continue
+            types = [each["code"] for each in element.get("type", [{"code": "string"}])]
+            if name.endswith("[x]"):
+                found |= _choice(name.removesuffix("[x]"), *types)
+            else:
+                inner = members(listed, element["path"])
+                kind = _group(**inner) if inner else _DATA_TYPES.get(types[0], TEXT)
+                may_repeat = element.get("base", element).get("max", "1") != "1"
+                found[name] = _many(kind) if may_repeat else kind
+        return found
+
+    def reader(definition: Mapping) -> Callable[[Json], Columns]:
+        elements = members(definition["snapshot"]["element"], definition["type"])
+        own = {name: kind for name, kind in elements.items() if name not in _COMMON_ELEMENTS}
+        return partial(_r4_columns, own)
+
+    return Profile({definition["type"]: reader(definition) for definition in definitions}, BASE_R4)
+
+
 def _r4_columns(elements: Mapping[str, str], resource: Json) -> Columns:
-    """A column per element, named in snake case."""
+    """A column per element, named in snake case, and the JSON of all others by name."""
     kinds = {"language": TEXT, "identifier": _many(IDENTIFIER), **elements}
-    return {snake_case_name(name): _typed(resource[name], kind) for name, kind in kinds.items()}
+    typed = {snake_case_name(name): _typed(resource[name], kind) for name, kind in kinds.items()}
+    others = F.map_filter(resource.members(), lambda name, _: ~name.isin(*kinds, *_COMMON_ELEMENTS))
+    return {**typed, "other_elements": F.transform_values(others, lambda _, v: F.to_json(v))}
 
 
 def _typed(element: Json, kind: str) -> Column:
@@ -349,5 +450,9 @@ PROFILES = {
 
 
 def profile_named(profile: Profile | str) -> Profile:
-    """A profile, or the one of that name; a name that is not known falls back to the base."""
-    return profile if isinstance(profile, Profile) else PROFILES.get(profile, BASE_R4)
+    """A profile, or the one of that name. An unknown name gets the base and a warning."""
+    if isinstance(profile, Profile):
+        return profile
+    if profile not in PROFILES:
+        logger.warning("no FHIR profile %r among %s; using the base", profile, sorted(PROFILES))
+    return PROFILES.get(profile, BASE_R4)

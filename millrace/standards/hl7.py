@@ -1,15 +1,25 @@
-"""Typed tables for HL7 v2 segments.
+"""Typed tables for HL7 v2 segments, which drop nothing that a sender wrote.
 
-A layout names the fields that a site works with and gives their HL7 data types. Every other field
-of the segment still gets a column, ``field_<n>``, typed by the shape that all HL7 values share: a
-list of repetitions, each with its ``text`` and its ``components`` split into subcomponents. A site
-names more fields by passing its own layouts. Escapes are decoded throughout.
+A layout names fields and gives their HL7 data types. A composite is a struct of its components,
+whose member ``rest`` holds those that a later version of the standard added. Every other field of
+the segment is a column ``field_<n>``, typed by the shape that all HL7 values share: a list of
+repetitions, each with its ``text`` and its ``components`` split into subcomponents. Escapes are
+decoded throughout.
+
+The last column, ``overflow``, maps the position of each field that its column does not hold in full
+to the field as written: one past the layout, one that repeats where it should not, or a number or
+time that is none.
+
+The built-in layouts name the fields in common use. :func:`layouts_from_profile` names and types all
+fields, from the message profile of a site or of a version of the standard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from xml.etree import ElementTree
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,72 +30,159 @@ from millrace.functions.text import non_empty
 from millrace.functions.times import hl7_timestamp
 from millrace.functions.values import struct_of
 
-# The leading components of the HL7 composite types, in order. A component that is a composite
-# itself has its type after a colon.
-COMPOSITES = {
-    "AUI": "number date source",
-    "CP": "price:MO price_type",
-    "CQ": "quantity units:CWE",
-    "CWE": "code text coding_system alternate_code alternate_text alternate_coding_system "
-    "coding_system_version alternate_coding_system_version original_text",
-    "CX": "id check_digit check_digit_scheme assigning_authority:HD type_code "
-    "assigning_facility:HD effective_date expiration_date",
-    "DLD": "location:CWE effective_date",
-    "DLN": "number issuer:CWE expiration_date",
-    "EI": "entity_id namespace_id universal_id universal_id_type",
-    "EIP": "placer:EI filler:EI",
-    "FC": "financial_class:CWE effective_date",
-    "HD": "namespace_id universal_id universal_id_type",
-    "JCC": "code:CWE job_class:CWE description",
-    "MO": "amount currency",
-    "MOC": "amount:MO charge:CWE",
-    "MSG": "code trigger_event structure",
-    "NDL": "person:XCN start end point_of_care room bed facility:HD",
-    "OG": "original_sub_id group sequence identifier",
-    "PL": "point_of_care:HD room:HD bed:HD facility:HD status type building:HD floor:HD "
-    "description",
-    "PRL": "observation:CWE sub_id value_descriptor",
-    "PT": "id mode",
-    "SPS": "source:CWE additives:CWE collection_method body_site:CWE",
-    "TQ": "quantity interval duration start end priority",
-    "VID": "id internationalization_code international_version",
-    "XAD": "street other_designation city state postal_code country type other_area county",
-    "XCN": "id family_name given_name middle_name suffix prefix degree source_table "
-    "assigning_authority:HD name_type_code",
-    "XON": "name name_type_code id_number check_digit check_digit_scheme assigning_authority:HD "
-    "id_type_code assigning_facility:HD name_representation id",
-    "XPN": "family_name given_name middle_name suffix prefix degree name_type_code",
-    "XTN": "number use_code equipment_type email country_code area_code local_number extension",
-}
+# A type is a primitive, a tuple of components, or a list around either if the field repeats.
+DataType = str | tuple | list
+
+ST, NM, SI, DTM = "ST", "NM", "SI", "DTM"
+_PRIMITIVES = {ST: non_empty, NM: plain_number, SI: whole_number, DTM: hl7_timestamp}
+_PRIMITIVE_OF = {"NM": NM, "SI": SI, "DT": DTM, "DTM": DTM, "TS": DTM}
 
-_PRIMITIVES = {"ST": non_empty, "NM": plain_number, "SI": whole_number, "DTM": hl7_timestamp}
+# The components of the HL7 v2.5 composite types, in order. One that is a composite has its type.
+HD = ("namespace_id", "universal_id", "universal_id_type")
+EI = ("entity_id", *HD)
+CWE = (
+    "code", "text", "coding_system", "alternate_code", "alternate_text", "alternate_coding_system",
+    "coding_system_version", "alternate_coding_system_version", "original_text",
+)
+MO = ("amount", "currency")
+_NAME = ("family_name", "given_name", "middle_name", "suffix", "prefix", "degree")
+
+AUI = ("number", "date", "source")
+CNN = ("id", *_NAME, "source_table", *HD)
+CP = (("price", MO), "price_type", "from_value", "to_value", ("range_units", CWE), "range_type")
+CQ = ("quantity", ("units", CWE))
+CX = (
+    "id", "check_digit", "check_digit_scheme", ("assigning_authority", HD), "type_code",
+    ("assigning_facility", HD), "effective_date", "expiration_date", "assigning_jurisdiction",
+    "assigning_agency",
+)
+DLD = (("location", CWE), "effective_date")
+DLN = ("number", ("issuer", CWE), "expiration_date")
+EIP = (("placer", EI), ("filler", EI))
+FC = (("financial_class", CWE), "effective_date")
+JCC = (("code", CWE), ("job_class", CWE), "description")
+MOC = (("amount", MO), ("charge", CWE))
+MSG = ("code", "trigger_event", "structure")
+NDL = (
+    ("person", CNN), "start", "end", "point_of_care", "room", "bed", ("facility", HD), "status",
+    "location_type", "building", "floor",
+)
+OG = ("original_sub_id", "group", "sequence", "identifier")
+PL = (
+    ("point_of_care", HD), ("room", HD), ("bed", HD), ("facility", HD), "status", "type",
+    ("building", HD), ("floor", HD), "description", ("location_id", EI),
+    ("assigning_authority", HD),
+)
+PRL = (("observation", CWE), "sub_id", "value_descriptor")
+PT = ("id", "mode")
+SPS = (
+    ("source", CWE), ("additives", CWE), "collection_method", ("body_site", CWE),
+    ("site_modifier", CWE), ("collection_method_modifier", CWE), ("role", CWE),
+)
+TQ = (
+    "quantity", "interval", "duration", "start", "end", "priority", "condition", "text",
+    "conjunction", "order_sequencing", "occurrence_duration", "total_occurrences",
+)
+VID = ("id", "internationalization_code", "international_version")
+XAD = (
+    "street", "other_designation", "city", "state", "postal_code", "country", "type", "other_area",
+    "county", "census_tract", "representation_code", "validity_range", "effective_date",
+    "expiration_date",
+)
+XCN = (
+    "id", *_NAME, "source_table", ("assigning_authority", HD), "name_type_code", "check_digit",
+    "check_digit_scheme", "id_type_code", ("assigning_facility", HD), "representation_code",
+    "name_context", "validity_range", "assembly_order", "effective_date", "expiration_date",
+    "professional_suffix", "assigning_jurisdiction", "assigning_agency",
+)
+XON = (
+    "name", "name_type_code", "id_number", "check_digit", "check_digit_scheme",
+    ("assigning_authority", HD), "id_type_code", ("assigning_facility", HD), "name_representation",
+    "id",
+)
+XPN = (
+    *_NAME, "name_type_code", "representation_code", "name_context", "validity_range",
+    "assembly_order", "effective_date", "expiration_date", "professional_suffix",
+)
+XTN = (
+    "number", "use_code", "equipment_type", "email", "country_code", "area_code", "local_number",
+    "extension", "any_text", "extension_prefix", "speed_dial_code", "unformatted_number",
+)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A segment's number of fields, and ``"name TYPE"`` by position; ``TYPE[]`` repeats."""
+    """A segment's number of fields, and ``(name, type)`` by position."""
 
     field_count: int
-    named: Mapping[int, str] = field(default_factory=dict)
+    named: Mapping[int, tuple[str, DataType]] = field(default_factory=dict)
 
     def columns(self, parsed: str) -> list[Column]:
-        """The typed columns, read from the column ``parsed`` that holds :func:`parsed_fields`."""
-        return [self._column(f"get({parsed}, {n})", n) for n in range(1, self.field_count + 1)]
+        """The typed columns of rows with ``fields`` and :func:`parsed_fields` as ``parsed``."""
+        typed = [self._column(f"get({parsed}, {n})", n) for n in range(1, self.field_count + 1)]
+        return [*typed, self._overflow(parsed).alias("overflow")]
 
     def _column(self, repetitions: str, position: int) -> Column:
         if position not in self.named:
             return F.expr(f"{repetitions} AS field_{position}")
-        name, declared = self.named[position].split()
-        data_type, repeats = declared.removesuffix("[]"), declared.endswith("[]")
+        name, declared = self.named[position]
+        repeats = isinstance(declared, list)
+        data_type = declared[0] if repeats else declared
         if data_type in _PRIMITIVES:
             # A time may come with its precision, or as the start of a range: it is the first piece.
-            piece = "r.text" if data_type == "ST" else "r.components[0][0]"
+            piece = "r.text" if data_type == ST else "r.components[0][0]"
             read, texts = _PRIMITIVES[data_type], F.expr(f"transform({repetitions}, r -> {piece})")
             return (F.transform(texts, read) if repeats else read(F.get(texts, 0))).alias(name)
         # SQL text keeps a wide layout to one call into the JVM per field instead of hundreds.
         structs = f"transform({repetitions}, r -> {_composite_sql(data_type, 'r.components')})"
         return F.expr(f"{structs if repeats else f'get({structs}, 0)'} AS `{name}`")
 
+    def _overflow(self, parsed: str) -> Column:
+        types = {position: data_type for position, (_, data_type) in self.named.items()}
+
+        def entry(repetitions: Column, position: Column) -> Column:
+            single = [n for n, data_type in types.items() if not isinstance(data_type, list)]
+            is_cut = position > self.field_count
+            is_cut |= position.isin(single) & (F.size(repetitions) > 1)
+            for primitive in (NM, SI, DTM):
+                if own := [n for n, each in types.items() if each in (primitive, [primitive])]:
+                    read = F.transform(repetitions["text"], _PRIMITIVES[primitive])
+                    is_cut |= position.isin(own) & F.exists(read, F.isnull)
+            as_written = F.struct(position, F.get("fields", position))
+            return F.when(repetitions.isNotNull() & is_cut, as_written)
+
+        return F.map_from_entries(F.array_compact(F.transform(parsed, entry)))
+
+
+def layouts_from_profile(profile_xml: str) -> dict[str, Layout]:
+    """The layout of each segment in a message profile, HL7's XML conformance format.
+
+    Each ``Field`` is named and typed by its ``Name``, ``Datatype``, ``Max`` and ``Component``
+    elements. A segment that a profile lists twice keeps its first layout.
+    """
+
+    def named(parent: ElementTree.Element, tag: str) -> Iterator[tuple[str, ElementTree.Element]]:
+        taken = {"rest", "overflow"}
+        for number, child in enumerate(parent.findall(tag), 1):
+            title = child.get("Name", tag).lower().replace("'", "")
+            name = "_".join(re.findall(r"[a-z0-9]+", title))
+            yield f"{name}_{number}" if name in taken else name, child
+            taken.add(name)
+
+    def components(parent: ElementTree.Element, tag: str = "Component") -> tuple:
+        parts = ((name, components(child, "SubComponent")) for name, child in named(parent, tag))
+        return tuple((name, inner) if inner else name for name, inner in parts)
+
+    layouts: dict[str, Layout] = {}
+    for segment in ElementTree.fromstring(profile_xml).iter("Segment"):
+        fields = {}
+        for position, (name, listed) in enumerate(named(segment, "Field"), 1):
+            data_type = _PRIMITIVE_OF.get(listed.get("Datatype")) or components(listed) or ST
+            repeats = listed.get("Max", "1") not in ("0", "1")
+            fields[position] = name, [data_type] if repeats else data_type
+        layouts.setdefault(segment.get("Name"), Layout(len(fields), fields))
+    return layouts
+
 
 def parsed_fields() -> Column:
     """A segment's ``fields`` split down to subcomponents, with escapes decoded."""
@@ -108,243 +205,271 @@ def parsed_fields() -> Column:
     return F.transform("fields", parsed)
 
 
-def _composite_sql(data_type: str, parts: str, nested: bool = False) -> str:
+def _composite_sql(components: tuple, parts: str, nested: bool = False) -> str:
+    """A struct of ``parts``, which are lists of subcomponents or, if ``nested``, subcomponents."""
+
+    def text(part: str) -> str:
+        joined = f"array_join({part}, separators.subcomponent)"
+        return f"if({part} = '', NULL, {part})" if nested else joined
+
     members = []
-    for index, member in enumerate(COMPOSITES[data_type].split()):
-        name, _, inner_type = member.partition(":")
+    for index, component in enumerate(components):
         part = f"get({parts}, {index})"
-        if nested:
-            value = f"if({part} = '', NULL, {part})"
-        elif inner_type:
-            value = f"if({part} IS NULL, NULL, {_composite_sql(inner_type, part, nested=True)})"
+        if isinstance(component, str):
+            members.append(f"'{component}', {text(part)}")
         else:
-            value = f"array_join({part}, separators.subcomponent)"
-        members.append(f"'{name}', {value}")
+            inner = _composite_sql(component[1], part, nested=True)
+            members.append(f"'{component[0]}', if({part} IS NULL, NULL, {inner})")
+    rest = f"transform(slice({parts}, {len(components) + 1}, size({parts})), p -> {text('p')})"
+    members.append(f"'rest', if(size({parts}) > {len(components)}, {rest}, NULL)")
     return f"named_struct({', '.join(members)})"
 
 
 # The 23 standard segments with their field counts in HL7 v2.9, and the fields in common use.
 STANDARD_LAYOUTS = {
     "MSH": Layout(28, {
-        1: "field_separator ST",
-        2: "encoding_characters ST",
-        3: "sending_application HD",
-        4: "sending_facility HD",
-        5: "receiving_application HD",
-        6: "receiving_facility HD",
-        7: "message_datetime DTM",
-        9: "message_type MSG",
-        10: "message_control_id ST",
-        11: "processing PT",
-        12: "version VID",
+        1: ("field_separator", ST),
+        2: ("encoding_characters", ST),
+        3: ("sending_application", HD),
+        4: ("sending_facility", HD),
+        5: ("receiving_application", HD),
+        6: ("receiving_facility", HD),
+        7: ("message_datetime", DTM),
+        8: ("security", ST),
+        9: ("message_type", MSG),
+        10: ("message_control_id", ST),
+        11: ("processing", PT),
+        12: ("version", VID),
+        18: ("character_sets", [ST]),
+        21: ("message_profiles", [EI]),
     }),
     "EVN": Layout(7, {
-        1: "event_type_code ST",
-        2: "recorded_at DTM",
-        4: "event_reason CWE",
-        5: "operators XCN[]",
-        6: "occurred_at DTM",
+        1: ("event_type_code", ST),
+        2: ("recorded_at", DTM),
+        4: ("event_reason", CWE),
+        5: ("operators", [XCN]),
+        6: ("occurred_at", DTM),
     }),
     "PID": Layout(40, {
-        1: "set_id SI",
-        3: "patient_ids CX[]",
-        5: "patient_names XPN[]",
-        7: "born_at DTM",
-        8: "sex CWE",
-        10: "races CWE[]",
-        11: "addresses XAD[]",
-        13: "home_phones XTN[]",
-        15: "primary_language CWE",
-        16: "marital_status CWE",
-        18: "account_number CX",
-        20: "driving_licence DLN",
-        22: "ethnic_groups CWE[]",
-        29: "died_at DTM",
+        1: ("set_id", SI),
+        2: ("external_id", CX),
+        3: ("patient_ids", [CX]),
+        4: ("alternate_ids", [CX]),
+        5: ("patient_names", [XPN]),
+        6: ("mothers_maiden_names", [XPN]),
+        7: ("born_at", DTM),
+        8: ("sex", CWE),
+        9: ("aliases", [XPN]),
+        10: ("races", [CWE]),
+        11: ("addresses", [XAD]),
+        13: ("home_phones", [XTN]),
+        14: ("business_phones", [XTN]),
+        15: ("primary_language", CWE),
+        16: ("marital_status", CWE),
+        17: ("religion", CWE),
+        18: ("account_number", CX),
+        19: ("social_security_number", ST),
+        20: ("driving_licence", DLN),
+        22: ("ethnic_groups", [CWE]),
+        29: ("died_at", DTM),
+        30: ("death_indicator", ST),
     }),
     "PD1": Layout(23, {
-        2: "living_arrangement CWE",
-        3: "primary_facilities XON[]",
-        4: "primary_care_providers XCN[]",
+        2: ("living_arrangement", CWE),
+        3: ("primary_facilities", [XON]),
+        4: ("primary_care_providers", [XCN]),
     }),
     "PV1": Layout(54, {
-        1: "set_id SI",
-        2: "patient_class CWE",
-        3: "assigned_location PL",
-        4: "admission_type CWE",
-        7: "attending_doctors XCN[]",
-        8: "referring_doctors XCN[]",
-        10: "hospital_service CWE",
-        14: "admit_source CWE",
-        19: "visit_number CX",
-        20: "financial_classes FC[]",
-        36: "discharge_disposition CWE",
-        37: "discharged_to DLD",
-        44: "admitted_at DTM",
-        45: "discharged_at DTM",
+        1: ("set_id", SI),
+        2: ("patient_class", CWE),
+        3: ("assigned_location", PL),
+        4: ("admission_type", CWE),
+        6: ("prior_location", PL),
+        7: ("attending_doctors", [XCN]),
+        8: ("referring_doctors", [XCN]),
+        9: ("consulting_doctors", [XCN]),
+        10: ("hospital_service", CWE),
+        14: ("admit_source", CWE),
+        17: ("admitting_doctors", [XCN]),
+        18: ("patient_type", CWE),
+        19: ("visit_number", CX),
+        20: ("financial_classes", [FC]),
+        36: ("discharge_disposition", CWE),
+        37: ("discharged_to", DLD),
+        44: ("admitted_at", DTM),
+        45: ("discharged_at", DTM),
     }),
     "PV2": Layout(50, {
-        3: "admit_reason CWE",
-        8: "expected_admit_at DTM",
-        9: "expected_discharge_at DTM",
-        10: "estimated_days_of_stay NM",
+        3: ("admit_reason", CWE),
+        8: ("expected_admit_at", DTM),
+        9: ("expected_discharge_at", DTM),
+        10: ("estimated_days_of_stay", NM),
     }),
     "NK1": Layout(41, {
-        1: "set_id SI",
-        2: "names XPN[]",
-        3: "relationship CWE",
-        4: "addresses XAD[]",
-        5: "phones XTN[]",
-        11: "job JCC",
+        1: ("set_id", SI),
+        2: ("names", [XPN]),
+        3: ("relationship", CWE),
+        4: ("addresses", [XAD]),
+        5: ("phones", [XTN]),
+        11: ("job", JCC),
     }),
     "MRG": Layout(7, {
-        1: "prior_patient_ids CX[]",
-        3: "prior_account_number CX",
-        5: "prior_visit_number CX",
-        7: "prior_patient_names XPN[]",
+        1: ("prior_patient_ids", [CX]),
+        3: ("prior_account_number", CX),
+        5: ("prior_visit_number", CX),
+        7: ("prior_patient_names", [XPN]),
     }),
     "AL1": Layout(6, {
-        1: "set_id SI",
-        2: "allergen_type CWE",
-        3: "allergen CWE",
-        4: "severity CWE",
-        5: "reactions CWE[]",
-        6: "identified_at DTM",
+        1: ("set_id", SI),
+        2: ("allergen_type", CWE),
+        3: ("allergen", CWE),
+        4: ("severity", CWE),
+        5: ("reactions", [CWE]),
+        6: ("identified_at", DTM),
     }),
     "IAM": Layout(30, {
-        1: "set_id SI",
-        2: "allergen_type CWE",
-        3: "allergen CWE",
-        4: "severity CWE",
-        5: "reactions CWE[]",
-        6: "action CWE",
-        11: "onset_at DTM",
+        1: ("set_id", SI),
+        2: ("allergen_type", CWE),
+        3: ("allergen", CWE),
+        4: ("severity", CWE),
+        5: ("reactions", [CWE]),
+        6: ("action", CWE),
+        11: ("onset_at", DTM),
     }),
     "DG1": Layout(26, {
-        1: "set_id SI",
-        3: "diagnosis CWE",
-        5: "diagnosed_at DTM",
-        6: "diagnosis_type CWE",
-        15: "priority NM",
-        16: "diagnosing_clinicians XCN[]",
+        1: ("set_id", SI),
+        3: ("diagnosis", CWE),
+        5: ("diagnosed_at", DTM),
+        6: ("diagnosis_type", CWE),
+        15: ("priority", NM),
+        16: ("diagnosing_clinicians", [XCN]),
     }),
     "PR1": Layout(25, {
-        1: "set_id SI",
-        3: "procedure CWE",
-        5: "performed_at DTM",
-        7: "minutes NM",
-        11: "surgeons XCN[]",
+        1: ("set_id", SI),
+        3: ("procedure", CWE),
+        5: ("performed_at", DTM),
+        7: ("minutes", NM),
+        11: ("surgeons", [XCN]),
     }),
     "ORC": Layout(38, {
-        1: "order_control ST",
-        2: "placer_order_number EI",
-        3: "filler_order_number EI",
-        5: "order_status ST",
-        9: "transaction_at DTM",
-        12: "ordering_providers XCN[]",
-        21: "ordering_facilities XON[]",
+        1: ("order_control", ST),
+        2: ("placer_order_number", EI),
+        3: ("filler_order_number", EI),
+        4: ("placer_group_number", EI),
+        5: ("order_status", ST),
+        9: ("transaction_at", DTM),
+        10: ("entered_by", [XCN]),
+        12: ("ordering_providers", [XCN]),
+        21: ("ordering_facilities", [XON]),
     }),
     "OBR": Layout(55, {
-        1: "set_id SI",
-        2: "placer_order_number EI",
-        3: "filler_order_number EI",
-        4: "service CWE",
-        7: "observed_at DTM",
-        9: "collection_volume CQ",
-        15: "specimen_source SPS",
-        16: "ordering_providers XCN[]",
-        22: "reported_at DTM",
-        23: "charge MOC",
-        24: "diagnostic_section ST",
-        25: "result_status ST",
-        26: "parent_result PRL",
-        32: "interpreter NDL",
+        1: ("set_id", SI),
+        2: ("placer_order_number", EI),
+        3: ("filler_order_number", EI),
+        4: ("service", CWE),
+        7: ("observed_at", DTM),
+        8: ("observation_ended_at", DTM),
+        9: ("collection_volume", CQ),
+        15: ("specimen_source", SPS),
+        16: ("ordering_providers", [XCN]),
+        22: ("reported_at", DTM),
+        23: ("charge", MOC),
+        24: ("diagnostic_section", ST),
+        25: ("result_status", ST),
+        26: ("parent_result", PRL),
+        28: ("result_copies_to", [XCN]),
+        31: ("reasons_for_study", [CWE]),
+        32: ("interpreter", NDL),
     }),
     "OBX": Layout(33, {
-        1: "set_id SI",
-        2: "value_type ST",
-        3: "observation CWE",
-        4: "sub_id OG",
-        5: "observation_values ST[]",
-        6: "units CWE",
-        7: "normal_range ST",
-        8: "interpretations CWE[]",
-        11: "result_status ST",
-        14: "observed_at DTM",
-        16: "observers XCN[]",
-        19: "analysed_at DTM",
+        1: ("set_id", SI),
+        2: ("value_type", ST),
+        3: ("observation", CWE),
+        4: ("sub_id", OG),
+        5: ("observation_values", [ST]),
+        6: ("units", CWE),
+        7: ("normal_range", ST),
+        8: ("interpretations", [CWE]),
+        11: ("result_status", ST),
+        14: ("observed_at", DTM),
+        15: ("producer", CWE),
+        16: ("observers", [XCN]),
+        17: ("methods", [CWE]),
+        18: ("equipment", [EI]),
+        19: ("analysed_at", DTM),
     }),
     "NTE": Layout(9, {
-        1: "set_id SI",
-        2: "source ST",
-        3: "comments ST[]",
-        4: "comment_type CWE",
+        1: ("set_id", SI),
+        2: ("source", ST),
+        3: ("comments", [ST]),
+        4: ("comment_type", CWE),
     }),
     "SPM": Layout(35, {
-        1: "set_id SI",
-        2: "specimen_id EIP",
-        4: "specimen_type CWE",
-        8: "source_site CWE",
-        17: "collected_at DTM",
-        18: "received_at DTM",
+        1: ("set_id", SI),
+        2: ("specimen_id", EIP),
+        4: ("specimen_type", CWE),
+        8: ("source_site", CWE),
+        17: ("collected_at", DTM),
+        18: ("received_at", DTM),
     }),
     "IN1": Layout(55, {
-        1: "set_id SI",
-        2: "health_plan CWE",
-        3: "insurer_ids CX[]",
-        4: "insurer_names XON[]",
-        8: "group_number ST",
-        12: "plan_starts_at DTM",
-        13: "plan_ends_at DTM",
-        14: "authorization AUI",
-        16: "insured_names XPN[]",
-        36: "policy_number ST",
+        1: ("set_id", SI),
+        2: ("health_plan", CWE),
+        3: ("insurer_ids", [CX]),
+        4: ("insurer_names", [XON]),
+        8: ("group_number", ST),
+        12: ("plan_starts_at", DTM),
+        13: ("plan_ends_at", DTM),
+        14: ("authorization", AUI),
+        16: ("insured_names", [XPN]),
+        36: ("policy_number", ST),
     }),
     "GT1": Layout(57, {
-        1: "set_id SI",
-        2: "guarantor_ids CX[]",
-        3: "guarantor_names XPN[]",
-        5: "addresses XAD[]",
-        11: "relationship CWE",
+        1: ("set_id", SI),
+        2: ("guarantor_ids", [CX]),
+        3: ("guarantor_names", [XPN]),
+        5: ("addresses", [XAD]),
+        11: ("relationship", CWE),
     }),
     "FT1": Layout(56, {
-        1: "set_id SI",
-        2: "transaction_id ST",
-        4: "transaction_at DTM",
-        6: "transaction_type CWE",
-        7: "transaction_code CWE",
-        10: "quantity NM",
-        11: "extended_amount CP",
-        12: "unit_amount CP",
+        1: ("set_id", SI),
+        2: ("transaction_id", ST),
+        4: ("transaction_at", DTM),
+        6: ("transaction_type", CWE),
+        7: ("transaction_code", CWE),
+        10: ("quantity", NM),
+        11: ("extended_amount", CP),
+        12: ("unit_amount", CP),
     }),
     "RXA": Layout(29, {
-        1: "give_counter NM",
-        2: "administration_counter NM",
-        3: "started_at DTM",
-        4: "ended_at DTM",
-        5: "substance CWE",
-        6: "amount NM",
-        7: "units CWE",
-        15: "lot_numbers ST[]",
-        20: "completion_status ST",
+        1: ("give_counter", NM),
+        2: ("administration_counter", NM),
+        3: ("started_at", DTM),
+        4: ("ended_at", DTM),
+        5: ("substance", CWE),
+        6: ("amount", NM),
+        7: ("units", CWE),
+        15: ("lot_numbers", [ST]),
+        20: ("completion_status", ST),
     }),
     "SCH": Layout(28, {
-        1: "placer_appointment_id EI",
-        2: "filler_appointment_id EI",
-        7: "appointment_reason CWE",
-        8: "appointment_type CWE",
-        9: "duration NM",
-        10: "duration_units CWE",
-        11: "timings TQ[]",
-        25: "filler_status CWE",
+        1: ("placer_appointment_id", EI),
+        2: ("filler_appointment_id", EI),
+        7: ("appointment_reason", CWE),
+        8: ("appointment_type", CWE),
+        9: ("duration", NM),
+        10: ("duration_units", CWE),
+        11: ("timings", [TQ]),
+        25: ("filler_status", CWE),
     }),
     "TXA": Layout(28, {
-        1: "set_id SI",
-        2: "document_type CWE",
-        3: "content_presentation ST",
-        4: "activity_at DTM",
-        9: "originators XCN[]",
-        12: "document_number EI",
-        17: "completion_status ST",
+        1: ("set_id", SI),
+        2: ("document_type", CWE),
+        3: ("content_presentation", ST),
+        4: ("activity_at", DTM),
+        9: ("originators", [XCN]),
+        12: ("document_number", EI),
+        17: ("completion_status", ST),
     }),
 }
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -12,8 +13,9 @@ from millrace.jobs.hl7 import hl7_all_segment_tables, hl7_folder_ingest
 from millrace.operators.hl7 import all_segments, split_messages, with_fields
 from millrace.operators.screening import REASON
 from millrace.sinks.store import REJECTS, Store
-from millrace.standards.fhir import BASE_R4, R4_ELEMENTS, profile_named
-from millrace.standards.hl7 import COMPOSITES, STANDARD_LAYOUTS, Layout, parsed_fields
+from millrace.standards import hl7
+from millrace.standards.fhir import BASE_R4, R4_ELEMENTS, profile_from_definitions, profile_named
+from millrace.standards.hl7 import STANDARD_LAYOUTS, Layout, layouts_from_profile, parsed_fields
 from tests.helpers import at, frame, land, records, tuples, values
 from tests.models import clinical
 
@@ -25,6 +27,40 @@ def filled(value):
     return [filled(element) for element in value] if isinstance(value, list) else value
 
 
+def typed_segment(layout, line):
+    segments = all_segments(split_messages(frame("text string", [(f"MSH|^~\\&\r{line}",)])))
+    parsed = with_fields(segments, "ZZZ").withColumn("parsed", parsed_fields())
+    (row,) = records(parsed.where("segment_no = 2").select(layout.columns("parsed")))
+    return row
+
+
+DOCTOR = {"id": "7", "family_name": "Doe", "given_name": "Jo"}
+MORNING = utc("2025-03-09T08:30")
+# By segment: the position of a field, what is written there, and its column and value.
+SEGMENT_FIELDS = {
+    "EVN": (6, "202503090830", "occurred_at", MORNING),
+    "PD1": (3, "Clinic^^12", "primary_facilities", [{"name": "Clinic", "id_number": "12"}]),
+    "PV1": (9, "7^Doe^Jo^^^^^^^^^^NPI", "consulting_doctors", [DOCTOR | {"id_type_code": "NPI"}]),
+    "PV2": (10, "2.5", "estimated_days_of_stay", 2.5),
+    "NK1": (4, "^^Ayr^^^^^^^0042", "addresses", [{"city": "Ayr", "census_tract": "0042"}]),
+    "MRG": (1, "3~4^^^^MR", "prior_patient_ids", [{"id": "3"}, {"id": "4", "type_code": "MR"}]),
+    "AL1": (5, "rash~itch", "reactions", [{"code": "rash"}, {"code": "itch"}]),
+    "IAM": (6, "A^Add", "action", {"code": "A", "text": "Add"}),
+    "DG1": (3, "J45^^I10", "diagnosis", {"code": "J45", "coding_system": "I10"}),
+    "PR1": (11, "7^Doe^Jo", "surgeons", [DOCTOR]),
+    "ORC": (2, "9^WARD", "placer_order_number", {"entity_id": "9", "namespace_id": "WARD"}),
+    "OBR": (32, "7&Doe&Jo", "interpreter", {"person": DOCTOR}),
+    "NTE": (3, "a\\S\\b", "comments", ["a^b"]),
+    "SPM": (2, "^8", "specimen_id", {"filler": {"entity_id": "8"}}),
+    "IN1": (36, "P-1", "policy_number", "P-1"),
+    "GT1": (3, "Li" + "^" * 14 + "Jo", "guarantor_names", [{"family_name": "Li", "rest": ["Jo"]}]),
+    "FT1": (11, "9.50&EUR", "extended_amount", {"price": {"amount": "9.50", "currency": "EUR"}}),
+    "RXA": (6, ".5", "amount", 0.5),
+    "SCH": (11, "^^30^^^^^call", "timings", [{"duration": "30", "text": "call"}]),
+    "TXA": (4, "202503090930+0100", "activity_at", MORNING),
+}
+
+
 class TestSegmentTables:
     MESSAGE = "\r".join(
         [
@@ -33,6 +69,7 @@ class TestSegmentTables:
             "OBX|0|TX|c^Note||one\\F\\two~three",
             "ZBD|4.5|x^y&z~w",
             "ZZZ|kept",
+            *(name + "|" * place + text for name, (place, text, _, _) in SEGMENT_FIELDS.items()),
         ]
     )
 
@@ -42,8 +79,7 @@ class TestSegmentTables:
         folder = tmp_path_factory.mktemp("segments")
         file = {"file_name": "a", "payload": cls.MESSAGE, "is_base64": False, "create_time": at(0)}
         land(folder, "hl7_files", [file])
-        layouts = {name: STANDARD_LAYOUTS[name] for name in ("MSH", "PID", "OBX")}
-        layouts["ZBD"] = Layout(2, {1: "bed_length NM"})
+        layouts = STANDARD_LAYOUTS | {"ZBD": Layout(2, {1: ("bed_length", hl7.NM)})}
         for _ in range(2):
             hl7_all_segment_tables(spark, str(folder), str(folder), layouts)
         store = Store.of_job(spark, str(folder), "hl7_all_segment_tables")
@@ -83,17 +119,47 @@ class TestSegmentTables:
         ]
         assert row_of("generic")["field_1"][0]["text"] == "kept"
 
-    def test_every_data_type_reads_a_full_value_into_all_of_its_parts(self):
-        types = ["ST", "NM", "SI", "DTM", *COMPOSITES]
-        layout = Layout(len(types), {n: f"{name} {name}[]" for n, name in enumerate(types, 1)})
-        value = "^".join(["&".join(["2025"] * 12)] * 12)
-        text = "MSH|^~\\&\rZZZ" + f"|{value}~{value}" * len(types)
-        segments = all_segments(split_messages(frame("text string", [(text,)])))
-        parsed = with_fields(segments, "ZZZ").withColumn("parsed", parsed_fields())
-        (row,) = records(parsed.where("segment_no = 2").select(layout.columns("parsed")))
-        assert list(row) == types
+    @pytest.mark.parametrize("segment", sorted(STANDARD_LAYOUTS.keys() - {"MSH", "PID", "OBX"}))
+    def test_the_other_tables_hold_their_values(self, row_of, segment):
+        _, _, column, value = SEGMENT_FIELDS[segment]
+        row = row_of(segment.lower())
+        assert (row[column], row["overflow"]) == (value, {})
+
+    def test_no_composite_loses_a_component_or_subcomponent(self):
+        types = {k: v for k, v in vars(hl7).items() if isinstance(v, tuple) and k[0].isupper()}
+        layout = Layout(len(types), {n: (name, [types[name]]) for n, name in enumerate(types, 1)})
+        value = "^".join("&".join(f"{part}.{sub}" for sub in range(13)) for part in range(26))
+        row = typed_segment(layout, "ZZZ" + f"|{value}~{value}" * len(types))
+        assert row.pop("overflow") == {} and list(row) == list(types)
         assert row == filled(row)
-        assert all(first == second is not None for first, second in row.values())
+        pieces = re.compile(r"\d+\.\d+").findall
+        assert all(pieces(str(repetitions)) == pieces(value) * 2 for repetitions in row.values())
+
+    def test_what_no_column_holds_in_full_overflows(self):
+        types = [hl7.ST, hl7.NM, [hl7.SI], hl7.DTM, hl7.HD, hl7.NM]
+        layout = Layout(7, {n: (f"f{n}", data_type) for n, data_type in enumerate(types, 1)})
+        row = typed_segment(layout, "ZZZ|a~b|<5|1~x|2025^2026|h~i|7|j~k||past")
+        assert row["overflow"] == {1: "a~b", 2: "<5", 3: "1~x", 4: "2025^2026", 5: "h~i", 9: "past"}
+        assert (row["f1"], row["f3"], row["f4"]) == ("a", [1, None], utc("2025-01-01"))
+
+    def test_a_message_profile_names_and_types_every_field(self):
+        profile = """<HL7v2xConformanceProfile><SegGroup><Segment Name="ZPT">
+            <Field Name="Set ID - ZPT" Max="1" Datatype="SI"/>
+            <Field Name="Pet's Tag" Max="*" Datatype="CX">
+                <Component Name="ID"/>
+                <Component Name="Issuer">
+                    <SubComponent Name="ID"/><SubComponent Name="ID"/>
+                </Component>
+            </Field>
+            <Field Name="Born" Datatype="TS"><Component Name="Time"/></Field>
+        </Segment></SegGroup></HL7v2xConformanceProfile>"""
+        row = typed_segment(layouts_from_profile(profile)["ZPT"], "ZPT|1|5^a&b~6|20200101")
+        assert filled(row) == {
+            "set_id_zpt": 1,
+            "pets_tag": [{"id": "5", "issuer": {"id": "a", "id_2": "b"}}, {"id": "6"}],
+            "born": utc("2020-01-01"),
+            "overflow": {},
+        }
 
     def test_every_segment_of_the_sample_is_in_its_table(self, spark, sample_dir):
         names = (s[0] for message in clinical.hl7_messages(sample_dir) for s in message.segments())
@@ -129,6 +195,26 @@ def test_a_real_folder_is_read_window_by_window(spark, tmp_path):
     assert store.progress["rejected"] == 1
 
 
+LINKS = [{"reference": "Other/1"}]
+# By resource type: an element, its column, and a value that the column holds as it is.
+RESOURCE_ELEMENTS = {
+    "AllergyIntolerance": ("onsetAge", "onset_age", {"value": 4.0, "unit": "a"}),
+    "CarePlan": ("basedOn", "based_on", LINKS),
+    "Condition": ("onsetString", "onset_string", "\ufdd0 in childhood"),
+    "Coverage": ("class", "class", [{"type": {"text": "plan"}, "value": "B"}]),
+    "Device": ("deviceName", "device_name", [{"name": "Pump", "type": "model-name"}]),
+    "DiagnosticReport": ("presentedForm", "presented_form", [{"title": "Report", "size": 9}]),
+    "DocumentReference": ("context", "context", {"encounter": LINKS}),
+    "Encounter": ("reasonReference", "reason_reference", LINKS),
+    "Goal": ("target", "target", [{"detailQuantity": {"value": 70.0}, "dueDate": "2026-01"}]),
+    "Immunization": ("protocolApplied", "protocol_applied", [{"doseNumberPositiveInt": 2}]),
+    "MedicationRequest": ("dosageInstruction", "dosage_instruction", [{"site": {"text": "arm"}}]),
+    "Observation": ("valueQuantity", "value_quantity", {"value": 5.0, "comparator": "<"}),
+    "Patient": ("address", "address", [{"line": ["1 Main St"], "state": "VT"}]),
+    "Procedure": ("performedRange", "performed_range", {"low": {"value": 1.0}}),
+}
+
+
 class TestResourceTables:
     def land_bundle(self, folder, *resources):
         versioned = {"id": "1", "meta": {"lastUpdated": "2025-03-01T00:00:00Z"}}
@@ -152,7 +238,7 @@ class TestResourceTables:
         shown = ["code", "effective_period", "issued", "value_quantity", "subject", "component"]
         assert filled(records(store.read("Observation").select(shown))) == [
             {
-                "code": {"coding": [{"code": "8867-4"}], "text": '{"no":"text"}'},
+                "code": {"coding": [{"code": "8867-4", "version": "2"}], "text": '{"no":"text"}'},
                 "effective_period": {"start": utc("2025-03-09T02:30"), "end": utc("2025-04-01")},
                 "issued": utc("2025-03-09T06:00"),
                 "value_quantity": {"value": 61.5},
@@ -169,8 +255,41 @@ class TestResourceTables:
         patients = fhir_patient_sync(spark, str(tmp_path), profile="uk_core")
         assert tuples(patients, "national_number", "ethnic_category") == [("0", None)]
 
-    def test_an_unknown_profile_falls_back_to_the_base(self):
+    def test_an_unknown_profile_falls_back_to_the_base(self, caplog):
         assert profile_named("elsewhere") is BASE_R4
+        assert "no FHIR profile 'elsewhere'" in caplog.text
+
+    def test_every_table_has_its_values_and_keeps_elements_without_a_column(self, spark, tmp_path):
+        assert RESOURCE_ELEMENTS.keys() == R4_ELEMENTS.keys()
+        resources = [
+            {"resourceType": table, element: value, "unheardOf": {"a": [1]}}
+            for table, (element, _, value) in RESOURCE_ELEMENTS.items()
+        ]
+        self.land_bundle(tmp_path, *resources)
+        fhir_all_resource_tables(spark, str(tmp_path), str(tmp_path))
+        store = Store.of_job(spark, str(tmp_path), "fhir_all_resource_tables")
+        for table, (_, column, value) in RESOURCE_ELEMENTS.items():
+            (row,) = filled(records(store.read(table).select(column, "other_elements")))
+            assert (row[column], row["other_elements"]["unheardOf"]) == (value, '{"a":[1]}')
+
+    def test_structure_definitions_type_every_element(self, spark, tmp_path):
+        listed = [
+            ("status", "1", "code"),
+            ("version", "*", "BackboneElement"),
+            ("version.value", "1", "string"),
+            ("version.since[x]", "1", "dateTime", "Age"),
+        ]
+        elements = [
+            {"path": f"Device.{path}", "max": most, "type": [{"code": code} for code in codes]}
+            for path, most, *codes in listed
+        ]
+        profile = profile_from_definitions([{"type": "Device", "snapshot": {"element": elements}}])
+        versions = [{"value": "2", "sinceDateTime": "2025-03-09"}, {"sinceAge": {"value": 3}}]
+        self.land_bundle(tmp_path, {"resourceType": "Device", "version": versions})
+        fhir_all_resource_tables(spark, str(tmp_path), str(tmp_path), profile)
+        devices = Store.of_job(spark, str(tmp_path), "fhir_all_resource_tables").read("Device")
+        versions[0]["sinceDateTime"] = utc("2025-03-09")
+        assert filled(values(devices, "version")) == [versions]
 
     def test_every_current_resource_of_the_sample_is_in_its_table(self, spark, sample_dir):
         types = (row["resource_type"] for row in clinical.fhir_resource_sync(sample_dir))
