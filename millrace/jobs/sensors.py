@@ -164,18 +164,15 @@ def sensor_summary_time_weighted(
 
 def sensor_value_at_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each tag's recorded and interpolated value at the start of every frame on its element."""
-    points = materialize(_points(spark, source_dir))
-    probes = _frame_tags(spark, source_dir, points).select(
-        "frame_webid", "tag", F.col("start").alias("ts")
-    )
+    points, spans = _framed_points(spark, source_dir)
+    probes = spans.select("frame_webid", "tag", F.col("start").alias("ts"))
     values = timeseries.values_at(probes, points, "frame_webid")
     return values.withColumnsRenamed({"tag": "tag_webid", "ts": "query_time"})
 
 
 def event_frame_sensor_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each tag of an element measured during each batch, downtime or alarm on it."""
-    points = materialize(_points(spark, source_dir))
-    spans = _frame_tags(spark, source_dir, points)
+    points, spans = _framed_points(spark, source_dir)
     summary = timeseries.summarize_spans(spans, points, "frame_webid")
     return summary.withColumnRenamed("tag", "tag_webid")
 
@@ -214,23 +211,23 @@ def clustered_table_write(
     )
 
 
-def _points(spark: SparkSession, source_dir: str) -> DataFrame:
+def _points(spark: SparkSession, source_dir: str, tags: DataFrame | None = None) -> DataFrame:
     readings = read_table(spark, source_dir, "sensor_values").withColumnRenamed("tag_webid", "tag")
+    if tags is not None:
+        readings = readings.join(tags, "tag", "left_semi")
     return timeseries.corrected_values(readings, "reading_id").where(F.isnotnull("value"))
 
 
-def _frame_tags(spark: SparkSession, source_dir: str, points: DataFrame) -> DataFrame:
-    """Each started frame with each tag of its primary element that has any point."""
-    tags = (
-        read_table(spark, source_dir, "plant_elements")
-        .select(F.col("parent_webid").alias("element"), F.col("webid").alias("tag"))
-        .join(points.select("tag").distinct(), "tag")
-    )
+def _framed_points(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The points of the tags whose element has a started frame, and each such frame per tag."""
     frames = (
         read_table(spark, source_dir, "event_frames")
         .where(F.isnotnull("start_time"))
         .select("webid", "primary_element_webid", "start_time", "end_time")
         .toDF("frame_webid", "element", "start", "end")
-        .distinct()
     )
-    return materialize(fan_out(frames, tags, ["element"]).drop("element"))
+    elements = read_table(spark, source_dir, "plant_elements")
+    tags = elements.select(F.col("parent_webid").alias("element"), F.col("webid").alias("tag"))
+    points = materialize(_points(spark, source_dir, tags.join(frames, "element", "left_semi")))
+    measured = tags.join(points.select("tag").distinct(), "tag")
+    return points, materialize(fan_out(frames.distinct(), measured, ["element"]).drop("element"))

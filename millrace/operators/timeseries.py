@@ -212,16 +212,21 @@ def _with_next(points: DataFrame) -> DataFrame:
 
 
 def _per_period(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    """One row per ``period`` from first to last, in runs, so that a long gap is no huge array."""
-    run, last_of_row = F.col("_run"), F.col("_last")
-    return (
-        rows.withColumns({"_first": first, "_last": last})
-        .where(F.col("_first") <= last_of_row)
-        .withColumn("_run", F.explode(F.sequence("_first", "_last", F.lit(_PERIODS_PER_RUN))))
-        .withColumn(
-            "period", F.explode(F.sequence(run, F.least(run + _PERIODS_PER_RUN - 1, last_of_row)))
-        )
+    """One row per ``period`` from first to last.
+
+    One wrong clock makes a gap of years. Such a gap is cut into runs, and only those are shuffled,
+    so that many tasks fill it.
+    """
+    spans, run = rows.withColumns({"_first": first, "_last": last}), F.lit(_PERIODS_PER_RUN)
+    periods = F.col("_last") - F.col("_first") + 1
+    runs = (
+        spans.where(periods > run)
+        .withColumn("_first", F.explode(F.sequence("_first", "_last", run)))
+        .withColumn("_last", F.least(F.col("_first") + run - 1, "_last"))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "tag", "_first")
     )
+    short = spans.where(periods.between(1, run))
+    return short.union(runs).withColumn("period", F.explode(F.sequence("_first", "_last")))
 
 
 def _on_line(before: Column, after: Column, at: Column) -> Column:

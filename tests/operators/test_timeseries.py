@@ -3,10 +3,11 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.instants import MINUTE
 from millrace.operators import timeseries
-from tests.helpers import assert_same_rows, at, frame, tuples
+from tests.helpers import assert_same_rows, at, frame, tuples, values
 
 POINTS = "tag string, ts timestamp, value double"
 SECONDS = sorted([60, *Random(5).sample(range(61, 900), 120), 4000])
@@ -102,3 +103,12 @@ def test_a_plot_keeps_both_ends_and_the_earliest_peaks():
     rows = frame(POINTS, [("t", at(second), value) for second, value in enumerate(heights)])
     chosen = timeseries.plot_points(rows, at(0), at(6), intervals=1)
     assert tuples(chosen, "ts") == [(at(second),) for second in (0, 1, 3, 5)]
+
+
+def test_a_gap_of_ten_years_is_filled_by_several_tasks():
+    minutes = 3653 * 24 * 60
+    ends = frame(POINTS, [("t", at(0), 0.0), ("t", at(60 * minutes), 1.0)])
+    filled = timeseries.interpolate(ends, MINUTE)
+    per_task = values(filled.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == minutes + 1
+    assert max(per_task) < 2 * minutes / ends.sparkSession.sparkContext.defaultParallelism
