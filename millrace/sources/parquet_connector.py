@@ -2,40 +2,26 @@
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem
+import pyarrow.dataset as ds
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace import filesystem
-from millrace.instants import utc
 from millrace.sources.catalog import TableInfo
 from millrace.sources.connector import Connector, Request
 
-_SLICE_BYTES = 128 * 2**20
+_FORMAT = ds.ParquetFileFormat(coerce_int96_timestamp_unit="us")
 _MAX_TABLES = 10_000
 
 
-class FileSlice(NamedTuple):
-    """Run ``number`` of ``runs`` equal runs of a file's rows."""
-
-    path: str
-    number: int
-    runs: int
-
-
 @dataclass(frozen=True)
 class ParquetConnector(Connector):
-    """Serves the Parquet file or folder at ``uri`` as Arrow batches, in slices of even size.
+    """Serves the Parquet file or folder at ``uri`` through ``pyarrow.dataset``.
 
     With a ``deleted_column``, rows that have it set are served as deletes and the others as rows.
     ``min_slices`` can also be given as an option of a read.
@@ -72,65 +58,32 @@ class ParquetConnector(Connector):
     def tables(self) -> Mapping[str, TableInfo]:
         return self.catalog
 
-    def slices(self, request: Request) -> list[FileSlice]:
-        """Runs of rows rather than windows, so that a file is read once for all windows."""
-        sizes = self._file_sizes()
-        wanted = int(request.options.get("min_slices", self.min_slices))
-        slice_bytes = min(math.ceil(sum(sizes.values()) / wanted), _SLICE_BYTES)
-        runs = {path: math.ceil(size / slice_bytes) for path, size in sorted(sizes.items())}
-        return [FileSlice(path, number, n) for path, n in runs.items() for number in range(n)]
+    def slices(self, request: Request) -> list[ds.Fragment]:
+        """The files or, if they are few, those of their row groups that may hold wanted rows."""
+        export = ds.dataset(self.uri, self._schema(request), _FORMAT)
+        files = list(export.get_fragments())
+        if len(files) >= int(request.options.get("min_slices", self.min_slices)):
+            return files
+        wanted = self._condition(request)
+        return [group for file in files for group in file.split_by_row_group(wanted, export.schema)]
 
-    def read(self, request: Request, piece: FileSlice) -> Iterator[pa.RecordBatch]:
-        cursor = self.catalog[request.table].cursor
-        needed = {*request.schema.names, self.table_column, self.deleted_column, cursor} - {None}
-        wanted, schema = self._condition(request, cursor), to_arrow_schema(request.schema)
-        storage, _ = FileSystem.from_uri(self.uri)
-        with storage.open_input_file(piece.path) as stream:
-            file = pq.ParquetFile(stream, coerce_int96_timestamp_unit="us")
-            for group, first, stop in _row_ranges(file.metadata, piece):
-                if _may_match(file.metadata.row_group(group), cursor, request):
-                    rows = file.read_row_group(group, sorted(needed), use_threads=False)[first:stop]
-                    yield from rows.filter(wanted).select(schema.names).cast(schema).to_batches()
+    def read(self, request: Request, piece: ds.Fragment) -> Iterator[pa.RecordBatch]:
+        schema, wanted = self._schema(request), self._condition(request)
+        return piece.to_batches(schema, request.schema.names, wanted, use_threads=False)
 
-    def _file_sizes(self) -> dict[str, int]:
-        """The data files; like Spark, this skips every name that starts with ``_`` or ``.``."""
-        storage, root = FileSystem.from_uri(self.uri)
-        found = [storage.get_file_info(root)]
-        if not found[0].is_file:
-            found = storage.get_file_info(FileSelector(root, recursive=True))
-        visible = (each for each in found if not re.search("/[_.]", each.path.removeprefix(root)))
-        return {each.path: each.size for each in visible if each.is_file}
+    def _schema(self, request: Request) -> pa.Schema:
+        return to_arrow_schema(self.catalog[request.table].schema)
 
-    def _condition(self, request: Request, cursor: str | None) -> pc.Expression:
-        condition = pc.scalar(not request.deletes)
+    def _condition(self, request: Request) -> ds.Expression:
+        condition = ds.scalar(not request.deletes)
         if self.deleted_column:
-            condition = pc.field(self.deleted_column) == request.deletes
+            condition = ds.field(self.deleted_column) == request.deletes
         if self.table_column:
-            condition &= pc.field(self.table_column) == request.table
+            condition &= ds.field(self.table_column) == request.table
         if request.windows:
+            cursor = ds.field(self.catalog[request.table].cursor)
             after, until = request.windows[0][0], request.windows[-1][1]
-            in_utc = pc.field(cursor).cast(pa.timestamp("us", "UTC"))
-            condition &= in_utc <= until
+            condition &= cursor <= until
             if after is not None:
-                condition &= in_utc > after
+                condition &= cursor > after
         return condition
-
-
-def _row_ranges(metadata: pq.FileMetaData, piece: FileSlice) -> Iterator[tuple[int, int, int]]:
-    """The row groups that a slice touches, each with the range of its rows that the slice owns."""
-    first, stop = (metadata.num_rows * n // piece.runs for n in (piece.number, piece.number + 1))
-    for group in range(metadata.num_row_groups):
-        size = metadata.row_group(group).num_rows
-        if max(first, 0) < min(stop, size):
-            yield group, max(first, 0), min(stop, size)
-        first, stop = first - size, stop - size
-
-
-def _may_match(group: pq.RowGroupMetaData, cursor: str | None, request: Request) -> bool:
-    """Whether a row group's statistics leave open that it has cursors in the requested windows."""
-    chunks = map(group.column, range(group.num_columns))
-    statistics = next((c.statistics for c in chunks if c.path_in_schema == cursor), None)
-    if not request.windows or statistics is None or not statistics.has_min_max:
-        return True
-    after, until = request.windows[0][0], request.windows[-1][1]
-    return utc(statistics.min) <= until and (after is None or utc(statistics.max) > after)
