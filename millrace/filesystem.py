@@ -28,6 +28,11 @@ class FileSystem:
         """Bytes in a file, or in everything below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def version(self, path: str) -> str:
+        """A file's size and time of modification, which change when it is rewritten."""
+        status = self._fs.getFileStatus(self._path(path))
+        return f"{status.getLen()} bytes, modified {status.getModificationTime()}"
+
     def file_count(self, path: str) -> int:
         return self._fs.getContentSummary(self._path(path)).getFileCount()
 

@@ -37,6 +37,8 @@ WEB_METRICS = {
 }
 _DATE_DIMENSIONS = ("date", "firstSessionDate")
 
+LAST_REPORTED_POINT = Upsert(["chart", "day", "segment"], [*ARRIVAL, "day_no"])
+
 
 def event_lines_sync(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
@@ -117,7 +119,9 @@ def web_report_sync(
 
 
 def report_rows(
-    pages: DataFrame, dimensions: Mapping[str, str], metrics: Mapping[str, tuple[str, str]]
+    pages: DataFrame,
+    dimensions: Mapping[str, str] = WEB_DIMENSIONS,
+    metrics: Mapping[str, tuple[str, str]] = WEB_METRICS,
 ) -> DataFrame:
     """Match the values of each row, by position, to the headers of its own page."""
     report, row = Json("document"), Json("record")
@@ -151,10 +155,9 @@ def dashboard_series_sync(
 ) -> DataFrame:
     """Unpivot dashboard matrices into one row per chart, day and segment, as last reported."""
     store = Store.of_job(spark, warehouse, "dashboard_series_sync")
-    last_reported = Upsert(["chart", "day", "segment"], [*ARRIVAL, "day_no"])
     pages = read_feed(spark, source_dir, "user_series")
-    points = load_records(store, pages, series_points, "series", last_reported)
-    return points.drop(*last_reported.order)
+    points = load_records(store, pages, series_points, "series", LAST_REPORTED_POINT)
+    return points.drop(*LAST_REPORTED_POINT.order)
 
 
 def series_points(pages: DataFrame) -> DataFrame:

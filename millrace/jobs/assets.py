@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import non_empty, or_empty, strip
 from millrace.functions.values import text_map
 from millrace.instants import Instant, utc
+from millrace.operators.changes import latest_per_key
 from millrace.operators.hierarchy import roll_up, walk_hierarchy
 from millrace.operators.relations import overlapping, primary_and_referenced
 from millrace.operators.shaping import map_to_rows
@@ -59,7 +60,8 @@ def event_frame_load(
 ) -> DataFrame:
     """Append the frames that overlap the time since the last run, or at first the lookback.
 
-    An open frame overlaps run after run. It is appended once while open and once when it has ended.
+    An open frame overlaps run after run. It is appended once while open and once when it has ended,
+    and returned as it last stood.
     """
     store = Store.of_job(spark, warehouse, "event_frame_load")
     since = utc(store.progress.get("range_end") or utc(run_start) - timedelta(days=lookback_days))
@@ -75,7 +77,7 @@ def event_frame_load(
     with store.transaction() as transaction:
         transaction.append_missing("frames", frames, ["webid", "end_time"])
         transaction.progress["range_end"] = until.isoformat()
-    return store.read("frames")
+    return latest_per_key(store.read("frames"), ["webid"], ["end_time"])
 
 
 def event_frame_elements(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,18 +12,23 @@ from millrace.jobs import (
     crm,
     fhir,
     imaging,
+    mail,
     odata,
     registers,
+    sheets,
     shop,
     surveys,
+    videos,
     workplace,
 )
-from millrace.operators.hl7 import all_segments, split_messages
+from millrace.operators.hl7 import all_segments, screen_files, split_messages
+from millrace.operators.screening import rejected
 from millrace.plans.loads import Parser
+from millrace.sinks.rules import Upsert
 from millrace.sources.catalog import Flow
 from millrace.sources.hl7 import decoded_files
 from millrace.sources.landing import LandedTable
-from millrace.sources.pages import ARRIVAL
+from millrace.sources.pages import ARRIVAL, PAGE_ARRIVAL
 
 _DELIVERY = ("delivery_id",)
 
@@ -42,13 +47,29 @@ def _feed(
     return LandedTable("api_pages", flow, keys, cursor, tiebreak, records)
 
 
+def _merged(
+    feeds: Sequence[str], parse: Parser, rule: Upsert, present: Parser | None = None
+) -> LandedTable:
+    """A table that is merged by the rule of its own job."""
+
+    def records(pages: DataFrame) -> DataFrame:
+        return parse(pages.where(F.col("feed").isin(*feeds)))
+
+    cursor, *tiebreak = rule.order
+    order = cursor, tiebreak or [cursor]
+    return LandedTable("api_pages", Flow.CDC, rule.keys, *order, records, present)
+
+
 def _stock_changes(pages: DataFrame) -> DataFrame:
     """A delta feed is ordered by arrival alone, also where a delete and an upsert share a page."""
     return odata.stock_changes(pages).withColumn("arrival", F.struct(*ARRIVAL))
 
 
 def _hl7_segments(landed: DataFrame) -> DataFrame:
-    return all_segments(split_messages(decoded_files(landed))).drop("patterns")
+    files = decoded_files(landed)
+    segments = all_segments(split_messages(files)).drop("patterns")
+    without_message = rejected(screen_files(files)).drop("text")
+    return segments.unionByName(without_message, allowMissingColumns=True)
 
 
 SOURCE_TABLES = {
@@ -88,19 +109,46 @@ SOURCE_TABLES = {
         "catalog_attributes", registers.catalog_attributes, Flow.CDC, ["id"], "last_modified"
     ),
     "commits": _feed("commits", workplace.flat_commits, Flow.APPEND, ["sha"], "committer_date"),
+    "company_officers": _merged(
+        ["company_officers", "company_watchlist"],
+        registers.register_entries,
+        Upsert(["feed", "resource"], PAGE_ARRIVAL),
+        registers.watched_officers,
+    ),
+    "dashboard_series": _merged(
+        ["user_series"], analytics_feeds.series_points, analytics_feeds.LAST_REPORTED_POINT
+    ),
     "exported_events": _feed(
         "event_lines", analytics_feeds.exported_events, Flow.CDC, ["insert_id"], "event_time"
     ),
     "hr_jobs": _feed(
         "hr_jobs", odata.job_records, Flow.CDC, ["user_id", "start_date"], "last_modified"
     ),
+    **{
+        f"imaging_{level.name}": _merged(
+            level.feeds, level.entries, imaging.NEWEST_ENTRY, level.current
+        )
+        for level in (imaging.INSTANCE_LEVEL, imaging.SERIES_LEVEL)
+    },
     "imaging_studies": _feed("dicom_studies", imaging.studies, Flow.CDC, ["study_instance_uid"]),
     "installs": _feed(
         "install_csv", analytics_feeds.reported_installs, Flow.CDC, ["install_id", "event_time"]
     ),
+    "mail_messages": _merged(
+        mail.FEEDS, mail.message_facts, mail.DECISIVE_FACT, mail.current_messages
+    ),
+    "sheet_cells": _merged(
+        ["sheet_grid"], sheets.fetched_grids, sheets.NEWEST_GRID, sheets.sheet_cells
+    ),
     "stock": _feed(
         "odata_delta", _stock_changes, Flow.CDC_WITH_DELETES, odata.STOCK_KEYS, "arrival"
     ),
+    "survey_questions": _merged(
+        ["survey_details"],
+        surveys.fetched_definitions,
+        surveys.NEWEST_DEFINITION,
+        surveys.listed_questions,
+    ),
     "survey_responses": _feed(
         "survey_responses",
         surveys.exported_responses,
@@ -119,6 +167,15 @@ SOURCE_TABLES = {
     "timesheets": _feed(
         "timetrack", workplace.tracked_time, Flow.APPEND, ["user_id", "work_date", "task_id"]
     ),
+    "video_results": _merged(
+        ["video_search"], videos.result_pages, videos.COUNTING_PAGE, videos.ranked_results
+    ),
+    "web_reports": _feed(
+        "web_report",
+        analytics_feeds.report_rows,
+        Flow.CDC,
+        ["property_id", *analytics_feeds.WEB_DIMENSIONS],
+    ),
     "well_records": _feed("well_records", registers.well_records, Flow.CDC, ["id"], "modify_time"),
     "work_item_revisions": _feed(
         "work_revisions",

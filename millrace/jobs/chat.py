@@ -13,10 +13,11 @@ from millrace.operators.ordered import first_rows
 from millrace.operators.reports import row_counts
 from millrace.operators.screening import accepted, reject_missing
 from millrace.sinks.rules import Upsert
-from millrace.sinks.store import Store
+from millrace.sinks.store import Store, Transaction
 from millrace.sources.landing import stream_table
 from millrace.sources.tables import read_table
 from millrace.streaming.flows import drain, merging
+from millrace.workspace import materialize
 
 NEWEST_CHANGE = Upsert(["message_id"], order=["last_modified_at", "removed", "delivery_id"])
 
@@ -83,10 +84,10 @@ def slice_per_channel(
             advance(slice_since(landed, cursor, until=synced_until), transaction)
     lookback, run = timedelta(seconds=lookback_seconds), store.version
     read = slice_per_key(deliveries, store.read("watermarks"), cursor, run_start, lookback)
+    once = materialize(read.withColumn("old_watermark", read.watermark).select(columns).distinct())
     with store.transaction() as transaction:
-        once = read.withColumnRenamed("watermark", "old_watermark").select(columns).distinct()
         transaction.append("deliveries", once.withColumn("run", F.lit(run)))
-        advance(read, transaction)
+        advance(once, transaction)
     return (
         store.read("deliveries")
         .where(F.col("run") == run)

@@ -161,7 +161,7 @@ def batch_cap_with_ties(
 ) -> DataFrame:
     """Each object type's next batch: ``cap`` rows, and all others that share the last cursor."""
     candidates = _candidates(read_table(spark, source_dir, "crm_records"), watermark)
-    batch = cap_with_ties(candidates, ["object_type"], "updated_at", cap)
+    batch = cap_with_ties(candidates, ["object_type"], "updated_at", cap, "delivery_id")
     return batch.select(*_BATCH_COLUMNS, "next_watermark")
 
 
@@ -182,7 +182,7 @@ def batch_cap_trimmed(
     candidates = _candidates(read_table(spark, source_dir, "crm_records"), first_watermark)
     if "watermarks" in store.tables:
         candidates = slice_per_key(candidates, store.read("watermarks"), "updated_at")
-    batch = cap_trimmed(candidates, ["object_type"], "updated_at", cap)
+    batch = cap_trimmed(candidates, ["object_type"], "updated_at", cap, "delivery_id")
     rows, run = batch.rows.select(*_BATCH_COLUMNS, "next_watermark"), store.version
     with store.transaction() as transaction:
         transaction.merge("watermarks", batch.watermarks, Upsert(["object_type"], ["watermark"]))
@@ -210,4 +210,4 @@ def _related_ids(listed: Json) -> Column:
 
 
 def _candidates(records: DataFrame, watermark: Instant) -> DataFrame:
-    return slice_since(records, "updated_at", watermark).select(*_BATCH_COLUMNS).distinct()
+    return slice_since(records, "updated_at", watermark).select(*_BATCH_COLUMNS)

@@ -13,7 +13,7 @@ from millrace.functions.times import floor_time
 from millrace.instants import Instant
 from millrace.operators.batching import compact_windows
 from millrace.operators.coercion import coerce_json
-from millrace.operators.incremental import slice_since, with_effective_cursor
+from millrace.operators.incremental import in_slice, slice_since, with_effective_cursor
 from millrace.operators.paging import Filter, apply_filters, page_bounds, sorted_page
 from millrace.operators.partitioning import WindowPlan, window_coverage
 from millrace.operators.screening import RAW
@@ -75,7 +75,7 @@ def load_event_archives(
     store = Store.of_job(spark, warehouse, "load_event_archives")
 
     def write(files: DataFrame, transaction: Transaction) -> None:
-        events = transaction.cached(typed_lines(export_lines(files), SCHEMAS["app_events"]))
+        events = transaction.cached(typed_lines(export_lines(files, "uuid"), SCHEMAS["app_events"]))
         transaction.append("events", transaction.set_aside(events, ["path", RAW]))
 
     load_new(store, landed_files(spark, folder), write, FILE_ARRIVAL)
@@ -99,8 +99,9 @@ def null_cursor_read(
     run_start: Instant = "2025-03-31T00:00:00Z",
 ) -> DataFrame:
     """An incremental read that, the first time, also delivers the events without an upload time."""
-    events = read_table(spark, source_dir, "app_events").select("uuid", CURSOR).distinct()
-    placed = with_effective_cursor(events, CURSOR, ["uuid"], policy)
+    events = read_table(spark, source_dir, "app_events").select("uuid", CURSOR)
+    candidates = events.where(F.isnull(CURSOR) | in_slice(CURSOR, watermark, run_start))
+    placed = with_effective_cursor(candidates.distinct(), CURSOR, ["uuid"], policy)
     second = floor_time(F.col("effective_cursor"), timedelta(seconds=1))
     read = slice_since(placed, "effective_cursor", watermark, run_start)
     return read.withColumn("effective_second", second)

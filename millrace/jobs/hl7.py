@@ -63,13 +63,13 @@ def ingest_windows(
     """Append the segments of new files to the tables ``segments/<type>``, stamped by window."""
     width = timedelta(seconds=window_seconds)
 
-    def append(landed: DataFrame, origin: datetime, transaction: Transaction) -> None:
+    def append(origin: datetime, landed: DataFrame, transaction: Transaction) -> None:
         window_no = first_period_from(F.col("create_time"), width, origin)
         stamps = {"window_end": period_start(window_no, width, origin), "table": _table_of()}
         segments = hl7.all_segments(_messages(landed, transaction)).withColumns(stamps)
         transaction.append("segments", segments.drop("patterns"), split_by="table")
 
-    load_windows(store, files, "create_time", width, windows_per_commit, append)
+    load_windows(store, files, ARRIVAL, width, windows_per_commit, append)
     return store.read("segments").select(
         *_MESSAGE, "segment_no", "segment_type", "message_id", "raw_segment", "window_end"
     )
@@ -253,8 +253,9 @@ def _files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _messages(files: DataFrame, transaction: Transaction) -> DataFrame:
     """The messages of the files. Files without any are set aside and counted."""
-    transaction.set_aside(hl7.screen_files(files), ARRIVAL)
-    return hl7.split_messages(spread(files))
+    decoded = transaction.cached(files)
+    transaction.set_aside(hl7.screen_files(decoded), ARRIVAL)
+    return hl7.split_messages(spread(decoded))
 
 
 def _of_type(segment_type: str) -> Callable[[DataFrame], DataFrame]:

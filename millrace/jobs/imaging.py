@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from millrace.functions.documents import Json
 from millrace.functions.text import split_once
 from millrace.functions.values import non_empty_list
 from millrace.operators.partitioning import weighted_bins
+from millrace.operators.relations import fetch_by_ids
 from millrace.operators.screening import RAW, accepted
 from millrace.plans.loads import Parser, load_new, load_records
 from millrace.sinks.rules import Upsert
@@ -44,6 +46,7 @@ TAGS = {
     "instance_count": "00201208",
 }
 STUDY, SERIES, INSTANCE = "study_instance_uid", "series_instance_uid", "sop_instance_uid"
+NEWEST_ENTRY = Upsert(["entry"], ["recency"])
 
 
 def dicom_study_sync(
@@ -72,49 +75,23 @@ def dicom_series_sync(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Keep a table of imaging series, filling in the uid and date of the study asked for."""
-
-    def series(pages: DataFrame) -> DataFrame:
-        columns = {
-            **_read(Json.text, SERIES),
-            **_inherited(STUDY, "study_date"),
-            **_read(Json.integer, "series_number"),
-            **_read(Json.text, "series_description", "modality", "body_part_examined"),
-            **_read(Json.text, "series_date"),
-        }
-        return _typed(pages, columns, SERIES)
-
-    store = Store.of_job(spark, warehouse, "dicom_series_sync")
-    return _sync_children(source_dir, store, "series", series, SERIES, {STUDY: F.col("resource")})
+    return SERIES_LEVEL.sync(Store.of_job(spark, warehouse, "dicom_series_sync"), source_dir)
 
 
 def dicom_instance_sync(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Keep a table of image instances with all their tags; only safe uids get a storage path."""
-
-    def instances(pages: DataFrame) -> DataFrame:
-        columns = {
-            **_read(Json.text, INSTANCE),
-            **_inherited(SERIES, STUDY),
-            **_read(Json.text, "sop_class_uid"),
-            **_read(Json.integer, "instance_number"),
-            **_inherited("study_date"),
-            **_read(Json.text, "content_date", "content_time"),
-            "tags_json": Json("record").json(),
-        }
-        file_path = storage_path(F.col(STUDY), F.col(SERIES), F.col(INSTANCE))
-        return _typed(pages, columns, INSTANCE).withColumn("file_path", file_path)
-
-    store = Store.of_job(spark, warehouse, "dicom_instance_sync")
-    parents = dict(zip([STUDY, SERIES], split_once(F.col("resource"), "/")))
-    stored = _sync_children(source_dir, store, "instances", instances, INSTANCE, parents)
+    stored = INSTANCE_LEVEL.sync(Store.of_job(spark, warehouse, "dicom_instance_sync"), source_dir)
     return stored.drop("content_date", "content_time", "tags_json")
 
 
 def weighted_study_bins(spark: SparkSession, source_dir: str, bins: int = 8) -> DataFrame:
     """Spread the studies over parallel tasks so that each gets about the same number of series."""
     weight = F.greatest(_attribute("series_count").integer(), F.lit(1))
-    weights = _greatest_per_study(read_feed(spark, source_dir, "dicom_studies"), weight, "weight")
+    listed = unwrap_records(read_feed(spark, source_dir, "dicom_studies"))
+    per_study = listed.groupBy(_attribute(STUDY).text().alias(STUDY))
+    weights = materialize(per_study.agg(F.max(weight).alias("weight")).where(F.isnotnull(STUDY)))
     return weighted_bins(weights, [STUDY], "weight", bins)
 
 
@@ -126,10 +103,6 @@ def _read(as_type: Callable[[Json], Column], *names: str) -> dict[str, Column]:
     return {name: as_type(_attribute(name)) for name in names}
 
 
-def _inherited(*names: str) -> dict[str, Column]:
-    return {name: F.coalesce(_attribute(name).text(), name) for name in names}
-
-
 def _typed(pages: DataFrame, columns: Mapping[str, Column], uid: str) -> DataFrame:
     return typed_records(unwrap_records(pages), columns, [uid], keep=[*ARRIVAL, "account"])
 
@@ -138,40 +111,94 @@ def _newest(uid: str) -> Upsert:
     return Upsert([uid], ["study_date", *ARRIVAL])
 
 
-def _greatest_per_study(pages: DataFrame, value: Column, name: str) -> DataFrame:
-    per_study = unwrap_records(pages).groupBy(_attribute(STUDY).text().alias(STUDY))
-    return materialize(per_study.agg(F.max(value).alias(name)).where(F.isnotnull(STUDY)))
+def _series(pages: DataFrame) -> DataFrame:
+    columns = {
+        **_read(Json.text, SERIES),
+        STUDY: F.coalesce(_attribute(STUDY).text(), "resource"),
+        **_read(Json.text, "study_date"),
+        **_read(Json.integer, "series_number"),
+        **_read(Json.text, "series_description", "modality", "body_part_examined", "series_date"),
+        "asked_study": F.col("resource"),
+    }
+    return _typed(pages, columns, SERIES)
 
 
-def _sync_children(
-    source_dir: str,
-    store: Store,
-    level: str,
-    parse: Parser,
-    uid: str,
-    parents: Mapping[str, Column],
-) -> DataFrame:
-    """Merge a level below the studies. Its pages get the ``parents`` asked for and the study date.
+def _instances(pages: DataFrame) -> DataFrame:
+    asked = dict(zip([STUDY, SERIES], split_once(F.col("resource"), "/")))
+    columns = {
+        **_read(Json.text, INSTANCE),
+        **{uid: F.coalesce(_attribute(uid).text(), asked[uid]) for uid in (SERIES, STUDY)},
+        **_read(Json.text, "sop_class_uid"),
+        **_read(Json.integer, "instance_number"),
+        **_read(Json.text, "study_date", "content_date", "content_time"),
+        "tags_json": Json("record").json(),
+        "asked_study": asked[STUDY],
+    }
+    file_path = storage_path(F.col(STUDY), F.col(SERIES), F.col(INSTANCE))
+    return _typed(pages, columns, INSTANCE).withColumn("file_path", file_path)
 
-    A study may land after its children. Their pages are then parsed again, and since a study's date
-    only ever grows, the rows that now carry it win the merge.
+
+@dataclass(frozen=True)
+class ChildLevel:
+    """A level below the studies, whose rows take the date of the study asked for if they lack one.
+
+    A study may land after its children, and its date decides which listing of a child is the
+    newest. So the listings that could still win are kept beside the studies' dates, as *entries*.
     """
-    feeds = read_feed(store.spark, source_dir, "dicom_studies", f"dicom_{level}")
-    is_study = F.col("feed") == "dicom_studies"
-
-    def children(pages: DataFrame, dates: DataFrame, how: str) -> DataFrame:
-        return parse(pages.where(~is_study).withColumns(parents).join(dates, STUDY, how))
-
-    def write(fresh: DataFrame, transaction: Transaction) -> None:
-        date = _attribute("study_date").text()
-        new_dates = _greatest_per_study(fresh.where(is_study), date, "study_date")
-        old_dates = store.read_if_present("study_dates")
-        records = children(fresh, new_dates if old_dates is None else old_dates, "left")
-        changes = transaction.set_aside(transaction.cached(records), [*ARRIVAL, RAW])
-        if old_dates is not None:
-            changes = changes.unionByName(accepted(children(feeds, new_dates, "inner")))
-        transaction.merge("study_dates", new_dates, Upsert([STUDY], ["study_date"]))
-        transaction.merge(level, changes, _newest(uid))
-
-    load_new(store, feeds, write)
-    return store.read(level).drop(*ARRIVAL, "account")
+
+    name: str
+    uid: str
+    parse: Parser
+
+    @property
+    def feeds(self) -> tuple[str, str]:
+        return "dicom_studies", f"dicom_{self.name}"
+
+    def entries(self, pages: DataFrame) -> DataFrame:
+        """The children on the pages, and a row without a uid for the date of each study."""
+        of_studies, of_children = (pages.where(F.col("feed") == feed) for feed in self.feeds)
+        dated = accepted(_typed(of_studies, _read(Json.text, STUDY, "study_date"), STUDY))
+        dates = dated.withColumnRenamed(STUDY, "asked_study")
+        entry = F.struct(self.uid, "asked_study", F.isnull("study_date").alias("is_undated"))
+        rows = self.parse(of_children).unionByName(dates, allowMissingColumns=True)
+        return rows.withColumns({"entry": entry, "recency": F.struct("study_date", *ARRIVAL)})
+
+    def current(self, entries: DataFrame) -> DataFrame:
+        """The newest listing of each child."""
+        dated = self._dated(entries, self._dates(entries), "left")
+        return _newest(self.uid).combine(dated).drop(*ARRIVAL, "account")
+
+    def sync(self, store: Store, source_dir: str) -> DataFrame:
+        """Merge the new pages, and revise the stored children of the studies whose date rose.
+
+        A study's date only ever grows, so the rows that now carry it win the merge.
+        """
+
+        def write(fresh: DataFrame, transaction: Transaction) -> None:
+            new = transaction.set_aside(transaction.cached(self.entries(fresh)), [*ARRIVAL, RAW])
+            dates = materialize(self._dates(new))
+            changes = self._dated(new, dates, "left")
+            if (stored := store.read_if_present("entries")) is not None:
+                known = materialize(self._dates(fetch_by_ids(stored, new.select("asked_study"))))
+                risen = materialize(dates.subtract(known))
+                changes = changes.union(self._dated(new, known, "inner"))
+                changes = changes.union(self._dated(stored.select(new.columns), risen, "inner"))
+            is_needed_later = F.isnull(self.uid) | F.isnull("study_date")
+            transaction.merge("entries", new.where(is_needed_later), NEWEST_ENTRY)
+            transaction.merge(self.name, changes, _newest(self.uid))
+
+        load_new(store, read_feed(store.spark, source_dir, *self.feeds), write)
+        return store.read(self.name).drop(*ARRIVAL, "account")
+
+    def _dates(self, entries: DataFrame) -> DataFrame:
+        per_study = entries.where(F.isnull(self.uid)).groupBy("asked_study")
+        return per_study.agg(F.max("study_date").alias("inherited"))
+
+    def _dated(self, entries: DataFrame, dates: DataFrame, how: str) -> DataFrame:
+        children = entries.where(F.isnotnull(self.uid)).join(dates, "asked_study", how)
+        dated = children.withColumn("study_date", F.coalesce("study_date", "inherited"))
+        return dated.drop("entry", "asked_study", "inherited", "recency")
+
+
+SERIES_LEVEL = ChildLevel("series", SERIES, _series)
+INSTANCE_LEVEL = ChildLevel("instances", INSTANCE, _instances)

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from millrace.functions.documents import Json
 from millrace.functions.times import epoch_millis
-from millrace.functions.values import or_empty_list, struct_of
+from millrace.functions.values import or_empty_list
 from millrace.operators.relations import fetch_by_ids
-from millrace.operators.screening import RAW, accepted
+from millrace.operators.screening import RAW, REASON
 from millrace.plans.loads import load_new
 from millrace.sinks.rules import Upsert
 from millrace.sinks.store import Store, Transaction
-from millrace.sources.pages import ARRIVAL, read_feed, typed_records, unwrap_records
+from millrace.sources.pages import ARRIVAL, explode_nested, read_feed, typed_records, unwrap_records
 
+FEEDS = ("mail_history", "mail_messages")
 KEYS = ("mailbox", "message_id")
+_COLUMNS = (*KEYS, "deleted", "history_id", "thread_id", "label_ids", "snippet", "internal_date")
 
 # A delete is final. Among deletes the first history entry ranks highest, among copies the last.
-_MESSAGES = Upsert(KEYS, ["deleted", "rank", *ARRIVAL])
+DECISIVE_FACT = Upsert([*KEYS, "fact"], ["rank"])
+_MESSAGES = Upsert(KEYS, ["deleted", "rank"])
 _THREADS = Upsert(["mailbox", "thread_id"], ["rank"])
 _POSITIONS = Upsert(["mailbox"], ["history_id"])
 
@@ -31,41 +34,45 @@ def mailbox_history_sync(
     Also keeps ``deleted_threads``, and in ``positions`` the history id to resume each mailbox from.
     """
     store = Store.of_job(spark, warehouse, "mailbox_history_sync")
-    load_new(store, read_feed(spark, source_dir, "mail_history", "mail_messages"), _apply_pages)
-    return store.read("messages").select(
-        *KEYS, "deleted", "history_id", "thread_id", "label_ids", "snippet", "internal_date"
-    )
+    load_new(store, read_feed(spark, source_dir, *FEEDS), _apply_pages)
+    return store.read("messages").select(*_COLUMNS)
 
 
-def history_entries(pages: DataFrame) -> DataFrame:
-    """Each history entry with the ``messages`` that it adds or deletes."""
+def message_facts(pages: DataFrame) -> DataFrame:
+    """What the pages of both feeds tell: a ``fact`` is ``added``, ``deleted`` or a ``copy``."""
+    return _facts_and_entries(pages).where(F.isnotnull("message_id") | F.isnotnull(REASON))
+
+
+def current_messages(facts: DataFrame) -> DataFrame:
+    """The tombstone of each deleted message, and the newest copy of any other that was added."""
+    return _decided(facts).select(*_COLUMNS)
+
+
+def _history_facts(pages: DataFrame) -> DataFrame:
+    """A row per message that a history entry adds or deletes, and one for the entry itself."""
     entry = Json("record")
 
-    def named(member: str, deleted: bool) -> Column:
+    def named(member: str, fact: str) -> Column:
         def mention(item: Json) -> Column:
-            message = item["message"]
-            return struct_of(
-                message_id=message["id"].text(),
-                thread_id=message["threadId"].text(),
-                deleted=F.lit(deleted),
-            )
+            ids = {"message_id": "id", "thread_id": "threadId"}
+            return item["message"].texts(**ids).withField("fact", F.lit(fact))
 
         return or_empty_list(entry[member].each(mention))
 
-    columns = {
-        "mailbox": F.col("resource"),
-        "history_id": entry["id"].long(),
-        "messages": F.concat(named("messagesAdded", False), named("messagesDeleted", True)),
-    }
-    return typed_records(unwrap_records(pages, "history"), columns)
+    mentions = F.concat(named("messagesAdded", "added"), named("messagesDeleted", "deleted"))
+    columns = {"mailbox": F.col("resource"), "history_id": entry["id"].long(), "named": mentions}
+    entries = typed_records(unwrap_records(pages, "history"), columns)
+    rows = explode_nested(entries, F.array_append("named", None), "mention_no", "named")
+    return rows.select("*", "named.*").drop("named", "mention_no")
 
 
-def message_copies(pages: DataFrame) -> DataFrame:
+def _copy_facts(pages: DataFrame) -> DataFrame:
     """Each fetched copy of a message, with the history id at which it was taken."""
     message = Json("record")
     columns = {
         "mailbox": F.col("resource"),
         "message_id": message["id"].text(),
+        "fact": F.lit("copy"),
         "history_id": message["historyId"].long(),
         "thread_id": message["threadId"].text(),
         "label_ids": message["labelIds"].each(Json.text),
@@ -75,32 +82,29 @@ def message_copies(pages: DataFrame) -> DataFrame:
     return typed_records(unwrap_records(pages, "messages"), columns, required=["message_id"])
 
 
+def _facts_and_entries(pages: DataFrame) -> DataFrame:
+    history, copies = (pages.where(F.col("feed") == feed) for feed in FEEDS)
+    rows = _history_facts(history).unionByName(_copy_facts(copies), allowMissingColumns=True)
+    sign = F.when(F.col("fact") == "deleted", -1).otherwise(1)
+    return rows.withColumn("rank", F.struct((sign * F.col("history_id")).alias("id"), *ARRIVAL))
+
+
+def _decided(facts: DataFrame) -> DataFrame:
+    fact, rows = F.col("fact"), facts.withColumn("deleted", F.col("fact") == "deleted")
+    strongest = F.max_by(F.struct(*_COLUMNS, "rank"), F.struct("deleted", fact == "copy", "rank"))
+    is_known = F.bool_or("deleted") | (F.bool_or(fact == "added") & F.bool_or(fact == "copy"))
+    messages = rows.groupBy(*KEYS).agg(strongest.alias("message"), is_known.alias("is_known"))
+    return messages.where("is_known").select("message.*")
+
+
 def _apply_pages(pages: DataFrame, transaction: Transaction) -> None:
-    is_history = F.col("feed") == "mail_history"
-    entries = transaction.cached(history_entries(pages.where(is_history)))
-    copies = transaction.cached(message_copies(pages.where(~is_history)))
-    transaction.set_aside(entries.unionByName(copies, allowMissingColumns=True), [*ARRIVAL, RAW])
-    entries, copies = accepted(entries), accepted(copies)
-
-    mentions = entries.select("mailbox", "history_id", *ARRIVAL, F.inline("messages"))
-    deletes = mentions.where("deleted").withColumn("rank", -F.col("history_id"))
-    added = mentions.where(~F.col("deleted")).select(*KEYS)
-    threads = deletes.select(*_THREADS.keys, "history_id", "rank").dropna(subset="thread_id")
-    transaction.merge("deleted_threads", threads, _THREADS)
+    """An entry and its copy may land in different runs, so the facts of each message are stored."""
+    rows = transaction.set_aside(transaction.cached(_facts_and_entries(pages)), [*ARRIVAL, RAW])
+    entries, facts = rows.where("fact IS DISTINCT FROM 'copy'"), rows.dropna(subset="message_id")
+    threads = rows.where("fact = 'deleted'").select(*_THREADS.keys, "history_id", "rank")
+    transaction.merge("deleted_threads", threads.dropna(subset="thread_id"), _THREADS)
     transaction.merge("positions", entries.select("mailbox", "history_id"), _POSITIONS)
-    transaction.append("added", added)
-    transaction.append("copies", copies)
-
-    upserts = _named_copies(transaction.store, copies, added).withColumns(
-        {"deleted": F.lit(False), "rank": F.col("history_id")}
-    )
-    changes = upserts.unionByName(deletes.dropna(subset="message_id"), allowMissingColumns=True)
-    transaction.merge("messages", changes, _MESSAGES)
-
-
-def _named_copies(store: Store, copies: DataFrame, added: DataFrame) -> DataFrame:
-    """The copies that are named now. An entry and its copy may land in different runs."""
-    if "copies" not in store.tables:
-        return fetch_by_ids(copies, added)
-    of_known_messages = fetch_by_ids(copies, store.read("added").union(added))
-    return of_known_messages.unionByName(fetch_by_ids(store.read("copies"), added))
+    transaction.merge("facts", facts, DECISIVE_FACT)
+    if (stored := transaction.store.read_if_present("facts")) is not None:
+        facts = facts.unionByName(fetch_by_ids(stored, facts.select(*KEYS)))
+    transaction.merge("messages", _decided(facts), _MESSAGES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.instants import Instant, utc
+from millrace.instants import EPOCH, Instant, utc
 from millrace.jobs.catalog import SOURCE_TABLES
+from millrace.operators.changes import distinct_rows
 from millrace.operators.partitioning import WindowPlan
+from millrace.operators.shaping import pad_columns
 from millrace.plans.pipeline import ingest, summarize
 from millrace.sinks.store import Store
-from millrace.sources.catalog import Flow, TableInfo
+from millrace.sources.catalog import Flow, TableInfo, look_up
 from millrace.sources.connector import register
 from millrace.sources.landing import LandingSource
 from millrace.sources.parquet_connector import ParquetConnector
@@ -138,6 +140,23 @@ def source_batch_read(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.union, tables, no_rows.select(F.lit("").alias("table_name"), *columns))
 
 
+def selected_columns_read(
+    spark: SparkSession,
+    source_dir: str,
+    table: str = "crm_records",
+    select: Sequence[str] = ("object_type", "record_id", "updated_at", "archived", "properties"),
+) -> DataFrame:
+    """Read some columns of a table into its whole declared schema, with nulls for the omitted ones.
+
+    So a narrow read fits the same destination as a full one. Rows that it cannot tell apart count
+    once. A read that omits a key or the cursor is refused, because it could not be merged.
+    """
+    landed = {name: entry for name, entry in SOURCE_TABLES.items() if entry.landed == name}
+    declared, rows = look_up(landed, table), read_table(spark, source_dir, table)
+    required = [name for name in (*declared.keys, declared.cursor) if name]
+    return pad_columns(distinct_rows(rows.select(*select)), rows.schema, required)
+
+
 def source_stream_read(
     spark: SparkSession,
     source_dir: str,
@@ -146,10 +165,12 @@ def source_stream_read(
     lag_seconds: float = 7200,
     first_window_end: Instant = "2025-03-02T00:00:00Z",
     window_seconds: float = 86_400,
+    windows_per_commit: int = 14,
 ) -> DataFrame:
     """Stream the data source ``analytics`` by upload time into a table, until it is caught up.
 
-    The export is complete only ``lag_seconds`` after the fact, so nothing newer is read.
+    The export is complete only ``lag_seconds`` after the fact, so nothing newer is read. The
+    ceiling is raised by ``windows_per_commit`` at a time, so a stop costs one such run of windows.
     """
     store = Store.of_job(spark, warehouse, "source_stream_read")
     cursor = "server_upload_time"
@@ -169,5 +190,11 @@ def source_stream_read(
         window_end = plan.end_of(F.coalesce(plan.window_of(F.col(cursor)), F.lit(0)))
         return source.stream("events", options).withColumn("window_end", window_end)
 
+    stride = timedelta(seconds=window_seconds * windows_per_commit)
+    step = utc(first_window_end) + timedelta(seconds=lag_seconds - window_seconds) + stride
+    while step < utc(run_start):
+        if step > utc(store.progress.get("run_start", EPOCH)):
+            drain_as_of(events_as_of, step, store, appending("events"))
+        step += stride
     drain_as_of(events_as_of, run_start, store, appending("events"))
     return store.read("events").select("uuid", "event_type", cursor, "window_end")

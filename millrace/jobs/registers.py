@@ -12,21 +12,25 @@ from millrace.functions.text import non_empty
 from millrace.functions.times import epoch_millis, iso_timestamp
 from millrace.functions.values import aliased, columns_by_kind
 from millrace.operators.changes import earliest_per_key
-from millrace.operators.relations import EmptyWatchlistError, watchlist
+from millrace.operators.relations import EmptyWatchlistError, watched_key, watchlist
+from millrace.operators.screening import accepted
 from millrace.operators.shaping import stamp
 from millrace.plans.loads import load_records
 from millrace.sinks.rules import Upsert
 from millrace.sinks.store import Store
 from millrace.sources.pages import (
     ARRIVAL,
+    PAGE_ARRIVAL,
     latest_readable_pages,
     read_feed,
+    readable_pages,
     typed_records,
     unwrap_records,
 )
 
 logger = logging.getLogger(__name__)
 
+REGISTER_URL = "https://register.example"
 COMPANY_NUMBER_DIGITS = 8
 
 
@@ -104,7 +108,7 @@ def company_officer_snapshot(
     spark: SparkSession,
     source_dir: str,
     warehouse: str | None = None,
-    register_url: str = "https://register.example",
+    register_url: str = REGISTER_URL,
     strict: bool = False,
 ) -> DataFrame:
     """Replace the table of the officers of all companies on a hand-typed watchlist.
@@ -132,8 +136,29 @@ def company_officer_snapshot(
 
 def company_officers(pages: DataFrame, register_url: str) -> DataFrame:
     """Each company's officers as last listed. One without a link is addressed by its position."""
+    return _officers(latest_readable_pages(pages, "items"), register_url)
+
+
+def register_entries(pages: DataFrame) -> DataFrame:
+    """The readable lists of officers and the watched numbers, with the company as ``resource``."""
+    is_list, kept = F.col("feed") == "company_officers", ["feed", "resource", *PAGE_ARRIVAL]
+    number = watched_key(Json("record").text(), COMPANY_NUMBER_DIGITS)
+    watched = accepted(unwrap_records(pages.where(~is_list), "company_numbers"))
+    watched = watched.withColumn("resource", number).select(kept).dropna(subset="resource")
+    lists = readable_pages(pages.where(is_list), "items").select(*kept, "document")
+    return lists.unionByName(watched, allowMissingColumns=True)
+
+
+def watched_officers(entries: DataFrame) -> DataFrame:
+    """The officers of the watched companies, from the newest :func:`register_entries`."""
+    is_list = F.col("feed") == "company_officers"
+    lists = entries.where(is_list).join(entries.where(~is_list), "resource", "left_semi")
+    return _officers(lists, REGISTER_URL)
+
+
+def _officers(lists: DataFrame, register_url: str) -> DataFrame:
     officer = Json("record")
-    listed = latest_readable_pages(pages, "items").select(
+    listed = lists.select(
         F.col("resource").alias("company_number"),
         F.posexplode(Json("document")["items"].elements()).alias("position", "record"),
     )

@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from millrace.functions.documents import Json
 from millrace.operators.grids import grid_cells, grid_text, raw_rows, wide_table
-from millrace.plans.loads import reload_resources
+from millrace.plans.loads import load_new
+from millrace.sinks.rules import Upsert
 from millrace.sinks.store import Store, Transaction
-from millrace.sources.pages import latest_readable_pages, read_feed
+from millrace.sources.pages import PAGE_ARRIVAL, read_feed, readable_pages
+
+NEWEST_GRID = Upsert(["sheet_id"], PAGE_ARRIVAL)
 
 
 def sheet_values_snapshot(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Replace the stored cells of each sheet that was fetched, under clean column names."""
+    """Replace the stored grid of each sheet that was fetched, and give cells under clean names."""
     store = Store.of_job(spark, warehouse, "sheet_values_snapshot")
 
     def write(pages: DataFrame, transaction: Transaction) -> None:
-        sheets = _latest_grids(pages)
-        cells = grid_cells(sheets, ["sheet_id"])
-        transaction.replace_groups("cells", cells, sheets.select("sheet_id"))
+        transaction.merge("sheets", fetched_grids(pages), NEWEST_GRID)
 
-    reload_resources(store, read_feed(spark, source_dir, "sheet_grid"), write)
-    return store.read("cells").drop("column_no")
+    load_new(store, read_feed(spark, source_dir, "sheet_grid"), write)
+    return sheet_cells(store.read("sheets"))
 
 
 def read_sheet(
@@ -32,11 +33,17 @@ def read_sheet(
 ) -> DataFrame:
     """One sheet as a wide table with a column per header, or else as its raw rows."""
     pages = read_feed(spark, source_dir, "sheet_grid").where(F.col("resource") == sheet_id)
-    sheet = _latest_grids(pages)
+    sheet = NEWEST_GRID.combine(fetched_grids(pages))
     return wide_table(sheet) if use_header else raw_rows(sheet, [])
 
 
-def _latest_grids(pages: DataFrame) -> DataFrame:
-    return latest_readable_pages(pages, "values").select(
-        F.col("resource").alias("sheet_id"), grid_text(Json("document")["values"]).alias("grid")
-    )
+def fetched_grids(pages: DataFrame) -> DataFrame:
+    """The grid on each readable page."""
+    grid = grid_text(Json("document")["values"]).alias("grid")
+    sheet_id = F.col("resource").alias("sheet_id")
+    return readable_pages(pages, "values").select(sheet_id, *PAGE_ARRIVAL, grid)
+
+
+def sheet_cells(sheets: DataFrame) -> DataFrame:
+    """One row per data row and named column of each sheet."""
+    return grid_cells(sheets, ["sheet_id"]).drop("column_no")

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.scalars import to_decimal
-from millrace.functions.times import instant, iso_timestamp
+from millrace.functions.times import canonical_time, instant, iso_timestamp
 from millrace.instants import Instant, latest
 from millrace.operators import partitioning
-from millrace.operators.changes import earliest_per_key
-from millrace.operators.incremental import changed_deliveries, text_watermarks
+from millrace.operators.changes import DELETED, earliest_per_key
+from millrace.operators.incremental import (
+    changed_deliveries,
+    slice_by_text_cursor,
+    slice_since,
+    text_watermarks,
+)
+from millrace.operators.relations import fetch_by_ids
 from millrace.operators.screening import accepted, reject_missing
 from millrace.operators.shaping import explode_children, flatten_structs, jsonify
 from millrace.plans.loads import load_new
@@ -19,6 +25,7 @@ from millrace.sinks.store import Store, Transaction
 from millrace.sources.landing import stream_table
 from millrace.sources.tables import read_table
 from millrace.streaming.flows import drain, merging
+from millrace.workspace import materialize
 
 ARRIVAL = ("fetched_at", "delivery_id")
 NEWEST_VERSION = Upsert(keys=["order_id"], order=["updated_at", "delivery_id"])
@@ -138,7 +145,9 @@ def order_fulfillment_slice(
 ) -> DataFrame:
     """Merge the fulfillments that changed, looking only at orders that changed since the watermark.
 
-    A fulfillment without a valid time cannot be shown to be old, so it is read with its order.
+    A fulfillment without a valid time cannot be shown to be old, so it is read with its order. The
+    table holds one list per order. A stored fulfillment that did not change is matched by its id
+    and moves to where the order lists it now; one that is no longer listed goes.
     """
     store = Store.of_job(spark, warehouse, "order_fulfillment_slice")
     watermark = store.progress.get("watermark", first_watermark)
@@ -147,39 +156,68 @@ def order_fulfillment_slice(
     # An older version cannot be the newest of a changed order, so it never enters the shuffle.
     recent = read_table(spark, source_dir, "shop_orders").where(iso_timestamp(updated_at) >= since)
     visited = current_orders(recent, "shop", "fulfillments").where(updated_at <= until)
-    fulfillments = explode_children(visited, "fulfillments", ["order_id", "shop"]).select(
+    stored = store.read_if_present("fulfillments")
+    if stored is not None:
+        earlier = stored.select("order_id", F.col("fulfillments").alias("earlier"))
+        earlier = fetch_by_ids(earlier, recent.select("order_id"))
+        visited = visited.join(earlier, "order_id", "left")
+
+    def kept(child: Column) -> Column:
+        own_time = iso_timestamp(child["updated_at"])
+        is_changed = own_time.isNull() | ((own_time > since) & (own_time <= until))
+        read = F.when(is_changed, child.withField("updated_at", own_time))
+        if stored is None:
+            return read
+        return read.otherwise(F.get(F.filter("earlier", lambda old: old["id"] == child["id"]), 0))
+
+    lists = visited.withColumn("fulfillments", F.transform("fulfillments", kept))
+    with store.transaction() as transaction:
+        newest = Upsert(["order_id"], ["run"])
+        transaction.merge("fulfillments", lists.withColumn("run", F.lit(store.version)), newest)
+        transaction.progress["watermark"] = latest(watermark, run_start).isoformat()
+    listed = explode_children(store.read("fulfillments"), "fulfillments", ["order_id", "shop"])
+    return listed.where(F.isnotnull("child.id")).select(
         "order_id",
         "position",
         F.col("child.id").alias("fulfillment_id"),
         "shop",
-        iso_timestamp(F.col("child.updated_at")).alias("updated_at"),
-        "child.status",
-        "child.tracking_number",
-        until.alias("read_at"),
+        *(f"child.{name}" for name in ("updated_at", "status", "tracking_number")),
     )
-    is_changed = updated_at.isNull() | ((updated_at > since) & (updated_at <= until))
-    changed = fulfillments.where(F.isnotnull("fulfillment_id") & is_changed)
-    with store.transaction() as transaction:
-        transaction.merge("fulfillments", changed, Upsert(["order_id", "position"], ["read_at"]))
-        transaction.progress["watermark"] = latest(watermark, run_start).isoformat()
-    return store.read("fulfillments").drop("read_at")
 
 
 def suppress_delivered(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Pass on only the deliveries that change an order, even if its cursor stood still."""
+    """Pass on only the deliveries that change an order, even if its cursor stood still.
+
+    A poll that lands late changes what the polls after it mean. All deliveries of its order are
+    then compared again, and the stored verdicts on them are revised.
+    """
     store = Store.of_job(spark, warehouse, "suppress_delivered")
+    landed, delivery = read_table(spark, source_dir, "shop_orders"), ["order_id", *ARRIVAL]
 
-    def write(deliveries: DataFrame, transaction: Transaction) -> None:
-        known = store.read_if_present("last_delivered")
-        if known is not None:
-            known = known.join(deliveries.select("order_id").distinct(), "order_id", "left_semi")
+    def passing(deliveries: DataFrame, known: DataFrame | None = None) -> DataFrame:
         passed = changed_deliveries(deliveries, ["order_id"], ARRIVAL, "updated_at", known)
-        transaction.append("deliveries", passed)
-        transaction.merge("last_delivered", deliveries, Upsert(["order_id"], ARRIVAL))
-
-    load_new(store, read_table(spark, source_dir, "shop_orders"), write, ARRIVAL)
+        return passed.select(*delivery, "reason", F.lit(False).alias(DELETED))
+
+    def revised(fresh: DataFrame) -> DataFrame:
+        known = materialize(fetch_by_ids(store.read("last_delivered"), fresh.select("order_id")))
+        firsts = fresh.groupBy("order_id").agg(F.min(F.struct(*ARRIVAL)).alias("first"))
+        overtaken = known.join(firsts, "order_id").where(F.col("first") <= F.struct(*ARRIVAL))
+        if (late := materialize(overtaken.select("order_id"))).isEmpty():
+            return passing(fresh, known)
+        in_order = (rows.join(late, "order_id", "left_anti") for rows in (fresh, known))
+        withdrawn = fetch_by_ids(store.read("deliveries"), late).select(*delivery, "reason")
+        verdicts = passing(*in_order).unionByName(passing(fetch_by_ids(landed, late)))
+        return verdicts.unionByName(withdrawn.withColumn(DELETED, F.lit(True)))
+
+    def write(fresh: DataFrame, transaction: Transaction) -> None:
+        verdicts = revised(fresh) if "deliveries" in store.tables else passing(fresh)
+        ranked = verdicts.withColumn("rank", F.struct(F.lit(store.version), ~F.col(DELETED)))
+        transaction.merge("deliveries", ranked, Upsert(delivery, ["rank"]))
+        transaction.merge("last_delivered", fresh, Upsert(["order_id"], ARRIVAL))
+
+    load_new(store, landed, write, ARRIVAL)
     return store.read("deliveries").select("delivery_id", "order_id", "fetched_at", "reason")
 
 
@@ -190,6 +228,22 @@ def cursor_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
     return text_watermarks(cursors, ["shop"], "updated_at")
 
 
+def orders_past_text_cursor(
+    spark: SparkSession, source_dir: str, synced_until: Instant = "2025-03-16T00:00:00Z"
+) -> DataFrame:
+    """The versions that are past their shop's watermark, be its cursor a time, a number or a text.
+
+    The watermarks are those of a sync of everything fetched up to ``synced_until``. A time also
+    comes as ``cursor_in_utc``, a spelling whose text order is its true order.
+    """
+    deliveries = read_table(spark, source_dir, "shop_orders")
+    synced = slice_since(deliveries, "fetched_at", until=synced_until)
+    reached = text_watermarks(synced, ["shop"], "updated_at").select("shop", "family", "watermark")
+    cursors = deliveries.select("delivery_id", "order_id", "shop", "updated_at")
+    unread = slice_by_text_cursor(cursors, materialize(reached), "updated_at").distinct()
+    return unread.withColumn("cursor_in_utc", canonical_time(F.col("updated_at")))
+
+
 def balanced_slices(spark: SparkSession, source_dir: str, slices: int = 4) -> DataFrame:
     """Cut the orders, by when they were last fetched, into equal slices for parallel reads."""
     deliveries = read_table(spark, source_dir, "shop_orders")

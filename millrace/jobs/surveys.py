@@ -10,12 +10,14 @@ from millrace.functions.text import snake_case
 from millrace.functions.values import bind, non_empty_list, struct_of
 from millrace.operators.changes import latest_per_key
 from millrace.operators.ordered import Ordered
-from millrace.plans.loads import load_records, reload_resources
+from millrace.plans.loads import load_new, load_records
+from millrace.sinks.rules import Upsert
 from millrace.sinks.store import Store, Transaction
 from millrace.sources.pages import (
     ARRIVAL,
-    latest_readable_pages,
+    PAGE_ARRIVAL,
     read_feed,
+    readable_pages,
     typed_records,
     unwrap_records,
 )
@@ -23,6 +25,7 @@ from millrace.workspace import materialize
 
 # The keys under which an export may put facts about a response among its answers.
 METADATA_KEYS = ("responseId", "recordedDate", "progress", "finished", "_recordId")
+NEWEST_DEFINITION = Upsert(["survey_id"], PAGE_ARRIVAL)
 
 
 def survey_response_load(
@@ -54,7 +57,7 @@ def exported_responses(pages: DataFrame) -> DataFrame:
         "response_id": _response_id(response),
         "recorded_date": _metadata(response, "recordedDate").timestamp(),
         "progress": _metadata(response, "progress").long(),
-        "finished": _metadata(response, "finished").boolean(),
+        "finished": _metadata(response, "finished").flag(),
         "answers": bind(answers, non_empty_list),
     }
     return typed_records(unwrap_records(pages, "responses"), columns)
@@ -89,29 +92,39 @@ def survey_answer_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
 def survey_question_snapshot(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Replace the stored pages and questions of each questionnaire whose definition was fetched."""
+    """Replace the stored pages and questions of each questionnaire whose definition was fetched.
+
+    Both tables hold one row per questionnaire, so a new definition leaves the others alone.
+    """
     store = Store.of_job(spark, warehouse, "survey_question_snapshot")
-    definition = Json("document")
+    outline = F.transform("pages", lambda page: page.dropFields("questions"))
 
     def write(fetched: DataFrame, transaction: Transaction) -> None:
-        surveys = materialize(
-            latest_readable_pages(fetched, "pages").select(
-                F.col("resource").alias("survey_id"),
-                definition["title"].text().alias("survey_title"),
-                definition["pages"].each(_page).alias("pages"),
-            )
-        )
-        pages = surveys.select("*", F.posexplode("pages").alias("page_no", "page")).select(
-            "survey_id", "survey_title", "page_no", "page.*"
-        )
-        questions = pages.select("*", F.posexplode("questions").alias("question_no", "question"))
-        place = ["survey_id", "page_no", "question_no", "survey_page_id"]
-        replaced = surveys.select("survey_id")
-        transaction.replace_groups("pages", pages.drop("questions"), replaced)
-        transaction.replace_groups("questions", questions.select(*place, "question.*"), replaced)
-
-    reload_resources(store, read_feed(spark, source_dir, "survey_details"), write)
-    return store.read("questions")
+        surveys = transaction.cached(fetched_definitions(fetched))
+        transaction.merge("pages", surveys.withColumn("pages", outline), NEWEST_DEFINITION)
+        transaction.merge("questions", surveys, NEWEST_DEFINITION)
+
+    load_new(store, read_feed(spark, source_dir, "survey_details"), write)
+    return listed_questions(store.read("questions"))
+
+
+def fetched_definitions(pages: DataFrame) -> DataFrame:
+    """The questionnaire on each readable page, with its own ``pages`` and their questions."""
+    definition = Json("document")
+    return readable_pages(pages, "pages").select(
+        F.col("resource").alias("survey_id"),
+        *PAGE_ARRIVAL,
+        definition["title"].text().alias("survey_title"),
+        definition["pages"].each(_page).alias("pages"),
+    )
+
+
+def listed_questions(surveys: DataFrame) -> DataFrame:
+    """One row per question, with its place in its questionnaire."""
+    pages = surveys.select("survey_id", F.posexplode("pages").alias("page_no", "page"))
+    questions = pages.select("*", F.posexplode("page.questions").alias("question_no", "question"))
+    place = ["survey_id", "page_no", "question_no", "page.survey_page_id"]
+    return questions.select(*place, "question.*")
 
 
 def _page(page: Json) -> Column:

@@ -7,52 +7,75 @@ from pyspark.sql import functions as F
 
 from millrace.functions.documents import Json
 from millrace.functions.values import struct_of
-from millrace.operators.changes import earliest_per_key
+from millrace.operators.changes import DELETED, without_deletes
 from millrace.operators.ordered import Ordered
-from millrace.operators.relations import join_summary
-from millrace.plans.loads import reload_resources
+from millrace.operators.relations import fetch_by_ids, join_summary
+from millrace.plans.loads import load_new
+from millrace.sinks.rules import Upsert
 from millrace.sinks.store import Store, Transaction
 from millrace.sources.pages import PAGE_ARRIVAL, read_feed, readable_pages
 from millrace.workspace import materialize
 
+# Of the pages with one token, the first of the last run counts.
+COUNTING_PAGE = Upsert(["search_query", "page"], ["run_started_at", "earliness"])
+
 
 def video_search_snapshot(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Replace the stored results of each search that was run again."""
+    """Replace the stored results of each search that was run again.
+
+    Only new pages are parsed, and only the searches that they belong to are numbered anew.
+    """
     store = Store.of_job(spark, warehouse, "video_search_snapshot")
 
-    def write(pages: DataFrame, transaction: Transaction) -> None:
-        searches = pages.select(F.col("resource").alias("search_query")).distinct()
-        transaction.replace_groups("results", ranked_results(pages), searches)
+    def write(fetched: DataFrame, transaction: Transaction) -> None:
+        pages = result_pages(fetched)
+        if "results" in store.tables:
+            searches = fetched.select(F.col("resource").alias("search_query"))
+            pages = pages.union(fetch_by_ids(store.read("results"), searches).select(pages.columns))
+        numbered = _numbered(materialize(COUNTING_PAGE.combine(pages)))
+        revision = numbered.withColumn("revision", F.lit(store.version))
+        transaction.merge("results", revision, Upsert(COUNTING_PAGE.keys, ["revision"]))
 
-    reload_resources(store, read_feed(spark, source_dir, "video_search"), write)
-    return store.read("results")
+    load_new(store, read_feed(spark, source_dir, "video_search"), write)
+    return _listed(store.read("results"))
 
 
-def ranked_results(pages: DataFrame) -> DataFrame:
-    """Each search's results in its last run, numbered across pages; a page counts only once."""
-    run, document = ["search_query", "run_started_at"], Json("document")
-    typed = readable_pages(pages, "items").select(
+def result_pages(pages: DataFrame) -> DataFrame:
+    """The results on each readable page."""
+    document = Json("document")
+    earliness = struct_of(time=-F.unix_micros("fetched_at"), page=-F.col("page_id"))
+    return readable_pages(pages, "items").select(
         F.col("resource").alias("search_query"),
+        struct_of(token=document["pageToken"].text()).alias("page"),
         "run_started_at",
         *PAGE_ARRIVAL,
-        document["pageToken"].text().alias("page_token"),
+        earliness.alias("earliness"),
         document["items"].each(_result).alias("results"),
     )
-    distinct = materialize(earliest_per_key(typed, [*run, "page_token"], PAGE_ARRIVAL))
-    last_runs = distinct.groupBy("search_query").agg(F.max("run_started_at")).toDF(*run)
-    in_order = Ordered.of(join_summary(distinct, last_runs, run), ["search_query"], PAGE_ARRIVAL)
-    return (
-        in_order.with_running_total("through_page", F.size("results"))
-        .rows.withColumn("before_page", F.col("through_page") - F.size("results"))
-        .select("search_query", "before_page", F.posexplode("results").alias("position", "result"))
-        .select(
-            "search_query",
-            (F.col("before_page") + F.col("position")).cast("int").alias("result_index"),
-            "result.*",
-        )
-    )
+
+
+def ranked_results(pages: DataFrame) -> DataFrame:
+    """Each search's results in its last run, numbered across the pages that count."""
+    return _listed(without_deletes(_numbered(pages)))
+
+
+def _numbered(pages: DataFrame) -> DataFrame:
+    """The pages with the number of results ``before`` each; those of earlier runs are deleted."""
+    last_runs = pages.groupBy("search_query").agg(F.max("run_started_at").alias("last_run"))
+    is_stale = ~F.col("run_started_at").eqNullSafe(F.col("last_run"))
+    flagged = join_summary(pages, last_runs, ["search_query"]).withColumn(DELETED, is_stale)
+    size = F.when(F.col(DELETED), 0).otherwise(F.size("results"))
+    in_order = Ordered.of(flagged.drop("last_run"), ["search_query"], PAGE_ARRIVAL)
+    totals = in_order.with_running_total("before", size).rows
+    return totals.withColumn("before", F.col("before") - size)
+
+
+def _listed(pages: DataFrame) -> DataFrame:
+    results = pages.select("*", F.posexplode("results").alias("position", "result"))
+    index = (F.col("before") + F.col("position")).cast("int")
+    return results.select("search_query", index.alias("result_index"), "result.*")
 
 
 def _result(item: Json) -> Column:

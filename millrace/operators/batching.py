@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import earlier_by, first_period_from, period_start
 from millrace.operators.ordered import CHUNK, IS_HOT, Ordered, first_rows
-from millrace.operators.relations import join_summary
 from millrace.workspace import materialize
 
 
@@ -26,27 +25,33 @@ class TrimmedBatch(NamedTuple):
     stuck: DataFrame
 
 
-def cap_with_ties(rows: DataFrame, keys: Sequence[str], cursor: str, cap: int) -> DataFrame:
+def cap_with_ties(
+    rows: DataFrame, keys: Sequence[str], cursor: str, cap: int, row_id: str | None = None
+) -> DataFrame:
     """Each key's first ``cap`` rows by cursor and all that tie with the last of them.
 
-    Adds ``next_watermark``, from which the next read neither skips nor repeats a row.
+    Adds ``next_watermark``, from which the next read neither skips nor repeats a row. Rows with the
+    same ``row_id`` count once; only the batch is deduplicated for that, and not the backlog.
     """
-    first = _first_cursors(rows, keys, cursor, cap)
+    first = _first_cursors(rows, keys, cursor, cap, row_id)
     boundaries = first.groupBy(*keys).agg(F.max(cursor).alias("next_watermark"))
-    return join_summary(rows, boundaries, keys).where(F.col(cursor) <= F.col("next_watermark"))
+    return _up_to_boundaries(rows, materialize(boundaries), keys, cursor, row_id)
 
 
-def cap_trimmed(rows: DataFrame, keys: Sequence[str], cursor: str, cap: int) -> TrimmedBatch:
+def cap_trimmed(
+    rows: DataFrame, keys: Sequence[str], cursor: str, cap: int, row_id: str | None = None
+) -> TrimmedBatch:
     """Each key's first ``cap`` rows without their last cursor group, which may be incomplete.
 
     A lone group is returned whole if it fits under the cap. If it does not fit, no read can make
-    progress: the key returns no rows, gets no ``next_watermark`` and is listed as ``stuck``.
+    progress: the key returns no rows, gets no ``next_watermark`` and is listed as ``stuck``. Rows
+    with the same ``row_id`` count once.
     """
     within_cap = F.when(F.col("_place") <= cap, F.col(cursor))
     groups, is_capped = F.col("_groups"), F.col("_is_capped")
     next_watermark = F.when(F.size(groups) > 1, groups[1]).when(~is_capped, groups[0])
     boundaries = materialize(
-        _first_cursors(rows, keys, cursor, cap + 1)
+        _first_cursors(rows, keys, cursor, cap + 1, row_id)
         .groupBy(*keys)
         .agg(
             F.sort_array(F.collect_set(within_cap), asc=False).alias("_groups"),
@@ -54,7 +59,7 @@ def cap_trimmed(rows: DataFrame, keys: Sequence[str], cursor: str, cap: int) ->
         )
         .select(*keys, next_watermark.alias("next_watermark"))
     )
-    batch = rows.join(boundaries, list(keys)).where(F.col(cursor) <= F.col("next_watermark"))
+    batch = _up_to_boundaries(rows, boundaries, keys, cursor, row_id)
     is_stuck = F.isnull("next_watermark")
     advanced = boundaries.where(~is_stuck).withColumnRenamed("next_watermark", "watermark")
     return TrimmedBatch(batch, advanced, boundaries.where(is_stuck).select(*keys))
@@ -121,9 +126,21 @@ def drain_reads(
     )
 
 
-def _first_cursors(rows: DataFrame, keys: Sequence[str], cursor: str, count: int) -> DataFrame:
-    cursors = rows.select(*keys, cursor).where(F.isnotnull(cursor))
-    return first_rows(cursors, keys, [cursor], count, "_place")
+def _first_cursors(
+    rows: DataFrame, keys: Sequence[str], cursor: str, count: int, row_id: str | None
+) -> DataFrame:
+    rows = rows.where(F.isnotnull(cursor))
+    if row_id is None:
+        return first_rows(rows.select(*keys, cursor), keys, [cursor], count, "_place")
+    cursors = rows.select(*keys, cursor, row_id)
+    return first_rows(cursors, keys, [cursor, row_id], count, "_place", F.dense_rank).distinct()
+
+
+def _up_to_boundaries(
+    rows: DataFrame, boundaries: DataFrame, keys: Sequence[str], cursor: str, row_id: str | None
+) -> DataFrame:
+    batch = rows.join(boundaries, list(keys)).where(F.col(cursor) <= F.col("next_watermark"))
+    return batch.dropDuplicates([*keys, cursor, row_id]) if row_id else batch
 
 
 @dataclass(frozen=True)

@@ -15,13 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.cursors import cursor_key
+from millrace.functions.cursors import cursor_key, is_newer
 from millrace.functions.times import earlier_by, instant
 from millrace.functions.values import row_content
 from millrace.instants import Instant, from_micros, latest, to_micros, utc
 from millrace.operators.ordered import Ordered, first_rows
 from millrace.operators.relations import fan_out
 from millrace.operators.screening import fail_where
+from millrace.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -44,12 +45,17 @@ def slice_since(
     lookback: timedelta = NO_LOOKBACK,
 ) -> DataFrame:
     """The rows with ``since - lookback < cursor <= until``, as a filter that reaches the scan."""
+    return rows.where(in_slice(cursor, since and utc(since) - lookback, until))
+
+
+def in_slice(cursor: str, since: Instant | None, until: Instant | None) -> Column:
+    """Whether ``since < cursor <= until``; either bound may be left open."""
     condition = F.isnotnull(cursor)
     if since is not None:
-        condition &= F.col(cursor) > instant(utc(since) - lookback)
+        condition &= F.col(cursor) > instant(since)
     if until is not None:
         condition &= F.col(cursor) <= instant(until)
-    return rows.where(condition)
+    return condition
 
 
 def time_range(rows: DataFrame, time: str) -> tuple[datetime, datetime] | tuple[None, None]:
@@ -96,18 +102,40 @@ def slice_per_key(
     cursor: str,
     until: Instant | None = None,
     lookback: timedelta = NO_LOOKBACK,
+    all_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Slice each key from its own ``watermark``, which is added. A key without one is read whole.
 
-    ``watermarks`` should be a stored table, so that Spark knows whether it can be broadcast.
+    The least watermark bounds the scan. What lies before it is read in a branch of its own, and
+    only if some key has no watermark; to tell, its key columns are scanned, unless ``all_keys``
+    lists them. ``watermarks`` should be a stored table, so that Spark knows whether it can be
+    broadcast.
     """
     keys = [name for name in watermarks.columns if name != "watermark"]
-    watermark = F.col("watermark")
-    return (
-        slice_since(rows, cursor, until=until)
-        .join(watermarks, keys, "left")
-        .where(watermark.isNull() | (F.col(cursor) > earlier_by(watermark, lookback)))
-    )
+    watermark, rows = F.col("watermark"), slice_since(rows, cursor, until=until)
+    least, _ = time_range(watermarks, "watermark")
+    if least is not None:
+        older = slice_since(rows, cursor, until=least - lookback)
+        listed = (older if all_keys is None else all_keys).select(keys).distinct()
+        key, marked = F.struct(*keys), watermarks.where(watermark.isNotNull())
+        unread = listed.select(key.alias("_key")).subtract(marked.select(key))
+        rows = slice_since(rows, cursor, least, lookback=lookback)
+        if not (unread := materialize(unread)).isEmpty():
+            rows = rows.union(older.join(unread, key == F.col("_key"), "left_semi"))
+    is_unread = watermark.isNull() | (F.col(cursor) > earlier_by(watermark, lookback))
+    return rows.join(watermarks, keys, "left").where(is_unread)
+
+
+def slice_by_text_cursor(rows: DataFrame, watermarks: DataFrame, cursor: str) -> DataFrame:
+    """The rows whose text cursor is past the ``watermark`` of their key and ``family``.
+
+    ``watermarks`` has the keys, ``family`` and ``watermark`` of :func:`text_watermarks`, which are
+    added. A row that has no watermark to be compared with is read.
+    """
+    keys = [name for name in watermarks.columns if name != "watermark"]
+    text = F.col(cursor)
+    placed = rows.where(text.isNotNull()).withColumn("family", cursor_key(text)["family"])
+    return placed.join(watermarks, keys, "left").where(is_newer(text, F.col("watermark")))
 
 
 def slice_by_ancestor(

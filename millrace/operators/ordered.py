@@ -8,7 +8,7 @@ other chunks from one carried row. The sample decides only how the work is sprea
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -121,17 +121,23 @@ class Ordered:
 
 
 def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    count: int,
+    rank: str,
+    numbering: Callable[[], Column] = F.row_number,
 ) -> DataFrame:
     """The first ``count`` rows of each key, with their place from 1 in the column ``rank``.
 
     No task sees a whole key. Up to a threshold Spark keeps each input partition's first rows before
-    it shuffles; larger counts get that step explicitly, on keys salted with that partition.
+    it shuffles; larger counts get that step explicitly, on keys salted with that partition. With
+    ``dense_rank`` as the ``numbering``, rows that tie share one place.
     """
     conf = rows.sparkSession.conf
 
     def keep_first(candidates: DataFrame, *partition: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+        place = numbering().over(Window.partitionBy(*partition).orderBy(*order))
         return candidates.withColumn(rank, place).where(F.col(rank) <= count)
 
     if not keys:

@@ -79,9 +79,14 @@ def contained_path(levels: Sequence[PathLevel], exclude: Collection[str] = ()) -
     return reached.select(*(F.col(f"`_key.{n}`").alias(n) for n in shown), *leaf.rows.columns)
 
 
+def watched_key(typed: Column, width: int) -> Column:
+    """A hand-typed key: trimmed, null if it is blank, and zero-padded if it is a number."""
+    return zero_padded(non_empty(strip(typed)), width)
+
+
 def watchlist(entries: DataFrame, key: str, width: int) -> DataFrame:
-    """The distinct keys of a hand-typed list: trimmed, without blanks, numbers zero-padded."""
-    cleaned = zero_padded(non_empty(strip(F.col(key))), width)
+    """The distinct keys of a hand-typed list, as :func:`watched_key` cleans them."""
+    cleaned = watched_key(F.col(key), width)
     keys = materialize(entries.select(cleaned.alias(key)).dropna().distinct())
     if keys.isEmpty():
         raise EmptyWatchlistError(f"the watchlist names no {key}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -72,46 +73,33 @@ def load_records(
     return store.read(table)
 
 
-def reload_resources(store: Store, feed: DataFrame, write: BatchWriter) -> None:
-    """:func:`load_new` for snapshots: ``write`` gets all pages of each resource with a new one."""
-    is_first_run = LOADED not in store.tables
-
-    def write_touched(fresh: DataFrame, transaction: Transaction) -> None:
-        write(feed if is_first_run else fetch_by_ids(feed, fresh.select("resource")), transaction)
-
-    load_new(store, feed, write_touched)
-
-
 def load_windows(
     store: Store,
     landed: DataFrame,
-    landed_at: str,
+    arrival: Sequence[str],
     width: timedelta,
     windows_per_commit: int,
-    write: Callable[[DataFrame, datetime, Transaction], None],
+    write: Callable[[datetime, DataFrame, Transaction], None],
 ) -> None:
-    """Hand new deliveries to ``write`` in runs of consecutive windows, one transaction per run.
+    """:func:`load_new` in runs of consecutive windows, one transaction per run.
 
-    ``write`` also gets the origin of the windows: one second before the oldest delivery ever seen.
-    Empty windows are passed over. The cursor stops at the newest delivery and not at the end of its
-    window, in which more may still land.
+    ``write`` first gets the origin of the windows: one second before the oldest delivery of the
+    first run. Empty windows are passed over. What lands in a window that was already read comes
+    with the next run of windows.
     """
-    while True:
+    landed_at, is_caught_up = arrival[0], False
+    while not is_caught_up:
         pending = slice_since(landed, landed_at, store.progress.get("cursor"))
         oldest, newest = time_range(pending, landed_at)
-        if oldest is None:
-            break
-        origin = utc(store.progress.get("origin") or oldest - timedelta(seconds=1))
-        windows_before = (oldest - origin - MICROSECOND) // width
-        until = min(origin + (windows_before + windows_per_commit) * width, newest)
-        with store.transaction() as transaction:
-            write(slice_since(pending, landed_at, until=until), origin, transaction)
-            transaction.progress.update(origin=origin.isoformat(), cursor=until.isoformat())
-        if until == newest:
-            break
-    if not store.tables:
-        with store.transaction() as transaction:
-            write(landed.limit(0), EPOCH, transaction)
+        if oldest and "origin" not in store.progress:
+            store.record(origin=(oldest - timedelta(seconds=1)).isoformat())
+        origin, until = utc(store.progress.get("origin", EPOCH)), None
+        if oldest:
+            windows_before = (oldest - origin - MICROSECOND) // width
+            until = min(origin + (windows_before + windows_per_commit) * width, newest)
+        so_far = slice_since(landed, landed_at, until=until)
+        load_new(store, so_far, partial(write, origin), arrival)
+        is_caught_up = until == newest
 
 
 def _not_loaded(store: Store, landed: DataFrame, landed_at: str, delivery_id: str) -> DataFrame:

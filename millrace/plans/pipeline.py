@@ -22,7 +22,7 @@ from millrace.plans.listings import apply_listing, apply_listings, versioning
 from millrace.plans.spec import PipelineSpec, ScdType, SpecError, TableSpec
 from millrace.sinks.rules import History, Upsert
 from millrace.sinks.store import Store, Transaction
-from millrace.sources.catalog import Flow, Source, TableInfo
+from millrace.sources.catalog import WORK_DIR, Flow, Source, TableInfo
 from millrace.streaming.flows import appending, drain_as_of, merging
 
 ROWS = "rows"
@@ -42,7 +42,9 @@ class Destination:
     store: Store
 
     def read(self) -> DataFrame:
-        return self.store.read(ROWS).drop(_DIGEST)
+        """The table as of the store's last commit."""
+        rows = self.store.read(ROWS).drop(_DIGEST)
+        return self.info.present(rows) if self.info.present else rows
 
 
 def ingest(
@@ -52,6 +54,8 @@ def ingest(
 
     The whole spec is checked before the first write. The flows then run side by side, each with a
     store and a checkpoint of its own in ``warehouse``; one that fails does not hold up the others.
+
+    Each destination then is a view in the session. A name with dots needs backticks in SQL.
     """
     pipeline = PipelineSpec.from_dict(spec)
     if pipeline.connection_name not in connections:
@@ -63,7 +67,7 @@ def ingest(
     ]
     with ThreadPoolExecutor(_PARALLEL_FLOWS) as pool:
         runs = [
-            pool.submit(inheritable_thread_target(spark)(_RUNNERS[each.flow]), each, source)
+            pool.submit(inheritable_thread_target(spark)(_update), each, source)
             for each in destinations
         ]
     for run in runs:
@@ -85,10 +89,18 @@ def _resolve(table: TableSpec, info: TableInfo, spark: SparkSession, warehouse:
         raise SpecError(f"{table.source_table} needs sequence_by")
     if unknown := {*keys, sequence, *table.cluster_by} - {None, *info.schema.names}:
         raise SpecError(f"{table.source_table} has no column {', '.join(sorted(unknown))}")
+    is_as_declared = table.scd_type is ScdType.SCD_TYPE_1 and not (table.keys or table.sequence)
+    if info.present and not is_as_declared:
+        raise SpecError(f"{table.source_table} is derived; its keys, sequence and type are fixed")
     store = Store(spark, f"{warehouse}/{table.destination}")
     return Destination(table, info, flow, keys, sequence, store)
 
 
+def _update(destination: Destination, source: Source) -> None:
+    _RUNNERS[destination.flow](destination, source)
+    destination.read().createOrReplaceTempView(f"`{destination.spec.destination}`")
+
+
 def _run_changes(destination: Destination, source: Source) -> None:
     """Upserts and deletes share one query, so that the table has a single writer."""
     table, keys, sequence = destination.spec, destination.keys, destination.sequence
@@ -97,7 +109,7 @@ def _run_changes(destination: Destination, source: Source) -> None:
     tiebreak = destination.info.tiebreak or [_DIGEST]
 
     def changes_as_of(run_start: datetime) -> DataFrame:
-        changes = _stream(source, table, run_start)
+        changes = _stream(source, destination, run_start)
         if _DIGEST in tiebreak:
             changes = changes.withColumn(_DIGEST, row_digest(changes))
         return reject_missing(changes, [*keys, sequence])
@@ -135,13 +147,14 @@ def _run_append(destination: Destination, source: Source) -> None:
     table = destination.spec
 
     def rows_as_of(run_start: datetime) -> DataFrame:
-        return without_deletes(_stream(source, table, run_start))
+        return without_deletes(_stream(source, destination, run_start))
 
     drain_as_of(rows_as_of, _run_start(table), destination.store, appending(ROWS, table.cluster_by))
 
 
-def _stream(source: Source, table: TableSpec, run_start: datetime) -> DataFrame:
-    return source.stream(table.source_table, {**table.options, "run_start": run_start.isoformat()})
+def _stream(source: Source, destination: Destination, run_start: datetime) -> DataFrame:
+    of_run = {"run_start": run_start.isoformat(), WORK_DIR: destination.store.path}
+    return source.stream(destination.spec.source_table, {**destination.spec.options, **of_run})
 
 
 def _run_start(table: TableSpec) -> datetime:
@@ -157,7 +170,7 @@ _RUNNERS = {
 
 
 def _summary(destination: Destination) -> DataFrame:
-    rows, keys, sequence = destination.read(), destination.keys, destination.sequence
+    rows, keys, sequence = destination.store.read(ROWS), destination.keys, destination.sequence
     key_count = F.count_distinct(*keys) if keys else F.lit(None)
     is_timed = sequence in rows.columns and rows.schema[sequence].dataType == TimestampType()
     max_sequence = F.max(sequence) if is_timed else F.lit(None)

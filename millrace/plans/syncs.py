@@ -14,6 +14,7 @@ from millrace.instants import Instant, utc
 from millrace.operators.incremental import slice_per_key
 from millrace.sinks.rules import Upsert
 from millrace.sinks.store import Store
+from millrace.workspace import materialize
 
 RUN_LOG = "run_log"
 TARGET = "records"
@@ -40,7 +41,8 @@ class ScheduledSync:
             return
         started = time.monotonic()
         watermarks = self._watermarks(sources, last_run)
-        changed = slice_per_key(rows, watermarks, self.cursor, run_at, self.lookback)
+        changed = slice_per_key(rows, watermarks, self.cursor, run_at, self.lookback, sources)
+        changed = materialize(changed)
         with self.store.transaction() as transaction:
             transaction.merge(TARGET, changed.drop("watermark"), self.rule)
         entries = self._log_entries(sources, watermarks, changed).withColumns(

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split the hot partition of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spark's default, INT96, has no statistics, so no file could be skipped by a time.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Let the last of two equal JSON keys win; by default such a document is unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a call site per expression triples the time to build wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_writes_by_session: Counter[str] = Counter()
+_own_timestamp_types: dict[str, str] = {}
+_writes_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -30,3 +36,33 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of two equal keys win; by default Spark takes such a document for unreadable.
+
+    Every source calls this, so that a job gives the same rows whoever built its session.
+    """
+    spark.conf.set(_DUPLICATE_KEYS, "true")
+
+
+@contextmanager
+def prunable_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Write times with statistics; by Spark's default type, INT96, no file could be skipped.
+
+    Spark has no write option for it. The session gets its own setting back after the last of the
+    writes that overlap.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _writes_lock:
+        _own_timestamp_types.setdefault(session, spark.conf.get(_TIMESTAMP_TYPE))
+        spark.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+        _writes_by_session[session] += 1
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            _writes_by_session[session] -= 1
+            if not _writes_by_session[session]:
+                del _writes_by_session[session]
+                spark.conf.set(_TIMESTAMP_TYPE, _own_timestamp_types.pop(session))

@@ -28,9 +28,10 @@ from pyspark.sql.types import StructType
 
 from millrace.filesystem import FileSystem
 from millrace.operators.screening import REASON, accepted, rejected
+from millrace.session import prunable_timestamps
 from millrace.sinks.clustering import clustered
 from millrace.sinks.rules import MergeRule
-from millrace.workspace import new_folder
+from millrace.workspace import hash_join_side, new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +43,7 @@ _DEFAULT_SMALL_PART_BYTES = 128 * 2**20
 _MAX_SMALL_PARTS = 16
 
 _PART = "_part"
+_TOUCHED = "_touched"
 _PARALLEL_WRITES = 8
 
 
@@ -84,10 +86,11 @@ class Store:
         if name not in self._tables:
             raise KeyError(f"{self.path} has no table {name}, only {self.tables}")
         table = self._tables[name]
-        rows = self._scan(name, table.parts)
         if table.rule:
             rule = MergeRule.from_dict(table.rule)
-            rows = rule.visible(rule.combine(rows) if len(table.parts) > 1 else rows)
+            rows = rule.visible(self._combined(name, rule))
+        else:
+            rows = self._scan(name, table.parts)
         return rows.where(F.col(table.split_by) == split_value) if split_value else rows
 
     def read_if_present(self, name: str) -> DataFrame | None:
@@ -127,6 +130,22 @@ class Store:
         found = self.files.glob(self._part_path("*", "*"))
         return [path for path in found if path.rpartition("=")[2] not in live]
 
+    def _combined(self, name: str, rule: MergeRule) -> DataFrame:
+        """Combine the keys that the later parts hold; the other rows of the oldest pass through.
+
+        Keys are matched by hash. Two that collide are both combined, which does no harm.
+        """
+        oldest, *later = self._tables[name].parts
+        base = self._scan(name, [oldest])
+        if not later:
+            return base
+        changes, key_hash = self._scan(name, later), F.xxhash64(*rule.keys)
+        touched = hash_join_side(changes.select(key_hash.alias(_TOUCHED)).distinct())
+        revised, untouched = (
+            base.join(touched, key_hash == F.col(_TOUCHED), how) for how in ("semi", "anti")
+        )
+        return untouched.unionByName(rule.combine(revised.unionByName(changes)))
+
     def _part_path(self, name: str, part: str) -> str:
         return f"{self.path}/{name}/{_PART}={part}"
 
@@ -186,13 +205,6 @@ class Transaction:
         """Put ``rows`` in place of the whole table, whatever its schema was."""
         self._write(name, rows, _Table(StructType().jsonValue(), {}, cluster_by=cluster_by))
 
-    def replace_groups(self, name: str, rows: DataFrame, groups: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows that match a row of ``groups``."""
-        stored = self.store.read_if_present(name)
-        if stored is not None:
-            rows = stored.join(groups, groups.columns, "left_anti").unionByName(rows)
-        self.replace(name, rows)
-
     def merge(
         self,
         name: str,
@@ -247,7 +259,8 @@ class Transaction:
         def write() -> _Table:
             content = MergeRule.from_dict(table.rule).combine(rows) if table.rule else rows
             schema = _widened(StructType.fromJson(table.schema), content.schema)
-            clustered(content, table.cluster_by).write.parquet(path, partitionBy=table.split_by)
+            with prunable_timestamps(content.sparkSession):
+                clustered(content, table.cluster_by).write.parquet(path, partitionBy=table.split_by)
             parts = {**table.parts, part: self.store.files.size(path)}
             return replace(table, schema=schema.jsonValue(), parts=parts)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from typing import Protocol, TypeVar
@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 Options = Mapping[str, str]
 Entry = TypeVar("Entry")
 
+# The option by which a pipeline names a folder in which a source may keep notes on a stream.
+WORK_DIR = "work_dir"
+
 
 class Flow(str, Enum):
     """How the rows of a source table reach their destination."""
@@ -27,7 +30,9 @@ class Flow(str, Enum):
 class TableInfo:
     """A source table. ``tiebreak`` orders rows that share their key and cursor.
 
-    The cursor of a snapshot table, if it has one, tells its listings apart.
+    The cursor of a snapshot table, if it has one, tells its listings apart. A table whose rows
+    depend on several deliveries is merged as those deliveries, from which ``present`` derives what
+    readers see.
     """
 
     schema: StructType
@@ -36,6 +41,7 @@ class TableInfo:
     flow: Flow = Flow.CDC
     tiebreak: Sequence[str] = ()
     namespace: Sequence[str] = ()
+    present: Callable[[DataFrame], DataFrame] | None = None
 
 
 class UnknownTableError(ValueError):

@@ -43,6 +43,7 @@ from pyspark.sql.types import StructType
 from millrace.instants import DAY, latest, now, utc
 from millrace.operators.changes import with_deletes
 from millrace.operators.coercion import ERRORS, coerce_json
+from millrace.session import allow_repeated_json_keys
 from millrace.sources.catalog import Flow, Options, TableInfo, look_up
 
 LISTING = "_tables"
@@ -145,6 +146,7 @@ def register(spark: SparkSession, name: str, connector: Connector) -> ConnectedS
         def streamReader(self, schema: StructType) -> DataSourceStreamReader:
             return CursorStreamReader(connector, _request(connector, self.options))
 
+    allow_repeated_json_keys(spark)
     spark.dataSource.register(NamedSource)
     return ConnectedSource(spark, name, connector)
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import gzip
 import io
 import json
+import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
-from itertools import chain, islice
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ FILE_ARRIVAL = ("modified_at", "path")
 
 # The members under which an export that is one JSON object keeps its records.
 _RECORD_LISTS = ("events", "data", "records", "responses")
+_MAY_HOLD_LIST = re.compile(rf'"(?:{"|".join(_RECORD_LISTS)})"\s*:\s*\['.encode())
 _LINES_PER_BATCH = 10_000
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
@@ -94,15 +96,16 @@ def json_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
 
 
-def export_lines(files: DataFrame) -> DataFrame:
+def export_lines(files: DataFrame, key: str) -> DataFrame:
     """One JSON ``line`` per record of each file, for :func:`typed_lines`.
 
-    A file, or each member if it is a zip archive, may be gzipped, and holds JSON lines, a JSON
-    list, or an object around such a list. Members are unpacked as a stream. A damaged file or
-    member gives a rejected row after whatever could be read from it.
+    A file, or each member if it is a zip archive, may be gzipped. It holds one JSON value per line,
+    or one value on many lines. A value is a record, a list of records, or an object around such a
+    list; an object that has the records' ``key`` is always a record. Lines are unpacked as a
+    stream. A damaged file or member gives a rejected row after whatever could be read from it.
     """
     schema = f"path string, line binary, {REASON} string"
-    unpacked = files.select("path", "content").mapInArrow(_unpack, schema)
+    unpacked = files.select("path", "content").mapInArrow(lambda rows: _unpack(rows, key), schema)
     return unpacked.withColumn("line", F.col("line").cast("string"))
 
 
@@ -114,17 +117,17 @@ def typed_lines(lines: DataFrame, schema: str) -> DataFrame:
     return reject_where(records, F.isnotnull(RAW), "line does not fit the schema")
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"path": pa.string(), "line": pa.binary(), REASON: pa.string()})
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            lines = _file_lines(io.BytesIO(content.as_py()))
+            lines = _file_lines(io.BytesIO(content.as_py()), key)
             while chunk := list(islice(lines, _LINES_PER_BATCH)):
                 reasons = [None if line else "damaged archive" for line in chunk]
                 yield pa.record_batch([[path] * len(chunk), chunk, reasons], schema=schema)
 
 
-def _file_lines(stream: BinaryIO) -> Iterator[bytes | None]:
+def _file_lines(stream: BinaryIO, key: str) -> Iterator[bytes | None]:
     """The records of a file, and ``None`` for each place where it is damaged."""
     try:
         magic = stream.read(2)
@@ -132,26 +135,41 @@ def _file_lines(stream: BinaryIO) -> Iterator[bytes | None]:
         if magic == b"PK":
             archive = zipfile.ZipFile(stream)
             for member in archive.infolist():
-                yield from _file_lines(archive.open(member))
+                yield from _file_lines(archive.open(member), key)
         else:
-            yield from _records(gzip.GzipFile(fileobj=stream) if magic == b"\x1f\x8b" else stream)
+            for value in _values(gzip.GzipFile(fileobj=stream) if magic == b"\x1f\x8b" else stream):
+                yield from _records(value, key)
     except (zipfile.BadZipFile, gzip.BadGzipFile, zlib.error, EOFError):
         yield None
 
 
-def _records(stream: BinaryIO) -> Iterator[bytes]:
-    lines = filter(None, map(bytes.strip, io.BufferedReader(stream)))
-    head = [line.removeprefix(_BYTE_ORDER_MARK) for line in islice(lines, 2)]
-    if len(head) == 2 and _decoded(head[0]) is not None:
-        return chain(head, lines)
-    everything = [line for line in chain(head, lines) if line]
-    document = _decoded(b"\n".join(everything))
-    if isinstance(document, dict):
-        lists = (document[key] for key in _RECORD_LISTS if isinstance(document.get(key), list))
-        document = next(lists, [document])
-    if isinstance(document, list):
-        return (json.dumps(record).encode() for record in document)
-    return iter(everything)
+def _values(stream: BinaryIO) -> Iterator[bytes]:
+    """The lines of a stream, or all of them as one if together they are one JSON value.
+
+    Lines are held back only until two values meet without a comma, which no single value allows.
+    """
+    lines = (line.removeprefix(_BYTE_ORDER_MARK).strip() for line in io.BufferedReader(stream))
+    lines, held = filter(None, lines), []
+    for line in lines:
+        held.append(line)
+        if len(held) > 1 and held[-2][-1] in b"]}" and line[0] in b"[{":
+            break
+    else:
+        if len(held) > 1 and _decoded(whole := b"\n".join(held)) is not None:
+            held = [whole]
+    yield from held
+    yield from lines
+
+
+def _records(value: bytes, key: str) -> Iterable[bytes]:
+    if value.startswith(b"[") or _MAY_HOLD_LIST.search(value):
+        document = _decoded(value)
+        if isinstance(document, dict) and key not in document:
+            lists = (each for each in map(document.get, _RECORD_LISTS) if isinstance(each, list))
+            document = next(lists, None)
+        if isinstance(document, list):
+            return (json.dumps(record).encode() for record in document)
+    return [value]
 
 
 def _decoded(text: bytes) -> object:

@@ -13,27 +13,37 @@ from pyspark.sql.types import StructType
 from millrace.filesystem import FileSystem
 from millrace.operators.changes import DELETED
 from millrace.operators.screening import RAW, REASON
-from millrace.sources.catalog import Flow, Options, TableInfo, look_up
+from millrace.sources.catalog import WORK_DIR, Flow, Options, TableInfo, look_up
 from millrace.sources.tables import DOCUMENT_TABLES, read_table, table_path
 from millrace.workspace import spread
 
-# A backlog is drained in about this many batches, so that a failure never costs the whole run.
+# The landed bytes that a micro-batch takes, and so the most work that a failure can cost.
+BATCH_BYTES_SETTING = "spark.millrace.batchBytes"
+_DEFAULT_BATCH_BYTES = 64 * 2**30
+
+# An export in one file is drained in this many batches.
 _BATCHES = 3
-_MAX_FILES_PER_BATCH = 10_000
 # Fewer rows than this are not worth a task of their own.
 _ROWS_PER_TASK = 25_000
 
 
+class ChangedExportError(RuntimeError):
+    """A table that is one file was rewritten after a stream had read it."""
+
+
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of a folder, each once, at most ``files_per_batch`` at a time."""
+    """The Parquet files of a folder, each once, in batches of bounded bytes or of so many files."""
     if FileSystem(spark, path).is_file(path):
         # Spark streams a single file only if it is named by a pattern.
         parent, _, name = path.rpartition("/")
         path = f"{parent}/{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, None) or _DEFAULT_BATCH_BYTES
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def stream_table(
@@ -48,17 +58,27 @@ def stream_table(
 
     A folder is streamed in place. A bulk export in one file would be one all-or-nothing batch,
     because a file is the smallest unit of a file stream; it is cut into pieces in ``work_dir``
-    once, and the pieces are streamed.
+    once, and the pieces are streamed. Such a file must not change afterwards.
     """
     path, rows = table_path(source_dir, name), read_table(spark, source_dir, name).select(*columns)
     if FileSystem(spark, path).is_file(path):
+        _require_unchanged(spark, path, work_dir)
         path = _cut_into_pieces(rows, f"{work_dir}/pieces")
-    if files_per_batch is None:
-        backlog = FileSystem(spark, path).file_count(path)
-        files_per_batch = min(max(backlog // _BATCHES, 1), _MAX_FILES_PER_BATCH)
+        pieces = FileSystem(spark, path).file_count(path)
+        files_per_batch = files_per_batch or max(pieces // _BATCHES, 1)
     return stream_files(spark, path, rows.schema, files_per_batch)
 
 
+def _require_unchanged(spark: SparkSession, export: str, work_dir: str) -> None:
+    """A stream never looks at a file again, so rows added to it would be lost without a word."""
+    files, note = FileSystem(spark, work_dir), f"{work_dir}/export_version"
+    version = FileSystem(spark, export).version(export)
+    if not files.exists(note):
+        files.publish_text(note, version)
+    elif files.read_text(note) != version:
+        raise ChangedExportError(f"{export} changed after it was read; land new files in a folder")
+
+
 def _cut_into_pieces(export: DataFrame, folder: str) -> str:
     spark = export.sparkSession
     files = FileSystem(spark, folder)
@@ -85,6 +105,7 @@ class LandedTable:
     cursor: str | None = None
     tiebreak: Sequence[str] = ()
     shape: Callable[[DataFrame], DataFrame] | None = None
+    present: Callable[[DataFrame], DataFrame] | None = None
 
     def shaped(self, rows: DataFrame) -> DataFrame:
         return self.shape(rows) if self.shape else rows
@@ -107,7 +128,8 @@ class LandingSource:
     def describe(self, table: str) -> TableInfo:
         entry = look_up(self.catalog, table)
         schema = self.read(table, {}).drop(DELETED, REASON, RAW).schema
-        return TableInfo(schema, entry.keys, entry.cursor, entry.flow, entry.tiebreak)
+        order = entry.cursor, entry.flow, entry.tiebreak
+        return TableInfo(schema, entry.keys, *order, present=entry.present)
 
     def read(self, table: str, options: Options) -> DataFrame:
         entry = look_up(self.catalog, table)
@@ -115,8 +137,10 @@ class LandingSource:
 
     def stream(self, table: str, options: Options) -> DataFrame:
         entry = look_up(self.catalog, table)
-        files_per_batch = int(options.get("max_files_per_batch", _MAX_FILES_PER_BATCH))
+        files_per_batch = int(options.get("max_files_per_batch", 0))
         landed = read_table(self.spark, self.source_dir, entry.landed)
         path = table_path(self.source_dir, entry.landed)
+        if WORK_DIR in options and FileSystem(self.spark, path).is_file(path):
+            _require_unchanged(self.spark, path, options[WORK_DIR])
         rows = stream_files(self.spark, path, landed.schema, files_per_batch)
         return entry.shaped(spread(rows, landed) if entry.landed in DOCUMENT_TABLES else rows)

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import allow_repeated_json_keys
+
 SCHEMAS = {
     "api_pages": """
         page_id bigint, feed string, account string, resource string, run_started_at timestamp,
@@ -81,4 +83,5 @@ def table_path(source_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A landed table by its declared schema, so that no file is opened to infer one."""
+    allow_repeated_json_keys(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))

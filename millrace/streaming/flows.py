@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from millrace.sinks.store import Store, Transaction
 
 BatchWriter = Callable[[DataFrame, Transaction], None]
 
-_MAX_DAYS_IN_FILTER = 100
+_MAX_RANGES_IN_FILTER = 100
 
 
 def start_flow(stream: DataFrame, store: Store, write: BatchWriter, **trigger) -> StreamingQuery:
@@ -93,18 +95,18 @@ def in_range_of(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
     """At least those stored rows that share their time, or its absence, with a row of the batch.
 
     The filter is a literal range for each day of the batch, so the files of other periods are
-    skipped by their statistics, and one very late row does not bring in all the days between.
+    skipped by their statistics, and one very late row does not bring in all the days between. Of
+    very many days, those with the shortest gaps between them share a range.
     """
     micros = F.unix_micros(time)
-    days = batch.groupBy(period_of(F.col(time), DAY)).agg(F.min(micros), F.max(micros))
-    ranges = days.take(_MAX_DAYS_IN_FILTER + 1)
-    if len(ranges) > _MAX_DAYS_IN_FILTER:
-        return stored
-    in_range = F.lit(False)
-    for day, first, last in ranges:
-        if day is None:
-            in_range |= F.isnull(time)
-        else:
+    days = batch.groupBy(period_of(F.col(time), DAY)).agg(F.min(micros), F.max(micros)).collect()
+    spans = sorted((first, last) for day, first, last in days if day is not None)
+    in_range = F.isnull(time) if len(spans) < len(days) else F.lit(False)
+    if spans:
+        gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+        widest = nlargest(_MAX_RANGES_IN_FILTER - 1, gaps, key=lambda gap: gap[1] - gap[0])
+        bounds = sorted([spans[0][0], *chain(*widest), spans[-1][1]])
+        for first, last in zip(bounds[::2], bounds[1::2]):
             in_range |= F.col(time).between(instant(from_micros(first)), instant(from_micros(last)))
     return stored.where(in_range)
 

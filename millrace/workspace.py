@@ -47,6 +47,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def hash_join_side(keys: DataFrame) -> DataFrame:
+    """Distinct keys to look rows up in without sorting the rows: broadcast if known to be small."""
+    limit = keys.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return keys if estimated_bytes(keys) <= limit else keys.hint("shuffle_hash")
+
+
 def spread(documents: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Share a small scan among the cores before it is parsed. A large one is not shuffled.
 

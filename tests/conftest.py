@@ -8,6 +8,7 @@ import pytest
 from millrace.operators.ordered import ROWS_PER_CHUNK_SETTING
 from millrace.session import build_session
 from millrace.sinks.store import Store
+from millrace.sources.landing import BATCH_BYTES_SETTING
 from tests import odd_tables
 from tests.helpers import land
 
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        # Every landed file is a micro-batch of its own.
+        BATCH_BYTES_SETTING: "1",
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -63,7 +63,6 @@ STEPWISE_JOBS = [
 LANDING_ORDER = {
     "hl7_files": lambda row: row["create_time"],
     "member_snapshots": lambda row: row["snapshot_at"],
-    "shop_orders": lambda row: row["fetched_at"],
 }
 
 

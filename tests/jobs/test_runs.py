@@ -4,15 +4,18 @@ The names, messages and damaged pages in this module are made up for the tests.
 """
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from millrace.filesystem import FileSystem
 from millrace.operators.relations import EmptyWatchlistError
 from millrace.operators.screening import RAW, REASON
-from millrace.sinks.store import REJECTS, Store
+from millrace.sinks.store import REJECTS, SMALL_PART_SETTING, Store
 from tests.expected import JOBS
-from tests.helpers import at, land, records, tuples, values
+from tests.helpers import at, land, plan_of, records, tuples, values
 
 
 class Site:
@@ -56,7 +59,8 @@ def test_a_frame_is_appended_once_while_open_and_once_when_it_has_ended(site):
     for run_start in (10, 20):
         assert site.run("event_frame_load", run_start=at(run_start)).count() == 1
     site.land("event_frames", {"webid": "f", "start_time": at(0), "end_time": at(25)})
-    assert values(site.run("event_frame_load", run_start=at(30)), "end_time") == [None, at(25)]
+    assert values(site.run("event_frame_load", run_start=at(30)), "end_time") == [at(25)]
+    assert values(site.store.read("frames"), "end_time") == [None, at(25)]
 
 
 def test_a_stuck_object_type_is_reported_while_the_others_go_on(site, caplog):
@@ -182,3 +186,134 @@ def test_a_sheet_is_replaced_and_can_be_read_wide_or_raw(spark, site):
 def test_strict_modes_fail_on_the_flaws_of_the_sample(spark, sample_dir, job):
     with pytest.raises(SparkRuntimeException):
         JOBS[job](spark, str(sample_dir), strict=True).count()
+
+
+def test_a_fulfillment_moves_to_where_its_order_lists_it_now(site):
+    def version(second, *ids):
+        listed = [{"id": n, "updated_at": at(n).isoformat()} for n in ids]
+        return {"order_id": 1, "updated_at": at(second).isoformat(), "fulfillments": listed}
+
+    for second, ids in [(10, [10, 9]), (11, [11, 10])]:
+        site.land("shop_orders", version(second, *ids))
+        stored = site.run("order_fulfillment_slice", first_watermark=at(0), run_start=at(second))
+    assert tuples(stored, "position", "fulfillment_id") == [(0, 11), (1, 10)]
+
+
+def test_a_late_poll_revises_the_verdicts_on_its_order(site):
+    def poll(number, order_id, note):
+        return {"delivery_id": number, "order_id": order_id, "note": note, "fetched_at": at(number)}
+
+    site.land("shop_orders", poll(1, 1, "A"), poll(3, 1, "A"), poll(5, 2, "A"), poll(6, 3, "A"))
+    assert values(site.run("suppress_delivered"), "delivery_id") == [1, 5, 6]
+    site.land("shop_orders", poll(2, 1, "B"), poll(4, 2, "A"), poll(7, 3, "A"))
+    assert tuples(site.run("suppress_delivered"), "delivery_id", "reason") == [
+        (1, "new"),
+        (2, "changed_same_cursor"),
+        (3, "changed_same_cursor"),
+        (4, "new"),
+        (6, "new"),
+    ]
+
+
+def test_files_that_land_in_a_window_that_was_read_are_picked_up(site):
+    def file(name, second):
+        return {"file_name": name, "payload": "MSH|", "is_base64": False, "create_time": at(second)}
+
+    site.land("hl7_files", file("a.hl7", 1), file("b.hl7", 9))
+    site.run("hl7_landing_ingest")
+    site.land("hl7_files", file("tied.hl7", 9), file("late.hl7", 5))
+    names = ["a.hl7", "b.hl7", "late.hl7", "tied.hl7"]
+    for _ in range(2):
+        segments = site.run("hl7_landing_ingest")
+        assert tuples(segments, "file_name", "window_end") == [(n, at(86_400)) for n in names]
+
+
+def test_a_job_needs_no_settings_from_whoever_built_the_session(spark, site, setting):
+    setting("spark.sql.variant.allowDuplicateKeys", False)
+    setting("spark.sql.parquet.outputTimestampType", "INT96")
+    site.land_page("odata_delta", '{"value": [{"Plant": "A", "ItemNo": 1, "ItemNo": 2}]}')
+    assert values(site.run("odata_delta_sync"), "item_no") == [2]
+    (file,) = Path(site.store.parts("stock")[0]).glob("*.parquet")
+    assert "INT96" not in {column.physical_type for column in pq.read_metadata(file).schema}
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
+def test_a_new_sheet_leaves_the_files_of_the_others_alone(site, setting):
+    setting(SMALL_PART_SETTING, 0)
+    site.land_page("sheet_grid", {"values": [["a"], [1]]}, resource="old")
+    site.run("sheet_values_snapshot")
+    (first_part,) = site.store.parts("sheets")
+    site.land_page("sheet_grid", {"values": [["a"], [2]]}, resource="new")
+    cells = site.run("sheet_values_snapshot")
+    assert tuples(cells, "sheet_id", "value") == [("new", "2"), ("old", "1")]
+    kept, added = site.store.parts("sheets")
+    assert kept == first_part and values(site.spark.read.parquet(added), "sheet_id") == ["new"]
+
+
+def test_a_new_run_of_a_search_replaces_all_its_pages(site):
+    def land_results(number, run, token, *videos):
+        body = {"pageToken": token, "items": [{"id": {"videoId": video}} for video in videos]}
+        page = {"page_id": number, "feed": "video_search", "resource": "q"}
+        times = {"run_started_at": at(run), "fetched_at": at(number)}
+        site.land("api_pages", page | times | {"body": json.dumps(body)})
+        return tuples(site.run("video_search_snapshot"), "result_index", "video_id")
+
+    assert land_results(2, 0, "next", "c") == [(0, "c")]
+    assert land_results(1, 0, None, "a", "b") == [(0, "a"), (1, "b"), (2, "c")]
+    assert land_results(3, 3, None, "d") == [(0, "d")]
+
+
+def test_a_study_that_lands_later_dates_the_stored_series(site):
+    def study(date):
+        return [{"0020000D": {"Value": ["1"]}, "00080020": {"Value": [date]}}]
+
+    site.land_page("dicom_series", [{"0020000E": {"Value": ["1.1"]}}], resource="1")
+    assert values(site.run("dicom_series_sync"), "study_date") == [None]
+    for date in ("20250302", "20250301"):
+        site.land_page("dicom_studies", study(date))
+        assert values(site.run("dicom_series_sync"), "study_date") == ["20250302"]
+
+
+def test_a_stream_that_stops_between_two_runs_of_windows_resumes_there(site, monkeypatch):
+    site.land("app_events", *({"server_upload_time": at(second)} for second in (0, 60, 120, 150)))
+    windows = {"first_window_end": at(0), "window_seconds": 60, "windows_per_commit": 2}
+    publish_text = FileSystem.publish_text
+
+    def stop_after_first_run(files, path, text):
+        if path.endswith("4.json"):
+            raise ConnectionError("storage went away")
+        publish_text(files, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(FileSystem, "publish_text", stop_after_first_run)
+        site.run("source_stream_read", run_start=at(150), lag_seconds=0, **windows)
+    assert values(site.store.read("events"), "window_end") == [at(0), at(60)]
+    events = site.run("source_stream_read", run_start=at(150), lag_seconds=0, **windows)
+    assert values(events, "window_end") == [at(0), at(60), at(120), at(150)]
+
+
+def test_orders_are_read_past_number_text_and_time_watermarks(site):
+    synced = ["999", "m", "2025-03-01T01:00:00Z"]
+    later = ["1000", "0999.0", "a", "n", "2025-03-01T06:00:00+05:30", "2025-03-01T00:30:00-01:00"]
+    for second, cursors in enumerate([synced, later]):
+        rows = ({"shop": "s", "updated_at": text, "fetched_at": at(second)} for text in cursors)
+        site.land("shop_orders", *rows)
+    read = JOBS["orders_past_text_cursor"](site.spark, str(site.folder), synced_until=at(0))
+    assert tuples(read, "updated_at", "cursor_in_utc") == [
+        ("1000", None),
+        ("2025-03-01T00:30:00-01:00", "2025-03-01T01:30:00.000000Z"),
+        ("n", None),
+    ]
+
+
+def test_omitted_columns_are_padded_but_an_omitted_key_is_refused(site):
+    site.land("chat_channels", *({"channel_id": "c", "team_id": team} for team in "ab"))
+    job, arguments = JOBS["selected_columns_read"], (site.spark, str(site.folder), "chat_channels")
+    assert tuples(job(*arguments, ["channel_id"])) == [("c", *[None] * 6)]
+    with pytest.raises(ValueError, match="no column channel_id"):
+        job(*arguments, ["team_id"])
+
+
+def test_the_range_of_a_read_with_null_cursors_reaches_the_scan(spark, sample_dir):
+    read = JOBS["null_cursor_read"](spark, str(sample_dir), watermark=at(0))
+    assert "GreaterThan(server_upload_time," in plan_of(read)

@@ -106,6 +106,32 @@ def cursor_watermarks(folder):
         }
 
 
+def orders_past_text_cursor(folder):
+    deliveries = v.once(landed(folder, "shop_orders"), "delivery_id")
+    rows, reached = [row for row in deliveries if row["updated_at"] is not None], defaultdict(list)
+    for row in rows:
+        family, value = cursor_value(row["updated_at"])
+        if row["fetched_at"] <= utc("2025-03-16"):
+            reached[row["shop"], family].append((value, row["updated_at"]))
+    for row in rows:
+        family, value = cursor_value(row["updated_at"])
+        greatest, watermark = max(reached[row["shop"], family], default=(None, None))
+        if watermark is None or value > greatest:
+            time = v.instant(row["updated_at"])
+            in_utc = time and time.isoformat(timespec="microseconds").replace("+00:00", "Z")
+            own = {name: row[name] for name in ("delivery_id", "order_id", "shop", "updated_at")}
+            yield {**own, "family": family, "watermark": watermark, "cursor_in_utc": in_utc}
+
+
+def selected_columns_read(folder):
+    selected, distinct = ("object_type", "record_id", "updated_at", "archived", "properties"), {}
+    for row in landed(folder, "crm_records"):
+        padded = {name: value if name in selected else None for name, value in row.items()}
+        properties = row["properties"] and sorted(row["properties"].items())
+        distinct[repr({**padded, "properties": properties})] = padded
+    return distinct.values()
+
+
 def crm_typed_properties(folder):
     def any_date(spelling):
         parsed = v.formatted(spelling, "%Y-%m-%d", "%m/%d/%Y", "%d-%m-%Y", "%Y/%m/%d")

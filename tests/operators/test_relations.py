@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators import hierarchy, relations
+from millrace.operators import hierarchy, incremental, relations
 from millrace.operators.relations import PathLevel
+from millrace.workspace import materialize
 from tests.helpers import frame, plan_of, records, tuples, values
 
 
@@ -37,22 +38,55 @@ def test_rows_are_fetched_once_however_often_they_are_named():
     assert tuples(relations.fetch_by_ids(rows, ids)) == [(1, "a")]
 
 
-def test_spark_can_split_the_hot_key_of_each_kind_of_join(spark, setting):
+@pytest.fixture
+def hot_children(spark, setting):
+    """A third of them has one parent, and Spark takes even small partitions for skewed."""
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    setting("spark.sql.shuffle.partitions", 64)
+    setting("spark.sql.shuffle.partitions", 32)
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    children = spark.range(0, 90_000, numPartitions=4).selectExpr(
-        "if(id % 3 = 0, 0, id) AS parent", "xxhash64(id) AS content"
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    # A partition is split by the tasks that wrote it, so a small table must not become one file.
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "100k")
+    return spark.range(0, 90_000, numPartitions=4).selectExpr(
+        "id", "if(id % 3 = 0, 0, id) AS parent", "xxhash64(id) AS content"
     )
-    levels = [PathLevel("a", spark.range(90_000), ["id"]), PathLevel("b", children, [], ["parent"])]
-    summary = children.groupBy("parent").count()
-    for joined in (
-        relations.contained_path(levels),
-        relations.join_summary(children, summary, ["parent"]),
+
+
+def test_spark_can_split_the_hot_key_of_each_kind_of_join(spark, hot_children):
+    parents = spark.range(90_000).toDF("parent")
+    levels = [PathLevel(name, hot_children.alias(name), ["id"], ["parent"]) for name in "abcd"]
+    summary = hot_children.groupBy("parent").count()
+    timed = hot_children.withColumn("cursor", F.timestamp_seconds(F.col("id") + 1))
+    watermarks = materialize(parents.withColumn("watermark", F.timestamp_seconds("parent")))
+    for joins, joined in (
+        (3, relations.contained_path(levels)),
+        (1, relations.join_summary(hot_children, summary, ["parent"])),
+        (1, relations.fan_out(parents, hot_children, ["parent"])),
+        (1, incremental.slice_per_key(timed, watermarks, "cursor")),
     ):
         assert joined.toArrow().num_rows == 90_000
-        assert "skew=true" in plan_of(joined)
+        assert plan_of(joined).partition("Initial Plan")[0].count("skew=true") == joins
+
+
+def test_spark_can_split_the_hot_parent_in_a_pass_over_a_tree(hot_children, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plain = rows.select("*")
+        stored = materialize(rows)
+        plain.toArrow()
+        plans.append(plan_of(plain))
+        return stored
+
+    monkeypatch.setattr(hierarchy, "materialize", recording)
+    parent = "CASE WHEN id = 0 THEN NULL WHEN parent = 0 THEN 0 ELSE id - id % 3 END AS parent"
+    nodes = materialize(hot_children.selectExpr("id", parent, "hex(content) AS name", "content"))
+    assert hierarchy.walk_hierarchy(nodes, "id", "parent", "name").count() == 90_000
+    assert "skew=true" in plans[0]
+    plans.clear()
+    assert hierarchy.roll_up(nodes, "id", "parent", {"content": F.max}).count() == 90_000
+    assert "skew=true" in plans[1]
 
 
 def test_a_watchlist_is_cleaned_and_must_not_be_empty():

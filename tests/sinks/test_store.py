@@ -9,7 +9,7 @@ from millrace.operators.changes import DELETED
 from millrace.operators.screening import reject_missing
 from millrace.sinks.rules import History, Sessions, Upsert
 from millrace.sinks.store import REJECTS, SMALL_PART_SETTING, Store
-from tests.helpers import assert_same_rows, at, frame, tuples, values
+from tests.helpers import assert_same_rows, at, frame, plan_of, tuples, values
 
 NEWEST = Upsert(["key"], ["version"])
 
@@ -146,11 +146,21 @@ def test_missing_rows_are_appended_and_null_keys_are_keys(store):
     assert tuples(store.read("rows")) == [(1, None), (2, 1), (2, 2)]
 
 
-def test_a_replaced_group_may_become_empty(store):
-    for rows, keys in [(versions((1, 1), (1, 2), (2, 1), (3, 1)), []), (versions((1, 3)), [1, 2])]:
-        with store.transaction() as transaction:
-            transaction.replace_groups("rows", rows, frame("key int", [(key,) for key in keys]))
-    assert tuples(store.read("rows")) == [(1, 3), (3, 1)]
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+@pytest.mark.parametrize("rule", [NEWEST, History(["key"], "version", [])])
+def test_untouched_keys_are_neither_aggregated_nor_sorted(store, setting, rule, broadcast_bytes):
+    setting(SMALL_PART_SETTING, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    merge(store, versions((None, 1), *((key, 1) for key in range(1000))), rule)
+    merge(store, versions((None, 2), (7, 2)), rule)
+    rows = store.read("rows")
+    assert tuples(rows.where("version = 2"), "key") == [(None,), (7,)]
+    assert rows.count() == (1001 if rule is NEWEST else 1003)
+
+    # The first branch of the union, from its top down to the scan of the large part.
+    passing_through = plan_of(rows).partition("Union")[2].partition("Scan parquet")[0]
+    assert "HashJoin LeftAnti" in passing_through
+    assert not any(step in passing_through for step in ("Sort", "Aggregate", "Window"))
 
 
 def test_rejected_rows_are_kept_with_their_first_reason_and_counted(store):

@@ -37,6 +37,10 @@ EXPORTS = {
     "gzipped lines": gzip.compress(LINES),
     "list": b'[\n {"uuid": "a"},\n {"uuid": "\\u00e9"}\n]',
     "wrapped list": b'{"count": 2, "data": [{"uuid": "a"}, {"uuid": "\\u00e9"}]}',
+    "records that hold a list, one per member": zipped(
+        b'{"uuid":"a","data":[]}', b'{"events":[{"uuid":"b"}],"uuid":"\\u00e9"}'
+    ),
+    "a wrapped list per line": b'{"data":[{"uuid":"a"}]}\n{"data":[]}\n[{"uuid":"\\u00e9"}]',
     "archive": zipped(gzip.compress(b'{"uuid":"a"}'), b"", b'{"events":[{"uuid":"\\u00e9"}]}'),
 }
 
@@ -44,7 +48,7 @@ EXPORTS = {
 @pytest.mark.parametrize("layout", EXPORTS)
 def test_every_layout_of_an_export_gives_its_records(spark, tmp_path, layout):
     (tmp_path / "export").write_bytes(EXPORTS[layout])
-    events = typed_lines(export_lines(landed_files(spark, str(tmp_path))), "uuid string")
+    events = typed_lines(export_lines(landed_files(spark, str(tmp_path)), "uuid"), "uuid string")
     assert tuples(events, "uuid", REASON) == [("a", None), ("é", None)]
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.sinks.store import Store
-from millrace.sources.landing import stream_table
+from millrace.sources.landing import ChangedExportError, stream_table
 from millrace.streaming.flows import (
     appending,
     drain,
@@ -120,3 +120,14 @@ def test_only_the_days_of_a_batch_are_looked_up():
     assert tuples(in_range_of(stored, days(None), "time")) == [(None,)]
     assert in_range_of(stored, days(), "time").isEmpty()
     assert in_range_of(stored, stored, "time").count() == 300
+    assert in_range_of(stored, days(*range(1, 120), *range(250, 280)), "time").count() == 149
+
+
+def test_an_export_that_changes_after_it_was_read_is_refused(spark, store, sample_dir, tmp_path):
+    path = tmp_path / "app_events.parquet"
+    exported = pq.read_table(sample_dir / path.name)
+    pq.write_table(exported[:100], path)
+    stream_table(spark, str(tmp_path), "app_events", store.path)
+    pq.write_table(exported[:300], path)
+    with pytest.raises(ChangedExportError):
+        stream_table(spark, str(tmp_path), "app_events", store.path)
