@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -42,22 +43,28 @@ CONTENT = "content"
 # The tags, and the words in classes, ids and roles, by which authors name the regions of a page.
 REGION_NAMES = {
     CONTENT: ("article", "content", "entry", "main", "post", "story"),
-    "advert": ("ad", "ads", "advert", "advertisement", "banner", "promo", "sponsor", "sponsored"),
+    "advert": ("ad", "ads", "advert", "banner", "promo", "sponsor"),
     "byline": ("author", "byline", "meta", "tags"),
-    "comments": ("comment", "comments", "discussion", "replies", "reply", "responses"),
+    "comments": ("comment", "discussion", "feedback", "replies", "reply", "response"),
     "footer": ("bottom", "colophon", "contentinfo", "copyright", "foot", "footer", "legal"),
     "form": ("form", "login", "newsletter", "search", "signup", "subscribe"),
-    "header": ("brand", "header", "logo", "masthead", "top", "topbar"),
-    "menu": ("breadcrumb", "breadcrumbs", "menu", "nav", "navbar", "navigation", "pagination"),
-    "notice": ("alert", "consent", "cookie", "cookies", "dialog", "modal", "notice", "popup"),
-    "sidebar": ("aside", "complementary", "related", "share", "sidebar", "social", "widget"),
+    "header": ("brand", "head", "header", "logo", "masthead", "top", "topbar"),
+    "menu": ("breadcrumb", "menu", "nav", "navbar", "navigation", "pager", "pagination"),
+    "notice": ("alert", "consent", "cookie", "dialog", "gdpr", "modal", "notice", "popup"),
+    "related": ("popular", "recommended", "related", "share", "social", "teaser"),
+    "sidebar": ("aside", "complementary", "rail", "side", "sidebar", "widget"),
 }
 _REGION_OF = {name: region for region, names in REGION_NAMES.items() for name in names}
+# A word is a name, or starts with a long one, as "comments" and "commentlist" do.
+_REGION_NAME = re.compile(
+    "|".join(name + "$" * (len(name) < 6) for name in sorted(_REGION_OF, key=len, reverse=True))
+)
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _STOCK_PHRASE = re.compile(r"(?i)©|\b(?:advertis|comments|cookies|reply|sponsored|subscribe)")
 _STOCK_PHRASE_CHARS = 200
+_ARTICLE_CHARS = 300
 _OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
 
 
@@ -76,16 +83,25 @@ def leaf_blocks(html: str) -> list[Block]:
     leaves = reader.leaves
     prose = max(sum(len(leaf.text) - leaf.link_chars for leaf in leaves), 1)
     most = max((leaf.element.container.prose_chars for leaf in leaves), default=0)
+    regions_of = _inherited_regions(reader.regions, prose)
+    in_content = (leaf.element for leaf in leaves if regions_of[leaf.element.region] == (CONTENT,))
+    has_article = any("in:article" in element.ancestry for element in in_content)
+    has_content = any(CONTENT in names for names in regions_of.values())
     blocks, previous = [], None
     for number, (text, link_chars, element) in enumerate(leaves):
-        box = element.container
+        box, regions = element.container, regions_of[element.region]
+        nearest = f"nearest:{regions[0] if regions else ''}"
         words = f"words:{_magnitude(text.count(' ') + 1)}"
         links = f"links:{_quarters(link_chars, len(text))}"
         features = [
             *element.ancestry,
+            *(f"region:{region}" for region in regions),
             f"tag:{element.tag}",
-            f"nearest:{element.region}",
-            f"tag:{element.tag} nearest:{element.region} {'region:content' in element.ancestry}",
+            nearest,
+            f"tag:{element.tag} {nearest} in content:{CONTENT in regions}",
+            f"in other region:{bool(set(regions) - {CONTENT})} title:{element.tag == 'h1'}",
+            f"outside content:{has_content and CONTENT not in regions}",
+            f"outside article:{has_article and 'in:article' not in element.ancestry}",
             words,
             links,
             f"{words} {links}",
@@ -113,11 +129,22 @@ class _Container:
     has_title: bool = False
 
 
+@dataclass(eq=False)
+class _Region:
+    """An element that has the ``names`` of regions, with totals over all blocks in it."""
+
+    names: Sequence[str]
+    outer: _Region | None
+    prose_chars: int = 0
+    has_title: bool = False
+
+
 class _Element(NamedTuple):
     tag: str
     ancestry: tuple[str, ...]
-    region: str
+    region: _Region
     container: _Container
+    inner_container: _Container
     is_seen: bool
 
 
@@ -133,7 +160,8 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.leaves: list[_Leaf] = []
-        self._elements = [_Element("body", (), "", _Container(), True)]
+        self.regions = [_Region((), None)]
+        self._elements = [_Element("body", (), self.regions[0], body := _Container(), body, True)]
         self._open_blocks = self._elements.copy()
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -148,7 +176,7 @@ class _BlockReader(HTMLParser):
                 self.handle_endtag(inner)
         if tag in _VOID:
             return
-        self._elements.append(_child(self._elements[-1], tag, dict(attrs)))
+        self._elements.append(self._child(tag, dict(attrs)))
         self._open_tags[tag] += 1
         if tag in _BLOCKS:
             self._open_blocks.append(self._elements[-1])
@@ -177,30 +205,57 @@ class _BlockReader(HTMLParser):
         super().close()
         self._end_leaf()
 
+    def _child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+        """An element with what it inherits. The classes of the whole page name no region."""
+        _, ancestry, region, container, inner, is_seen = self._elements[-1]
+        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+        if tag in _BLOCKS and tag not in ("html", "body"):
+            ancestry = ancestry if f"in:{tag}" in ancestry else (*ancestry, f"in:{tag}")
+            container = _Container() if tag in _CONTAINERS else inner
+            # Text in a cell belongs to its table, but blocks in a cell are a column of the layout.
+            inner = _Container() if tag == "td" else container
+            if names := _region_names(tag, attributes):
+                self.regions.append(region := _Region(names, region))
+        is_seen = is_seen and tag not in _UNSEEN and not hidden
+        return _Element(tag, ancestry, region, container, inner, is_seen)
+
     def _end_leaf(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element, link_chars = self._open_blocks[-1], min(self._link_chars, len(text))
             self.leaves.append(_Leaf(text, link_chars, element))
             element.container.blocks += 1
-            element.container.prose_chars += len(text) - link_chars
             element.container.link_chars += link_chars
-            element.container.has_title |= element.tag == "h1"
+            for totals in (element.container, element.region):
+                totals.prose_chars += len(text) - link_chars
+                totals.has_title |= element.tag == "h1"
         self._pieces, self._link_chars = [], 0
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    """An element with what it inherits. The classes of the whole page say nothing of a region."""
-    hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-    is_seen = parent.is_seen and tag not in _UNSEEN and not hidden
-    if tag not in _BLOCKS or tag in ("html", "body"):
-        return _Element(tag, parent.ancestry, parent.region, parent.container, is_seen)
-    names = " ".join([tag, *(attributes.get(name) or "" for name in ("class", "id", "role"))])
-    regions = sorted({_REGION_OF.get(word.lower()) for word in _NAME_WORD.findall(names)} - {None})
-    regions = [region for region in regions if region != CONTENT] or regions
-    own = [f"in:{tag}", *(f"region:{region}" for region in regions)]
-    ancestry = (*parent.ancestry, *(feature for feature in own if feature not in parent.ancestry))
-    container = _Container() if tag in _CONTAINERS else parent.container
-    return _Element(tag, ancestry, regions[0] if regions else parent.region, container, is_seen)
+def _region_names(tag: str, attributes: dict[str, str | None]) -> list[str]:
+    written = " ".join([tag, *(attributes.get(name) or "" for name in ("class", "id", "role"))])
+    matches = (_REGION_NAME.match(word.lower()) for word in _NAME_WORD.findall(written))
+    return sorted({_REGION_OF[match[0]] for match in matches if match})
+
+
+def _inherited_regions(regions: Sequence[_Region], prose: int) -> dict[_Region, tuple[str, ...]]:
+    """The names of each region and of those around it, nearest first.
+
+    An element that holds the title and most of the prose wraps the article, be it a form or of the
+    class "with-sidebar", so only a name of content counts. Elsewhere any other name prevails, as in
+    "comment-content".
+    """
+    page, *inner = regions
+    for region in reversed(inner):
+        region.outer.prose_chars += region.prose_chars
+        region.outer.has_title |= region.has_title
+    inherited = {page: ()}
+    for region in inner:
+        if region.has_title and region.prose_chars > max(prose / 2, _ARTICLE_CHARS):
+            own = [name for name in region.names if name == CONTENT]
+        else:
+            own = [name for name in region.names if name != CONTENT] or region.names
+        inherited[region] = tuple(dict.fromkeys([*own, *inherited[region.outer]]))
+    return inherited
 
 
 def _magnitude(count: int) -> int:

@@ -27,15 +27,17 @@ BLOCK_SEPARATOR = "\n\n"
 
 # The tags that HTML has for a region.
 _REGION_TAGS = {
-    CONTENT: ("article", "article", "main"),
+    CONTENT: ("article", "article", "article", "main"),
     "comments": ("section",),
     "footer": ("footer",),
     "form": ("form",),
     "header": ("header",),
     "menu": ("nav",),
+    "related": ("aside",),
     "sidebar": ("aside",),
 }
-# What articles consist of, and how often.
+# What articles consist of and how pages write a paragraph, with how often.
+_PARAGRAPHS = {"<p>{}</p>": 6, "<div>{}</div>": 1, "<div><p>{}</p></div>": 1}
 _ARTICLE_PARTS = {"p": 30, "h2": 3, "h3": 2, "ul": 2, "ol": 1, "table": 1, "blockquote": 1}
 _OTHER_REGIONS = {f"region:{region}" for region in REGION_NAMES if region != CONTENT}
 _FILLER = "lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor.".split()
@@ -74,7 +76,8 @@ def _is_marked_as_article(block: Block) -> bool:
     features = set(block.features)
     if "tag:h1" in features:
         features.discard("region:header")
-    return bool(features & {"in:article", "in:main"}) and not features & _OTHER_REGIONS
+    is_inside = features & {"in:article", "in:main"} and "outside article:False" in features
+    return bool(is_inside) and not features & _OTHER_REGIONS
 
 
 class _Layout:
@@ -83,6 +86,7 @@ class _Layout:
     def __init__(self, random: Random, words: list[str]) -> None:
         self._random, self._words = random, [word[:30] for word in words]
         self._uses_tags, self._uses_names = random.random() < 0.45, random.random() < 0.65
+        self._paragraph = random.choices(list(_PARAGRAPHS), list(_PARAGRAPHS.values()))[0]
         self._main: list[str] = []
 
     def page(self) -> tuple[str, str]:
@@ -91,10 +95,12 @@ class _Layout:
         middle = self._article() + self._some(self._advert, self._form, self._comments)
         after = self._some(self._sidebar, self._menu) + self._some(self._footer, self._notice)
         if self._chance(0.3):
-            middle = self._region(CONTENT, middle + self._some(self._sidebar))
+            middle += self._some(self._sidebar)
+            middle = f"<main>{middle}</main>" if self._uses_tags else self._region(CONTENT, middle)
         body = before + middle + after
         if not self._uses_tags and self._chance(0.15):
-            body = f"<table><tr><td>{before}</td><td>{middle}</td></tr></table>{after}"
+            ending = self._random.choice(["</table>{}", "<tr><td>{}</table>"])
+            body = f"<table><tr><td>{before}<td>{middle}{ending.format(after)}"
         if self._chance(0.3):
             misleading = self._uses_names and self._chance(0.25)
             body = f'<div class="{"with-sidebar" if misleading else "page"}">{body}</div>'
@@ -121,7 +127,9 @@ class _Layout:
             self._main.append(text)
         return escape(text)
 
-    def _region(self, region: str, inner: str) -> str:
+    def _region(self, region: str, inner: str, may_be_bare: bool = False) -> str:
+        if may_be_bare and not (self._uses_tags or self._uses_names) and self._chance(0.4):
+            return f"<hr>{inner}<hr>"
         tag = self._random.choice(_REGION_TAGS.get(region, ["div"])) if self._uses_tags else "div"
         is_named = self._uses_names and self._chance(0.9 if tag == "div" else 0.5)
         name = self._random.choice(REGION_NAMES[region]) if is_named else "box"
@@ -132,17 +140,17 @@ class _Layout:
 
     def _links(self, most_words: int = 3) -> str:
         if self._chance(0.35):
-            return self._several(lambda: self._link(most_words) + " | ", 2, 7)
+            row = self._several(lambda: self._link(most_words) + " | ", 2, 7)
+            return self._paragraph.format(row) if self._chance(0.4) else row
         return f"<ul>{self._several(lambda: f'<li>{self._link(most_words)}</li>', 2, 7)}</ul>"
 
     def _aside_text(self, most_words: int, stock_phrase: str = "") -> str:
         text = stock_phrase * self._chance(0.4) + self._text(3, most_words, ".")
         text += f" {self._link()}" * self._chance(0.3)
-        return f"<p>{text}</p>" if self._chance(0.6) else text
+        return self._paragraph.format(text) if self._chance(0.6) else text
 
     def _menu(self) -> str:
-        is_bare = not (self._uses_tags or self._uses_names) and self._chance(0.4)
-        return self._links() if is_bare else self._region("menu", self._links())
+        return self._region("menu", self._links(), may_be_bare=True)
 
     def _header(self) -> str:
         tag = self._random.choice(["h1", "h2", "div", "p"])
@@ -163,21 +171,24 @@ class _Layout:
 
     def _sidebar(self) -> str:
         parts = self._some(lambda: f"<h3>{self._text(1, 4)}</h3>", lambda: self._aside_text(70))
-        return self._region("sidebar", parts + self._links(10) * (not parts or self._chance(0.7)))
+        parts += self._links(10) * (not parts or self._chance(0.7))
+        return self._region(self._random.choice(["sidebar", "related"]), parts)
 
     def _footer(self) -> str:
-        return self._region("footer", self._some(self._links) + self._aside_text(30, "&copy; "))
+        imprint = self._some(self._links) + self._aside_text(30, "&copy; ")
+        return self._region("footer", imprint, may_be_bare="&copy;" in imprint)
 
     def _comments(self) -> str:
-        tag = self._random.choice(["div", "li", "article" if self._uses_names else "div"])
+        tag = self._random.choice(["div", "li", *(["article", "span"] if self._uses_names else [])])
         is_signed, has_link = self._chance(0.6), self._chance(0.4)
 
         def comment() -> str:
             name, link = f"<div>{self._text(1, 4)}</div>" * is_signed, "<a>Reply</a>" * has_link
             return f"<{tag}>{name}<p>{self._text(3, 90, '.')}</p>{link}</{tag}>"
 
+        most = 20 if self._uses_names and self._chance(0.2) else 5
         heading = self._random.choice(["", "<h2>Comments</h2>", f"<h3>{self._text(1, 3)}</h3>"])
-        return self._region("comments", heading + self._several(comment, 1, 7))
+        return self._region("comments", heading + self._several(comment, 1, most))
 
     def _article(self) -> str:
         if self._chance(0.04):
@@ -186,13 +197,16 @@ class _Layout:
         is_marked = self._uses_names or self._uses_tags
         if self._uses_names and self._chance(0.3):
             body += self._region("byline", self._text(2, 8))
-        if self._uses_tags and self._chance(0.25):
-            body = f"<header>{body}</header>"
-        wrapper = self._random.choice(["{}", "{}", "{}", "<div>{}</div>", "<section>{}</section>"])
+        if is_marked and self._chance(0.3):
+            body = self._region("header", body)
+        inner = '<div class="content">{}</div>' if self._uses_names else "<div>{}</div>"
+        wrapper = self._random.choice(["{}", "{}", "{}", inner, "<section>{}</section>"])
         for _ in range(self._random.choice([1, 1, 2, 3])):
             body += wrapper.format(self._several(self._main_part, 1, 6))
-            if self._chance(0.3 if self._uses_names else 0.1 * is_marked):
-                body += self._one(self._advert, self._sidebar, self._form, self._footer)
+            if self._uses_names and self._chance(0.2):
+                body += self._advert()
+            if self._chance(0.15):
+                body += self._one(self._form, *[self._sidebar, self._footer] * is_marked)
         if self._uses_names and self._chance(0.15):
             body += self._one(self._comments, self._notice, self._menu)
         return body if not is_marked and self._chance(0.3) else self._region(CONTENT, body)
@@ -201,7 +215,7 @@ class _Layout:
         words = self._text(1, most_words, ending, is_main=True).split(" ")
         if len(words) > 5 and self._chance(0.2):
             words[2:4] = [f'<a href="/">{words[2]} {words[3]}</a>']
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        return (self._paragraph if tag == "p" else f"<{tag}>{{}}</{tag}>").format(" ".join(words))
 
     def _main_part(self) -> str:
         kind = self._random.choices(list(_ARTICLE_PARTS), list(_ARTICLE_PARTS.values()))[0]

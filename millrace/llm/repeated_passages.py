@@ -35,6 +35,8 @@ _ROW = ["doc_id", "text_hash"]
 _STRETCHES = "array<struct<anchor:long,start:int,n_words:int>>"
 _CLEANED = "text string, n_words long, n_removed long, removed array<struct<start:long,end:long>>"
 _SLICES_PER_SHARD = 4
+# The distinct words of a shard must be far fewer than the characters of Unicode.
+_MAX_SHARD_WORDS = 2**17
 
 
 @dataclass(frozen=True)
@@ -89,8 +91,8 @@ def remove_repeated_passages(
     loses nor takes words. Texts of any length are read whole, other columns are ignored, and an
     empty table gives no rows.
     """
-    if min(window_words, shard_stretches) < 1:
-        raise ValueError("window_words and shard_stretches must be positive")
+    if window_words < 1 or not 1 <= shard_stretches <= _MAX_SHARD_WORDS // window_words:
+        raise ValueError(f"window_words times shard_stretches must be 1 to {_MAX_SHARD_WORDS}")
     windows = _Windows(window_words)
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     ordered = texts.where(F.col("doc_id").isNotNull())

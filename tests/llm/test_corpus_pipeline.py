@@ -1,6 +1,10 @@
+import re
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
+from millrace import llm, session
 from millrace.workspace import materialize
 from tests.helpers import frame, tuples, values
 from tests.llm.corpus import ODD_ROWS, corpus, prose, with_clashing_columns
@@ -46,3 +50,11 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, tmp_path):
 def test_a_corpus_without_words(spark, tmp_path, rows):
     write_tables(tmp_path, corpus(rows))
     assert values(corpus_pipeline.run(spark, str(tmp_path)), "length") == [1] * len(rows)
+
+
+def test_the_example_of_the_readme_runs(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "build_session", lambda: spark)
+    readme = Path(llm.__file__).with_name("README.md").read_text()
+    (code,) = re.findall(r"(?s)```python\n(.*?)```", readme)
+    exec(code.replace("/data/crawl", str(sample_dir)).replace("/data/out", str(tmp_path)), {})
+    assert spark.read.parquet(str(tmp_path / "sequences")).count() > 100

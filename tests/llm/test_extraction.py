@@ -45,6 +45,9 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{FIRST}{REST}</table><div>&copy; Daily</div>",
     "form": f"""<article>{TITLE}{FIRST}<form><p>Get our letter every week.</p><input>
         <button>Go</button></form><script>let p = "<p>no</p>"</script>{REST}</article>""",
+    "wrapped": f"""<form><div class=menu>{LINKS}</div><article class="post tag-cookies">
+        <header>{TITLE}<div class=entry-meta>By the desk</div></header>{FIRST}{REST}</article>
+        <ol class=commentlist>{f"<li><p>{OTHER}</p>" * 3}</ol></form>""",
     "bare": TITLE + FIRST + REST,
 }
 
