@@ -193,8 +193,8 @@ def _recurring_passages(
 ) -> np.ndarray:
     """Rows of first word, end and first holder of the passages that several documents hold.
 
-    A passage is a longest run of windows that only ever occur together, so an occurrence of any
-    window is an occurrence of its whole passage.
+    A passage is a longest run of windows that have one first holder and only ever occur together in
+    this shard, so an occurrence of any window is an occurrence of its whole passage.
     """
     hashes, starts, bounds = windows.hashes(words)
     distinct, first_seen, kinds, counts = np.unique(hashes, True, True, True)
@@ -210,6 +210,7 @@ def _recurring_passages(
     successor = following[first_seen]
     always = np.bincount(kinds[following == successor[kinds]], minlength=len(counts)) == counts
     continues = always & (successor >= 0) & (counts[successor] == counts)
+    continues &= holders[successor] == holders
     lasts = np.flatnonzero(~continues[kinds])
     heads = np.concatenate([[0], lasts[:-1] + 1])
     wanted = (first_seen[kinds[heads]] == heads) & (holders < latest)[kinds[heads]]
