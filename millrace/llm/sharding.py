@@ -7,9 +7,7 @@ covers a small box. Only DataFrame functions are used; no Python runs in a task.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,7 +45,7 @@ def assign_shards(
     index, serial, before = (unused_name(rows, name) for name in ("_index", "_serial", "_before"))
     stored = materialize(rows.withColumn(serial, F.monotonically_increasing_id()))
     cells = [_cell(stored, dimension, bits) for dimension in dimensions]
-    indexed = with_hilbert_index(stored, cells, bits, index)
+    indexed = stored.withColumn(index, hilbert_index(cells, bits))
 
     load = F.greatest(F.col(weight).cast("long"), F.lit(1)) if weight else F.lit(1)
     placed, total = _with_totals_before(indexed, [index, *tie_break, serial], load, before)
@@ -74,36 +72,35 @@ def shard_bounds(assigned: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return assigned.groupBy("shard").agg(F.count("*").alias("n_rows"), *boxes)
 
 
-def with_hilbert_index(rows: DataFrame, cells: Sequence[Column], bits: int, name: str) -> DataFrame:
-    """``rows`` with the position of their cell on the curve (Skilling, 2004).
+def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
+    """The position on the curve of a cell with coordinates of ``bits`` each (Skilling, 2004).
 
-    Every step is a projection of its own, which keeps the expressions small and compiled.
+    Both passes are folds over the bits, from the highest down. Unrolled into projections, their
+    steps would make the time that Spark takes to infer constraints grow exponentially.
     """
-    names = [unused_name(rows, f"_axis{number}") for number in range(len(cells))]
-    axes = [F.col(axis) for axis in names]
-    rows = rows.withColumns({axis: cell.cast("long") for axis, cell in zip(names, cells)})
-    for level in range(bits - 1, 0, -1):
-        lower = (1 << level) - 1
-        for axis_name, axis in zip(names, axes):
-            # A set bit mirrors the lower bits of the first axis; a clear one swaps them with it.
-            is_set = F.getbit(axis, F.lit(level)) == 1
-            differing = axes[0].bitwiseXOR(axis).bitwiseAND(lower)
-            rows = rows.withColumns(
-                {
-                    axis_name: axis.bitwiseXOR(F.when(is_set, 0).otherwise(differing)),
-                    names[0]: axes[0].bitwiseXOR(F.when(is_set, lower).otherwise(differing)),
-                }
-            )
-    digits = [
-        F.shiftleft(F.getbit(axis, F.lit(level)).cast("long"), level * len(axes) + place)
-        for level in range(bits)
-        for place, axis in enumerate(reversed(axes))
-    ]
-    # The interleaved bits are the Gray code of the index.
-    rows = rows.withColumn(name, reduce(operator.add, digits)).drop(*names)
-    for shift in (1, 2, 4, 8, 16, 32):
-        rows = rows.withColumn(name, F.col(name).bitwiseXOR(F.shiftright(name, shift)))
-    return rows
+    places = F.lit([[level, axis] for level in range(bits)[::-1] for axis in range(len(cells))])
+
+    def turn(axes: Column, place: Column) -> Column:
+        """A set bit mirrors the lower bits of the first axis; a clear one swaps them with it."""
+        level, axis = place[0], place[1]
+        lower = F.call_function("shiftleft", F.lit(1), level) - 1
+        is_set = F.getbit(axes[axis], level) == 1
+        swapped = F.when(is_set, 0).otherwise(axes[0].bitwiseXOR(axes[axis]).bitwiseAND(lower))
+
+        def flips(number: Column) -> Column:
+            return F.when(is_set & (number == 0), lower).when(number.isin(0, axis), swapped)
+
+        return F.transform(axes, lambda value, number: value.bitwiseXOR(flips(number).otherwise(0)))
+
+    def decoded(axes: Column) -> Column:
+        """The interleaved bits of the turned axes are the Gray code of the index."""
+
+        def append(index: Column, place: Column) -> Column:
+            return 2 * index + (index + F.getbit(axes[place[1]], place[0])) % 2
+
+        return F.aggregate(places, F.lit(0).cast("long"), append)
+
+    return F.aggregate(places, F.array(*cells), turn, decoded)
 
 
 def _cell(rows: DataFrame, dimension: str, bits: int) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import queries
-from millrace.llm.sharding import assign_shards, shard_bounds, with_hilbert_index, write_shards
+from millrace.llm.sharding import assign_shards, hilbert_index, shard_bounds, write_shards
 from tests.helpers import frame, records, tuples, values
 from tests.llm.corpus import ODD_ROWS, corpus, with_clashing_columns
 
@@ -27,7 +27,7 @@ def assert_even_runs(rows, shards):
 def test_the_curve_visits_every_cell_once_in_steps_of_one(axes, bits):
     cells = list(product(range(2**bits), repeat=len(axes)))
     grid = frame(", ".join(f"{axis} int" for axis in axes), cells)
-    path = tuples(with_hilbert_index(grid, [F.col(axis) for axis in axes], bits, "at"), "at", *axes)
+    path = tuples(grid.select(hilbert_index([F.col(axis) for axis in axes], bits), *axes))
     assert [step[0] for step in path] == list(range(len(cells)))
     assert all(sum(abs(p - q) for p, q in zip(a[1:], b[1:])) == 1 for a, b in pairwise(path))
 
