@@ -65,6 +65,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _STOCK_PHRASE = re.compile(r"(?i)©|\b(?:advertis|comments|cookies|reply|sponsored|subscribe)")
 _STOCK_PHRASE_CHARS = 200
 _ARTICLE_CHARS = 300
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
 
 
@@ -202,6 +203,9 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        """Browsers drop a tag that never ends; some versions of Python take quadratic time."""
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_leaf()
 

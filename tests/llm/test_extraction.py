@@ -67,8 +67,9 @@ def model(spark):
         ("<p hidden>a</p><div style='display: none'><p>b</div><p>c</i></div>", ["c"]),
         ("<![odd]><p>a&#" + "9" * 5000 + ";", ["a\ufffd"]),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, ["deep"]),
+        ("<p>a < b" + "<a " * 60_000, ["a < b"]),
     ],
-    ids=["inline", "nested", "unseen", "hidden", "broken", "deep"],
+    ids=["inline", "nested", "unseen", "hidden", "broken", "deep", "cut off"],
 )
 def test_leaf_blocks(markup, texts):
     assert [block.text for block in leaf_blocks(markup)] == texts
