@@ -21,6 +21,7 @@ Built = TypeVar("Built")
 
 # Arrays with a value per word of this much text stay in the processor's cache.
 BATCH_BYTES = 2**19
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def readable_text(text: Column | str) -> Column:
@@ -28,17 +29,32 @@ def readable_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in batches of 8 MiB, unless the session names a size.
+
+    Its default of 64 MiB is held several times over by each task, outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "8m")
+
+
 def batch_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:
-    """Runs of whole texts that hold ``batch_bytes`` and at most one text more."""
+    """Runs of whole texts that hold ``batch_bytes`` and at most one text more.
+
+    Afterwards Arrow gives back the memory that it has freed. A worker outlives its tasks, and would
+    otherwise keep the peak of every earlier stage.
+    """
     offsets = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(run_heads(offsets // batch_bytes)).tolist()
-    return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+    yield from (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def apply_to_texts(
     function: Callable[..., pa.Array | list], returns: str, text: Column | str, *others: Column
 ) -> Column:
     """The column that ``function`` computes from batches of texts and of any other columns."""
+    limit_arrow_batches(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 

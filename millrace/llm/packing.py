@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.llm.batches import batch_slices, once_per_worker, readable_text
+from millrace.llm.batches import batch_slices, limit_arrow_batches, once_per_worker, readable_text
 from millrace.llm.tokenizing import TOKEN_BYTES, BatchEncoder
 
 SEQUENCES = (
@@ -31,7 +31,7 @@ SEQUENCES = (
 MIXED_CLASS = 0
 
 # Larger batches repeat more words, each of which is looked up once per batch.
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 9 * 2**20
 _SEQUENCES_PER_TASK = 2**33
 
 
@@ -114,6 +114,7 @@ def pack_sequences(
     """
     if min(capacity, classes) < 1 or max_slack < 0:
         raise ValueError("capacity and classes must be positive, and max_slack not negative")
+    limit_arrow_batches(documents.sparkSession)
     encoder = once_per_worker(documents.sparkSession, vocabulary, BatchEncoder)
     schema = to_arrow_schema(StructType.fromDDL(SEQUENCES))
     ending = np.array([end_id], "<u4")

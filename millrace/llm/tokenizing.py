@@ -5,11 +5,12 @@ from __future__ import annotations
 import base64
 import json
 import os
-from itertools import islice
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -20,9 +21,8 @@ TOKEN_BYTES = 4
 # How byte-level BPE vocabularies of the GPT-2 family split a text before they merge its bytes.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHED_WORDS = 600_000
-_CACHED_WORD_BYTES = 48
-_WORDS_PER_CALL = 4096
+_CACHE_BYTES = 24 * 2**20
+_WORDS_PER_CALL = 1024
 
 # The last two UTF-8 bytes of each white space character beyond ASCII.
 _WIDE_SPACE_TAILS = [
@@ -57,7 +57,8 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_alone(json.loads(vocabulary))
-        self._known: dict[str, bytes] = {}
+        # As Arrow arrays, the words and their ids take a fifth of the memory of a dict.
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as little-endian 32-bit numbers, and the bounds of each text."""
@@ -65,23 +66,28 @@ class BatchEncoder:
         is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = utf8_buffer(pa.array(encoded, pa.large_binary()).take(words.indices))
+        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers).dictionary_encode()
+        ids, word_bounds = utf8_buffer(self._ids_of(words.dictionary).take(words.indices))
         return np.frombuffer(ids, "<u4"), word_bounds[np.searchsorted(cuts, offsets)] // TOKEN_BYTES
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        unknown = (place for place, ids in enumerate(encoded) if ids is None)
-        while places := list(islice(unknown, _WORDS_PER_CALL)):
-            batch = [words[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            for place, word, encoding in zip(places, batch, encodings):
-                encoded[place] = np.array(encoding.ids, "<u4").tobytes()
-                if len(word) <= _CACHED_WORD_BYTES and len(self._known) < _CACHED_WORDS:
-                    self._known[word] = encoded[place]
-        return encoded
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Looking the known ones up in them hashes the smaller side."""
+        in_words = pc.index_in(self._known, words)
+        places = np.full(len(words), -1)
+        places[in_words.drop_null().to_numpy()] = pc.indices_nonzero(in_words.is_valid()).to_numpy()
+        new = words.filter(is_new := places < 0)
+        places[is_new] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, pa.array(self._encode_each(new), pa.binary())])
+        if ids.nbytes + self._known.nbytes <= _CACHE_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
+    def _encode_each(self, words: pa.Array) -> Iterator[bytes]:
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            batch = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+                yield np.array(encoding.ids, "<u4").tobytes()
 
 
 def _encodes_words_alone(vocabulary: dict) -> bool:
