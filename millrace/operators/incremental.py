@@ -120,8 +120,8 @@ def slice_per_key(
         key, marked = F.struct(*keys), watermarks.where(watermark.isNotNull())
         unread = listed.select(key.alias("_key")).subtract(marked.select(key))
         rows = slice_since(rows, cursor, least, lookback=lookback)
-        if not (unread := materialize(unread)).isEmpty():
-            rows = rows.union(older.join(unread, key == F.col("_key"), "left_semi"))
+        if not unread.isEmpty():
+            rows = rows.union(older.join(materialize(unread), key == F.col("_key"), "left_semi"))
     is_unread = watermark.isNull() | (F.col(cursor) > earlier_by(watermark, lookback))
     return rows.join(watermarks, keys, "left").where(is_unread)
 
