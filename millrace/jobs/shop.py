@@ -113,7 +113,10 @@ def orders_flat_export(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_refund_append(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Append each refund once, as first delivered, although every later version lists it again."""
+    """Append each refund once, as first delivered, although every later version lists it again.
+
+    Only a poll that was fetched earlier but landed later can correct a stored refund.
+    """
     store = Store.of_job(spark, warehouse, "order_refund_append")
     keys = ["order_id", "refund_id"]
 
@@ -129,11 +132,16 @@ def order_refund_append(
             iso_timestamp(F.col("child.created_at")).alias("created_at"),
             "child.note",
             "child.restock",
+            F.struct(-F.unix_micros("fetched_at"), -F.col("delivery_id")).alias("earliness"),
         )
-        transaction.append_missing("refunds", refunds, keys)
+        if (stored := store.read_if_present("refunds")) is not None:
+            is_known = [refunds[key].eqNullSafe(stored[key]) for key in keys]
+            is_known.append(stored["earliness"] >= refunds["earliness"])
+            refunds = refunds.join(stored, is_known, "left_anti")
+        transaction.merge("refunds", refunds, Upsert(keys, ["earliness"]))
 
     load_new(store, read_table(spark, source_dir, "shop_orders"), write, ARRIVAL)
-    return store.read("refunds")
+    return store.read("refunds").drop("earliness")
 
 
 def order_fulfillment_slice(
