@@ -106,7 +106,7 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
 def _cell(rows: DataFrame, dimension: str, bits: int) -> Column:
     """The cell of a row's value: the share of all rows that precede the middle one of that value.
 
-    The least value of each cell comes to the driver, and a row finds its cell by binary search.
+    The least value of each cell is collected, and a row finds its cell by binary search.
     """
     counts = rows.groupBy(F.col(dimension).alias("value")).agg(F.count("*").alias("n"))
     ranked, total = _with_totals_before(counts, ["value"], F.col("n"), "before")
@@ -128,7 +128,7 @@ def _with_totals_before(
 ) -> tuple[DataFrame, int]:
     """Add the struct of ``rows`` and ``load`` before each row in a unique order; give all the load.
 
-    The rows are stored in ranges of the order. Only the totals of each range come to the driver.
+    The rows are stored in ranges of the order. Only the totals of each range are collected.
     """
     part = unused_name(rows, "_part")
     ranged = materialize(rows.repartitionByRange(*order).withColumn(part, F.spark_partition_id()))

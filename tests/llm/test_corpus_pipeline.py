@@ -49,7 +49,9 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[:3]], ids=["none", "blank"])
 def test_a_corpus_without_words(spark, tmp_path, rows):
     write_tables(tmp_path, corpus(rows))
-    assert values(corpus_pipeline.run(spark, str(tmp_path)), "length") == [1] * len(rows)
+    # Six characters of white space are six tokens, and every document has one more at its end.
+    pieces = tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "length")
+    assert pieces == [(1, 1), (2, 1), (3, 7)][: len(rows)]
 
 
 def test_the_example_of_the_readme_runs(spark, sample_dir, tmp_path, monkeypatch):
