@@ -12,6 +12,9 @@ permutations, and as the two are negatively correlated, one of slightly lower va
 4. If a star of several blocks is then not one component, the members outside its largest component
    are compared with all its members, block against block. So no candidate pair is left out, and a
    group of near copies costs in proportion to its size.
+5. Pages of one template, or several large groups, can crowd a star without being linked. There the
+   shingles that each member shares with other components are counted first. That bounds its
+   similarity to all of them at once, and spares the comparisons that cannot give a link.
 """
 
 from __future__ import annotations
@@ -37,6 +40,10 @@ from millrace.workspace import materialize
 # A text takes one place in a block for every so many bytes, which bounds a block's memory.
 _BYTES_PER_PLACE = 2**14
 _MATRIX_CELLS = 2**22
+# Sending a text to this many tiles costs about as much as counting its shingles.
+_CROWDED_BLOCKS = 4
+# The party of the members that cannot link with each other. No node has this number.
+_DISTANT = -1
 
 
 @dataclass(frozen=True)
@@ -59,6 +66,13 @@ class MinMaxHashing:
         if self.bands % 2 or not 0 < self.threshold <= 1:
             raise ValueError("bands must be even, and the threshold above 0 and at most 1")
 
+    def reaches(
+        self, common: np.ndarray | Column, union: np.ndarray | Column
+    ) -> np.ndarray | Column:
+        """Whether sets with so many shingles in common and in all are linked, without rounding."""
+        ratio = Fraction(self.threshold).limit_denominator()
+        return common * ratio.denominator >= union * ratio.numerator
+
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted 64-bit shingles of each text, and their bounds."""
         words = Words.split(pc.ascii_lower(texts))
@@ -204,24 +218,77 @@ def _components(stars: DataFrame, texts: DataFrame, hashing: MinMaxHashing) -> D
     if sizes.where("blocks > 1").isEmpty():
         return components
     large = materialize(relabelled(members.where("blocks > 1"), within_blocks))
-    return relabelled(components, merged_in(_open_tiles(large, hashing.block_size)))
+    large = large.withColumn("party", F.col("component"))
+    layouts = _layouts(large, hashing.block_size)
+    crowded = layouts.where(F.col("loose_blocks") > _CROWDED_BLOCKS)
+    if not crowded.isEmpty():
+        large = materialize(_thinned(large, crowded, texts, hashing))
+        layouts = _layouts(large, hashing.block_size)
+    return relabelled(components, merged_in(_open_tiles(large, layouts)))
 
 
-def _open_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Deal the members of each star into tiles of two blocks that cover all its unsettled pairs.
+def _layouts(members: DataFrame, block_size: int) -> DataFrame:
+    """Per unsettled star its ``core`` party, and its ``core_blocks`` and ``loose_blocks``.
 
-    The largest component of a star is its core. The other members fill the first, loose blocks, and
-    a tile pairs a loose block with any block; two blocks of the core never meet.
+    Members of one ``party`` need not be compared with each other, and the largest is the core.
     """
-    parts = members.groupBy("star", "component").agg(F.sum("places").alias("places"), group_rows())
+    parts = members.groupBy("star", "party").agg(F.sum("places").alias("places"), group_rows())
     layouts = parts.groupBy("star").agg(
-        F.max(F.struct("places", "component"))["component"].alias("core"),
+        F.max(F.struct("places", "party"))["party"].alias("core"),
         F.ceil(F.max("places") / block_size).alias("core_blocks"),
         F.ceil((F.sum("places") - F.max("places")) / block_size).alias("loose_blocks"),
         F.sum(GROUP_ROWS).alias(GROUP_ROWS),
     )
-    layouts = materialize(layouts.where("loose_blocks > 0"))
-    in_core, loose = F.col("component") == F.col("core"), F.col("loose_blocks")
+    return materialize(layouts.where("loose_blocks > 0"))
+
+
+def _thinned(
+    members: DataFrame, crowded: DataFrame, texts: DataFrame, hashing: MinMaxHashing
+) -> DataFrame:
+    """``members`` without those of crowded stars that no other component can be linked with.
+
+    A set has at most its ``shared`` shingles in common with such a partner, and their union has at
+    least its ``size``. If the partner is no smaller, the union has ``2 * size - shared``. Sets that
+    fail only this second bound can link only with smaller ones that pass it, so they form a party.
+    """
+    cores = crowded.select("star", "core", GROUP_ROWS)
+    marked = materialize(join_groups(members, cores, ["star"], ["node"], "left"))
+    in_crowd = F.col("core").isNotNull()
+    nodes = marked.where(in_crowd).select("node", "component").distinct().join(texts, "node")
+    shared, size = F.col("shared"), F.col("size")
+    is_distant = (F.col("party") != F.col("core")) & ~hashing.reaches(shared, 2 * size - shared)
+    return (
+        marked.join(_shared_shingles(nodes, hashing), "node", "left")
+        .where(~in_crowd | hashing.reaches(shared, size))
+        .withColumn("party", F.when(is_distant, _DISTANT).otherwise(F.col("party")))
+        .select(members.columns)
+    )
+
+
+def _shared_shingles(nodes: DataFrame, hashing: MinMaxHashing) -> DataFrame:
+    """``(node, size, shared)``: how many of a node's shingles another component has, if any."""
+
+    def shingle_lists(texts: pa.Array) -> pa.Array:
+        shingles, bounds = hashing.shingle_sets(texts)
+        return arrays.list_array(bounds, shingles)
+
+    shingles = apply_to_texts(shingle_lists, "array<long>", "text").alias("shingles")
+    sets = nodes.select("node", "component", shingles).withColumn("size", F.size("shingles"))
+    sized = "node", "component", F.col("size").cast("long")
+    held = materialize(sets).select(*sized, F.explode("shingles").alias("shingle"))
+    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
+    shared = materialize(held.groupBy("shingle").agg(is_shared, group_rows()).where("is_shared"))
+    per_node = join_groups(held, shared, ["shingle"], ["node"]).groupBy("node", "size")
+    return per_node.agg(F.count("*").alias("shared"))
+
+
+def _open_tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Deal the members of each star into tiles of two blocks that cover all its unsettled pairs.
+
+    The members outside the core fill the first, loose blocks, and a tile pairs a loose block with
+    any block; two blocks of the core never meet.
+    """
+    in_core, loose = F.col("party") == F.col("core"), F.col("loose_blocks")
     block = F.when(in_core, loose + _block_among("core_blocks"))
     block = block.otherwise(_block_among("loose_blocks"))
     partners = F.when(in_core, loose).otherwise(loose + F.col("core_blocks"))
@@ -242,8 +309,7 @@ def _links(tile: pa.Table, hashing: MinMaxHashing) -> pa.Table:
     shingles, bounds = hashing.shingle_sets(tile["text"].combine_chunks())
     components, sizes = tile["component"].to_numpy(), np.diff(bounds)
     common = _intersection_sizes(shingles, bounds)
-    ratio = Fraction(hashing.threshold).limit_denominator()
-    linked = common * ratio.denominator >= (sizes[:, None] + sizes - common) * ratio.numerator
+    linked = hashing.reaches(common, sizes[:, None] + sizes - common)
     linked |= components[:, None] == components
     roots, before = components, None
     while not np.array_equal(roots, before):

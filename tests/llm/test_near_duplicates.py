@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from millrace.llm import queries, sql
+from millrace.llm import near_duplicates, queries, sql
 from millrace.llm.near_duplicates import (
     MinMaxHashing,
     drop_near_duplicates,
@@ -50,6 +50,45 @@ def test_groups_equal_brute_force_when_stars_span_many_blocks():
     assert tuples(found) == brute_force(texts, 2)
 
 
+@pytest.fixture
+def dealt(monkeypatch):
+    """How many texts each run sends into tiles, to be compared block against block."""
+    counts, open_tiles = [], near_duplicates._open_tiles
+
+    def counting(*arguments):
+        tiles = open_tiles(*arguments)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_open_tiles", counting)
+    return counts
+
+
+def test_a_crowd_that_cannot_link_is_not_compared_pair_by_pair(dealt):
+    pages = [f"{prose(1, 80)} page{seed} {prose(seed, 12 + seed % 20)}" for seed in range(10, 170)]
+    versions = [f"{prose(2, 100)} {prose(seed, 28)}" for seed in (3, 4)]
+    texts = pages + [f"{versions[number % 2]} copy{number}" for number in range(160)]
+    hashing = MinMaxHashing(band_rows=2, block_size=8)
+    found = group_near_duplicates(corpus(enumerate(texts)), hashing).drop("text_hash")
+    assert tuples(found) == brute_force(texts, 5)
+    assert sum(dealt) < len(texts)
+
+
+def test_links_at_the_threshold_survive_in_a_crowd():
+    def page(template, number, own_words):
+        return " ".join([template, *(f"own{number}x{word}" for word in range(own_words))])
+
+    # Each template has 80 shingles, so two pages are linked if they add 20 words or fewer.
+    first, second = prose(1, 84), prose(2, 84)
+    texts = [page(first, number, added) for number, added in enumerate([10, 10, *[11, 30] * 50])]
+    texts += [page(second, -number, added) for number, added in enumerate([0, 20, *[21] * 100], 1)]
+    Random(4).shuffle(texts)
+    hashing = MinMaxHashing(bands=20, band_rows=1, block_size=2)
+    found = tuples(group_near_duplicates(corpus(enumerate(texts)), hashing).drop("text_hash"))
+    assert found == brute_force(texts, 5)
+    assert sum(not kept for *_, kept in found) == 2
+
+
 def test_minima_and_maxima_estimate_the_similarity_without_bias():
     hashing, random, errors = MinMaxHashing(shingle_words=2), Random(3), []
     for seed in range(200):
