@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import arrays
 from millrace.llm.batches import apply_to_texts, once_per_worker
-from millrace.llm.frames import unused_name
+from millrace.llm.frames import sift, unused_name
 from millrace.llm.wand import FULL_SCORE, BlockMaxIndex, bm25_impacts
 from millrace.llm.words import Words
 from millrace.workspace import materialize
@@ -117,8 +117,9 @@ def drop_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule
     key = unused_name(documents, "_row")
     leaks = find_leaks(documents, items, rule)
     leaking = materialize(leaks.select(F.struct("doc_id", "text_hash").alias(key)).distinct())
-    rows = documents.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    return rows.join(leaking, key, "left_anti").drop(key)
+    likely, others = sift(documents, leaking.select(f"{key}.doc_id"), ["doc_id"])
+    rows = likely.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    return others.unionByName(rows.join(leaking, key, "left_anti").drop(key))
 
 
 def _items_in_parts(items: DataFrame, part_terms: int) -> DataFrame:

@@ -55,11 +55,12 @@ def join_groups(
     return salted.join(copies.drop(GROUP_ROWS), [*keys, salt], how).drop(salt)
 
 
-def maybe_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the rows whose keys ``wanted`` holds, so that a join need not shuffle the others.
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys ``wanted`` may hold, and the others, which a join need not shuffle.
 
     The keys are folded into a blocked Bloom filter of at most 2 ** 19 words, which is broadcast. It
-    lets 3% of the other rows pass at four million keys, and more of them beyond that.
+    takes 3% of the other rows for wanted at four million keys, and more of them beyond that. Null
+    is a key like any other.
     """
     key_hash, one = F.xxhash64(*keys), F.lit(1).cast("long")
     word = F.shiftrightunsigned(key_hash, 64 - _FILTER_WORD_BITS)
@@ -69,7 +70,8 @@ def maybe_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     place, held = unused_name(rows, "_word"), unused_name(rows, "_bits")
     words = wanted.groupBy(word.alias(place)).agg(F.bit_or(mask).alias(held))
     is_held = (word == F.col(place)) & (F.col(held).bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), is_held, "left_semi")
+    likely, others = (rows.join(F.broadcast(words), is_held, how) for how in ("semi", "anti"))
+    return likely, others
 
 
 def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from millrace.llm import arrays
 from millrace.llm.batches import apply_to_texts, readable_text
 from millrace.llm.components import connected_components, relabelled
-from millrace.llm.frames import GROUP_ROWS, group_rows, join_groups, maybe_among, unused_name
+from millrace.llm.frames import GROUP_ROWS, group_rows, join_groups, sift, unused_name
 from millrace.llm.words import Words
 from millrace.workspace import materialize
 
@@ -147,14 +147,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of :func:`group_near_duplicates`, with all its columns.
 
-    Of rows that agree in both id and text, one stays.
+    Of rows that agree in both id and text, one stays. Rows that surely stay are not shuffled.
     """
     text_hash = unused_name(documents, "text_hash")
-    dropped = group_near_duplicates(documents, hashing).where(~F.col("kept"))
-    dropped = dropped.select("doc_id", F.col("text_hash").alias(text_hash)).distinct()
     keys = ["doc_id", text_hash]
-    distinct = documents.withColumn(text_hash, F.xxhash64("text")).dropDuplicates(keys)
-    return distinct.join(dropped, keys, "left_anti").to(documents.schema)
+    grouped = group_near_duplicates(documents, hashing).withColumnRenamed("text_hash", text_hash)
+    counted = grouped.groupBy(*keys, "kept").count()
+    surplus = materialize(counted.where(~F.col("kept") | (F.col("count") > 1)))
+    likely, others = sift(documents, surplus, ["doc_id"])
+    distinct = likely.withColumn(text_hash, F.xxhash64("text")).dropDuplicates(keys)
+    kept = distinct.join(surplus.where(~F.col("kept")).select(keys), keys, "left_anti")
+    return others.unionByName(kept.drop(text_hash))
 
 
 def _sketches(documents: DataFrame, hashing: MinMaxHashing) -> DataFrame:
@@ -191,7 +194,7 @@ def _member_texts(documents: DataFrame, sets: DataFrame, stars: DataFrame) -> Da
     keys = ["doc_id", "text_hash"]
     wanted = materialize(sets.join(stars, "node", "left_semi").select("node", "shortest.*"))
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    likely = maybe_among(texts, wanted, ["doc_id"])
+    likely, _ = sift(texts, wanted, ["doc_id"])
     members = likely.dropDuplicates(keys).join(wanted, keys)
     return members.select("node", readable_text("text").alias("text"))
 

@@ -3,7 +3,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components
-from millrace.llm.frames import bounded_sample, group_rows, join_groups
+from millrace.llm.frames import bounded_sample, group_rows, join_groups, sift
 from tests.helpers import frame, tuples, values
 
 
@@ -19,6 +19,14 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, setting):
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 4500
 
 
+def test_sifting_parts_the_rows_and_loses_no_wanted_one(spark):
+    rows = spark.range(50_000).withColumn("key", F.nullifzero("id"))
+    likely, others = sift(rows, rows.where("id % 10 = 0"), ["key"])
+    found = values(likely, "id")
+    assert set(range(0, 50_000, 10)) <= set(found) and len(found) < 5050
+    assert sorted(found + values(others, "id")) == list(range(50_000))
+
+
 def test_a_sample_is_bounded_and_independent_of_partitions(spark):
     rows = spark.range(5000)
     sample = values(bounded_sample(rows, "id", 100), "id")
