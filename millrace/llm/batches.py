@@ -30,24 +30,25 @@ def readable_text(text: Column | str) -> Column:
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
-    """Have Spark send texts to Python in batches of 8 MiB, unless the session names a size.
+    """Have Spark send texts to Python in batches of 2 MiB, unless the session names a size.
 
     Its default of 64 MiB is held several times over by each task, outside the heap.
     """
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, "8m")
+        spark.conf.set(_ARROW_BATCH_SETTING, "2m")
 
 
 def batch_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Runs of whole texts that hold ``batch_bytes`` and at most one text more.
 
-    Afterwards Arrow gives back the memory that it has freed. A worker outlives its tasks, and would
-    otherwise keep the peak of every earlier stage.
+    Afterwards the memory that Arrow and numpy have freed is given back. A worker outlives its
+    tasks, and would otherwise keep the peak of every earlier stage.
     """
     offsets = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(run_heads(offsets // batch_bytes)).tolist()
     yield from (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def apply_to_texts(

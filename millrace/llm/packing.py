@@ -31,7 +31,7 @@ SEQUENCES = (
 MIXED_CLASS = 0
 
 # Larger batches repeat more words, each of which is looked up once per batch.
-_BATCH_BYTES = 9 * 2**20
+_BATCH_BYTES = 2 * 2**20
 _SEQUENCES_PER_TASK = 2**33
 
 

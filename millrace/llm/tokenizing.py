@@ -22,6 +22,7 @@ TOKEN_BYTES = 4
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CACHE_BYTES = 24 * 2**20
+_CACHE_CHUNKS = 64
 _WORDS_PER_CALL = 1024
 
 # The last two UTF-8 bytes of each white space character beyond ASCII.
@@ -53,12 +54,14 @@ class BatchEncoder:
     """
 
     def __init__(self, vocabulary: str) -> None:
+        # A task has one core, and each further thread would keep a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_alone(json.loads(vocabulary))
         # As Arrow arrays, the words and their ids take a fifth of the memory of a dict.
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as little-endian 32-bit numbers, and the bounds of each text."""
@@ -73,15 +76,18 @@ class BatchEncoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Looking the known ones up in them hashes the smaller side."""
-        in_words = pc.index_in(self._known, words)
+        in_words = pc.index_in(self._known["word"], words)
+        found = self._known["ids"].filter(in_words.is_valid())
         places = np.full(len(words), -1)
-        places[in_words.drop_null().to_numpy()] = pc.indices_nonzero(in_words.is_valid()).to_numpy()
+        places[in_words.drop_null().to_numpy()] = np.arange(len(found))
         new = words.filter(is_new := places < 0)
-        places[is_new] = len(self._known) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, pa.array(self._encode_each(new), pa.binary())])
-        if ids.nbytes + self._known.nbytes <= _CACHE_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
-        return ids.take(places)
+        places[is_new] = len(found) + np.arange(len(new))
+        ids = pa.array(self._encode_each(new), pa.binary())
+        if self._known.get_total_buffer_size() + new.nbytes + ids.nbytes <= _CACHE_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"word": new, "ids": ids})])
+            if self._known["word"].num_chunks > _CACHE_CHUNKS:
+                self._known = self._known.combine_chunks()
+        return pa.concat_arrays([*found.chunks, ids]).take(places)
 
     def _encode_each(self, words: pa.Array) -> Iterator[bytes]:
         for start in range(0, len(words), _WORDS_PER_CALL):
