@@ -1,9 +1,9 @@
 """Finding test items in a training corpus, by BM25 retrieval and a check of their wording.
 
-The items are indexed, a long one in several parts. Every document is cut into passages of twice a
-part's length that overlap by half, so a copied part lies whole in one of them. Each passage is a
-query, and every item that it retrieves is verified against the document. The index is sent to the
-corpus, which is never shuffled for the search.
+The question and the answer of an item are entries of their own in an index of phrases, the runs of
+terms that the check compares. Each whole document is a query. An entry's threshold is a score that
+every document reaches which holds enough of it, so retrieval misses nothing that the check accepts.
+The index is sent to the corpus, which is never shuffled for the search.
 """
 
 from __future__ import annotations
@@ -36,20 +36,18 @@ _LEAK = (
 class LeakRule:
     """When a document counts as holding an item.
 
-    A passage retrieves the parts against which it has ``min_score`` of their own BM25 score. A term
-    of the item overlaps if it lies in ``ngram`` consecutive terms that the document has near such a
-    passage. A leak needs ``min_terms`` of those, and ``min_overlap`` of the question or the answer.
+    A term of the item overlaps if it lies in a phrase of ``ngram`` consecutive terms that the
+    document has too. A leak needs ``min_terms`` of those, and ``min_overlap`` of the question or
+    the answer.
     """
 
-    min_score: float = 0.5
     min_overlap: float = 0.6
     min_terms: int = 8
     ngram: int = 4
-    part_terms: int = 64
 
     def __post_init__(self) -> None:
-        if min(self.min_score, self.min_terms, self.ngram, self.part_terms) <= 0:
-            raise ValueError("the score and the numbers of terms must be positive")
+        if min(self.min_terms, self.ngram) <= 0:
+            raise ValueError("the numbers of terms must be positive")
 
 
 def split_answers(items: DataFrame) -> DataFrame:
@@ -74,34 +72,35 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and item of ``items (item_id, question, answer)`` that it holds.
 
-    The columns are ``doc_id``, ``text_hash`` (the ``xxhash64`` of the text), ``item_id``, the best
-    ``score`` of a passage, ``question_overlap``, ``answer_overlap`` (null for a part without
-    terms), and the ``start`` and ``end`` of the overlap in code points. Case and punctuation do not
-    count. Items are indexed in shards of about ``index_terms`` terms, which bounds what is
-    broadcast. Each shard takes one pass over the corpus, and all share one set of term statistics.
+    The columns are ``doc_id``, ``text_hash`` (the ``xxhash64`` of the text), ``item_id``, ``score``
+    (the larger share that the text has of the question's or the answer's own BM25 score),
+    ``question_overlap``, ``answer_overlap`` (null for a side without terms), and the ``start`` and
+    ``end`` of the overlap in code points. Case and punctuation do not count. Items are indexed in
+    shards of about ``index_terms`` phrases, which bounds what a worker holds. Each shard takes one
+    pass over the corpus, and all share one set of phrase statistics.
 
     Null and empty texts hold nothing, and an item too short for the rule is never found. Texts of
     any length are searched whole. A repeated item counts once, a repeated document is reported each
     time, and null ids are passed on. Other columns are ignored, and an empty table gives no rows.
     """
     spark = documents.sparkSession
-    indexed = materialize(_items_in_parts(items, rule.part_terms))
-    parts = indexed.select("serial", F.explode("parts").alias("part"))
-    n_parts, n_terms = parts.agg(F.count("*"), F.sum(F.size("part"))).first()
-    if not n_parts:
+    indexed = materialize(_items_in_phrases(items, rule))
+    sides = indexed.select("serial", F.inline("sides"))
+    n_sides, n_phrases = sides.agg(F.count("*"), F.sum(F.size("phrases"))).first()
+    if not n_sides:
         return spark.createDataFrame([], f"doc_id long, text_hash long, {_LEAK}")
-    held = parts.select("serial", F.explode(F.array_distinct("part")).alias("term"))
-    shards = math.ceil(n_terms / index_terms)
+    held = sides.select("serial", F.explode(F.array_distinct("phrases")).alias("phrase"))
+    shards = math.ceil(n_phrases / index_terms)
     shard = F.pmod(F.xxhash64("serial"), F.lit(shards))
     statistics = [F.count("*").alias("holders"), F.collect_set(shard).alias("shards")]
-    vocabulary = materialize(held.groupBy("term").agg(*statistics))
+    vocabulary = materialize(held.groupBy("phrase").agg(*statistics))
 
     def search(number: int) -> DataFrame:
         returns = f"array<struct<{_LEAK}>>"
-        terms = vocabulary.where(F.array_contains("shards", number)).select("term", "holders")
-        tables = indexed.where(shard == number).toArrow(), terms.toArrow()
+        known = vocabulary.where(F.array_contains("shards", number)).select("phrase", "holders")
+        tables = indexed.where(shard == number).toArrow(), known.toArrow()
         searcher = once_per_worker(
-            spark, tables, lambda own: _Searcher(*own, n_parts, n_terms, rule)
+            spark, tables, lambda own: _Searcher(*own, n_sides, n_phrases, rule)
         )
         found = apply_to_texts(lambda texts: searcher().leaks(texts), returns, "text")
         rows = documents.where(F.lit(len(tables[0]) > 0))
@@ -122,104 +121,143 @@ def drop_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule
     return others.unionByName(rows.join(leaking, key, "left_anti").drop(key))
 
 
-def _items_in_parts(items: DataFrame, part_terms: int) -> DataFrame:
-    """Each distinct item with the hashes of its terms, in as few equal parts as will do."""
+def _items_in_phrases(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each distinct item with the hashes of its phrases, and of those that touch either side.
 
-    def term_lists(texts: pa.Array) -> pa.Array:
-        words = Words.terms(texts)
-        return arrays.list_array(words.bounds, words.hashes())
+    A phrase that runs from the question into the answer belongs to both.
+    """
+
+    def phrase_lists(texts: pa.Array) -> pa.Array:
+        phrases, bounds = _phrases(Words.terms(texts), rule.ngram)
+        return arrays.list_array(bounds, phrases)
 
-    def part(number: Column) -> Column:
-        start, end = (F.floor(F.size("terms") * place / count) for place in (number, number + 1))
-        return F.slice("terms", start + 1, end - start)
+    def term_counts(texts: pa.Array) -> pa.Array:
+        return pa.array(Words.terms(texts).counts)
 
-    count = F.ceil(F.size("terms") / part_terms)
-    sides = ("question", "answer")
+    def side(n_terms: str, start: Column, length: Column) -> Column:
+        phrases = F.slice("phrases", start + 1, length)
+        return F.struct(F.col(n_terms).alias("n_terms"), phrases.alias("phrases"))
+
+    wording = F.concat_ws(" ", "question", "answer")
+    answer_start = F.greatest(F.col("question_terms") - rule.ngram + 1, F.lit(0))
+    sides = F.array(
+        side("question_terms", F.lit(0), F.col("question_terms")),
+        side("answer_terms", answer_start, F.size("phrases")),
+    )
     return (
-        items.select("item_id", *sides)
+        items.select("item_id", "question", "answer")
         .distinct()
-        .withColumns({side: apply_to_texts(term_lists, "array<long>", side) for side in sides})
-        .withColumn("terms", F.concat("question", "answer"))
-        .where(count > 0)
         .select(
-            F.monotonically_increasing_id().alias("serial"),
             F.col("item_id").cast("long").alias("item_id"),
-            F.size("question").alias("question_terms"),
-            F.transform(F.sequence(F.lit(0), count - 1), part).alias("parts"),
+            apply_to_texts(term_counts, "long", "question").alias("question_terms"),
+            apply_to_texts(term_counts, "long", "answer").alias("answer_terms"),
+            apply_to_texts(phrase_lists, "array<long>", wording).alias("phrases"),
+        )
+        .where(F.size("phrases") > 0)
+        .select(
+            F.monotonically_increasing_id().alias("serial"),
+            "item_id",
+            "question_terms",
+            "phrases",
+            F.filter(sides, lambda each: each.n_terms > 0).alias("sides"),
         )
     )
 
 
+def _phrases(words: Words, ngram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every ``ngram`` consecutive terms of one text, and the bounds per text."""
+    starts, bounds = words.windows(ngram)
+    return arrays.sliding_hashes(words.hashes(), ngram)[starts].view(np.int64), bounds
+
+
+def _least_scores(
+    impacts: np.ndarray, counts: np.ndarray, sides: np.ndarray, n_terms: np.ndarray, rule: LeakRule
+) -> np.ndarray:
+    """Per side, a score that every document reaches which has ``min_overlap`` of its terms.
+
+    A phrase covers at most ``ngram`` terms at each of its ``counts`` places in the side. So an
+    overlap needs a certain number of places, and scores no less than that many of the lightest.
+    """
+    terms_needed = np.maximum(np.floor(rule.min_overlap * n_terms), 1)
+    places_needed = np.ceil(terms_needed / rule.ngram)
+    weights, owners = np.repeat(impacts // counts, counts), np.repeat(sides, counts)
+    weights = weights[np.lexsort((weights, owners))]
+    bounds = arrays.bounds_of(np.bincount(owners))
+    is_needed = np.arange(len(owners)) - bounds[owners] < places_needed[owners]
+    return np.maximum(arrays.row_sums(weights * is_needed, bounds), 1)
+
+
 class _Searcher:
-    """One shard of the items, as a worker holds it."""
+    """One shard of the items, as a worker holds it. Phrases go by their place in the vocabulary."""
 
     def __init__(
-        self, items: pa.Table, vocabulary: pa.Table, n_parts: int, n_terms: int, rule: LeakRule
+        self, items: pa.Table, vocabulary: pa.Table, n_sides: int, n_phrases: int, rule: LeakRule
     ) -> None:
         self._rule = rule
         self._item_ids = items["item_id"].to_pylist()
         self._question_terms = items["question_terms"].to_pylist()
-        self._vocabulary = pd.Index(vocabulary["term"].to_numpy().view(np.uint64))
-
-        parts = items["parts"].combine_chunks()
-        parts_of_items = arrays.bounds_of(parts.value_lengths().to_numpy())
-        hashes, part_bounds = arrays.flatten(parts.flatten())
-        self._hashes, self._item_bounds = hashes.view(np.uint64), part_bounds[parts_of_items]
-        self._item_of_part = arrays.owners_of(parts_of_items)
-
-        numbers = self._vocabulary.get_indexer(self._hashes)
-        terms, bounds, counts = arrays.row_distinct(numbers, part_bounds)
-        entries, holders = arrays.owners_of(bounds), vocabulary["holders"].to_numpy()[terms]
-        impacts = bm25_impacts(entries, counts, holders, n_parts, n_terms / n_parts)
-        self._index = BlockMaxIndex(terms, entries, impacts)
+        self._vocabulary = pd.Index(vocabulary["phrase"].to_numpy())
+        hashes, self._item_bounds = arrays.flatten(items["phrases"])
+        self._item_phrases = self._vocabulary.get_indexer(hashes)
+
+        sides = items["sides"].combine_chunks()
+        self._sides_of_items = arrays.bounds_of(sides.value_lengths().to_numpy())
+        self._item_of_side = arrays.owners_of(self._sides_of_items)
+        n_terms, side_phrases = sides.flatten().flatten()
+        hashes, bounds = arrays.flatten(side_phrases)
+        numbers = self._vocabulary.get_indexer(hashes)
+        self._side_phrases, self._side_bounds, counts = arrays.row_distinct(numbers, bounds)
+        entries = arrays.owners_of(self._side_bounds)
+        holders = vocabulary["holders"].to_numpy()[self._side_phrases]
+        self._impacts = bm25_impacts(entries, counts, holders, n_sides, n_phrases / n_sides)
+
+        # Impacts are indexed as shares of their side's least score, so one threshold serves all.
+        least = _least_scores(self._impacts, counts, entries, n_terms.to_numpy(), rule)
+        shares = np.minimum(-(-self._impacts * FULL_SCORE // least[entries]), FULL_SCORE)
+        self._index = BlockMaxIndex(self._side_phrases, entries, shares)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """The verified items of each text."""
         words = Words.terms(texts)
-        hashes = words.hashes()
+        hashes, bounds = _phrases(words, self._rule.ngram)
+        phrases = self._vocabulary.get_indexer(hashes)
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for text, retrieved in self._retrieve(words, hashes).items():
-            own = hashes[words.bounds[text] : words.bounds[text + 1]]
-            verdicts = (self._verify(item, passages, own) for item, passages in retrieved.items())
+        for text, items in self._retrieve(phrases, bounds).items():
+            own = phrases[bounds[text] : bounds[text + 1]]
+            places = np.flatnonzero(own >= 0)
+            verdicts = (self._verify(item, own[places], places) for item in sorted(items))
             if leaks := list(filter(None, verdicts)):
                 starts, ends = words.code_points(text)
                 found[text] = [(*leak, starts[first], ends[last]) for *leak, first, last in leaks]
         return found
 
-    def _retrieve(self, words: Words, hashes: np.ndarray) -> dict[int, dict[int, list[tuple]]]:
-        """By text and item, the first term and the score of each passage that retrieves it."""
-        stride = self._rule.part_terms
-        passages = arrays.bounds_of(np.maximum(-(-words.counts // stride) - 1, 1))
-        terms = self._vocabulary.get_indexer(hashes)
-        known = np.flatnonzero(terms >= 0)
-        texts = arrays.owners_of(np.searchsorted(known, words.bounds))
-        first, last = passages[texts], passages[texts + 1] - 1
-        later = first + (known - words.bounds[texts]) // stride
-        queries = np.concatenate([np.maximum(later - 1, first), np.minimum(later, last)])
-        threshold = math.ceil(self._rule.min_score * FULL_SCORE)
-        queries, parts, scores = self._index.above(queries, np.tile(terms[known], 2), threshold).T
-
-        texts = np.searchsorted(passages, queries, "right") - 1
-        hits = [texts, self._item_of_part[parts], (queries - passages[texts]) * stride, scores]
-        retrieved: dict[int, dict[int, list[tuple]]] = defaultdict(lambda: defaultdict(list))
-        for text, item, start, score in np.column_stack(hits).tolist():
-            retrieved[text][item].append((start, min(score / FULL_SCORE, 1.0)))
+    def _retrieve(self, phrases: np.ndarray, bounds: np.ndarray) -> dict[int, set[int]]:
+        """By text, the items with a side whose least score it reaches."""
+        known = np.flatnonzero(phrases >= 0)
+        texts = arrays.owners_of(np.searchsorted(known, bounds))
+        texts, sides, _ = self._index.above(texts, phrases[known], FULL_SCORE).T
+        retrieved = defaultdict(set)
+        for text, item in zip(texts.tolist(), self._item_of_side[sides].tolist()):
+            retrieved[text].add(item)
         return retrieved
 
-    def _verify(self, item: int, passages: list[tuple], text: np.ndarray) -> tuple | None:
+    def _verify(self, item: int, present: np.ndarray, places: np.ndarray) -> tuple | None:
         """The id, score, overlaps, and first and last overlapping term, if the item is a leak."""
-        rule, (starts, scores) = self._rule, zip(*passages)
-        terms = self._hashes[self._item_bounds[item] : self._item_bounds[item + 1]]
-        begin = max(min(starts) - len(terms), 0)
-        end = max(starts) + 2 * rule.part_terms + len(terms)
-        wanted = arrays.sliding_hashes(terms, rule.ngram)
-        present = arrays.sliding_hashes(text[begin:end], rule.ngram)
-        if not (shared := np.isin(wanted, present)).any():
+        rule = self._rule
+        wanted = self._item_phrases[self._item_bounds[item] : self._item_bounds[item + 1]]
+        covered = np.convolve(np.isin(wanted, present), np.ones(rule.ngram)) > 0
+        if covered.sum() < rule.min_terms:
             return None
-        covered = np.convolve(shared, np.ones(rule.ngram)) > 0
         sides = np.split(covered, [self._question_terms[item]])
         overlaps = [side.mean() if len(side) else None for side in sides]
-        if covered.sum() < rule.min_terms or max(filter(None, overlaps)) < rule.min_overlap:
+        if max(filter(None, overlaps)) < rule.min_overlap:
             return None
-        places = begin + np.flatnonzero(np.isin(present, wanted))
-        return self._item_ids[item], max(scores), *overlaps, places[0], places[-1] + rule.ngram - 1
+        places, score = places[np.isin(present, wanted)], self._score(item, present)
+        return self._item_ids[item], score, *overlaps, places[0], places[-1] + rule.ngram - 1
+
+    def _score(self, item: int, present: np.ndarray) -> float:
+        """The largest share of a side's own BM25 score that the phrases ``present`` have."""
+        bounds = self._side_bounds[self._sides_of_items[item] : self._sides_of_items[item + 1] + 1]
+        own = slice(bounds[0], bounds[-1])
+        impacts = self._impacts[own] * np.isin(self._side_phrases[own], present)
+        return min(arrays.row_sums(impacts, bounds - bounds[0]).max() / FULL_SCORE, 1.0)

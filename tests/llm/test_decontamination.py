@@ -1,12 +1,13 @@
 import math
 import re
+from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from millrace.llm import queries
-from millrace.llm.decontamination import drop_leaks, find_leaks, split_answers
+from millrace.llm.decontamination import LeakRule, drop_leaks, find_leaks, split_answers
 from millrace.llm.wand import FULL_SCORE, BlockMaxIndex, bm25_impacts
 from tests.helpers import frame, records, tuples
 from tests.llm.corpus import ODD_ROWS, corpus, prose, with_clashing_columns
@@ -60,6 +61,52 @@ def test_planted_items_are_found_wherever_they_stand(index_terms):
     assert by_document[14][:2] == [23 / 24, 1.0]
 
 
+def test_the_lighter_side_alone_is_a_leak():
+    short, long = prose(1, 9), prose(2, 50)
+    items = frame(ITEMS, [(1, short, long), (2, long, short)])
+    documents = corpus([(1, f"{prose(3, 150)} {short} {prose(4, 150)}"), (2, prose(5, 300))])
+    found = tuples(find_leaks(documents, items), "item_id", "question_overlap", "answer_overlap")
+    assert found == [(1, 1.0, 0.0), (2, 0.0, 1.0)]
+    assert tuples(drop_leaks(documents, items), "doc_id") == [(2,)]
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(min_overlap=0.3, min_terms=5, ngram=3)])
+def test_leaks_equal_a_check_of_all_pairs(rule):
+    random, width = Random(1), rule.ngram
+
+    def words(count):
+        return [f"w{int(random.paretovariate(0.5))}" for _ in range(count)]
+
+    def phrases(terms):
+        return [tuple(terms[at : at + width]) for at in range(len(terms) - width + 1)]
+
+    sizes = (0, 1, 3, 8, 13, 50, 200)
+    items = [(words(question), words(answer)) for question in sizes for answer in sizes]
+    items.append((["w1", "w2"] * 10 + words(8), words(30)))
+    texts = []
+    for question, answer in items:
+        for side in (question, answer, question[-7:] + answer[:7]):
+            most = side[: math.ceil(rule.min_overlap * len(side))]
+            scattered = [w for at in range(0, len(most), 4) for w in most[at : at + 4] + words(40)]
+            texts += [words(90) + part + words(90) for part in (side, most, most[1:], scattered)]
+    expected = []
+    for key, text in enumerate(texts):
+        present = set(phrases(text))
+        for item, (question, answer) in enumerate(items):
+            covered = [False] * len(question + answer)
+            for at, phrase in enumerate(phrases(question + answer)):
+                if phrase in present:
+                    covered[at : at + width] = [True] * width
+            sides = covered[: len(question)], covered[len(question) :]
+            overlaps = [sum(side) / len(side) if side else None for side in sides]
+            if sum(covered) >= rule.min_terms and max(filter(None, overlaps)) >= rule.min_overlap:
+                expected.append((key, item, *overlaps))
+    rows = [(item, *map(" ".join, sides)) for item, sides in enumerate(items)]
+    found = find_leaks(corpus(enumerate(map(" ".join, texts))), frame(ITEMS, rows), rule, 2000)
+    columns = ["doc_id", "item_id", "question_overlap", "answer_overlap"]
+    assert expected and tuples(found, *columns) == expected
+
+
 def test_only_leaking_rows_are_dropped():
     leaking = [(None, QUESTIONS[1]), (6, QUESTIONS[2]), (30, QUESTIONS[3]), (30, QUESTIONS[3])]
     kept = drop_leaks(with_clashing_columns(corpus([*ODD_ROWS, *leaking])), benchmark())
