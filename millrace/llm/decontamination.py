@@ -3,7 +3,7 @@
 The question and the answer of an item are entries of their own in an index of phrases, the runs of
 terms that the check compares. Each whole document is a query. An entry's threshold is a score that
 every document reaches which holds enough of it, so retrieval misses nothing that the check accepts.
-The index is sent to the corpus, which is never shuffled for the search.
+Workers load the index from the shared folder, and the corpus is never shuffled for the search.
 """
 
 from __future__ import annotations
@@ -16,15 +16,17 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.filesystem import FileSystem
 from millrace.llm import arrays
 from millrace.llm.batches import apply_to_texts, once_per_worker
 from millrace.llm.frames import sift, unused_name
 from millrace.llm.wand import FULL_SCORE, BlockMaxIndex, bm25_impacts
 from millrace.llm.words import Words
-from millrace.workspace import materialize
+from millrace.workspace import materialize, new_folder
 
 _LEAK = (
     "item_id long, score double, question_overlap double, answer_overlap double, "
@@ -98,17 +100,18 @@ def find_leaks(
     def search(number: int) -> DataFrame:
         returns = f"array<struct<{_LEAK}>>"
         known = vocabulary.where(F.array_contains("shards", number)).select("phrase", "holders")
-        tables = indexed.where(shard == number).toArrow(), known.toArrow()
+        tables = _stored(indexed.where(shard == number)), _stored(known)
         searcher = once_per_worker(
-            spark, tables, lambda own: _Searcher(*own, n_sides, n_phrases, rule)
+            spark, tables, lambda own: _Searcher(*map(_loaded, own), n_sides, n_phrases, rule)
         )
         found = apply_to_texts(lambda texts: searcher().leaks(texts), returns, "text")
-        rows = documents.where(F.lit(len(tables[0]) > 0))
-        rows = rows.select("doc_id", F.xxhash64("text").alias("text_hash"), found.alias("found"))
+        text_hash = F.xxhash64("text").alias("text_hash")
+        rows = documents.select("doc_id", text_hash, found.alias("found"))
         return rows.select("doc_id", "text_hash", F.inline("found"))
 
+    filled = sorted(indexed.agg(F.collect_set(shard)).first()[0])
     # Each pass is stored before the next begins, so that a worker holds one shard at a time.
-    return reduce(DataFrame.union, (materialize(search(number)) for number in range(shards)))
+    return reduce(DataFrame.union, (materialize(search(number)) for number in filled))
 
 
 def drop_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -121,6 +124,25 @@ def drop_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule
     return others.unionByName(rows.join(leaking, key, "left_anti").drop(key))
 
 
+def _stored(rows: DataFrame) -> str | pa.Table:
+    """Write ``rows`` to the shared folder, and give the address from which workers load them.
+
+    If that folder is on a file system that only Spark can open, the rows themselves are given.
+    """
+    path = new_folder(rows.sparkSession, "index")
+    rows.write.parquet(path)
+    uri = FileSystem(rows.sparkSession, path).uri(path)
+    try:
+        ds.dataset(uri)
+    except (OSError, pa.ArrowException):
+        return rows.toArrow()
+    return uri
+
+
+def _loaded(stored: str | pa.Table) -> pa.Table:
+    return ds.dataset(stored).to_table(use_threads=False) if isinstance(stored, str) else stored
+
+
 def _items_in_phrases(items: DataFrame, rule: LeakRule) -> DataFrame:
     """Each distinct item with the hashes of its phrases, and of those that touch either side.
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from millrace.filesystem import FileSystem
 from millrace.llm import queries
 from millrace.llm.decontamination import LeakRule, drop_leaks, find_leaks, split_answers
 from millrace.llm.wand import FULL_SCORE, BlockMaxIndex, bm25_impacts
@@ -107,6 +108,20 @@ def test_leaks_equal_a_check_of_all_pairs(rule):
     assert expected and tuples(found, *columns) == expected
 
 
+def test_index_shards_are_not_collected(monkeypatch):
+    documents = corpus(QUESTIONS.items())
+    monkeypatch.setattr(type(documents), "toArrow", lambda rows: pytest.fail("rows were collected"))
+    found = find_leaks(documents, benchmark(), index_terms=700)
+    monkeypatch.undo()
+    assert tuples(found, "doc_id", "item_id") == [(key, key) for key in QUESTIONS]
+
+
+def test_a_shared_folder_that_only_spark_can_open(monkeypatch):
+    monkeypatch.setattr(FileSystem, "uri", lambda files, path: f"unknown://store/{path}")
+    found = find_leaks(corpus([(1, QUESTIONS[2])]), benchmark())
+    assert tuples(found, "doc_id", "item_id") == [(1, 2)]
+
+
 def test_only_leaking_rows_are_dropped():
     leaking = [(None, QUESTIONS[1]), (6, QUESTIONS[2]), (30, QUESTIONS[3]), (30, QUESTIONS[3])]
     kept = drop_leaks(with_clashing_columns(corpus([*ODD_ROWS, *leaking])), benchmark())
