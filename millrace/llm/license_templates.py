@@ -6,11 +6,16 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a licence. A match must hold ``key`` word for word, if there is one."""
+    """A wording of a licence, and the phrase or phrases that name it as ``key``.
+
+    Templates of one ``family`` are siblings, which only their keys tell apart. A text that has
+    their wording but none of their keys is reported under the name of the family.
+    """
 
     license: str
     text: str
-    key: str = ""
+    key: str | tuple[str, ...] = ""
+    family: str = ""
 
 
 # The standard texts of short licences, and the notices that long ones ask to be attached.
@@ -123,9 +128,13 @@ TEMPLATES = (
     Template("Unlicense", _UNLICENSE),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "All rights reserved"),
     *(
-        Template(spdx, _GNU_NOTICE.format(grant=grant), grant)
+        Template(
+            spdx,
+            _GNU_NOTICE.format(grant=_GNU_GRANT.format(name=name, version=version)),
+            key=(f"GNU {name}", f"version {version}"),
+            family="LicenseRef-GNU",
+        )
         for spdx, name, version in _GNU
-        for grant in [_GNU_GRANT.format(name=name, version=version)]
     ),
     *(
         Template(spdx, f"{lead} {article} {name}", name)

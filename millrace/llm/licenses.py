@@ -37,10 +37,11 @@ _MATCH, _MISMATCH, _GAP = 2, 1, 1
 class Matching:
     """How licences are recognised. Texts are compared by their terms, whatever the punctuation.
 
-    Any ``phrase + window - 1`` consecutive terms of a template hold a fingerprint. A candidate
-    needs ``min_fingerprints`` of a template's, and a match ``min_coverage`` of its terms.
-    Insertions and omissions may shift the wording by ``band`` terms, or by a quarter of a shorter
-    template.
+    A match needs ``min_terms`` aligned terms, or else the template's key and ``min_coverage`` of
+    its terms. Any ``phrase + window - 1`` consecutive terms of a template hold a fingerprint. A
+    candidate needs ``min_fingerprints`` of a template's, or as many as ``min_terms`` consecutive
+    terms are sure to hold. Insertions and omissions may shift the wording by ``band`` terms, or by
+    a quarter of a shorter template.
     """
 
     phrase: int = 3
@@ -48,6 +49,7 @@ class Matching:
     min_fingerprints: float = 0.15
     min_coverage: float = 0.4
     band: int = 48
+    min_terms: int = 30
 
 
 class Alignment(NamedTuple):
@@ -66,7 +68,8 @@ def find_licenses(
 
     ``coverage`` is the share of the template's terms that the text has in order. Spans are in code
     points from 0, end exclusive, and listed by start. Of matches that overlap the one with the
-    better alignment stays, then the better covered one, and then the earlier template.
+    better alignment stays, then the better covered one, and then the earlier template. Before
+    that, a match without its key gives way to a sibling that has its own.
 
     A null or empty text has no matches. Each text is scanned whole and by itself, without a
     shuffle. Other columns are kept, but for one called ``licenses``.
@@ -117,11 +120,11 @@ def align_in_band(template: np.ndarray, text: np.ndarray, low: int, high: int) -
 class _Scanner:
     """The templates and the inverted index of their fingerprints, as a worker holds them."""
 
-    def __init__(self, templates: Sequence[tuple[str, str, str]], matching: Matching) -> None:
+    def __init__(self, templates: Sequence[tuple], matching: Matching) -> None:
         self._matching = matching
-        self._licenses, texts, keys = zip(*templates)
+        self._licenses, texts, keys, self._families = zip(*templates)
         self._terms = _term_hashes(texts)
-        self._keys = [key.tobytes() for key in _term_hashes(keys)]
+        self._keys = [_term_hashes([key] if isinstance(key, str) else key) for key in keys]
         self._fingerprint_counts = []
         postings = defaultdict(list)
         for template, terms in enumerate(self._terms):
@@ -150,21 +153,35 @@ class _Scanner:
 
     def _best_matches(self, terms: np.ndarray, known: np.ndarray) -> list[tuple]:
         """First and last term, licence and coverage of each match that no better one overlaps."""
-        aligned = []
+        aligned = sorted(self._matches(terms, known))
+        is_named = defaultdict(lambda: np.zeros(len(terms), bool))
+        for *_, template, first, last, has_key in aligned:
+            if has_key and (family := self._families[template]):
+                is_named[family][first : last + 1] = True
+        is_taken, best = np.zeros(len(terms), bool), []
+        for _, coverage, template, first, last, has_key in aligned:
+            span, family = slice(first, last + 1), "" if has_key else self._families[template]
+            if not is_taken[span].any() and not (family and is_named[family][span].any()):
+                is_taken[span] = True
+                best.append((first, last, family or self._licenses[template], -coverage))
+        return sorted(best)
+
+    def _matches(self, terms: np.ndarray, known: np.ndarray) -> Iterator[tuple]:
+        """Negated score and coverage, template, first and last term, and whether it has the key."""
+        matching = self._matching
         for template, low, high in self._candidates(known):
-            wording, key = self._terms[template], self._keys[template]
-            if key in terms[max(low, 0) : high + len(wording)].tobytes():
+            wording = self._terms[template]
+            near = terms[max(low, 0) : high + len(wording)]
+            # A template shorter than ``min_terms`` cannot match without its key.
+            if len(wording) >= matching.min_terms or self._has_key(template, near):
                 score, matched, first, last = align_in_band(wording, terms, low, high)
                 coverage = matched / len(wording)
-                has_key = key in terms[first : last + 1].tobytes()
-                if has_key and coverage >= self._matching.min_coverage:
-                    aligned.append((-score, -coverage, template, first, last))
-        is_taken, best = np.zeros(len(terms), bool), []
-        for _, coverage, template, first, last in sorted(aligned):
-            if not is_taken[first : last + 1].any():
-                is_taken[first : last + 1] = True
-                best.append((first, last, self._licenses[template], -coverage))
-        return sorted(best)
+                has_key = self._has_key(template, terms[first : last + 1])
+                if matched >= matching.min_terms or (has_key and coverage >= matching.min_coverage):
+                    yield -score, -coverage, template, first, last, has_key
+
+    def _has_key(self, template: int, terms: np.ndarray) -> bool:
+        return all(phrase.tobytes() in terms.tobytes() for phrase in self._keys[template])
 
     def _candidates(self, known: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Templates with enough hits on neighbouring diagonals, and the band around those."""
@@ -172,9 +189,11 @@ class _Scanner:
         for place in np.flatnonzero(known >= 0).tolist():
             for template, own_place in self._postings[known[place]]:
                 diagonals[template].append(place - own_place)
+        matching = self._matching
+        in_excerpt = (matching.min_terms - matching.phrase + 1) // matching.window
         for template, hits in diagonals.items():
-            band = min(self._matching.band, len(self._terms[template]) // 4)
-            needed = self._matching.min_fingerprints * self._fingerprint_counts[template]
+            band = min(matching.band, len(self._terms[template]) // 4)
+            needed = min(matching.min_fingerprints * self._fingerprint_counts[template], in_excerpt)
             hits.sort()
             first = 0
             while first < len(hits):

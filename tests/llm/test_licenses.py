@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -58,6 +60,37 @@ def test_notices_must_name_their_licence_and_may_repeat():
     assert [len(matches) for matches in found] == [0, 0, 4]
 
 
+def test_reworded_gnu_notices_are_told_apart_by_name_and_version():
+    notice = next(template.text for template in TEMPLATES if template.license == "GPL-2.0")
+    lead, warranty = notice.partition("GNU")[0], notice.partition("later version.")[2]
+    by = "as published by the Free Software Foundation"
+    grants = {
+        f"General Public License {by}; version 2 of the License": "GPL-2.0",
+        f"General Public License version 3 {by}": "GPL-3.0",
+        f"Lesser General Public License version 2.1 {by}": "LGPL-2.1",
+        f"Affero General Public License, version 3, {by}": "AGPL-3.0",
+        f"General Public License {by}": "LicenseRef-GNU",
+        f"Library General Public License {by}; version 2 of the License": "LicenseRef-GNU",
+    }
+    found = scanned([f"{lead} GNU {grant}. {warranty}" for grant in grants])
+    assert [[m["license"] for m in matches] for matches in found] == [[n] for n in grants.values()]
+
+
+def test_grants_without_their_disclaimer_are_reported_with_their_coverage():
+    names = ["BSD-2-Clause", "BSD-3-Clause", "ISC"]
+    texts = [next(each.text for each in TEMPLATES if each.license == name) for name in names]
+    found = scanned([re.split("TH(?:IS|E) SOFTWARE IS", text)[0] for text in texts])
+    coverage = [[(m["license"], round(m["coverage"], 1)) for m in matches] for matches in found]
+    assert coverage == [[("BSD-2-Clause", 0.4)], [("BSD-3-Clause", 0.5)], [("ISC", 0.3)]]
+
+
+def test_a_short_excerpt_of_a_long_template_is_found():
+    words = prose(4, 3000).split()
+    excerpts = [" ".join(words[start : start + 30]) for start in range(0, 2900, 100)]
+    found = scanned(excerpts, templates=[Template("Long", " ".join(words))])
+    assert [[m["coverage"] for m in matches] for matches in found] == [[0.01]] * len(excerpts)
+
+
 def test_templates_are_a_parameter():
     own = [Template("House", "for use within the house only")]
     assert scanned(["For use within the house ONLY!"], templates=own)[0][0]["license"] == "House"
