@@ -28,14 +28,16 @@ def remove_frequent_lines(
     max_documents: int = 5,
     max_share: float = 0.005,
     min_kept_share: float = 0.3,
+    always_above: int = 100,
 ) -> DataFrame:
     """``documents`` with ``clean_text``, ``n_removed_lines``, ``kept_share`` and ``depleted``.
 
     Lines are compared by their terms, the runs of letters and digits in lower case, with all
     numbers alike. A line goes wherever it stands if, within its ``host``, it is in more than
-    ``max_documents`` and in more than ``max_share`` of the documents. Exact copies count as one
-    document, so that they are left to deduplication. ``kept_share`` is the share of a text's terms
-    that remain, and under ``min_kept_share`` the document is depleted.
+    ``max_documents`` and in more than ``max_share`` of the documents. However large the host, that
+    share never stands for more than ``always_above`` documents. Exact copies count as one document,
+    so that they are left to deduplication. ``kept_share`` is the share of a text's terms that
+    remain, and under ``min_kept_share`` the document is depleted.
 
     Null is a host of its own. Lines without a term stay. A null text stays null and is not
     depleted. Texts of any length are read whole, and repeated rows give repeated results. Other
@@ -46,7 +48,7 @@ def remove_frequent_lines(
     pages = hashed.groupBy("page").agg(F.first("text").alias("text"), group_rows())
     pages = materialize(pages.select("page.*", "text.*", F.col(GROUP_ROWS).alias("copies")))
 
-    frequent = materialize(_frequent_lines(pages, max_documents, max_share))
+    frequent = materialize(_frequent_lines(pages, max_documents, max_share, always_above))
     lines = pages.select(*_PAGE, "n_terms", "copies", F.inline("lines"))
     removed = join_groups(lines, frequent, ["host", "line"], ["text_hash"])
 
@@ -87,15 +89,18 @@ def _lines(texts: pa.Array) -> pa.Array:
     return arrays.struct_array(n_terms=n_terms, lines=arrays.list_array(bounds, described))
 
 
-def _frequent_lines(pages: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _frequent_lines(
+    pages: DataFrame, max_documents: int, max_share: float, always_above: int
+) -> DataFrame:
     """The lines above both limits. A page counts once per line, so plain counts are distinct."""
     held = pages.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
     counts = held.groupBy("host", "line").agg(F.count("*").alias("holders"))
     hosts = pages.groupBy("host").agg(F.count("*").alias("host_documents"), group_rows())
     repeated = counts.where(F.col("holders") > max_documents)
+    limit = F.least(max_share * F.col("host_documents"), F.lit(always_above))
     return (
         join_groups(repeated, materialize(hosts), ["host"], ["line"])
-        .where(F.col("holders") > max_share * F.col("host_documents"))
+        .where(F.col("holders") > limit)
         .select("host", "line", F.col("holders").alias(GROUP_ROWS))
     )
 

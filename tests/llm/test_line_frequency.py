@@ -39,6 +39,13 @@ def test_cleaned_texts_equal_brute_force():
     assert {row[3] for row in expected} == {True, False}
 
 
+def test_the_limit_stops_growing_on_a_large_host():
+    footers = ["Share this page"] * 101 + ["See also"] * 100 + [""] * 29_799
+    rows = [(key, f"{prose(key, 6)}\n{footer}") for key, footer in enumerate(footers)]
+    cleaned = remove_frequent_lines(corpus(rows)).where("n_removed_lines > 0")
+    assert tuples(cleaned, "doc_id", "clean_text") == [(key, prose(key, 6)) for key in range(101)]
+
+
 def test_odd_rows_and_exact_copies_lose_nothing():
     rows = with_clashing_columns(corpus([*ODD_ROWS, *((key, "a copy") for key in range(20, 200))]))
     cleaned = remove_frequent_lines(with_base_rules(rows))
