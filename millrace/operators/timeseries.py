sensor_summary_time_weighted: add up each hour before carrying values

Symptom: Ten times the readings took 14 times the shuffle reads (17 to 241 MB) and 11 times the writes (11 to 121 MB).
Evidence: Once a tag was large, all 2.4 million points were read again to link its chunks; gap filling then read, sorted and windowed them twice (62 MB and 4 CPU s each time).
Fix: Sum the points of each tag and hour in one sorted pass, in chunks if the hour is crowded, and link and gap-fill only the 47,000 rows that remain.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 507 -> 352 s, shuffle 1.26 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.66 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4297 -> 1218 s, shuffle 7.85 -> 7.50 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.97 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 448 -> 415 s, shuffle 1.15 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.67 GB, longest task 6 -> 13 s, peak JVM execution memory of a task 310 -> 235 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import (
@@ -23,7 +23,7 @@ from millrace.functions.times import (
 )
 from millrace.functions.values import aliased, struct_of
 from millrace.instants import DAY, MICROSECOND, Instant, utc
-from millrace.operators.ordered import Ordered
+from millrace.operators.ordered import CHUNK, Ordered
 from millrace.workspace import materialize
 
 # The longest array of period numbers that is built at once to fill a gap between two points.
@@ -110,28 +110,41 @@ def time_weighted_summary(
 
     A value holds until the tag's next point, across the edges of periods. Nothing holds after the
     last point, and ``covered_seconds`` tells how much of a period has a value.
+
+    The points are first added up within their period. Only the last value of each such stretch is
+    linked to the tag's next point and carried on.
     """
-    period, held_until = F.col("period"), F.col("next.ts")
-    pieces = _per_period(
-        _with_next(points), period_of(F.col("ts"), width), first_period_from(held_until, width) - 1
-    )
-    held = micros_between(
-        F.greatest("ts", period_start(period, width)),
-        F.least(held_until, period_start(period + 1, width)),
-    )
-    area, covered = F.sum(F.col("value") * F.col("held")), F.sum("held")
+    area, covered = F.sum("area"), F.sum("held")
     available = {
         "Average": area / covered,
         "Total": area / (DAY // MICROSECOND),
-        "Minimum": F.min("value"),
-        "Maximum": F.max("value"),
-        "Range": F.max("value") - F.min("value"),
-        "Count": F.count("value").cast("double"),
+        "Minimum": F.min("min_value"),
+        "Maximum": F.max("max_value"),
+        "Range": F.max("max_value") - F.min("min_value"),
+        "Count": F.sum("value_count").cast("double"),
     }
     statistics = _chosen(available, summary_types)
+    stretches = materialize(_stretches(points, width))
+
+    period, held_until = F.col("period"), F.col("next.ts")
+    pieces = _per_period(_with_next(stretches), period, first_period_from(held_until, width) - 1)
+    held = micros_between(
+        F.greatest("last_ts", period_start(period, width)),
+        F.least(held_until, period_start(period + 1, width)),
+    )
+    carried = pieces.select(
+        "tag",
+        "period",
+        (F.col("value") * held).alias("area"),
+        held.alias("held"),
+        F.col("value").alias("min_value"),
+        F.col("value").alias("max_value"),
+        F.isnotnull("value").cast("long").alias("value_count"),
+    )
+    within = stretches.where(F.isnotnull("held")).select(carried.columns)
     shared = ["tag", "period_start", "covered_seconds"]
     return (
-        pieces.withColumn("held", held)
+        carried.union(within)
         .groupBy("tag", period_start(period, width).alias("period_start"))
         .agg((covered / 1e6).alias("covered_seconds"), *aliased(statistics))
         .unpivot(shared, list(statistics), "summary_type", "value")
@@ -211,6 +224,35 @@ def _with_next(points: DataFrame) -> DataFrame:
     return ordered.with_neighbours(after={"next": F.struct("ts", "value")}).rows
 
 
+def _stretches(points: DataFrame, width: timedelta) -> DataFrame:
+    """One row for the points of a tag in a ``period``, or for each chunk of them if they are many.
+
+    A stretch begins at ``ts`` and ends with the point ``(last_ts, value)``. Its totals cover the
+    time ``held`` between the two, which is null for a single point.
+    """
+    keys, ts, value = ["tag", "period"], F.col("ts"), F.col("value")
+    ordered = Ordered.of(points.withColumn("period", period_of(ts, width)), keys, ["ts"])
+    # Grouping by a chunk that is constant would cost a second sort.
+    stretch = [*keys, CHUNK] if ordered.has_hot_keys else keys
+    next_ts = F.lead(ts).over(Window.partitionBy(*stretch).orderBy(ts))
+    held_value, last = F.when(F.isnotnull("held"), value), F.max(F.struct(ts, value))
+    return (
+        ordered.chunked.withColumn("held", micros_between(ts, next_ts))
+        .groupBy(*stretch)
+        .agg(
+            F.min(ts).alias("ts"),
+            last["ts"].alias("last_ts"),
+            last["value"].alias("value"),
+            F.sum(value * F.col("held")).alias("area"),
+            F.sum("held").alias("held"),
+            F.min(held_value).alias("min_value"),
+            F.max(held_value).alias("max_value"),
+            F.count(held_value).alias("value_count"),
+        )
+        .drop(CHUNK)
+    )
+
+
 def _per_period(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     """One row per ``period`` from first to last.
 

@@ -1,3 +1,4 @@
+import re
 from datetime import timedelta
 from random import Random
 
@@ -5,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.instants import MINUTE
+from millrace.instants import DAY, MINUTE
 from millrace.operators import timeseries
-from tests.helpers import assert_same_rows, at, frame, tuples, values
+from millrace.operators.ordered import ROWS_PER_CHUNK_SETTING
+from tests.helpers import assert_same_rows, at, frame, plan_of, tuples, values
 
 POINTS = "tag string, ts timestamp, value double"
 SECONDS = sorted([60, *Random(5).sample(range(61, 900), 120), 4000])
@@ -64,6 +66,63 @@ def test_a_value_counts_in_every_period_in_which_it_holds():
     ]
 
 
+def test_only_one_value_per_period_is_carried_across_edges(points, monkeypatch):
+    linked, with_next = [], timeseries._with_next
+
+    def counting(rows):
+        linked.append(rows.count())
+        return with_next(rows)
+
+    monkeypatch.setattr(timeseries, "_with_next", counting)
+    timeseries.time_weighted_summary(points, MINUTE)
+    assert linked == [len({second // 60 for second in SECONDS})]
+
+
+def test_points_are_shuffled_and_sorted_once_to_be_added_up(points):
+    steps = re.findall(r"(?m)^\(\d+\) (\w+)", plan_of(timeseries._stretches(points, MINUTE)))
+    assert [steps.count(step) for step in ("Exchange", "Sort", "Window")] == [1, 1, 1]
+
+
+def test_a_period_with_many_points_is_added_up_in_chunks(points, setting):
+    setting(ROWS_PER_CHUNK_SETTING, 4)
+    assert timeseries._stretches(points, DAY).count() > 10
+    area, held = np.diff(SECONDS) @ VALUES[:-1], VALUES[:-1]
+    summary = timeseries.time_weighted_summary(points, DAY)
+    assert dict(tuples(summary, "summary_type", "value")) == {
+        "Average": pytest.approx(area / (SECONDS[-1] - SECONDS[0])),
+        "Total": pytest.approx(area / 86_400),
+        "Minimum": min(held),
+        "Maximum": max(held),
+        "Range": max(held) - min(held),
+        "Count": len(held),
+    }
+
+
+def test_time_weighting_of_null_fields_lone_points_and_points_on_an_edge(chunking):
+    rows = [(None, at(30), 2.0), (None, at(60), 4.0), (None, at(180), 9.0), ("lone", at(5), 1.0)]
+    rows += [("t", None, 7.0), ("t", at(0), None), ("t", at(70), 3.0), ("t", at(80), 8.0)]
+    summary = timeseries.time_weighted_summary(frame(POINTS, rows), MINUTE, ["Average", "Count"])
+    assert tuples(summary) == [
+        (None, at(0), 30, "Average", 2),
+        (None, at(0), 30, "Count", 1),
+        (None, at(60), 60, "Average", 4),
+        (None, at(60), 60, "Count", 1),
+        (None, at(120), 60, "Average", 4),
+        (None, at(120), 60, "Count", 1),
+        ("t", at(0), 60, "Average", None),
+        ("t", at(0), 60, "Count", 0),
+        ("t", at(60), 20, "Average", 1.5),
+        ("t", at(60), 20, "Count", 1),
+    ]
+    assert timeseries.time_weighted_summary(frame(POINTS, []), MINUTE).isEmpty()
+
+
+def test_a_value_holds_through_a_gap_of_many_periods():
+    rows = frame(POINTS, [("t", at(0.25), 1.0), ("t", at(0.5), 2.0), ("t", at(25_000), 3.0)])
+    summary = timeseries.time_weighted_summary(rows, timedelta(seconds=1), ["Minimum"])
+    assert tuples(summary, "covered_seconds", "value") == [(0.75, 1), *[(1, 2)] * 24_999]
+
+
 def test_unknown_summary_types_are_refused(points):
     with pytest.raises(ValueError, match="Median"):
         timeseries.event_weighted_summary(points, MINUTE, ["Median"])
