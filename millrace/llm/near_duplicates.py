@@ -132,8 +132,8 @@ def group_near_duplicates(
     )
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    stars = materialize(_stars(sets, hashing))
-    components = _components(stars, materialize(_member_texts(documents, sets, stars)), hashing)
+    members = materialize(_with_blocks(materialize(_stars(sets, hashing)), hashing))
+    components = _components(members, materialize(_member_texts(documents, sets, members)), hashing)
 
     names = materialize(_component_ids(sets, components))
     named = join_groups(linkable, names, ["digest"], ["doc_id"])
@@ -189,45 +189,60 @@ def _stars(sets: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     return join_groups(members, shared, ["bucket"], ["node"]).drop("bucket").distinct()
 
 
-def _member_texts(documents: DataFrame, sets: DataFrame, stars: DataFrame) -> DataFrame:
-    """``(node, text)`` for the members of stars. A text is half the size of its set."""
+def _with_blocks(stars: DataFrame, hashing: MinMaxHashing) -> DataFrame:
+    """Each member with the number of ``blocks`` of its star, and itself as its ``component``."""
+    blocks = F.ceil(F.sum("places") / hashing.block_size).alias("blocks")
+    sizes = materialize(stars.groupBy("star").agg(blocks, group_rows()))
+    return join_groups(stars, sizes, ["star"], ["node"]).withColumn("component", F.col("node"))
+
+
+def _member_texts(documents: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+    """``(node, stars, text)`` for the members of stars. A text is half the size of its set.
+
+    A node lists its stars, at most one per band, so its text reaches their blocks without a join.
+    """
     keys = ["doc_id", "text_hash"]
-    wanted = materialize(sets.join(stars, "node", "left_semi").select("node", "shortest.*"))
+    stars = members.groupBy("node").agg(F.collect_list(F.struct("star", "blocks")).alias("stars"))
+    wanted = materialize(sets.join(stars, "node").select("node", "stars", "shortest.*"))
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     likely, _ = sift(texts, wanted, ["doc_id"])
-    members = likely.dropDuplicates(keys).join(wanted, keys)
-    return members.select("node", readable_text("text").alias("text"))
+    found = likely.dropDuplicates(keys).join(wanted, keys)
+    return found.select("node", "stars", readable_text("text").alias("text"))
 
 
-def _components(stars: DataFrame, texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the text of each row's ``node``, without shuffling the texts that no row needs."""
+    likely, _ = sift(texts.select("node", "text"), rows, ["node"])
+    return rows.join(likely, "node")
+
+
+def _components(members: DataFrame, texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     """``(node, component)`` for the members of stars."""
 
     def merged_in(tiles: DataFrame) -> DataFrame:
-        grouped = tiles.join(texts, "node").groupBy("star", "tile")
+        grouped = tiles.select("star", "tile", "component", "text").groupBy("star", "tile")
         links = grouped.applyInArrow(lambda tile: _links(tile, hashing), "a long, b long")
         return connected_components(links)
 
-    blocks = F.ceil(F.sum("places") / hashing.block_size).alias("blocks")
-    sizes = materialize(stars.groupBy("star").agg(blocks, group_rows()))
-    members = join_groups(stars, sizes, ["star"], ["node"]).withColumn("component", F.col("node"))
-    members = materialize(members)
-
     # The centre of a star sits in all its blocks, which ties the blocks of near copies together.
     own_blocks = F.when(F.col("node") == F.col("star"), F.sequence(F.lit(0), F.col("blocks") - 1))
     own_blocks = own_blocks.otherwise(F.array(_block_among("blocks")))
-    within_blocks = merged_in(members.withColumn("tile", F.explode(own_blocks)))
-    singletons = texts.select("node", F.col("node").alias("component"))
-    components = relabelled(singletons, within_blocks)
-    if sizes.where("blocks > 1").isEmpty():
+    singletons = texts.withColumn("component", F.col("node"))
+    in_stars = singletons.select("node", "component", "text", F.inline("stars"))
+    within_blocks = merged_in(in_stars.withColumn("tile", F.explode(own_blocks)))
+    components = relabelled(singletons.select("node", "component"), within_blocks)
+    large = members.where("blocks > 1")
+    if large.isEmpty():
         return components
-    large = materialize(relabelled(members.where("blocks > 1"), within_blocks))
+    large = materialize(relabelled(large, within_blocks))
     large = large.withColumn("party", F.col("component"))
     layouts = _layouts(large, hashing.block_size)
     crowded = layouts.where(F.col("loose_blocks") > _CROWDED_BLOCKS)
     if not crowded.isEmpty():
         large = materialize(_thinned(large, crowded, texts, hashing))
         layouts = _layouts(large, hashing.block_size)
-    return relabelled(components, merged_in(_open_tiles(large, layouts)))
+    tiles = materialize(_open_tiles(large, layouts))
+    return relabelled(components, merged_in(_with_texts(tiles, texts)))
 
 
 def _layouts(members: DataFrame, block_size: int) -> DataFrame:
@@ -257,7 +272,7 @@ def _thinned(
     cores = crowded.select("star", "core", GROUP_ROWS)
     marked = materialize(join_groups(members, cores, ["star"], ["node"], "left"))
     in_crowd = F.col("core").isNotNull()
-    nodes = marked.where(in_crowd).select("node", "component").distinct().join(texts, "node")
+    nodes = _with_texts(marked.where(in_crowd).select("node", "component").distinct(), texts)
     shared, size = F.col("shared"), F.col("size")
     is_distant = (F.col("party") != F.col("core")) & ~hashing.reaches(shared, 2 * size - shared)
     return (

@@ -6,12 +6,14 @@ import pyarrow as pa
 import pytest
 
 from millrace.llm import near_duplicates, queries, sql
+from millrace.llm.components import connected_components
+from millrace.llm.frames import sift
 from millrace.llm.near_duplicates import (
     MinMaxHashing,
     drop_near_duplicates,
     group_near_duplicates,
 )
-from tests.helpers import assert_same_rows, run_sql, tuples
+from tests.helpers import assert_same_rows, plan_of, run_sql, tuples
 from tests.llm.corpus import ODD_ROWS, corpus, prose, with_clashing_columns, words_of
 
 
@@ -89,6 +91,39 @@ def test_links_at_the_threshold_survive_in_a_crowd():
     assert sum(not kept for *_, kept in found) == 2
 
 
+def test_a_text_is_shuffled_only_for_the_comparisons_that_need_it(setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    plans, sifted = [], []
+
+    def planning(links):
+        plans.append(plan_of(links))
+        return connected_components(links)
+
+    def counting(*arguments):
+        likely, others = sift(*arguments)
+        sifted.append(likely.count())
+        return likely, others
+
+    monkeypatch.setattr(near_duplicates, "connected_components", planning)
+    monkeypatch.setattr(near_duplicates, "sift", counting)
+    pairs = [f"{prose(seed, 100)} {end}" for seed in range(100, 150) for end in ("one", "two")]
+    pages = [f"{prose(1, 80)} {prose(seed, 20)}" for seed in range(10, 30)]
+    hashing = MinMaxHashing(band_rows=2, block_size=8)
+    found = group_near_duplicates(corpus(enumerate(pairs + pages)), hashing).drop("text_hash")
+    assert tuples(found) == brute_force(pairs + pages, 5)
+    assert plans[0].count(") Exchange") == 1
+    assert 0 < sifted[-1] <= len(pages)
+
+
+def test_odd_rows_among_near_copies_that_span_blocks():
+    texts = [f"{prose(1, 100)} copy{number}" for number in range(12)]
+    odd = [(3, texts[3]), (4, prose(2, 100)), (5, None), (12, ""), (None, texts[0])]
+    found = group_near_duplicates(corpus([*enumerate(texts), *odd]), MinMaxHashing(block_size=2))
+    grouped = [(key, 0) for key in [*range(12), 3]]
+    expected = [(None, None), *sorted([*grouped, (4, 4), (5, 5), (12, 12)])]
+    assert tuples(found, "doc_id", "component_id") == expected
+
+
 def test_minima_and_maxima_estimate_the_similarity_without_bias():
     hashing, random, errors = MinMaxHashing(shingle_words=2), Random(3), []
     for seed in range(200):
