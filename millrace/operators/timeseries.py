@@ -57,11 +57,13 @@ def plot_points(points: DataFrame, start: Instant, end: Instant, intervals: int)
     length = F.lit((utc(end) - utc(start)) // MICROSECOND)
     interval_no = F.call_function("div", elapsed * intervals, length).cast("int")
     point = F.struct(ts, value)
+    # A peak is read back from its sort key; min_by would shuffle the point beside that key.
+    lowest, highest = F.min(F.struct(value, ts)), F.min(struct_of(negated=-value, ts=ts))
     chosen = F.array(
         F.min(point),
         F.max(point),
-        F.min_by(point, F.struct(value, ts)),
-        F.min_by(point, F.struct(-value, ts)),
+        struct_of(ts=lowest["ts"], value=lowest["value"]),
+        struct_of(ts=highest["ts"], value=-highest["negated"]),
     )
     return (
         points.where((ts >= instant(start)) & (ts < instant(end)))

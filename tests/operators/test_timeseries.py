@@ -164,6 +164,27 @@ def test_a_plot_keeps_both_ends_and_the_earliest_peaks():
     assert tuples(chosen, "ts") == [(at(second),) for second in (0, 1, 3, 5)]
 
 
+def test_a_plot_keeps_one_copy_of_each_candidate(points):
+    plan = plan_of(timeseries.plot_points(points, at(0), at(900), intervals=3))
+    assert re.findall(r"partial_(\w+)\(", plan) == ["min", "max", "min", "min"]
+
+
+def test_a_plot_of_null_fields_repeated_points_and_signed_zeros():
+    zeros = [(None, at(second), value) for second, value in enumerate([-1, -0.0, 0.0, -2, -1.5])]
+    odd = [("t", None, 9.0), ("t", at(0), 1.0), ("t", at(1), None), *[("t", at(2), 3.0)] * 2]
+    chosen = tuples(timeseries.plot_points(frame(POINTS, zeros + odd), at(0), at(6), intervals=1))
+    assert [(tag, ts, repr(value)) for tag, _, ts, value in chosen] == [
+        (None, at(0), "-1.0"),
+        (None, at(1), "-0.0"),
+        (None, at(3), "-2.0"),
+        (None, at(4), "-1.5"),
+        ("t", at(0), "1.0"),
+        ("t", at(1), "None"),
+        ("t", at(2), "3.0"),
+    ]
+    assert timeseries.plot_points(frame(POINTS, []), at(0), at(6), intervals=1).isEmpty()
+
+
 def test_a_gap_of_ten_years_is_filled_by_several_tasks():
     minutes = 3653 * 24 * 60
     ends = frame(POINTS, [("t", at(0), 0.0), ("t", at(60 * minutes), 1.0)])
