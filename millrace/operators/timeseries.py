@@ -24,10 +24,12 @@ from millrace.functions.times import (
 from millrace.functions.values import aliased, struct_of
 from millrace.instants import DAY, MICROSECOND, Instant, utc
 from millrace.operators.ordered import CHUNK, Ordered
-from millrace.workspace import materialize
+from millrace.workspace import materialize, shuffle_tasks
 
 # The longest array of period numbers that is built at once to fill a gap between two points.
 _PERIODS_PER_RUN = 10_000
+# The row with the four candidates of a plot interval is as wide as so many rows of points.
+_CANDIDATES_WIDTH = 3
 
 
 def corrected_values(readings: DataFrame, revision: str) -> DataFrame:
@@ -64,13 +66,14 @@ def plot_points(points: DataFrame, start: Instant, end: Instant, intervals: int)
         F.max(point),
         struct_of(ts=lowest["ts"], value=lowest["value"]),
         struct_of(ts=highest["ts"], value=-highest["negated"]),
-    )
-    return (
-        points.where((ts >= instant(start)) & (ts < instant(end)))
-        .groupBy("tag", interval_no.alias("interval_no"))
-        .agg(chosen.alias("chosen"))
-        .select("tag", "interval_no", F.inline(F.array_distinct("chosen")))
-    )
+    ).alias("chosen")
+    keys = ["tag", "interval_no"]
+    in_range = points.where((ts >= instant(start)) & (ts < instant(end)))
+    numbered = in_range.select("tag", interval_no.alias("interval_no"), ts, value)
+    is_scattered = _is_scattered(numbered, keys)
+    shuffled_first = numbered.where(is_scattered).repartition(*keys).groupBy(*keys).agg(chosen)
+    reduced_first = numbered.where(~is_scattered).groupBy(*keys).agg(chosen)
+    return shuffled_first.union(reduced_first).select(*keys, F.inline(F.array_distinct("chosen")))
 
 
 def event_statistics() -> dict[str, Column]:
@@ -221,6 +224,24 @@ def summarize_spans(spans: DataFrame, points: DataFrame, span_id: str) -> DataFr
     )
 
 
+def _is_scattered(points: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a point is cheaper to shuffle as it is than as a candidate of its plot interval.
+
+    A task that holds only one or two points of an interval would widen them by reducing them. A
+    sample the size of one task's share tells whether most tasks do. An interval with over half of
+    such a share is always reduced first; there are at most two of those per task.
+    """
+    tasks, interval = shuffle_tasks(points), F.xxhash64(*keys)
+    share = points.where(F.xxhash64("tag", "ts") % tasks == 0)
+    sizes = share.groupBy(interval.alias("interval")).count()
+    total, mean, most = sizes.agg(F.sum("count"), F.avg("count"), F.max("count")).first()
+    if not total or mean >= _CANDIDATES_WIDTH:
+        return F.lit(False)
+    limit = max(total / (2 * tasks), _CANDIDATES_WIDTH)
+    hot = sizes.where(F.col("count") > limit).collect() if most > limit else []
+    return ~interval.isin([row.interval for row in hot])
+
+
 def _with_next(points: DataFrame) -> DataFrame:
     ordered = Ordered.of(points, ["tag"], ["ts"])
     return ordered.with_neighbours(after={"next": F.struct("ts", "value")}).rows

@@ -47,6 +47,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """About how many tasks read a shuffle of ``rows``; no job is run.
+
+    Spark merges small partitions, aiming at its advisory size and at one task per core. As it never
+    exceeds that size, up to twice as many tasks remain.
+    """
+    spark = rows.sparkSession
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+    aimed_at = max(estimated_bytes(rows) // task_bytes, spark.sparkContext.defaultParallelism)
+    return min(2 * aimed_at, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def hash_join_side(keys: DataFrame) -> DataFrame:
     """Distinct keys to look rows up in without sorting the rows: broadcast if known to be small."""
     limit = keys.sparkSession._jconf.autoBroadcastJoinThreshold()

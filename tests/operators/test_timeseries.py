@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.instants import DAY, MINUTE
 from millrace.operators import timeseries
 from millrace.operators.ordered import ROWS_PER_CHUNK_SETTING
+from millrace.workspace import materialize
 from tests.helpers import assert_same_rows, at, frame, plan_of, tuples, values
 
 POINTS = "tag string, ts timestamp, value double"
@@ -185,6 +186,24 @@ def test_a_plot_of_null_fields_repeated_points_and_signed_zeros():
     assert timeseries.plot_points(frame(POINTS, []), at(0), at(6), intervals=1).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("burst", "shuffles"),
+    [
+        (0, ["REPARTITION_BY_COL"]),
+        (600, ["REPARTITION_BY_COL", "ENSURE_REQUIREMENTS"]),
+        (20_000, ["ENSURE_REQUIREMENTS"]),
+    ],
+)
+def test_a_plot_reduces_before_the_shuffle_only_where_rows_shrink(burst, shuffles):
+    sparse = [(tag, at(second), second % 7 or None) for tag in (None, "t") for second in range(600)]
+    crowd = [("u", at(number / burst), float(number)) for number in range(burst)]
+    odd = [sparse[0], ("t", None, 1.0), ("t", at(10**10), 1.0)]
+    rows = materialize(frame(POINTS, sparse + crowd + odd))
+    chosen = timeseries.plot_points(rows, at(0), at(600), intervals=300)
+    assert tuples(chosen, "tag", "ts", "value") == sparse + crowd[:1] + crowd[-1:]
+    assert re.findall(r"hashpartitioning\(.*\), (\w+)", plan_of(chosen)) == shuffles
+
+
 def test_a_gap_of_ten_years_is_filled_by_several_tasks():
     minutes = 3653 * 24 * 60
     ends = frame(POINTS, [("t", at(0), 0.0), ("t", at(60 * minutes), 1.0)])
