@@ -55,9 +55,10 @@ def interpolate(points: DataFrame, step: timedelta) -> DataFrame:
 def plot_points(points: DataFrame, start: Instant, end: Instant, intervals: int) -> DataFrame:
     """Down-sample to each interval's first, last, lowest and highest point; ties go earliest."""
     ts, value = F.col("ts"), F.col("value")
-    elapsed = micros_between(instant(start), ts).cast("decimal(20,0)")
-    length = F.lit((utc(end) - utc(start)) // MICROSECOND)
-    interval_no = F.call_function("div", elapsed * intervals, length).cast("int")
+    length = (utc(end) - utc(start)) // MICROSECOND
+    wide_enough = "long" if length * intervals < 2**63 else "decimal(20,0)"
+    elapsed = micros_between(instant(start), ts).cast(wide_enough)
+    interval_no = F.call_function("div", elapsed * intervals, F.lit(length)).cast("int")
     point = F.struct(ts, value)
     # A peak is read back from its sort key; min_by would shuffle the point beside that key.
     lowest, highest = F.min(F.struct(value, ts)), F.min(struct_of(negated=-value, ts=ts))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.instants import DAY, MINUTE
+from millrace.instants import DAY, MICROSECOND, MINUTE
 from millrace.operators import timeseries
 from millrace.operators.ordered import ROWS_PER_CHUNK_SETTING
 from millrace.workspace import materialize
@@ -204,6 +204,15 @@ def test_a_plot_reduces_before_the_shuffle_only_where_rows_shrink(burst, shuffle
     assert re.findall(r"hashpartitioning\(.*\), (\w+)", plan_of(chosen)) == shuffles
 
 
+@pytest.mark.parametrize(("seconds", "in_decimals"), [(9 * 10**6, False), (10**7, True)])
+def test_intervals_are_numbered_in_decimals_only_if_longs_could_overflow(seconds, in_decimals):
+    times = [at(0), at(seconds / 2) - MICROSECOND, at(seconds / 2), at(seconds) - MICROSECOND]
+    rows = materialize(frame(POINTS, [("t", ts, 1.0) for ts in [*times, at(10**10)]]))
+    chosen = timeseries.plot_points(rows, at(0), at(seconds), intervals=10**6)
+    assert values(chosen, "interval_no") == [0, 499_999, 500_000, 999_999]
+    assert ("decimal" in plan_of(chosen)) == in_decimals
+
+
 def test_a_gap_of_ten_years_is_filled_by_several_tasks():
     minutes = 3653 * 24 * 60
     ends = frame(POINTS, [("t", at(0), 0.0), ("t", at(60 * minutes), 1.0)])
